@@ -31,6 +31,6 @@ def map_concurrently(
             pool.shutdown(cancel_futures=True)
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run all the actions at once and wait for them."""
-    map_concurrently(spark, lambda action: action(), actions, len(actions))
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run all the actions at once and return their results."""
+    return map_concurrently(spark, lambda action: action(), actions, len(actions))

@@ -83,7 +83,7 @@ class TrainingSet:
 
     @property
     def fits_at_once(self) -> int:
-        """Enough concurrent fits to keep the cores busy. Each one caches its own copy of the rows."""
+        """Enough concurrent fits to keep the cores busy. Each caches its own copy of the rows."""
         cores = self.spark.sparkContext.defaultParallelism
         return max(2, min(MAX_FITS_AT_ONCE, 2 * cores // self.partitions))
 

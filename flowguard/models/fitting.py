@@ -111,6 +111,8 @@ def fit_classifier(
         label = F.col("label")
         if one_vs_rest:
             label = (label == number).cast("double").alias("label", metadata=nominal_metadata(2))
+        elif kind.counts_classes_itself:
+            label = label.alias("label", metadata={"ml_attr": {"type": "nominal"}})
         head = kind.estimator(settings or {}, training.seed).fit(examples.select("features", label))
         return write_only_to(head, verdict.head_columns[number])
 
@@ -139,4 +141,5 @@ def score_with_each(records: DataFrame, classifiers: Mapping[str, Classifier]) -
         verdict = F.struct(F.lit(name).alias("model"), "score", "predicted")
         scored = classifier.score_examples(rows.withColumn("features", F.col("_shared")))
         rows = scored.withColumn(f"_by_{name}", verdict)
-    return rows.select(*records.columns, F.inline(F.array(*(f"_by_{name}" for name in classifiers))))
+    verdicts = F.array(*(f"_by_{name}" for name in classifiers))
+    return rows.select(*records.columns, F.inline(verdicts))

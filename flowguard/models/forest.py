@@ -39,7 +39,8 @@ class Node(NamedTuple):
         """The node's test, or None for one that never holds: an unknown feature or no operand."""
         if self.feature in CATEGORICAL and self.category is not None:
             return f"`{self.feature}` = {text_literal(self.category)}"
-        if self.feature in NUMBERS and self.threshold is not None and not math.isnan(self.threshold):
+        has_threshold = self.threshold is not None and not math.isnan(self.threshold)
+        if self.feature in NUMBERS and has_threshold:
             return f"`{self.feature}` <= {number_literal(self.threshold)}"
         return None
 
@@ -73,6 +74,9 @@ class Forest:
         """The groups of nodes that have a root to start from."""
         return {tree_no: tree for tree_no, tree in sorted(self.nodes.items()) if ROOT in tree}
 
+    def version_column(self) -> Column:
+        return F.lit(self.version).cast("bigint").alias("model_version")
+
     def transform(self, records: DataFrame) -> DataFrame:
         """Add ``attack_votes``, their share as ``score``, and ``predicted``.
 
@@ -94,7 +98,10 @@ class Forest:
         families = sorted({node.vote for tree in self.trees.values() for node in tree.values()})
         votes = self._per_tree(lambda _, node: str(families.index(node.vote)))
         voted = with_large_column(records, "_votes", F.when(is_complete(), votes))
-        counts = (f"{len(self.trees)} - array_size(array_remove(_votes, {i}))" for i in range(len(families)))
+        counts = (
+            f"array_size(_votes) - array_size(array_remove(_votes, {number}))"
+            for number in range(len(families))
+        )
         most = F.array_max("_tally")
         winner = text_array(families)[F.array_position("_tally", most) - 1]
         return (

@@ -54,6 +54,7 @@ class Kind:
     nested: str | None = None
     two_classes_only: bool = False
     gives_probability: bool = True
+    counts_classes_itself: bool = False
 
     def estimator(self, settings: Settings, seed: int) -> Estimator:
         """The MLlib estimator at the starting settings, overridden by the given ones."""
@@ -122,6 +123,8 @@ LOGISTIC_REGRESSION = Kind(
     grid={**_PENALTY_GRID, "l1_share": (0.2, 0.5, 0.8)},
     folds=3,
     metric=WEIGHTED_F1,
+    # Told of two classes but shown only the first, MLlib would always predict the second.
+    counts_classes_itself=True,
 )
 
 KINDS = {

@@ -30,7 +30,9 @@ def require_unused(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str, overwrite: bool = False) -> None:
+def save_model(
+    spark: SparkSession, model: PipelineModel, path: str, overwrite: bool = False
+) -> None:
     """Save a fitted pipeline. ``overwrite`` replaces an earlier pipeline, and nothing else."""
     writer = model.write().session(spark)
     if overwrite and _is_pipeline(spark, path):

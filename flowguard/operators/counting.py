@@ -37,7 +37,8 @@ def feature_name(features: Sequence[str]) -> Column:
 
 def for_every_feature(results: DataFrame, features: Sequence[str]) -> DataFrame:
     """Complete a table of one row per ``feature`` with nulls for the features that it lacks."""
-    return feature_list(results.sparkSession, features).join(F.broadcast(results), "feature", "left")
+    every = feature_list(results.sparkSession, features)
+    return every.join(F.broadcast(results), "feature", "left")
 
 
 def feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:

@@ -72,8 +72,9 @@ class FeatureEncoder(Stage):
         features: Sequence[str] = FEATURES,
     ) -> None:
         super().__init__()
+        vocabulary = vocabulary or {}
         self._set(
-            vocabulary={name: list(values) for name, values in (vocabulary or {}).items() if values},
+            vocabulary={name: list(values) for name, values in vocabulary.items() if values},
             numbers=[name for name in (*BINARY, *NUMERICAL) if name in features],
         )
 

@@ -117,7 +117,7 @@ def roc_points(counts: DataFrame, few_scores: bool = False) -> DataFrame:
 
 
 def budget_thresholds(counts: DataFrame, budgets_per_mille: Sequence[int]) -> DataFrame:
-    """For each false-alarm budget, the lowest normal score that alerts may be required to exceed."""
+    """Per false-alarm budget, the lowest threshold that keeps to it, from ``score_counts``."""
     ranked = running_totals(counts, [], [F.desc("score")], ["attacks", "normals"])
     budgets = F.explode(F.array(*map(F.lit, budgets_per_mille))).alias("budget_per_mille")
     allowed = F.expr("total_normals * budget_per_mille DIV 1000")

@@ -72,23 +72,20 @@ def rejected_lines(lines: DataFrame, labelled: bool | Column) -> DataFrame:
 @contextmanager
 def sift_lines(
     lines: DataFrame,
-    labelled: bool,
-    columns: Sequence[str] = FIELDS,
-    enrich: Callable[[DataFrame], DataFrame] = lambda parsed: parsed,
-    wanted: Column | None = None,
+    enrich: Callable[[DataFrame], DataFrame],
+    wanted: Column,
+    columns: Sequence[str],
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield ``(records, rejects)`` from a single pass over the lines.
+    """Yield ``(records, rejects)`` from a single pass over lines that need no label.
 
     ``enrich`` adds columns, such as a score, and must tolerate the null fields of invalid lines.
-    Only the ``wanted`` records and their ``columns`` are kept, so a detector holds its alerts
-    rather than all of the traffic.
+    Only the ``wanted`` records are kept, with their envelope and ``columns``, so a detector holds
+    its alerts rather than all of the traffic.
     """
     envelope = envelope_of(lines)
-    parsed = enrich(parse_lines(lines, labelled))
-    if wanted is not None:
-        parsed = parsed.where(~is_valid() | wanted)
+    relevant = enrich(parse_lines(lines, labelled=False)).where(~is_valid() | wanted)
     rejected_text = F.when(~is_valid(), F.col("line")).alias("line")
-    with cached(parsed.select(*envelope, *columns, *FAULT_COLUMNS, rejected_text)) as kept:
+    with cached(relevant.select(*envelope, *columns, *FAULT_COLUMNS, rejected_text)) as kept:
         yield (
             kept.where(is_valid()).select(*envelope, *columns),
             kept.where(~is_valid()).select(*envelope, *FAULT_COLUMNS, "line"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.literals import text_array
+from flowguard.functions.planning import with_large_column
 from flowguard.functions.records import (
     class_name,
     family_of,
@@ -69,10 +70,14 @@ def _range_rule(feature: str) -> tuple[str, str]:
 def range_violations(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per finite value that its feature's role does not allow."""
     violations, tests = zip(*map(_range_rule, NUMBERS), strict=True)
-    offenders = ", ".join(f"if({test}, `{name}`, NULL)" for name, test in zip(NUMBERS, tests))
+    offenders = ", ".join(
+        f"if({test}, struct({position} AS position, `{name}` AS value), NULL)"
+        for position, (name, test) in enumerate(zip(NUMBERS, tests, strict=True))
+    )
+    suspects = records.where(" OR ".join(f"({test})" for test in tests))
     return (
-        records.selectExpr(*keys, f"array({offenders}) AS offenders")
-        .selectExpr(*keys, "posexplode_outer(offenders) AS (position, value)")
+        with_large_column(suspects, "offenders", F.expr(f"array_compact(array({offenders}))"))
+        .select(*keys, F.inline("offenders"))
         .where(finite_sql("value"))
         .select(
             *keys,
@@ -112,26 +117,33 @@ def class_quantiles(records: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
+def _distinct_summary(feature: str) -> str:
+    """SQL that aggregates a feature's usable values into their count and a sketch."""
+    if feature in CATEGORICAL:
+        usable, value = f"`{feature}` IS NOT NULL", f"`{feature}`"
+    else:
+        # Adding 0 turns a negative zero into the zero that it equals.
+        usable, value = finite_sql(feature), f"`{feature}` + 0"
+    sketch = f"hll_sketch_agg(if({usable}, xxhash64({value}), NULL), {DISTINCT_SKETCH_BITS})"
+    return f"struct('{feature}' AS feature, count_if({usable}) AS value_count, {sketch} AS sketch)"
+
+
 def distinct_estimates(**sets: DataFrame) -> DataFrame:
     """Per feature, the count and estimated distinct count of each set and of 'both' together.
 
     Null, NaN and infinite values are skipped. Each set is read once, as its sketches also give
     the estimate of the union.
     """
-    # Adding 0 turns a negative zero into the zero that it equals.
-    hashed = F.xxhash64(F.col("number") + 0.0, "category")
+    summaries = ", ".join(map(_distinct_summary, FEATURES))
     sketches = (
-        feature_values(stack_sets(**sets), FEATURES, "data_set")
-        .where(f"category IS NOT NULL OR {finite_sql('number')}")
-        .groupBy("data_set", "position")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias("sketch"),
-        )
+        stack_sets(**sets)
+        .groupBy("data_set")
+        .agg(F.expr(f"array({summaries})").alias("summaries"))
+        .select("data_set", F.inline_outer("summaries"))
     )
     estimates = (
         sketches.withColumn("data_set", F.explode(F.array("data_set", F.lit("both"))))
-        .groupBy("data_set", feature_name(FEATURES))
+        .groupBy("data_set", "feature")
         .agg(
             F.sum("value_count").alias("value_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),

@@ -49,7 +49,7 @@ def chi_square(
         F.count("*").alias("categories"),
         F.sum("all_classes").alias("records"),
         *(F.sum(cell).alias(cell) for cell in cells),
-        *(F.sum(real(cell) * real(cell) / real("all_classes")).alias(f"{cell}_sq") for cell in cells),
+        *(F.sum(real(cell) * ratio(cell, "all_classes")).alias(f"{cell}_sq") for cell in cells),
     )
     association = _add(F.coalesce(ratio(f"{cell}_sq", cell), F.lit(0.0)) for cell in cells)
     occurring = _add((F.col(cell) > 0).cast("bigint") for cell in cells)
@@ -66,7 +66,8 @@ def attack_chi_square(records: DataFrame) -> DataFrame:
 
 def strongest_features(records: DataFrame, count: int) -> list[str]:
     """The features with the highest chi-square against normal or attack, in field order."""
-    statistics = {row.feature: row.statistic for row in attack_chi_square(with_size_buckets(records)).collect()}
+    tests = attack_chi_square(with_size_buckets(records))
+    statistics = dict(tests.select("feature", "statistic").collect())
     # Rounding keeps the order of a sum from breaking a tie, which field order decides.
     ranked = sorted(SCREENED, key=lambda name: -float(f"{statistics.get(name, 0.0):.10e}"))
     return [name for name in SCREENED if name in ranked[:count]]
@@ -74,7 +75,7 @@ def strongest_features(records: DataFrame, count: int) -> list[str]:
 
 def strongest_indicators(records: DataFrame, count: int) -> DataFrame:
     """The protocol, service and flag values with the highest two-by-two chi-square."""
-    values = category_counts(records, attacks=is_attack())
+    values = materialize(category_counts(records, attacks=is_attack()), "indicators")
     totals = values.groupBy("column_name").agg(
         real(F.sum("records")).alias("n"), real(F.sum("attacks")).alias("all_attacks")
     )
@@ -110,7 +111,8 @@ def best_splits(records: DataFrame) -> DataFrame:
 
     inside, inside_attacks = holding("records"), holding("attacks")
     outside = F.col("total_records") - inside
-    decrease = gini_decrease(inside, inside_attacks, outside, F.col("total_attacks") - inside_attacks)
+    outside_attacks = F.col("total_attacks") - inside_attacks
+    decrease = gini_decrease(inside, inside_attacks, outside, outside_attacks)
     tests = ranked.where(outside > 0).select(
         "feature",
         F.col("number").alias("threshold"),

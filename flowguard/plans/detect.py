@@ -1,12 +1,14 @@
-"""Score raw lines or typed records with a saved model. Nothing is fitted and nothing is shuffled."""
+"""Judge raw lines or typed records with a saved model. Nothing is fitted or shuffled."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowguard.functions.records import ALERT_TEMPLATE, alert_message, is_flagged
 from flowguard.models.examples import BINARY_TARGET
+from flowguard.models.forest import Forest
 from flowguard.models.store import Scorer, load_model
 from flowguard.operators.parsing import sift_lines, valid_records
 from flowguard.plans.load import quarantine
@@ -27,7 +29,7 @@ def judge_lines(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Yield one alert per flagged line, and the rejected lines. Labels are not needed."""
     columns = (*CATEGORICAL, "score", "predicted")
-    with sift_lines(lines, False, columns, model.transform, is_flagged()) as (flagged, rejects):
+    with sift_lines(lines, model.transform, is_flagged(), columns) as (flagged, rejects):
         yield flagged.withColumn("message", alert_message(template)), rejects
 
 
@@ -48,8 +50,27 @@ def detect(
         return write_table(alerts, f"{output}/alerts")
 
 
+def score_records(records: DataFrame, model: Scorer, output: str) -> DataFrame:
+    """Write and return ``<output>/predictions``: every typed record, whole, with its verdict.
+
+    A deployed forest also gives its version and the attack family.
+    """
+    scored = model.transform(records)
+    if isinstance(model, Forest):
+        scored = model.name_families(scored).select("*", model.version_column())
+    return write_table(scored, f"{output}/predictions")
+
+
 def trial_run(lines: DataFrame, model: Scorer, limit: int = 1_000) -> DataFrame:
-    """The verdict beside the truth for the first ``limit`` valid lines by ``line_id``."""
-    first = valid_records(lines, labelled=True).orderBy("line_id").limit(limit)
-    judged = model.transform(BINARY_TARGET.with_actual(first))
+    """The verdict beside the truth for the first ``limit`` valid lines by ``line_id``.
+
+    Those are nearly always among the first lines of any kind, which the id column alone locates.
+    All lines are parsed only if too many of the first ones are invalid.
+    """
+    first_ids = lines.select("line_id").orderBy("line_id").limit(2 * limit)
+    last_id = first_ids.agg(F.max("line_id")).first()[0]
+    records = valid_records(lines.where(F.col("line_id") <= last_id), labelled=True)
+    if records.count() < limit:
+        records = valid_records(lines, labelled=True)
+    judged = model.transform(BINARY_TARGET.with_actual(records.orderBy("line_id").limit(limit)))
     return judged.select("line_id", LABEL, "actual", "score", "predicted")

@@ -15,7 +15,8 @@ _SCHEMA = "message_id bigint, sensor_id bigint, old_score double, new_score doub
 def _latest_verdicts(rows: DataFrame) -> DataFrame:
     """One row per message. A null ``new_score`` sorts first, so a revision beats the original."""
     verdict = F.max(F.struct("new_score", "old_score", "status")).alias("verdict")
-    return rows.groupBy("message_id", "sensor_id").agg(verdict).select("message_id", "sensor_id", "verdict.*")
+    keys = ("message_id", "sensor_id")
+    return rows.groupBy(*keys).agg(verdict).select(*keys, "verdict.*")
 
 
 class AlertHistory:
@@ -38,7 +39,7 @@ class AlertHistory:
         )
 
     def rescore(self, feed: DataFrame, old: Scorer, new: Scorer) -> None:
-        """Merge in the new verdicts: 'confirmed', 'added' or 'withdrawn'. Repeating it is harmless."""
+        """Merge in 'confirmed', 'added' and 'withdrawn'. Merging again changes nothing."""
         was, now = is_flagged("old_predicted"), is_flagged("new_predicted")
         status = F.when(was & now, "confirmed").when(now, "added").otherwise("withdrawn")
         judged = with_both_verdicts(valid_records(feed, labelled=False), old, new)

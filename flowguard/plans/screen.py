@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowguard.operators.parsing import sift_lines
+from flowguard.concurrency import run_concurrently
+from flowguard.operators.parsing import rejected_lines, valid_records
 from flowguard.operators.screening import attack_chi_square, with_size_buckets
 from flowguard.plans.load import quarantine
 from flowguard.sources.lines import LineSource
@@ -17,7 +18,12 @@ def screen_features(
     Every distinct value is a category, unless ``bucket_sizes`` groups durations and byte counts
     by order of magnitude. Invalid lines go to ``<output>/quarantine``.
     """
-    with sift_lines(LineSource.of(source).read(spark), labelled=True) as (records, rejects):
-        quarantine(rejects, output)
-        tests = attack_chi_square(with_size_buckets(records) if bucket_sizes else records)
-        return write_table(tests, f"{output}/chi_square")
+    lines = LineSource.of(source).read(spark)
+    records = valid_records(lines, labelled=True)
+    tests = attack_chi_square(with_size_buckets(records) if bucket_sizes else records)
+    stored, _ = run_concurrently(
+        spark,
+        lambda: write_table(tests, f"{output}/chi_square"),
+        lambda: quarantine(rejected_lines(lines, labelled=True), output),
+    )
+    return stored

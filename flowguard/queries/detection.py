@@ -1,15 +1,14 @@
 """Score stored traffic with the deployed models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowguard.models.forest import newest_forest, oldest_and_newest
 from flowguard.models.linear import read_linear_model
-from flowguard.plans.detect import detect, trial_run
+from flowguard.plans.detect import detect, score_records, trial_run
 from flowguard.plans.rescore import AlertHistory
 from flowguard.schema import CATEGORICAL
 from flowguard.sources.dataset import Dataset
-from flowguard.sources.workspace import materialize, new_folder
+from flowguard.sources.workspace import new_folder
 
 
 def detect_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +29,7 @@ def score_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the test records with the newest forest's verdict and family, and show those."""
     data = Dataset(spark, data_dir)
     forest = newest_forest(spark, data.path("forest_nodes"))
-    scored = forest.name_families(forest.transform(data.table("test_records")))
-    versioned = scored.withColumn("model_version", F.lit(forest.version).cast("bigint"))
-    stored = materialize(versioned, "predictions")
+    stored = score_records(data.table("test_records"), forest, new_folder(spark, "score"))
     return stored.select("record_id", "model_version", "score", "predicted", "predicted_family")
 
 
@@ -40,12 +37,12 @@ def score_with_saved_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the test records with the linear model's margin and verdict, and show those."""
     data = Dataset(spark, data_dir)
     model = read_linear_model(spark, data.path("svm_terms"))
-    scored = model.transform(data.table("test_records")).withColumnRenamed("score", "margin")
-    return materialize(scored, "predictions").select("record_id", "margin", "predicted")
+    stored = score_records(data.table("test_records"), model, new_folder(spark, "score"))
+    return stored.selectExpr("record_id", "score AS margin", "predicted")
 
 
 def rescore_alerts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The oldest forest's alerts on the feed, after the newest has confirmed, added or withdrawn."""
+    """The oldest forest's alerts on the feed, as the newest confirms, adds to or withdraws them."""
     data = Dataset(spark, data_dir)
     old, new = oldest_and_newest(spark, data.path("forest_nodes"))
     feed, history = data.table("feed_lines"), AlertHistory(spark, new_folder(spark, "alerts"))

@@ -29,14 +29,17 @@ FOREST_PREDICTIONS = f"""{with_votes(complete("test_records"), "record_id")}
 SELECT record_id, {NEWEST} AS model_version, score, {_VERDICT} AS predicted, predicted_family
 FROM test_records
 LEFT JOIN (SELECT record_id, score FROM scored WHERE model_version = {NEWEST}) USING (record_id)
-LEFT JOIN (SELECT record_id, predicted_family FROM named WHERE model_version = {NEWEST}) USING (record_id)"""
+LEFT JOIN (SELECT record_id, predicted_family FROM named WHERE model_version = {NEWEST})
+    USING (record_id)"""
 
 LINEAR_PREDICTIONS = f"""
-SELECT record_id, margin, CASE WHEN margin > 0 THEN 'attack' WHEN margin <= 0 THEN 'normal' END AS predicted
+SELECT record_id, margin,
+       CASE WHEN margin > 0 THEN 'attack' WHEN margin <= 0 THEN 'normal' END AS predicted
 FROM test_records LEFT JOIN {margins(complete("test_records"), "record_id")} USING (record_id)"""
 
 RESCORED_ALERTS = f"""{with_votes(MESSAGES, "message_id")}
 SELECT message_id, sensor_id, max(score) FILTER (model_version = {OLDEST}) AS old_score,
        max(score) FILTER (model_version = {NEWEST}) AS new_score,
-       CASE WHEN new_score <= 0.5 THEN 'withdrawn' WHEN old_score <= 0.5 THEN 'added' ELSE 'confirmed' END AS status
+       CASE WHEN new_score <= 0.5 THEN 'withdrawn' WHEN old_score <= 0.5 THEN 'added'
+            ELSE 'confirmed' END AS status
 FROM scored GROUP BY message_id, sensor_id HAVING greatest(old_score, new_score) > 0.5"""

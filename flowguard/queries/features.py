@@ -1,18 +1,15 @@
 """What the models are fed: profiles of the features, and their encodings."""
 
-import logging
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.models.examples import BINARY_CLASSES, BINARY_TARGET, class_label
-from flowguard.operators import encoding, profiling, vocabulary
+from flowguard.operators import profiling, vocabulary
+from flowguard.operators.encoding import indicator_totals
 from flowguard.operators.parsing import valid_records
+from flowguard.plans.encode import write_examples, write_indicator_table, write_vocabulary
 from flowguard.sources.dataset import Dataset
-from flowguard.sources.workspace import materialize
-
-_log = logging.getLogger(__name__)
+from flowguard.sources.workspace import new_folder
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,20 +52,16 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def saved_vocabulary(data: Dataset) -> DataFrame:
-    """The vocabulary of a data set's complete training records, as a stored table."""
-    return materialize(vocabulary.learn_vocabulary(data.complete("train_records")), "vocabulary")
-
-
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot of every protocol, service and flag, in the order that all encodings share."""
-    return saved_vocabulary(Dataset(spark, data_dir))
+    records = Dataset(spark, data_dir).table("train_records")
+    return write_vocabulary(records, new_folder(spark, "encode"))
 
 
 def one_hot_encode_heldout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots that each test record sets under the training vocabulary."""
-    data = Dataset(spark, data_dir)
-    encoded = vocabulary.with_active_slots(data.complete("test_records"), saved_vocabulary(data))
+    records = Dataset(spark, data_dir).complete("test_records")
+    encoded = vocabulary.with_active_slots(records, category_vocabulary(spark, data_dir))
     return encoded.select("record_id", "width", "active_slots", "unseen_values")
 
 
@@ -80,27 +73,16 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def one_hot_indicator_table(
-    spark: SparkSession, data_dir: str, keep_source: bool = False
-) -> DataFrame:
+def one_hot_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training records with a 0/1 column per category, and count each stored column."""
-    records = Dataset(spark, data_dir).complete("train_records")
-    values = encoding.fetch_vocabulary(records, encoding.MAX_INDICATOR_COLUMNS)
-    wide = materialize(encoding.with_indicator_columns(records, values, keep_source), "indicators")
-    return encoding.indicator_totals(wide)
+    records = Dataset(spark, data_dir).table("train_records")
+    return indicator_totals(write_indicator_table(records, new_folder(spark, "encode")))
 
 
 def assemble_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vectors and two-class labels that the classifiers train on, and show them flat."""
-    data = Dataset(spark, data_dir)
-    records = data.complete("train_records")
-    encoder = encoding.FeatureEncoder(encoding.fetch_vocabulary(records))
-    encoded = encoder.transform(BINARY_TARGET.with_actual(records))
-    examples = materialize(
-        encoded.select("record_id", "features", class_label(BINARY_CLASSES)), "examples"
-    )
-    left_out = data.table("train_records").count() - examples.count()
-    _log.info("left %d incomplete records out of the examples", left_out)
+    records = Dataset(spark, data_dir).table("train_records")
+    examples, _ = write_examples(records, "record_id", new_folder(spark, "encode"))
     return examples.withColumn("features", vector_to_array(F.col("features")))
 
 

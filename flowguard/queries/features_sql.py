@@ -30,8 +30,10 @@ GROUP BY feature"""
 
 RANGE_VIOLATIONS = f"""
 SELECT data_set, record_id, feature, number AS value,
-       CASE WHEN feature IN ({listed(BINARY)}) THEN CASE WHEN number NOT IN (0, 1) THEN 'not_binary' END
-            WHEN suffix(feature, '_rate') THEN CASE WHEN number NOT BETWEEN 0 AND 1 THEN 'rate_out_of_range' END
+       CASE WHEN feature IN ({listed(BINARY)})
+                THEN CASE WHEN number NOT IN (0, 1) THEN 'not_binary' END
+            WHEN suffix(feature, '_rate')
+                THEN CASE WHEN number NOT BETWEEN 0 AND 1 THEN 'rate_out_of_range' END
             WHEN number < 0 THEN 'negative' END AS violation
 FROM {cells(both("records"), "data_set, record_id", NUMBERS)}
 WHERE isfinite(number) AND violation IS NOT NULL"""
@@ -51,21 +53,28 @@ WITH sides AS MATERIALIZED (
     SELECT true AS in_train, {names(FEATURES)} FROM {_TRAIN}
     UNION ALL SELECT false, {names(FEATURES)} FROM {MESSAGES}),
 sizes AS (
-    SELECT count(*) FILTER (in_train) AS train_count, count(*) FILTER (NOT in_train) AS feed_count FROM sides),
+    SELECT count(*) FILTER (in_train) AS train_count,
+           count(*) FILTER (NOT in_train) AS feed_count FROM sides),
 counts AS (
-    SELECT feature, number, category, count(*) FILTER (in_train) AS a, count(*) FILTER (NOT in_train) AS b
+    SELECT feature, number, category,
+           count(*) FILTER (in_train) AS a, count(*) FILTER (NOT in_train) AS b
     FROM {cells("sides", "in_train")} GROUP BY ALL),
 gaps AS (
     SELECT feature, abs(a / nullif(train_count, 0) - b / nullif(feed_count, 0)) AS here,
-           abs(sum(a) OVER w / nullif(train_count, 0) - sum(b) OVER w / nullif(feed_count, 0)) AS so_far
+           abs(sum(a) OVER w / nullif(train_count, 0)
+               - sum(b) OVER w / nullif(feed_count, 0)) AS so_far
     FROM counts, sizes WINDOW w AS (PARTITION BY feature ORDER BY number))
-SELECT feature, CASE WHEN feature IN ({listed(CATEGORICAL)}) THEN sum(here) / 2 ELSE max(so_far) END AS distance,
+SELECT feature,
+       CASE WHEN feature IN ({listed(CATEGORICAL)}) THEN sum(here) / 2
+            ELSE max(so_far) END AS distance,
        train_count, feed_count
-FROM {_ALL_FEATURES} LEFT JOIN gaps USING (feature), sizes GROUP BY feature, train_count, feed_count"""
+FROM {_ALL_FEATURES} LEFT JOIN gaps USING (feature), sizes
+GROUP BY feature, train_count, feed_count"""
 
 VOCABULARY = f"""
 SELECT feature AS column_name, category AS value,
-       (row_number() OVER (ORDER BY list_position([{listed(CATEGORICAL)}], feature), category) - 1)::INT AS slot,
+       (row_number() OVER (ORDER BY list_position([{listed(CATEGORICAL)}], feature), category)
+           - 1)::INT AS slot,
        count(*) AS records
 FROM {cells(_TRAIN, "record_id", CATEGORICAL)} GROUP BY feature, category"""
 
@@ -90,7 +99,8 @@ FROM ({VOCABULARY})"""
 
 TRAINING_EXAMPLES = f"""
 SELECT record_id,
-       list(CASE column_name WHEN 'protocol_type' THEN protocol_type = value WHEN 'service' THEN service = value
+       list(CASE column_name WHEN 'protocol_type' THEN protocol_type = value
+                             WHEN 'service' THEN service = value
                              ELSE flag = value END::DOUBLE ORDER BY slot)
            || any_value([{names([*BINARY, *NUMERICAL])}]) AS features,
        any_value({IS_ATTACK}::DOUBLE) AS label
@@ -101,11 +111,12 @@ def _rank_of(column: str) -> str:
     return f"(dense_rank() OVER (ORDER BY {column}_records DESC, {column}) - 1)::DOUBLE"
 
 
-_RANKED = (*CATEGORICAL, "family")
+_ORDINAL_SLOTS = (_rank_of(name) if name in CATEGORICAL else f'"{name}"' for name in SCREENED)
+_VALUE_SIZES = (
+    f"count(*) OVER (PARTITION BY {name}) AS {name}_records" for name in (*CATEGORICAL, "family")
+)
 
 ORDINAL_EXAMPLES = f"""
-SELECT record_id,
-       [{", ".join(_rank_of(name) if name in CATEGORICAL else f'"{name}"' for name in SCREENED)}] AS features,
-       {_rank_of("family")} AS label
-FROM (SELECT *, {", ".join(f"count(*) OVER (PARTITION BY {name}) AS {name}_records" for name in _RANKED)}
+SELECT record_id, [{", ".join(_ORDINAL_SLOTS)}] AS features, {_rank_of("family")} AS label
+FROM (SELECT *, {", ".join(_VALUE_SIZES)}
       FROM {_TRAIN} JOIN attack_families ON labels = label)"""

@@ -29,6 +29,7 @@ SENSOR_AUDIT = f"""
 SELECT sensor_id, count(*) AS deliveries, count(DISTINCT message_id) AS messages,
        count(DISTINCT message_id) FILTER (reason IS NOT NULL) AS invalid_messages,
        count(DISTINCT message_id) FILTER (captured_at IS NULL) AS undated_messages,
-       count(DISTINCT message_id) FILTER (received_at > captured_at + INTERVAL 1 HOUR) AS late_messages,
+       count(DISTINCT message_id) FILTER (received_at > captured_at + INTERVAL 1 HOUR)
+           AS late_messages,
        max(received_at) AS last_received_at
 FROM {parsed(FEED, "41")} GROUP BY sensor_id"""

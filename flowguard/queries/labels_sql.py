@@ -13,17 +13,21 @@ SELECT data_set, record_id, labels, label_binary, label_family FROM {_labelled(b
 
 CLASS_SIZES = f"""
 SELECT target, class_name,
-       (row_number() OVER (PARTITION BY target ORDER BY count(*) DESC, class_name) - 1)::INT AS class_index,
+       (row_number() OVER (PARTITION BY target ORDER BY count(*) DESC, class_name) - 1)::INT
+           AS class_index,
        count(*) AS records, count(*) / sum(count(*)) OVER (PARTITION BY target) AS share
-FROM (SELECT unnest(['binary', 'family']) AS target, unnest([label_binary, label_family]) AS class_name
+FROM (SELECT unnest(['binary', 'family']) AS target,
+             unnest([label_binary, label_family]) AS class_name
       FROM {_labelled("train_records")})
 WHERE class_name IS NOT NULL GROUP BY target, class_name"""
 
 INDEXED_TEST_LABELS = f"""
 WITH classes AS ({CLASS_SIZES})
 SELECT record_id, label_binary, label_family,
-       coalesce(b.class_index, (SELECT count(*) FROM classes WHERE target = 'binary'))::INT AS binary_index,
-       coalesce(f.class_index, (SELECT count(*) FROM classes WHERE target = 'family'))::INT AS family_index
+       coalesce(b.class_index, (SELECT count(*) FROM classes WHERE target = 'binary'))::INT
+           AS binary_index,
+       coalesce(f.class_index, (SELECT count(*) FROM classes WHERE target = 'family'))::INT
+           AS family_index
 FROM {_labelled("test_records")}
 LEFT JOIN classes b ON b.target = 'binary' AND b.class_name = label_binary
 LEFT JOIN classes f ON f.target = 'family' AND f.class_name = label_family"""
@@ -34,10 +38,12 @@ SELECT *, CASE WHEN family IS NULL THEN 'unlisted' WHEN train_count > 0 THEN 'tr
 FROM (SELECT label, any_value(family) AS family,
              count(*) FILTER (data_set = 'train') AS train_count,
              count(*) FILTER (data_set = 'test') AS test_count
-      FROM (SELECT data_set, labels AS label FROM {both("records")}) FULL JOIN attack_families USING (label)
+      FROM (SELECT data_set, labels AS label FROM {both("records")})
+      FULL JOIN attack_families USING (label)
       WHERE label IS NOT NULL GROUP BY label)"""
 
 LABELS_WITH_TOTAL_BYTES = f"""
 SELECT record_id, labels, label_binary, label_family,
-       CASE WHEN isfinite(src_bytes) AND isfinite(dst_bytes) THEN src_bytes + dst_bytes END AS total_bytes
+       CASE WHEN isfinite(src_bytes) AND isfinite(dst_bytes) THEN src_bytes + dst_bytes END
+           AS total_bytes
 FROM {_labelled("test_records")}"""

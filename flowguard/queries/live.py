@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.models.forest import Forest, newest_forest, oldest_and_newest
 from flowguard.models.linear import read_linear_model
-from flowguard.queries.features import saved_vocabulary
+from flowguard.queries.features import category_vocabulary
 from flowguard.schema import CATEGORICAL
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.workspace import new_folder
 from flowguard.streaming import detectors, monitors
+from flowguard.streaming.job import Stream
 
 ROLLOVER_TIME = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
 
-def _new_run(spark: SparkSession, data_dir: str) -> tuple[SparkSession, str, str, str]:
-    """The arguments that every streaming job starts with: session, feed, output and checkpoint."""
+def _new_stream(spark: SparkSession, data_dir: str) -> Stream:
     folder = new_folder(spark, "stream")
     feed = Dataset(spark, data_dir).path("feed_lines")
-    return spark, feed, f"{folder}/output", f"{folder}/checkpoint"
+    return Stream(spark, feed, f"{folder}/output", f"{folder}/checkpoint")
 
 
 def _deployed_forest(spark: SparkSession, data_dir: str) -> Forest:
@@ -29,62 +29,62 @@ def _deployed_forest(spark: SparkSession, data_dir: str) -> Forest:
 def detect_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for every delivery that the newest forest flags."""
     model_path = Dataset(spark, data_dir).path("forest_nodes")
-    alerts = detectors.Detector(*_new_run(spark, data_dir), model_path).catch_up()
+    alerts = detectors.Detector(_new_stream(spark, data_dir), model_path).catch_up()
     return alerts.select("message_id", "sensor_id", "captured_at", *CATEGORICAL, "message")
 
 
 def stream_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message once, as a typed connection."""
-    return detectors.FeedLoader(*_new_run(spark, data_dir)).catch_up().drop("received_date")
+    return detectors.FeedLoader(_new_stream(spark, data_dir)).catch_up().drop("received_date")
 
 
 def stream_family_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per message that the newest forest assigns to an attack family."""
-    job = detectors.FamilyDetector(*_new_run(spark, data_dir), _deployed_forest(spark, data_dir))
+    job = detectors.FamilyDetector(_new_stream(spark, data_dir), _deployed_forest(spark, data_dir))
     return job.catch_up().drop("received_at")
 
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of a detector that runs on the oldest forest, stops, and resumes with the newest."""
     old, new = oldest_and_newest(spark, Dataset(spark, data_dir).path("forest_nodes"))
-    run = _new_run(spark, data_dir)
-    detectors.RolloverDetector(*run, old, ROLLOVER_TIME).catch_up()
-    alerts = detectors.RolloverDetector(*run, old, ROLLOVER_TIME, successor=new).catch_up()
+    stream = _new_stream(spark, data_dir)
+    detectors.RolloverDetector(stream, old, ROLLOVER_TIME).catch_up()
+    alerts = detectors.RolloverDetector(stream, old, ROLLOVER_TIME, successor=new).catch_up()
     return alerts.select("message_id", "received_at", "model_version", "score")
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored messages and alerts per sensor and hour."""
     forest = _deployed_forest(spark, data_dir)
-    return monitors.HourlyCounts(*_new_run(spark, data_dir), forest).catch_up()
+    return monitors.HourlyCounts(_new_stream(spark, data_dir), forest).catch_up()
 
 
 def stream_alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incident per sensor and burst of alerts, so that a flood pages an operator once."""
     forest = _deployed_forest(spark, data_dir)
-    return monitors.Incidents(*_new_run(spark, data_dir), forest).catch_up()
+    return monitors.Incidents(_new_stream(spark, data_dir), forest).catch_up()
 
 
 def stream_latest_alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, protocol, service and flag, the latest alert and the count so far."""
     forest = _deployed_forest(spark, data_dir)
-    return monitors.CurrentThreats(*_new_run(spark, data_dir), forest).catch_up()
+    return monitors.CurrentThreats(_new_stream(spark, data_dir), forest).catch_up()
 
 
 def stream_live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forest's daily hits, misses and false alarms on labelled messages."""
     forest = _deployed_forest(spark, data_dir)
-    return monitors.LiveAccuracy(*_new_run(spark, data_dir), forest).catch_up()
+    return monitors.LiveAccuracy(_new_stream(spark, data_dir), forest).catch_up()
 
 
 def stream_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of the linear model's margin, which show a shift without labels."""
     model = read_linear_model(spark, Dataset(spark, data_dir).path("svm_terms"))
-    quantiles = monitors.ScoreQuantiles(*_new_run(spark, data_dir), model).catch_up()
+    quantiles = monitors.ScoreQuantiles(_new_stream(spark, data_dir), model).catch_up()
     return quantiles.withColumnRenamed("score", "margin")
 
 
 def stream_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live protocols, services and flags that training never saw, and so no model can encode."""
-    vocabulary = saved_vocabulary(Dataset(spark, data_dir))
-    return monitors.UnseenCategories(*_new_run(spark, data_dir), vocabulary).catch_up()
+    vocabulary = category_vocabulary(spark, data_dir)
+    return monitors.UnseenCategories(_new_stream(spark, data_dir), vocabulary).catch_up()

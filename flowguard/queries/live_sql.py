@@ -27,13 +27,15 @@ TYPED_MESSAGES = f"""
 SELECT message_id, sensor_id, captured_at, received_at, {names(FIELDS)} FROM {MESSAGES}"""
 
 FAMILY_ALERTS = f"""{_WITH_JUDGED}
-SELECT message_id, sensor_id, captured_at, {SIGNATURE}, predicted_family AS family, votes::INT AS votes
+SELECT message_id, sensor_id, captured_at, {SIGNATURE},
+       predicted_family AS family, votes::INT AS votes
 FROM named WHERE model_version = {NEWEST} AND predicted_family <> 'normal'"""
 
 ROLLOVER_ALERTS = f"""{_WITH_JUDGED}
 SELECT message_id, received_at, model_version, score FROM scored
 WHERE score > 0.5
-  AND model_version = CASE WHEN received_at < TIMESTAMP '2025-03-10' THEN {OLDEST} ELSE {NEWEST} END"""
+  AND model_version = CASE WHEN received_at < TIMESTAMP '2025-03-10'
+                           THEN {OLDEST} ELSE {NEWEST} END"""
 
 HOURLY_COUNTS = f"""{_WITH_JUDGED}
 SELECT sensor_id, date_trunc('hour', happened_at) AS hour_start, count(*) AS messages,
@@ -46,25 +48,31 @@ marked AS (
                             + INTERVAL 300 SECOND AS opens
     FROM judged WHERE flagged),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY happened_at) AS burst FROM marked)
-SELECT sensor_id, min(happened_at) AS burst_start, max(happened_at) AS burst_end, count(*) AS alerts,
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY happened_at) AS burst
+    FROM marked)
+SELECT sensor_id, min(happened_at) AS burst_start, max(happened_at) AS burst_end,
+       count(*) AS alerts,
        count(DISTINCT service) AS services
 FROM numbered GROUP BY sensor_id, burst"""
 
 CURRENT_THREATS = f"""{_WITH_JUDGED}
-SELECT sensor_id, {SIGNATURE}, count(*) AS alerts, min(happened_at) AS first_at, max(happened_at) AS last_at,
+SELECT sensor_id, {SIGNATURE}, count(*) AS alerts,
+       min(happened_at) AS first_at, max(happened_at) AS last_at,
        last(message_id ORDER BY happened_at, message_id) AS last_message_id
 FROM judged WHERE flagged GROUP BY sensor_id, {SIGNATURE}"""
 
 DAILY_ACCURACY = f"""{_WITH_JUDGED}
 SELECT received_at::DATE AS received_date,
-       count(*) FILTER (flagged AND {IS_ATTACK}) AS tp, count(*) FILTER (flagged AND NOT {IS_ATTACK}) AS fp,
-       count(*) FILTER (NOT flagged AND NOT {IS_ATTACK}) AS tn, count(*) FILTER (NOT flagged AND {IS_ATTACK}) AS fn,
+       count(*) FILTER (flagged AND {IS_ATTACK}) AS tp,
+       count(*) FILTER (flagged AND NOT {IS_ATTACK}) AS fp,
+       count(*) FILTER (NOT flagged AND NOT {IS_ATTACK}) AS tn,
+       count(*) FILTER (NOT flagged AND {IS_ATTACK}) AS fn,
        tp / nullif(tp + fn, 0) AS detection_rate, fp / nullif(fp + tn, 0) AS false_alarm_rate
 FROM judged WHERE field_count >= 42 GROUP BY received_date"""
 
 UNSEEN_CATEGORIES = f"""
-SELECT feature AS column_name, category AS value, count(*) AS messages, count(DISTINCT sensor_id) AS sensors,
+SELECT feature AS column_name, category AS value, count(*) AS messages,
+       count(DISTINCT sensor_id) AS sensors,
        min(received_at) AS first_received_at
 FROM {cells(MESSAGES, "sensor_id, received_at", CATEGORICAL)} c
 ANTI JOIN ({VOCABULARY}) v ON v.column_name = c.feature AND v.value = c.category

@@ -14,9 +14,13 @@ from flowguard.schema import CATEGORICAL, NUMBERS, SCREENED
 
 _TRAIN = complete("train_records")
 
-ATTACK_CHI_SQUARE = chi_square(cells(valid("train_lines", 42), f"{BINARY_CLASS} AS class", SCREENED))
+ATTACK_CHI_SQUARE = chi_square(
+    cells(valid("train_lines", 42), f"{BINARY_CLASS} AS class", SCREENED)
+)
 
-_FAMILY_CELLS = cells(f"{_TRAIN} JOIN attack_families ON labels = label", "family AS class", SCREENED)
+_FAMILY_CELLS = cells(
+    f"{_TRAIN} JOIN attack_families ON labels = label", "family AS class", SCREENED
+)
 
 FAMILY_CHI_SQUARE = chi_square(f"""(
     SELECT * REPLACE (
@@ -50,7 +54,8 @@ _NUMBER_COUNTS = f"""(
 
 FEATURE_AUCS = f"""
 SELECT feature, auc, coalesce(attacks, 0) AS attacks, coalesce(normals, 0) AS normals
-FROM (SELECT unnest([{listed(NUMBERS)}]) AS feature) LEFT JOIN {auc(_NUMBER_COUNTS, "feature")} USING (feature)"""
+FROM (SELECT unnest([{listed(NUMBERS)}]) AS feature)
+LEFT JOIN {auc(_NUMBER_COUNTS, "feature")} USING (feature)"""
 
 BEST_SPLITS = f"""
 WITH counts AS (

@@ -71,7 +71,8 @@ def valid(lines: str, fields_needed: int) -> str:
 
 # The feed's valid messages, each once, with times as plain UTC timestamps.
 FEED = """(SELECT * REPLACE (make_timestamp(epoch_us(captured_at)) AS captured_at,
-                             make_timestamp(epoch_us(received_at)) AS received_at) FROM feed_lines)"""
+                             make_timestamp(epoch_us(received_at)) AS received_at)
+          FROM feed_lines)"""
 MESSAGES = valid(f"(SELECT DISTINCT * FROM {FEED})", 41)
 
 
@@ -80,7 +81,8 @@ def cells(records: str, keep: str, features: Sequence[str] = FEATURES) -> str:
     numbers = ", ".join("NULL" if name in CATEGORICAL else f'"{name}"' for name in features)
     texts = ", ".join(name if name in CATEGORICAL else "NULL" for name in features)
     return f"""(SELECT {keep}, unnest([{listed(features)}]) AS feature,
-                       unnest([{numbers}]::DOUBLE[]) AS number, unnest([{texts}]::VARCHAR[]) AS category
+                       unnest([{numbers}]::DOUBLE[]) AS number,
+                       unnest([{texts}]::VARCHAR[]) AS category
                 FROM {records})"""
 
 
@@ -122,7 +124,8 @@ def with_votes(records: str, key: str) -> str:
 def margins(records: str, key: str) -> str:
     """The records with the linear model's ``margin``."""
     return f"""(
-        SELECT r.*, (SELECT coalesce(sum(weight), 0) FROM svm_terms WHERE feature IS NULL AND isfinite(weight))
+        SELECT r.*, (SELECT coalesce(sum(weight), 0) FROM svm_terms
+                     WHERE feature IS NULL AND isfinite(weight))
                     + coalesce(m.part, 0) AS margin
         FROM {records} r LEFT JOIN (
             SELECT id, list_sum(list(t.weight * coalesce(c.number, 1) ORDER BY t.term_id)) AS part
@@ -134,9 +137,11 @@ def margins(records: str, key: str) -> str:
 def auc(counts: str, group: str) -> str:
     """Per ``group``, the AUC of rows with a distinct ``score``, ``attacks`` and ``normals``."""
     return f"""(
-        SELECT {group}, sum(attacks * (below - normals / 2)) / nullif(sum(attacks) * sum(normals), 0) AS auc,
+        SELECT {group},
+               sum(attacks * (below - normals / 2)) / nullif(sum(attacks) * sum(normals), 0) AS auc,
                sum(attacks)::BIGINT AS attacks, sum(normals)::BIGINT AS normals
-        FROM (SELECT *, sum(normals) OVER (PARTITION BY {group} ORDER BY score) AS below FROM {counts})
+        FROM (SELECT *, sum(normals) OVER (PARTITION BY {group} ORDER BY score) AS below
+              FROM {counts})
         GROUP BY {group})"""
 
 

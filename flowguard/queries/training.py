@@ -2,6 +2,7 @@
 
 import functools
 import logging
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from flowguard.sources.dataset import Dataset
 from flowguard.sources.lines import LineSource
 from flowguard.sources.workspace import local_table, new_folder, write_table
 from flowguard.streaming.detectors import Detector
+from flowguard.streaming.job import Stream
 
 _log = logging.getLogger(__name__)
 
@@ -29,19 +31,20 @@ _STARTING_KINDS = (kinds.DECISION_TREE, kinds.LINEAR_SVM, kinds.RANDOM_FOREST, k
 _VERDICT = ("actual", "score", "predicted")
 
 
-def _train_on_lines(data: Dataset, model_name: str, target_name: str = "binary", **options) -> TrainingRun:
+def _train_on_lines(data: Dataset, model_name: str, target_name: str, **options) -> TrainingRun:
     folder = new_folder(data.spark, f"train-{model_name}")
     sources = data.path("train_lines"), data.path("test_lines")
-    return train(data.spark, model_name, target_name, *sources, f"{folder}/model", f"{folder}/output", **options)
+    outputs = f"{folder}/model", f"{folder}/output"
+    return train(data.spark, model_name, target_name, *sources, *outputs, **options)
 
 
 def _tuned_predictions(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    run = _train_on_lines(Dataset(spark, data_dir), model_name)
+    run = _train_on_lines(Dataset(spark, data_dir), model_name, "binary")
     return run.predictions.select("line_id", *_VERDICT, *run.search.best.settings)
 
 
 def _training_records(
-    data: Dataset, target: Target = BINARY_TARGET, features=FEATURES
+    data: Dataset, target: Target = BINARY_TARGET, features: Sequence[str] = FEATURES
 ) -> AbstractContextManager[TrainingSet]:
     return training_set(data.complete("train_records"), ["record_id"], target, features)
 
@@ -76,19 +79,20 @@ def train_family_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_on_labelled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a new forest from the training lines plus the labelled feed, and predict with it."""
     data = Dataset(spark, data_dir)
-    run = _train_on_lines(data, "rf", tune=False, labelled_feed=data.path("feed_lines"))
+    run = _train_on_lines(data, "rf", "binary", tune=False, labelled_feed=data.path("feed_lines"))
     rows = F.lit(run.metrics["training_rows"]).cast("bigint").alias("training_rows")
     return run.predictions.select("line_id", *_VERDICT, rows)
 
 
 def train_then_detect_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a forest, then let a streaming detector load it and alert on the test lines."""
+    """Train and save a forest; a streaming detector then loads it and alerts on the test lines."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "train-then-detect")
-    model_path = f"{folder}/model"
-    train(spark, "rf", "binary", data.path("train_lines"), None, model_path, f"{folder}/training", tune=False)
-    source = LineSource(data.path("test_lines"))
-    detector = Detector(spark, source, f"{folder}/detection", f"{folder}/checkpoint", model_path)
-    return detector.catch_up().select("line_id", *CATEGORICAL, "score", "message")
+    model_path, source = f"{folder}/model", data.path("train_lines")
+    train(spark, "rf", "binary", source, None, model_path, f"{folder}/training", tune=False)
+    captures = LineSource(data.path("test_lines"))
+    stream = Stream(spark, captures, f"{folder}/detection", f"{folder}/checkpoint")
+    alerts = Detector(stream, model_path).catch_up()
+    return alerts.select("line_id", *CATEGORICAL, "score", "message")
 
 
 def held_out_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,16 +110,21 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     with _training_records(Dataset(spark, data_dir)) as training:
         search = tuning.cross_validate(training, kind)
         sizes = tuning.fold_sizes(training, kind.folds)
+    best = search.best
     rows = [
-        (trial.settings["num_trees"], fold, sizes[fold], auc, trial.mean_score, trial is search.best)
+        (trial.settings["num_trees"], fold, sizes[fold], auc, trial.mean_score, trial is best)
         for trial in search.trials
         for fold, auc in enumerate(trial.fold_scores)
     ]
-    schema = "num_trees int, fold int, fold_records bigint, auc double, mean_auc double, is_best boolean"
+    schema = (
+        "num_trees int, fold int, fold_records bigint, auc double, mean_auc double, is_best boolean"
+    )
     return local_table(spark, rows, schema)
 
 
-def resume_svm_grid_search(spark: SparkSession, data_dir: str, journal: str | None = None) -> DataFrame:
+def resume_svm_grid_search(
+    spark: SparkSession, data_dir: str, journal: str | None = None
+) -> DataFrame:
     """The linear SVM's grid search. Given the ``journal`` folder of a stopped run, it continues."""
     journal = journal or new_folder(spark, "svm-search")
     _log.info("storing finished candidates in %s", journal)
@@ -150,9 +159,9 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     with _training_records(data) as training:
         classifiers = fit_kinds(training, _STARTING_KINDS)
     scored = score_with_each(BINARY_TARGET.with_actual(data.complete("test_records")), classifiers)
-    return binary_metrics(scored, ["model"]).selectExpr(
-        "model", "tp + fn AS attacks", "tn + fp AS normals", "tp", "fp", "accuracy", "weighted_f1", "auc"
-    )
+    sizes = ("tp + fn AS attacks", "tn + fp AS normals")
+    metrics = binary_metrics(scored, ["model"])
+    return metrics.selectExpr("model", *sizes, "tp", "fp", "accuracy", "weighted_f1", "auc")
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:

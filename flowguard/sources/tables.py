@@ -19,8 +19,8 @@ _SHARD = "shard"
 
 
 def _write_batch(rows: DataFrame, path: str, *partition_by: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by, BATCH).parquet(path)
+    writer = rows.write.partitionBy(*partition_by, BATCH)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
@@ -43,7 +43,7 @@ class AppendTable:
         files.make_folder(spark, path)
 
     def append(self, rows: DataFrame, batch: int | Column) -> None:
-        numbered = rows.select(*self.columns, F.lit(batch).cast("bigint").alias(BATCH))
+        numbered = rows.select(*self.columns, F.lit(batch).alias(BATCH))
         _write_batch(numbered, self.path, *filter(None, [self.partition]))
 
     def read(self) -> DataFrame:
@@ -85,7 +85,8 @@ class UpsertTable:
 
     def next_batch(self) -> int:
         """The number for a merge that does not come from a stream."""
-        return 1 + max((max(self._batches(shard), default=-1) for shard in self._shards()), default=-1)
+        used = (batch for shard in self._shards() for batch in self._batches(shard))
+        return max(used, default=-1) + 1
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         changes = self.fold(changes.select(*self.schema.names))
@@ -115,8 +116,8 @@ class UpsertTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, batch: int) -> None:
-        placed = rows.select(*self.schema.names, self.shard.alias(_SHARD), F.lit(batch).alias(BATCH))
-        _write_batch(placed, self.path, _SHARD)
+        placed = rows.select(*self.schema.names, self.shard.alias(_SHARD))
+        _write_batch(placed.withColumn(BATCH, F.lit(batch)), self.path, _SHARD)
 
     def _retire(self, shards: Iterable[int], batch: int) -> None:
         """Drop the copies that this object wrote and that even a replay no longer needs."""

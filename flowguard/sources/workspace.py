@@ -40,10 +40,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/flowguard-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as a Parquet table, in place of an earlier run's, and return them as stored."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,12 +11,11 @@ from flowguard.functions.records import ALERT_TEMPLATE, is_flagged
 from flowguard.functions.times import utc_date
 from flowguard.models.forest import Forest
 from flowguard.models.store import load_model
-from flowguard.operators.parsing import valid_records
+from flowguard.operators.parsing import parse_lines
 from flowguard.plans.detect import ALERT_SCHEMA, judge_lines
-from flowguard.schema import CATEGORICAL, FIELDS, RECORD_SCHEMA
-from flowguard.sources.lines import LineSource
-from flowguard.sources.tables import BATCH, AppendTable
-from flowguard.streaming.job import MessageJob, StreamJob
+from flowguard.schema import CATEGORICAL, RECORD_SCHEMA
+from flowguard.sources.tables import BATCH
+from flowguard.streaming.job import DEFAULT_FILES_PER_BATCH, MessageJob, Stream, StreamJob
 
 
 class Detector(StreamJob):
@@ -25,18 +24,10 @@ class Detector(StreamJob):
     It keeps no state and does not shuffle, so a redelivered message alerts again.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: LineSource | str,
-        output: str,
-        checkpoint: str,
-        model_path: str,
-        template: str = ALERT_TEMPLATE,
-    ) -> None:
-        self.model, self.template = load_model(spark, model_path), template
-        super().__init__(spark, source, output, checkpoint)
-        self.alerts = AppendTable(spark, f"{output}/alerts", f"{self.envelope_schema}, {ALERT_SCHEMA}")
+    def __init__(self, stream: Stream, model_path: str, template: str = ALERT_TEMPLATE) -> None:
+        self.model, self.template = load_model(stream.spark, model_path), template
+        super().__init__(stream)
+        self.alerts = stream.append_table("alerts", f"{self.envelope_schema}, {ALERT_SCHEMA}")
 
     def process(self, lines: DataFrame, batch: int) -> None:
         with judge_lines(lines, self.model, self.template) as (alerts, rejects):
@@ -53,17 +44,20 @@ class Detector(StreamJob):
 class FeedLoader(MessageJob):
     """Keeps every message once, typed, in ``<output>/connections`` with a folder per day."""
 
-    columns = FIELDS
+    # A line is half the size of its typed fields, so it is the line that is cached and shuffled.
+    columns = ("text",)
 
-    def __init__(
-        self, spark: SparkSession, source: LineSource | str, output: str, checkpoint: str
-    ) -> None:
-        super().__init__(spark, source, output, checkpoint)
+    def __init__(self, stream: Stream) -> None:
+        super().__init__(stream)
         schema = f"{self.envelope_schema}, {RECORD_SCHEMA}, received_date date"
-        self.connections = AppendTable(spark, f"{output}/connections", schema, "received_date")
+        self.connections = stream.append_table("connections", schema, "received_date")
+
+    def enrich(self, records: DataFrame) -> DataFrame:
+        return records.withColumn("text", F.col("line"))
 
     def store(self, messages: DataFrame, batch: int) -> None:
-        self.connections.append(messages.withColumn("received_date", utc_date("received_at")), batch)
+        typed = parse_lines(messages.withColumnRenamed("text", "line"), labelled=False)
+        self.connections.append(typed.withColumn("received_date", utc_date("received_at")), batch)
 
     def result(self) -> DataFrame:
         return self.connections.read()
@@ -74,16 +68,14 @@ class FamilyDetector(MessageJob):
 
     columns = (*CATEGORICAL, "family", "votes")
 
-    def __init__(
-        self, spark: SparkSession, source: LineSource | str, output: str, checkpoint: str, forest: Forest
-    ) -> None:
-        super().__init__(spark, source, output, checkpoint)
+    def __init__(self, stream: Stream, forest: Forest) -> None:
+        super().__init__(stream)
         self.forest = forest
         schema = (
             f"{self.envelope_schema}, protocol_type string, service string, flag string, "
             "family string, votes int"
         )
-        self.alerts = AppendTable(spark, f"{output}/alerts", schema, "family")
+        self.alerts = stream.append_table("alerts", schema, "family")
 
     def enrich(self, records: DataFrame) -> DataFrame:
         names = {"predicted_family": "family", "family_votes": "votes"}
@@ -99,6 +91,10 @@ class FamilyDetector(MessageJob):
         return self.alerts.read()
 
 
+def _verdict_of(forest: Forest) -> Column:
+    return F.struct(forest.version_column(), "score", "predicted")
+
+
 class RolloverDetector(MessageJob):
     """Alerts by one forest on messages received before ``cutover``, and by its successor after.
 
@@ -111,47 +107,38 @@ class RolloverDetector(MessageJob):
     columns = ("period", "model_version", "score", "waiting_line")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        source: LineSource | str,
-        output: str,
-        checkpoint: str,
-        forest: Forest,
-        cutover: datetime,
-        successor: Forest | None = None,
+        self, stream: Stream, forest: Forest, cutover: datetime, successor: Forest | None = None
     ) -> None:
         if cutover.tzinfo is None:
             raise ValueError("the cutover needs a time zone")
-        super().__init__(spark, source, output, checkpoint)
+        super().__init__(stream)
         self.forest, self.cutover, self.successor = forest, cutover, successor
-        verdict = "model_version bigint, score double, period string"
-        self.alerts = AppendTable(spark, f"{output}/alerts", f"{self.envelope_schema}, {verdict}", "period")
-        self.waiting = AppendTable(spark, f"{output}/waiting", self.source.line_schema)
+        schema = f"{self.envelope_schema}, model_version bigint, score double, period string"
+        self.alerts = stream.append_table("alerts", schema, "period")
+        self.waiting = stream.append_table("waiting", self.source.line_schema)
 
-    def start(self, *args, **kwargs) -> StreamingQuery:
+    def start(
+        self, interval: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    ) -> StreamingQuery:
         if self.successor:
             # Waiting messages keep the number of their batch. If Spark replays that batch, or
             # this step runs again, the same alerts replace the same folder.
-            waiting = valid_records(self.waiting.read_batches(), labelled=False)
+            waiting = parse_lines(self.waiting.read_batches(), labelled=False)
             self.alerts.append(self.enrich(waiting).where(is_flagged()), F.col(BATCH))
-        return super().start(*args, **kwargs)
+        return super().start(interval, files_per_batch)
 
     def enrich(self, records: DataFrame) -> DataFrame:
         before = F.col("received_at") < F.lit(self.cutover)
-        verdict = F.lit(None)
-        for forest, applies in ((self.forest, before), (self.successor, ~before)):
-            if forest:
-                version = F.lit(forest.version).cast("bigint").alias("model_version")
-                verdict = F.when(applies, F.struct(version, "score", "predicted")).otherwise(verdict)
-                records = forest.transform(records).withColumn("verdict", verdict)
-                verdict = F.col("verdict")
-        judged = {name: verdict[name] for name in ("model_version", "score", "predicted")}
-        return records.withColumns(
-            {
-                **judged,
-                "period": F.when(before, "before_cutover").otherwise("from_cutover"),
-                "waiting_line": F.lit(None) if self.successor else F.when(~before, F.col("line")),
-            }
+        verdict = _verdict_of(self.forest)
+        rows = self.forest.transform(records).withColumn("verdict", F.when(before, verdict))
+        if self.successor:
+            verdict = F.coalesce("verdict", _verdict_of(self.successor))
+            rows = self.successor.transform(rows).withColumn("verdict", verdict)
+        return rows.drop("score", "predicted").select(
+            "*",
+            "verdict.*",
+            F.when(before, "before_cutover").otherwise("from_cutover").alias("period"),
+            F.when(F.col("verdict").isNull(), F.col("line")).alias("waiting_line"),
         )
 
     def wanted(self) -> Column:

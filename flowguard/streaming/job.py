@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +25,44 @@ def sensor_shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("sensor_id"), F.lit(shards))
 
 
+@dataclass(frozen=True)
+class Stream:
+    """Where a job reads and writes. A bare Parquet path as ``source`` has the feed's columns.
+
+    ``checkpoint`` holds the position in the source, and belongs to this one ``output`` folder.
+    """
+
+    spark: SparkSession
+    source: LineSource | str
+    output: str
+    checkpoint: str
+
+    def append_table(self, name: str, schema: str, partition: str | None = None) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output}/{name}", schema, partition)
+
+    def claim_output(self) -> None:
+        """Refuse a new checkpoint for old output: it would count, and replace, batches from 0."""
+        marker = f"{self.output}/_started"
+        if files.exists(self.spark, marker) and not files.exists(self.spark, self.checkpoint):
+            raise ValueError(f"{self.output} was written with another checkpoint")
+        files.make_folder(self.spark, self.checkpoint)
+        files.make_folder(self.spark, marker)
+
+
 class StreamJob(ABC):
-    """Follows a source of raw lines and keeps tables in ``output`` up to date.
+    """Follows a source of raw lines and keeps tables in the output folder up to date.
 
-    Invalid lines go to ``<output>/quarantine`` and never stop the job. ``checkpoint`` holds the
-    position in the source, and belongs to this one output folder.
+    Invalid lines go to ``<output>/quarantine`` and never stop the job.
     """
 
-    def __init__(
-        self, spark: SparkSession, source: LineSource | str, output: str, checkpoint: str
-    ) -> None:
-        self.spark, self.output, self.checkpoint = spark, output, checkpoint
-        self.source = LineSource.of(source, FEED_SCHEMA)
-        envelope = [field for field in StructType.fromDDL(self.source.line_schema) if field.name != "line"]
-        self.envelope_schema = StructType(envelope).toDDL()
-        self.quarantine = AppendTable(
-            spark, f"{output}/quarantine", f"{self.envelope_schema}, {FAULT_SCHEMA}, line string"
+    def __init__(self, stream: Stream) -> None:
+        stream.claim_output()
+        self.stream = stream
+        self.source = LineSource.of(stream.source, FEED_SCHEMA)
+        fields = StructType.fromDDL(self.source.line_schema)
+        self.envelope_schema = StructType([f for f in fields if f.name != "line"]).toDDL()
+        self.quarantine = stream.append_table(
+            "quarantine", f"{self.envelope_schema}, {FAULT_SCHEMA}, line string"
         )
 
     @abstractmethod
@@ -53,13 +76,16 @@ class StreamJob(ABC):
     def start(
         self, interval: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
     ) -> StreamingQuery:
-        """Look for new files at every ``interval``, or without one stop at the end of the backlog."""
-        self._claim_output()
+        """Look for new files at every ``interval``, or without one stop after the backlog."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+
+        def on_batch(lines: DataFrame, batch: int) -> None:
+            self.process(self.source.identify(lines), batch)
+
         return (
-            self.source.read_stream(self.spark, files_per_batch)
-            .writeStream.foreachBatch(lambda lines, batch: self.process(self.source.identify(lines), batch))
-            .option("checkpointLocation", self.checkpoint)
+            self.source.read_stream(self.stream.spark, files_per_batch)
+            .writeStream.foreachBatch(on_batch)
+            .option("checkpointLocation", self.stream.checkpoint)
             .trigger(**trigger)
             .start()
         )
@@ -69,14 +95,6 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-    def _claim_output(self) -> None:
-        """A new checkpoint counts batches from 0 again, and would replace those already written."""
-        marker = f"{self.output}/_started"
-        if files.exists(self.spark, marker) and not files.exists(self.spark, self.checkpoint):
-            raise ValueError(f"{self.output} was written with another checkpoint than {self.checkpoint}")
-        files.make_folder(self.spark, self.checkpoint)
-        files.make_folder(self.spark, marker)
-
 
 class MessageJob(StreamJob):
     """A job that sees each valid message of the feed exactly once, however late it is redelivered.
@@ -92,29 +110,27 @@ class MessageJob(StreamJob):
     # The columns that ``store`` needs beside the envelope.
     columns: Sequence[str] = ()
 
-    def __init__(
-        self, spark: SparkSession, source: LineSource | str, output: str, checkpoint: str
-    ) -> None:
-        super().__init__(spark, source, output, checkpoint)
-        if self.source.is_text:
+    def __init__(self, stream: Stream) -> None:
+        if LineSource.of(stream.source).is_text:
             raise ValueError("plain text has no message ids; this job needs the feed as Parquet")
-        self._seen = AppendTable(spark, f"{output}/seen", "message_id bigint, day int", "day")
+        super().__init__(stream)
+        self._seen = stream.append_table("seen", "message_id bigint, day int", "day")
 
     def enrich(self, records: DataFrame) -> DataFrame:
         """Add columns, such as a model's verdict."""
         return records
 
-    def wanted(self) -> Column | None:
-        """The condition on enriched messages that ``store`` cares about, if not all."""
-        return None
+    def wanted(self) -> Column:
+        """Which of the enriched messages ``store`` cares about."""
+        return F.lit(True)
 
     @abstractmethod
     def store(self, messages: DataFrame, batch: int) -> None:
         """Write the messages that no earlier batch has delivered."""
 
     def process(self, lines: DataFrame, batch: int) -> None:
-        with sift_lines(lines, False, self.columns, self.enrich, self.wanted()) as (messages, rejects):
-            ids = messages.select("message_id", day_number("received_at").alias("day"))
+        with sift_lines(lines, self.enrich, self.wanted(), self.columns) as (messages, rejects):
+            ids = messages.select("message_id", day_number("received_at").alias("day")).distinct()
             fresh = self._first_deliveries(messages, ids, batch)
             run_concurrently(
                 lines.sparkSession,
@@ -131,5 +147,5 @@ class MessageJob(StreamJob):
         earlier = self._seen.read_batches(days).where(F.col(BATCH) < batch)
         # Narrowing the history to this batch's ids first lets a small batch be broadcast against
         # it, so that the history is only scanned.
-        repeated = earlier.join(ids, "message_id", "left_semi").select("message_id").distinct()
+        repeated = earlier.join(ids, "message_id", "left_semi").select("message_id")
         return distinct.join(repeated, "message_id", "left_anti")

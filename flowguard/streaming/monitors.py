@@ -7,7 +7,7 @@ same key. The same fold then pre-aggregates a batch and merges it into what is s
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.functions.records import is_attack, is_flagged
@@ -24,9 +24,8 @@ from flowguard.models.store import Scorer
 from flowguard.operators.profiling import QUANTILE_SKETCH_SIZE, quantile_sketch, sketch_percentiles
 from flowguard.operators.vocabulary import with_unseen_values
 from flowguard.schema import CATEGORICAL, LABEL
-from flowguard.sources.lines import LineSource
 from flowguard.sources.tables import UpsertTable
-from flowguard.streaming.job import DEFAULT_SENSOR_SHARDS, MessageJob, sensor_shard
+from flowguard.streaming.job import DEFAULT_SENSOR_SHARDS, MessageJob, Stream, sensor_shard
 
 
 def _sums(*names: str) -> list[Column]:
@@ -39,11 +38,10 @@ class Monitor(MessageJob):
     name: str
     schema: str
 
-    def __init__(
-        self, spark: SparkSession, source: LineSource | str, output: str, checkpoint: str
-    ) -> None:
-        super().__init__(spark, source, output, checkpoint)
-        self.table = UpsertTable(spark, f"{output}/{self.name}", self.schema, self.shard(), self.fold)
+    def __init__(self, stream: Stream) -> None:
+        super().__init__(stream)
+        path = f"{stream.output}/{self.name}"
+        self.table = UpsertTable(stream.spark, path, self.schema, self.shard(), self.fold)
 
     @abstractmethod
     def shard(self) -> Column:
@@ -67,10 +65,8 @@ class Monitor(MessageJob):
 class ModelMonitor(Monitor):
     """A monitor of a model's verdicts."""
 
-    def __init__(
-        self, spark: SparkSession, source: LineSource | str, output: str, checkpoint: str, model: Scorer
-    ) -> None:
-        super().__init__(spark, source, output, checkpoint)
+    def __init__(self, stream: Stream, model: Scorer) -> None:
+        super().__init__(stream)
         self.model = model
 
     def enrich(self, records: DataFrame) -> DataFrame:
@@ -88,8 +84,13 @@ class HourlyCounts(ModelMonitor):
         return day_number("hour_start")
 
     def contributions(self, messages: DataFrame) -> DataFrame:
-        hour = period_start(message_time(), SECONDS_PER_HOUR).alias("hour_start")
-        return messages.select("*", hour).selectExpr("*", "1L AS messages", "bigint(flagged) AS alerts")
+        return messages.withColumns(
+            {
+                "hour_start": period_start(message_time(), SECONDS_PER_HOUR),
+                "messages": F.lit(1),
+                "alerts": F.col("flagged").cast("int"),
+            }
+        )
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("sensor_id", "hour_start").agg(*_sums("messages", "alerts"))
@@ -142,7 +143,10 @@ class Incidents(ModelMonitor):
     """
 
     name = "incidents"
-    schema = "sensor_id bigint, burst_start timestamp, burst_end timestamp, service string, alerts bigint"
+    schema = (
+        "sensor_id bigint, burst_start timestamp, burst_end timestamp, "
+        "service string, alerts bigint"
+    )
     columns = ("service",)
     gap_seconds = 300
 
@@ -171,16 +175,17 @@ class Incidents(ModelMonitor):
             F.min("start").alias("start"), F.max("end").alias("end")
         )
         in_time = Window.partitionBy("sensor_id").orderBy("slot")
+        one_burst = Window.partitionBy("sensor_id", "burst_start")
         reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         opens = reached.isNull() | later_by_more_than("start", reached, self.gap_seconds)
         bursts = (
             spans.withColumn("opening", F.when(opens, F.col("start")))
             .withColumn("burst_start", F.max("opening").over(in_time))
-            .withColumn("burst_end", F.max("end").over(Window.partitionBy("sensor_id", "burst_start")))
-            .selectExpr("sensor_id AS burst_sensor", "slot AS burst_slot", "burst_start", "burst_end")
+            .withColumn("burst_end", F.max("end").over(one_burst))
+            .selectExpr("sensor_id AS its_sensor", "slot AS its_slot", "burst_start", "burst_end")
         )
         return (
-            pieces.join(bursts, F.expr("sensor_id <=> burst_sensor AND slot = burst_slot"))
+            pieces.join(bursts, F.expr("sensor_id <=> its_sensor AND slot = its_slot"))
             .groupBy("sensor_id", "burst_start", "burst_end", "service")
             .agg(*_sums("alerts"))
         )
@@ -209,7 +214,12 @@ class LiveAccuracy(ModelMonitor):
 
     def contributions(self, messages: DataFrame) -> DataFrame:
         attack, flagged = is_attack(), F.col("flagged")
-        cells = {"tp": attack & flagged, "fp": ~attack & flagged, "tn": ~attack & ~flagged, "fn": attack & ~flagged}
+        cells = {
+            "tp": attack & flagged,
+            "fp": ~attack & flagged,
+            "tn": ~attack & ~flagged,
+            "fn": attack & ~flagged,
+        }
         return messages.select(
             utc_date("received_at").alias("received_date"),
             *(cell.cast("bigint").alias(name) for name, cell in cells.items()),
@@ -267,10 +277,8 @@ class UnseenCategories(Monitor):
     )
     columns = ("unseen",)
 
-    def __init__(
-        self, spark: SparkSession, source: LineSource | str, output: str, checkpoint: str, vocabulary: DataFrame
-    ) -> None:
-        super().__init__(spark, source, output, checkpoint)
+    def __init__(self, stream: Stream, vocabulary: DataFrame) -> None:
+        super().__init__(stream)
         self.vocabulary = vocabulary
 
     def enrich(self, records: DataFrame) -> DataFrame:
