@@ -65,6 +65,8 @@ class Kind:
 
 def candidates(grid: Grid) -> list[dict]:
     """Every combination of a grid's values, with the last setting changing fastest."""
+    if unknown := sorted(set(grid) - set(_SETTINGS)):
+        raise ValueError(f"unknown settings {unknown}; choose from {', '.join(_SETTINGS)}")
     return [dict(zip(grid, values, strict=True)) for values in itertools.product(*grid.values())]
 
 

@@ -12,11 +12,8 @@ from flowguard.sources.tables import UpsertTable
 _SCHEMA = "message_id bigint, sensor_id bigint, old_score double, new_score double, status string"
 
 
-def _latest_verdicts(rows: DataFrame) -> DataFrame:
-    """One row per message. A null ``new_score`` sorts first, so a revision beats the original."""
-    verdict = F.max(F.struct("new_score", "old_score", "status")).alias("verdict")
-    keys = ("message_id", "sensor_id")
-    return rows.groupBy(*keys).agg(verdict).select(*keys, "verdict.*")
+def _replace_by_message(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return stored.join(verdicts, "message_id", "left_anti").unionByName(verdicts)
 
 
 class AlertHistory:
@@ -24,7 +21,7 @@ class AlertHistory:
 
     def __init__(self, spark: SparkSession, path: str, shards: int = 8) -> None:
         shard = F.pmod(F.xxhash64("message_id"), F.lit(shards))
-        self._table = UpsertTable(spark, path, _SCHEMA, shard, _latest_verdicts)
+        self._table = UpsertTable(spark, path, _SCHEMA, shard)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -46,4 +43,5 @@ class AlertHistory:
         self._merge(judged.where(was | now).withColumn("status", status))
 
     def _merge(self, verdicts: DataFrame) -> None:
-        self._table.merge(verdicts, self._table.next_batch())
+        once_each = verdicts.select(*self._table.schema.names).distinct()
+        self._table.merge(once_each, self._table.next_batch(), _replace_by_message)

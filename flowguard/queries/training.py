@@ -14,7 +14,10 @@ from flowguard.functions.records import alert_message, is_flagged
 from flowguard.models import inspection, kinds, tuning
 from flowguard.models.examples import BINARY_TARGET, Target, TrainingSet, training_set
 from flowguard.models.fitting import fit_classifier, fit_kinds, score_with_each
+from flowguard.models.forest import read_forests
+from flowguard.models.reports import version_metrics
 from flowguard.models.store import load_model, save_model
+from flowguard.models.trees import publish_trees
 from flowguard.operators.metrics import binary_metrics
 from flowguard.operators.screening import strongest_features
 from flowguard.plans.train import TrainingRun, train, with_settings
@@ -193,10 +196,10 @@ def train_on_screened_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_id", F.lit(",".join(kept)).alias("kept_features"), *_VERDICT)
 
 
-def _family_predictions(data: Dataset, kind: kinds.Kind) -> DataFrame:
+def _family_predictions(data: Dataset, kind: kinds.Kind, **settings) -> DataFrame:
     target = Target(data.taxonomy())
     with _training_records(data, target) as training:
-        model = fit_classifier(training, kind).pipeline()
+        model = fit_classifier(training, kind, settings).pipeline()
     scored = model.transform(target.with_actual(data.complete("test_records")))
     families = text_array(training.classes).alias("families")
     return scored.select("record_id", "actual", families, "scores", "predicted")
@@ -212,6 +215,28 @@ def family_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _family_predictions(Dataset(spark, data_dir), kinds.BOOSTED_TREES)
 
 
+def family_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the family of each test record with one decision tree of depth 10."""
+    return _family_predictions(Dataset(spark, data_dir), kinds.DECISION_TREE, max_depth=10)
+
+
+def family_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each test record a probability per family, by multinomial logistic regression."""
+    return _family_predictions(Dataset(spark, data_dir), kinds.LOGISTIC_REGRESSION)
+
+
+def challenge_deployed_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a new forest as the next version, and judge it beside the deployed ones."""
+    data, path = Dataset(spark, data_dir), new_folder(spark, "forest-nodes")
+    deployed = read_forests(spark, data.path("forest_nodes"))
+    version = max((forest.version for forest in deployed), default=0) + 1
+    with _training_records(data, Target(data.taxonomy())) as training:
+        classifier = fit_classifier(training, kinds.RANDOM_FOREST)
+    write_table(publish_trees(spark, classifier, version).to_table(spark), path)
+    metrics = version_metrics(data.complete("test_records"), deployed + read_forests(spark, path))
+    return metrics.withColumn("is_deployed", F.col("model_version") < version)
+
+
 def _coefficients(data: Dataset, kind: kinds.Kind) -> DataFrame:
     with _training_records(data) as training:
         weights = inspection.linear_weights(training, data.complete("train_records"), kind)

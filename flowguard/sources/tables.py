@@ -62,21 +62,12 @@ class AppendTable:
 class UpsertTable:
     """A table whose rows are revised, laid out as ``shard=<key>/batch=<number>/``.
 
-    A merge rewrites only the shards that it touches, and a shard's highest batch is its current
-    content. ``shard`` is an integer expression with few values, such as a day. ``fold`` reduces
-    stored and new rows to the rows to keep. It must accept its own output, leave rows in their
-    shards and empty no shard.
+    ``shard`` is an integer expression with few values, such as a day. A merge rewrites only the
+    shards that it affects, and a shard's highest batch is its current content.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        shard: Column,
-        fold: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        self.spark, self.path, self.shard, self.fold = spark, path, shard, fold
+    def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column) -> None:
+        self.spark, self.path, self.shard = spark, path, shard
         self.schema = StructType.fromDDL(schema)
         self._written: dict[int, list[int]] = defaultdict(list)
 
@@ -88,16 +79,37 @@ class UpsertTable:
         used = (batch for shard in self._shards() for batch in self._batches(shard))
         return max(used, default=-1) + 1
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        changes = self.fold(changes.select(*self.schema.names))
-        if not self._shards():
+    def merge(
+        self,
+        changes: DataFrame,
+        batch: int,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        from_shard: Column | None = None,
+    ) -> None:
+        """Replace the affected rows by ``combine(stored, changes)``.
+
+        A change affects its own shard. If it can also draw rows out of others, ``from_shard``
+        gives the lowest shard that it reaches, and all from there on are affected.
+        """
+        changes = changes.select(*self.schema.names)
+        stored_shards = self._shards()
+        if not stored_shards:
             self._write(changes, batch)
             self._retire(self._shards(), batch)
             return
+
         with cached(changes):
-            touched = [row[0] for row in changes.select(self.shard).distinct().collect()]
-            self._write(self.fold(self._read(touched, before=batch).unionByName(changes)), batch)
-        self._retire(touched, batch)
+            reach = self.shard if from_shard is None else from_shard
+            spans = changes.select(self.shard, reach.alias("reach")).distinct().collect()
+            affected = {own for own, _ in spans}
+            if spans and from_shard is not None:
+                lowest = min(reached for _, reached in spans)
+                affected.update(shard for shard in stored_shards if shard >= lowest)
+            self._write(combine(self._read(affected, before=batch), changes), batch)
+        for shard in affected:
+            # A shard that lost all of its rows needs an empty copy to hide the older ones.
+            files.make_folder(self.spark, self._folder(shard, batch))
+        self._retire(affected, batch)
 
     def _shards(self) -> list[int]:
         return _numbered_folders(self.spark, self.path, _SHARD)
@@ -116,7 +128,8 @@ class UpsertTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, batch: int) -> None:
-        placed = rows.select(*self.schema.names, self.shard.alias(_SHARD))
+        # Rebalancing gives a small shard one file and still splits a large one over many tasks.
+        placed = rows.select(*self.schema.names, self.shard.alias(_SHARD)).hint("rebalance", _SHARD)
         _write_batch(placed.withColumn(BATCH, F.lit(batch)), self.path, _SHARD)
 
     def _retire(self, shards: Iterable[int], batch: int) -> None:

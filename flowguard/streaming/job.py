@@ -17,12 +17,6 @@ from flowguard.sources.lines import FEED_SCHEMA, LineSource
 from flowguard.sources.tables import BATCH, AppendTable
 
 DEFAULT_FILES_PER_BATCH = 1_000
-# Tables that are keyed by sensor are split into this many shards. It is fixed for a table's life.
-DEFAULT_SENSOR_SHARDS = 8
-
-
-def sensor_shard(shards: int) -> Column:
-    return F.pmod(F.xxhash64("sensor_id"), F.lit(shards))
 
 
 @dataclass(frozen=True)

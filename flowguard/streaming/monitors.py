@@ -25,7 +25,14 @@ from flowguard.operators.profiling import QUANTILE_SKETCH_SIZE, quantile_sketch,
 from flowguard.operators.vocabulary import with_unseen_values
 from flowguard.schema import CATEGORICAL, LABEL
 from flowguard.sources.tables import UpsertTable
-from flowguard.streaming.job import DEFAULT_SENSOR_SHARDS, MessageJob, Stream, sensor_shard
+from flowguard.streaming.job import MessageJob, Stream
+
+# Tables that are keyed by sensor have this many shards. Stored tables depend on the number.
+SENSOR_SHARDS = 8
+
+
+def _sensor_shard() -> Column:
+    return F.pmod(F.xxhash64("sensor_id"), F.lit(SENSOR_SHARDS))
 
 
 def _sums(*names: str) -> list[Column]:
@@ -41,12 +48,16 @@ class Monitor(MessageJob):
     def __init__(self, stream: Stream) -> None:
         super().__init__(stream)
         path = f"{stream.output}/{self.name}"
-        self.table = UpsertTable(stream.spark, path, self.schema, self.shard(), self.fold)
+        self.table = UpsertTable(stream.spark, path, self.schema, self.shard())
 
     @abstractmethod
     def shard(self) -> Column:
         """The part of the table that a row belongs to. Untouched parts are not rewritten."""
 
+    def from_shard(self) -> Column | None:
+        """The lowest shard whose rows a new row can be folded with, if not only its own."""
+        return None
+
     @abstractmethod
     def contributions(self, messages: DataFrame) -> DataFrame:
         """New messages as rows of the table."""
@@ -56,7 +67,11 @@ class Monitor(MessageJob):
         """Combine the rows that share a key."""
 
     def store(self, messages: DataFrame, batch: int) -> None:
-        self.table.merge(self.contributions(messages), batch)
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self.fold(stored.unionByName(new))
+
+        changes = self.fold(self.contributions(messages))
+        self.table.merge(changes, batch, combine, self.from_shard())
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -113,7 +128,7 @@ class CurrentThreats(ModelMonitor):
         return F.col("flagged")
 
     def shard(self) -> Column:
-        return sensor_shard(DEFAULT_SENSOR_SHARDS)
+        return _sensor_shard()
 
     def contributions(self, messages: DataFrame) -> DataFrame:
         return messages.withColumns(
@@ -154,7 +169,11 @@ class Incidents(ModelMonitor):
         return F.col("flagged")
 
     def shard(self) -> Column:
-        return sensor_shard(DEFAULT_SENSOR_SHARDS)
+        return day_number("burst_end")
+
+    def from_shard(self) -> Column:
+        """Bursts that ended more than a gap before a batch's first alert stay as they are."""
+        return day_number(F.timestamp_seconds(F.unix_seconds("burst_start") - self.gap_seconds))
 
     def contributions(self, messages: DataFrame) -> DataFrame:
         time = message_time()
@@ -288,7 +307,7 @@ class UnseenCategories(Monitor):
         return F.size("unseen") > 0
 
     def shard(self) -> Column:
-        return sensor_shard(DEFAULT_SENSOR_SHARDS)
+        return _sensor_shard()
 
     def contributions(self, messages: DataFrame) -> DataFrame:
         return messages.selectExpr(

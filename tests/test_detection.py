@@ -112,3 +112,12 @@ def test_merging_new_verdicts_again_changes_nothing(spark, odd_data, forest_path
     assert sorted(history.read().collect()) == merged
     kept = {row.message_id for row in merged if row.status in ("confirmed", "withdrawn")}
     assert kept == {row.message_id for row in raised}
+
+
+def test_the_latest_rescoring_wins(spark, odd_data, forest_path, tmp_path):
+    feed = Dataset(spark, odd_data).table("feed_lines")
+    old, new = read_forests(spark, forest_path)
+    history = AlertHistory(spark, str(tmp_path))
+    history.rescore(feed, old, new)
+    history.rescore(feed, new, LinearModel(intercept=-1.0, weights={}))
+    assert {row.status for row in history.read().collect()} == {"withdrawn"}

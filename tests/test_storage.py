@@ -40,27 +40,39 @@ def test_appending_a_batch_again_replaces_it(spark, tmp_path):
 
 
 def daily_sums(spark, path) -> UpsertTable:
-    def fold(rows):
-        return rows.groupBy("day").agg(F.sum("n").alias("n"))
+    return UpsertTable(spark, str(path), SCHEMA, F.col("day"))
 
-    return UpsertTable(spark, str(path), SCHEMA, F.col("day"), fold)
+
+def add_up(stored, changes):
+    return stored.union(changes).groupBy("day").agg(F.sum("n").alias("n"))
 
 
 def test_a_merge_rewrites_only_its_shards_and_can_be_replayed(spark, tmp_path):
     table = daily_sums(spark, tmp_path)
-    table.merge(local_table(spark, [(1, 1), (2, 1)], SCHEMA), 0)
+    table.merge(local_table(spark, [(1, 1), (2, 1)], SCHEMA), 0, add_up)
     for _ in range(2):
-        table.merge(local_table(spark, [(2, 5), (3, 5)], SCHEMA), 1)
+        table.merge(local_table(spark, [(2, 5), (3, 5)], SCHEMA), 1, add_up)
     assert sorted(table.read().collect()) == [(1, 1), (2, 6), (3, 5)]
     assert [path.name for path in (tmp_path / "shard=1").glob("batch=*")] == ["batch=0"]
 
 
+def test_a_merge_can_empty_the_shards_that_it_reaches(spark, tmp_path):
+    def move_to_last_day(stored, changes):
+        return stored.union(changes).agg(F.max("day").alias("day"), F.sum("n").alias("n"))
+
+    table = daily_sums(spark, tmp_path)
+    table.merge(local_table(spark, [(1, 1), (2, 1), (4, 1)], SCHEMA), 0, add_up)
+    for _ in range(2):
+        table.merge(local_table(spark, [(3, 1)], SCHEMA), 1, move_to_last_day, F.col("day") - 1)
+    assert sorted(table.read().collect()) == [(1, 1), (4, 3)]
+
+
 def test_only_superseded_copies_of_the_same_run_are_removed(spark, tmp_path):
     one = local_table(spark, [(1, 1)], SCHEMA)
-    daily_sums(spark, tmp_path).merge(one, 0)
+    daily_sums(spark, tmp_path).merge(one, 0, add_up)
     table = daily_sums(spark, tmp_path)
     for batch in (1, 2, 3, 4):
-        table.merge(one, batch)
+        table.merge(one, batch, add_up)
     assert table.read().collect() == [(1, 5)]
     kept = sorted(path.name for path in (tmp_path / "shard=1").glob("batch=*"))
     assert kept == ["batch=0", "batch=3", "batch=4"]

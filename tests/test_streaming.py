@@ -16,7 +16,7 @@ from flowguard.sources.lines import FEED_SCHEMA, LineSource
 from flowguard.streaming import detectors, monitors
 from flowguard.streaming.job import Stream
 from tests import building
-from tests.building import START, attack_line, line
+from tests.building import attack_line, line
 from tests.comparing import assert_matches_sql, run_sql
 
 
@@ -149,14 +149,17 @@ def test_rollover_with_a_batch_replayed_across_the_change(stream, deliveries, od
         assert_matches_sql(shown, live_sql.ROLLOVER_ALERTS, odd_data)
 
 
-def test_a_late_alert_joins_two_bursts(stream, forests):
+@pytest.mark.parametrize("midnight", [-3_600, 450, 750])
+def test_a_late_alert_joins_two_bursts(stream, forests, midnight):
+    origin = live.ROLLOVER_TIME - timedelta(seconds=midnight)
+
     def alert(number, seconds, service="http"):
-        time = START + timedelta(seconds=seconds)
+        time = origin + timedelta(seconds=seconds)
         return number, 1, time, time, attack_line(service=service)
 
     def bursts():
         table = monitors.Incidents(stream, forests[-1]).catch_up().toArrow().to_pylist()
-        spans = ((row["burst_start"] - START, row["burst_end"] - START, row) for row in table)
+        spans = ((row["burst_start"] - origin, row["burst_end"] - origin, row) for row in table)
         return sorted(
             (start.total_seconds(), end.total_seconds(), row["alerts"], row["services"])
             for start, end, row in spans

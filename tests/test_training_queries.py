@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import Row
 
 from flowguard.models import kinds
-from flowguard.queries import sql_parts
+from flowguard.queries import evaluation_sql, sql_parts
 from flowguard.queries import training as queries
 from flowguard.schema import CATEGORICAL, FEATURES, NUMBERS, SCREENED
 from tests import brute_force
-from tests.comparing import run_sql
+from tests.comparing import assert_matches_sql, run_sql
 
 
 def rows_of(sql: str, data_dir: str) -> list[Row]:
@@ -185,10 +185,15 @@ def test_training_on_screened_features(spark, sample_data, train_records, test_r
 
 @pytest.mark.parametrize(
     ("query", "least_f1"),
-    [(queries.family_linear_svm, 0.80), (queries.family_boosted_trees, 0.85)],
-    ids=["svm", "gbt"],
+    [
+        (queries.family_linear_svm, 0.80),
+        (queries.family_boosted_trees, 0.85),
+        (queries.family_decision_tree, 0.80),
+        (queries.family_logistic_regression, 0.80),
+    ],
+    ids=["svm", "gbt", "dt", "lr"],
 )
-def test_one_model_per_family(spark, sample_data, test_records, query, least_f1):
+def test_naming_families(spark, sample_data, test_records, query, least_f1):
     result = query(spark, sample_data).collect()
     assert len(result) == len(test_records)
     assert brute_force.weighted_f1(result) >= least_f1
@@ -197,6 +202,14 @@ def test_one_model_per_family(spark, sample_data, test_records, query, least_f1)
         assert row.scores[row.families.index(row.predicted)] == max(row.scores)
 
 
+def test_a_published_forest_is_judged_beside_the_deployed_ones(spark, sample_data):
+    result = queries.challenge_deployed_forests(spark, sample_data)
+    deployed = result.where("is_deployed").drop("is_deployed")
+    assert_matches_sql(deployed, evaluation_sql.VERSION_METRICS, sample_data)
+    (challenger,) = result.where("NOT is_deployed").collect()
+    assert challenger.model_version == 3 and challenger.auc >= 0.85
+
+
 @dataclasses.dataclass
 class Design:
     """The training records as a matrix with a column per term, and classes as -1 and 1."""

@@ -40,6 +40,11 @@ def test_the_default_grids():
     assert sizes == {"dt": (50, 5), "svm": (15, 3), "rf": (4, 5), "gbt": (150, 5), "lr": (45, 3)}
 
 
+def test_a_misspelt_setting_is_refused():
+    with pytest.raises(ValueError, match="unknown settings .'numTrees'."):
+        kinds.candidates({"numTrees": (5,)})
+
+
 @pytest.mark.parametrize(
     ("kind", "sizes"),
     [(kinds.DECISION_TREE, (1, 2, 4, 12)), (kinds.BOOSTED_TREES, (1, 2, 4))],
