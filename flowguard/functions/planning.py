@@ -1,20 +1,24 @@
-"""Keep very large expressions fast."""
+"""Keep costly and very large expressions fast."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_large_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a column whose expression has hundreds of branches, such as a forest.
+def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a costly column that is computed once per row, whatever uses it later.
+
+    After a plain ``withColumn``, a filter on the column is pushed down with its own copies of the
+    expression. Filters stop at a generator, hence the explosion of a single element.
+    """
+    return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
 
-    A plain ``withColumn`` is several times slower for two reasons:
 
-    * Whole-stage code generation puts the expression into one method, and the JVM interprets
-      methods over 8,000 bytes instead of compiling them. A projection that holds a lambda is
-      generated by itself, in many small methods, hence the guard that is always true.
-    * A later filter on the column is pushed down with its own copy of the expression. Filters
-      stop at a generator, hence the explosion of a single element.
+def with_large_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """``with_column_once`` for an expression with hundreds of branches, such as a forest.
+
+    Whole-stage code generation would put it into one method, and the JVM interprets methods over
+    8,000 bytes instead of compiling them, which is several times slower. A projection that holds
+    a lambda is generated by itself, in many small methods, hence the guard that is always true.
     """
     always = F.exists(F.array(F.lit(True)), lambda element: element)
-    computed = rows.withColumn(name, F.when(always, expression))
-    return computed.withColumn(name, F.explode(F.array(name)))
+    return with_column_once(rows, name, F.when(always, expression))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from flowguard.concurrency import map_concurrently
 from flowguard.functions.literals import text_array
 from flowguard.functions.planning import with_large_column
-from flowguard.functions.records import class_name
+from flowguard.functions.records import class_name, is_complete
 from flowguard.models.examples import TrainingSet
 from flowguard.models.kinds import Kind, Settings
-from flowguard.operators.encoding import COMPLETE, FeatureEncoder, nominal_metadata
+from flowguard.operators.encoding import FeatureEncoder, nominal_metadata
 from flowguard.operators.labels import Stage
 
 
@@ -33,12 +33,13 @@ class Verdict(Stage):
     classes = Param(Params._dummy(), "classes", "the class names, by number")
     cut = Param(Params._dummy(), "cut", "the score above which a record is an attack")
     one_vs_rest = Param(Params._dummy(), "one_vs_rest", "whether each class has its own head")
+    required = Param(Params._dummy(), "required", "features without which there is no verdict")
 
     def __init__(
         self, classes: Sequence[str] = (), cut: float | None = None, one_vs_rest: bool = False
     ) -> None:
         super().__init__()
-        self._set(classes=list(classes), cut=cut, one_vs_rest=one_vs_rest)
+        self._set(classes=list(classes), cut=cut, one_vs_rest=one_vs_rest, required=[])
 
     @property
     def head_columns(self) -> list[str]:
@@ -66,10 +67,10 @@ class Verdict(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scores = self.class_scores([vector_to_array(F.col(name)) for name in self.head_columns])
-        if COMPLETE in dataset.columns:
-            scores = F.when(F.col(COMPLETE), scores)
+        if required := self.getOrDefault(self.required):
+            scores = F.when(is_complete(required), scores)
         scored = with_large_column(dataset, "scores", scores)
-        return self.decide(scored).drop(*self.head_columns, "features", COMPLETE)
+        return self.decide(scored).drop(*self.head_columns, "features")
 
 
 @dataclass(frozen=True)
@@ -81,8 +82,9 @@ class Classifier:
     verdict: Verdict
 
     def pipeline(self) -> PipelineModel:
-        """All stages as one model that scores typed records and can be saved."""
-        return PipelineModel([self.encoder, *self.heads, self.verdict])
+        """All stages as one model that can be saved. It judges only complete records."""
+        verdict = self.verdict.copy({self.verdict.required: self.encoder.inputs})
+        return PipelineModel([self.encoder, *self.heads, verdict])
 
     def score_examples(self, examples: DataFrame) -> DataFrame:
         """Judge rows that already have their ``features``."""
@@ -131,7 +133,7 @@ def fit_kinds(training: TrainingSet, kinds: Sequence[Kind]) -> dict[str, Classif
 
 
 def score_with_each(records: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
-    """One row per record and ``model``, from a single scan and a single encoding.
+    """One row per complete record and ``model``, from a single scan and a single encoding.
 
     The classifiers must come from the same training set.
     """

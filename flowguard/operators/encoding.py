@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowguard.functions.literals import text_array, text_literal
-from flowguard.functions.records import is_complete
 from flowguard.functions.statistics import total
 from flowguard.operators.counting import category_counts
 from flowguard.operators.labels import Stage
@@ -23,8 +22,6 @@ MAX_VOCABULARY = 200_000
 # Every value is a column of the wide table.
 MAX_INDICATOR_COLUMNS = 10_000
 
-COMPLETE = "_complete"
-
 _UNSTORABLE = re.compile(r"[^A-Za-z0-9_]")
 _MAX_NAME_LENGTH = 100
 
@@ -59,8 +56,7 @@ class FeatureEncoder(Stage):
     """Adds ``features``: the indicators, then the binary and then the numerical fields.
 
     The vocabulary is fixed at training and saved with the model, so a slot means the same when
-    scoring. An unseen value sets no indicator. Incomplete records are encoded too, with NaN for
-    what they lack, and are marked in ``COMPLETE`` so that a later stage can withhold a verdict.
+    scoring. An unseen or null value sets no indicator, and a null number becomes NaN.
     """
 
     vocabulary = Param(Params._dummy(), "vocabulary", "the values of each encoded categorical")
@@ -78,6 +74,11 @@ class FeatureEncoder(Stage):
             numbers=[name for name in (*BINARY, *NUMERICAL) if name in features],
         )
 
+    @property
+    def inputs(self) -> list[str]:
+        """The features that are encoded."""
+        return [*self.getOrDefault(self.vocabulary), *self.getOrDefault(self.numbers)]
+
     @property
     def terms(self) -> list[Term]:
         """What each slot of the vector stands for."""
@@ -90,7 +91,7 @@ class FeatureEncoder(Stage):
         numbers = self.getOrDefault(self.numbers)
         indexes = [f"_{name}_index" for name in vocabulary]
         vectors = [f"_{name}_vector" for name in vocabulary]
-        rows = dataset.withColumn(COMPLETE, is_complete([*vocabulary, *numbers]))
+        rows = dataset
         for index, (name, values) in zip(indexes, vocabulary.items(), strict=True):
             indexer = StringIndexerModel.from_labels(values, name, index, handleInvalid="keep")
             # MLlib would name slots after the values, and it refuses empty text as a name.

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.functions.planning import with_large_column
+from flowguard.functions.literals import text_array
+from flowguard.functions.planning import with_column_once
 from flowguard.functions.records import finite_sql
 from flowguard.schema import FEATURES, FIELDS, NUMBERS
 from flowguard.sources.lines import envelope_of
@@ -20,6 +21,8 @@ BLANK = "blank"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
 
+_IS_BAD = f"({finite_sql('n')}) IS NOT TRUE"
+
 FAULT_SCHEMA = "reason string, field_count int, bad_field string"
 FAULT_COLUMNS = ("reason", "field_count", "bad_field")
 
@@ -30,27 +33,35 @@ def parse_lines(lines: DataFrame, labelled: bool | Column) -> DataFrame:
     ``labelled`` says whether a line needs its label. ``reason`` is null for a valid line, and
     ``bad_field`` names the first offender when the reason is a bad number.
     """
+    texts = ", ".join(f"get(_parts, {FIELDS.index(name)})" for name in NUMBERS)
+    numbers = F.expr(f"try_cast(array({texts}) AS array<double>)")
+    parts = with_column_once(lines.withColumn("_parts", F.split("line", ",")), "_numbers", numbers)
     fields = [
-        f"try_cast(get(_parts, {position}) AS {'double' if name in NUMBERS else 'string'}) `{name}`"
+        f"_numbers[{NUMBERS.index(name)}] AS `{name}`"
+        if name in NUMBERS
+        else f"get(_parts, {position}) AS `{name}`"
         for position, name in enumerate(FIELDS)
     ]
-    typed = lines.withColumn("_parts", F.split("line", ",")).selectExpr(
-        "* EXCEPT (_parts)", *fields, "coalesce(array_size(_parts), 0) AS field_count"
-    )
 
+    field_count = F.coalesce(F.array_size("_parts"), F.lit(0))
     needed = F.when(F.lit(labelled), len(FIELDS)).otherwise(len(FEATURES))
-    first_bad_number = " ".join(f"WHEN ({finite_sql(n)}) IS NOT TRUE THEN '{n}'" for n in NUMBERS)
-    fault = (
-        F.when(F.expr("line IS NULL OR trim(line) = ''"), BLANK)
-        .when(F.col("field_count") < needed, TOO_FEW_FIELDS)
-        .otherwise(F.expr(f"CASE {first_bad_number} END"))
+    # Searching an array that holds a null gives null, and NaN is the greatest double.
+    all_finite = F.expr(
+        "NOT array_contains(_numbers, double('-inf')) AND array_max(_numbers) < double('inf')"
+    )
+    reason = (
+        F.when((field_count >= needed) & all_finite, None)
+        .when(F.expr("line IS NULL OR trim(line) = ''"), BLANK)
+        .when(field_count < needed, TOO_FEW_FIELDS)
+        .otherwise(BAD_NUMBER)
     )
-    in_field = ~F.col("_fault").isin(BLANK, TOO_FEW_FIELDS)
-    explained = {
-        "reason": F.when(in_field, BAD_NUMBER).otherwise(F.col("_fault")),
-        "bad_field": F.when(in_field, F.col("_fault")),
+    first_bad = F.expr(f"array_position(transform(_numbers, n -> {_IS_BAD}), true)")
+    faults = {
+        "field_count": field_count,
+        "bad_field": F.when(F.col("reason") == BAD_NUMBER, text_array(NUMBERS)[first_bad - 1]),
     }
-    return with_large_column(typed, "_fault", fault).withColumns(explained).drop("_fault")
+    judged = parts.withColumn("reason", reason).withColumns(faults)
+    return judged.selectExpr("* EXCEPT (_parts, _numbers)", *fields)
 
 
 def is_valid() -> Column:

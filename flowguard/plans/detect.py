@@ -1,4 +1,4 @@
-"""Judge raw lines or typed records with a saved model. Nothing is fitted or shuffled."""
+"""Judge raw lines or typed records with a saved model. Nothing is fitted."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.records import is_complete
 from flowguard.schema import RECORD_SCHEMA
-from flowguard.sources.lines import CAPTURE_SCHEMA, FEED_SCHEMA
+from flowguard.sources.lines import CAPTURE_SCHEMA, FEED_SCHEMA, LineSource
 from flowguard.sources.workspace import collect_bounded
 
 MAX_TAXONOMY_LABELS = 10_000
 
-_TABLE_SCHEMAS = {
+_LINE_SCHEMAS = {
     "train_lines": CAPTURE_SCHEMA,
     "test_lines": CAPTURE_SCHEMA,
     "feed_lines": FEED_SCHEMA,
-    "train_records": f"record_id bigint, {RECORD_SCHEMA}",
-    "test_records": f"record_id bigint, {RECORD_SCHEMA}",
 }
 
 
@@ -44,7 +42,10 @@ class Dataset:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_TABLE_SCHEMAS[name]).parquet(self.path(name))
+        """A table of raw lines or of typed records."""
+        if name in _LINE_SCHEMAS:
+            return LineSource(self.path(name), schema=_LINE_SCHEMAS[name]).read(self.spark)
+        return self.spark.read.schema(f"record_id bigint, {RECORD_SCHEMA}").parquet(self.path(name))
 
     def complete(self, name: str) -> DataFrame:
         """The records of a table that have no null, NaN or infinite feature."""

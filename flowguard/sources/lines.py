@@ -24,6 +24,15 @@ def envelope_of(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name != "line"]
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Deal lines out to all cores if their files would leave at least half of them idle.
+
+    Parsing costs far more than moving a line. Input with enough splits is left where it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if 0 < 2 * lines.rdd.getNumPartitions() <= cores else lines
+
+
 @dataclass(frozen=True)
 class LineSource:
     """A file, folder or glob of raw lines.
@@ -57,10 +66,10 @@ class LineSource:
         return CAPTURE_SCHEMA if self.is_text else self.schema
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.identify(self._load(spark.read, self.path))
+        return self.prepare(self._load(spark.read, self.path))
 
     def read_stream(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
-        """Follow the path for new files. Pass each micro-batch through ``identify``."""
+        """Follow the path for new files. Pass each micro-batch through ``prepare``."""
         path = self.path
         if files.is_file(spark, path):
             # A file stream takes only folders and globs, so write the file as a glob.
@@ -68,11 +77,14 @@ class LineSource:
             path = posixpath.join(folder, f"{{{name}}}")
         return self._load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path)
 
-    def identify(self, lines: DataFrame) -> DataFrame:
-        """Give text lines a ``line_id`` that is unique in one read and rises within a split."""
-        if not self.is_text:
-            return lines
-        return lines.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "line")
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        """Make freshly read lines ready for parsing.
+
+        Text lines get a ``line_id`` that is unique in one read and rises within a split.
+        """
+        if self.is_text:
+            lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+        return _spread(lines)
 
     def _load(self, reader, path: str) -> DataFrame:
         if not self.is_text:

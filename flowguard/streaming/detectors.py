@@ -21,7 +21,7 @@ from flowguard.streaming.job import DEFAULT_FILES_PER_BATCH, MessageJob, Stream,
 class Detector(StreamJob):
     """Appends one alert to ``<output>/alerts`` for every delivered line that a saved model flags.
 
-    It keeps no state and does not shuffle, so a redelivered message alerts again.
+    It judges each line by itself and keeps no state, so a redelivered message alerts again.
     """
 
     def __init__(self, stream: Stream, model_path: str, template: str = ALERT_TEMPLATE) -> None:

@@ -74,7 +74,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
         def on_batch(lines: DataFrame, batch: int) -> None:
-            self.process(self.source.identify(lines), batch)
+            self.process(self.source.prepare(lines), batch)
 
         return (
             self.source.read_stream(self.stream.spark, files_per_batch)
