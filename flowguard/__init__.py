@@ -3,5 +3,3 @@
 Connection records arrive as comma-separated text. This package parses them, trains and
 judges classifiers on the labelled ones, and scores captures or a live feed to raise alerts.
 """
-
-__version__ = "0.1.0"

@@ -36,7 +36,7 @@ def feature_name(features: Sequence[str]) -> Column:
 
 
 def for_every_feature(results: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Complete a table of one row per ``feature`` with nulls for the features that it lacks."""
+    """Complete a table of at most one row per ``feature`` with nulls for those that it lacks."""
     every = feature_list(results.sparkSession, features)
     return every.join(F.broadcast(results), "feature", "left")
 

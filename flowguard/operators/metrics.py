@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.statistics import f1_score, ratio, real, total
 from flowguard.operators.counting import bounded_running_totals, running_totals
+from flowguard.operators.sketches import (
+    merge_group,
+    merged_quantile_sketch,
+    quantile_sketch,
+    sketch_values,
+)
 from flowguard.schema import ATTACK, NORMAL
 
-# Quantiles per class from which ``approximate_auc`` works, and the precision of each.
+# Quantiles per class from which ``approximate_auc`` works.
 AUC_QUANTILES = 2_000
-AUC_QUANTILE_ACCURACY = 2_000
 
 
 def score_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,12 +85,16 @@ def approximate_auc(scored: DataFrame) -> DataFrame:
 
     Each class is stood in for by evenly spaced quantiles of its scores.
     """
-    ranks = ", ".join(f"{(point + 0.5) / AUC_QUANTILES}D" for point in range(AUC_QUANTILES))
-    quantiles = F.expr(f"percentile_approx(score, array({ranks}), {AUC_QUANTILE_ACCURACY})")
-    classes = scored.groupBy("actual").agg(F.count("*").alias("size"), quantiles.alias("points"))
+    ranks = [(point + 0.5) / AUC_QUANTILES for point in range(AUC_QUANTILES)]
+    classes = (
+        scored.groupBy("actual", merge_group())
+        .agg(F.count("*").alias("size"), quantile_sketch("score").alias("sketch"))
+        .groupBy("actual")
+        .agg(F.sum("size").alias("size"), merged_quantile_sketch("sketch").alias("sketch"))
+    )
     attack = F.col("actual") != NORMAL
     counts = (
-        classes.select("actual", "size", F.explode("points").alias("score"))
+        classes.select("actual", "size", F.explode(sketch_values("sketch", ranks)).alias("score"))
         .groupBy("score")
         .agg(
             F.count_if(attack).alias("attacks"),

@@ -97,6 +97,8 @@ def sift_lines(
     relevant = enrich(parse_lines(lines, labelled=False)).where(~is_valid() | wanted)
     rejected_text = F.when(~is_valid(), F.col("line")).alias("line")
     with cached(relevant.select(*envelope, *columns, *FAULT_COLUMNS, rejected_text)) as kept:
+        # Writers that started together on an empty cache would each parse the lines themselves.
+        kept.count()
         yield (
             kept.where(is_valid()).select(*envelope, *columns),
             kept.where(~is_valid()).select(*envelope, *FAULT_COLUMNS, "line"),

@@ -22,15 +22,17 @@ from flowguard.operators.counting import (
     running_totals,
     value_counts,
 )
+from flowguard.operators.sketches import (
+    DISTINCT_SKETCH_BITS,
+    merge_group,
+    merged_quantile_sketch,
+    quantile_sketch,
+    sketch_percentiles,
+)
 from flowguard.schema import BINARY, CATEGORICAL, FEATURES, NUMBERS, role_of
 from flowguard.sources.dataset import stack_sets
 from flowguard.sources.workspace import local_table
 
-# Size of a KLL quantile sketch; its ranks are off by less than 0.1% of the rows.
-QUANTILE_SKETCH_SIZE = 4_000
-# Base-2 logarithm of the size of an HLL sketch; its standard error is 0.4%.
-DISTINCT_SKETCH_BITS = 16
-
 
 def profile_features(records: DataFrame) -> DataFrame:
     """Per feature, its role, its missing values and the spread of its finite ones."""
@@ -88,33 +90,19 @@ def range_violations(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def quantile_sketch(value: Column | str) -> Column:
-    """Aggregate doubles into a sketch of fixed size that can be merged with others."""
-    return F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
-
-
-def sketch_percentiles(sketch: str, percents: Sequence[int], value: str) -> Column:
-    """A generator of one row per percent: ``pct`` and the sketched value at that rank."""
-    ranks = F.array(*(F.lit(percent / 100) for percent in percents))
-    points = F.arrays_zip(
-        F.array(*map(F.lit, percents)), F.kll_sketch_get_quantile_double(sketch, ranks)
-    )
-    return F.inline(points).alias("pct", value)
-
-
 def class_quantiles(records: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Estimated percentiles of every number field, for attacks and for normal traffic."""
-    sketches = records.groupBy(class_name(is_attack()).alias("class_name")).agg(
+    attack_class = class_name(is_attack()).alias("class_name")
+    partial = records.groupBy(attack_class, merge_group()).agg(
         F.count("*").alias("records"), F.array(*map(quantile_sketch, NUMBERS)).alias("sketches")
     )
-    return sketches.select(
-        "class_name", "records", F.posexplode("sketches").alias("position", "sketch")
-    ).select(
-        "class_name",
-        feature_name(NUMBERS),
-        sketch_percentiles("sketch", percents, "value"),
-        "records",
+    sketches = (
+        partial.select("class_name", "records", F.posexplode_outer("sketches"))
+        .groupBy("class_name", F.col("pos").alias("position"))
+        .agg(F.sum("records").alias("records"), merged_quantile_sketch("col").alias("sketch"))
     )
+    percentiles = sketch_percentiles("sketch", percents, "value")
+    return sketches.select("class_name", feature_name(NUMBERS), percentiles, "records")
 
 
 def _distinct_summary(feature: str) -> str:
@@ -137,7 +125,7 @@ def distinct_estimates(**sets: DataFrame) -> DataFrame:
     summaries = ", ".join(map(_distinct_summary, FEATURES))
     sketches = (
         stack_sets(**sets)
-        .groupBy("data_set")
+        .groupBy("data_set", merge_group())
         .agg(F.expr(f"array({summaries})").alias("summaries"))
         .select("data_set", F.inline_outer("summaries"))
     )

@@ -76,6 +76,7 @@ def strongest_features(records: DataFrame, count: int) -> list[str]:
 def strongest_indicators(records: DataFrame, count: int) -> DataFrame:
     """The protocol, service and flag values with the highest two-by-two chi-square."""
     values = materialize(category_counts(records, attacks=is_attack()), "indicators")
+    # One row per categorical.
     totals = values.groupBy("column_name").agg(
         real(F.sum("records")).alias("n"), real(F.sum("attacks")).alias("all_attacks")
     )
@@ -122,6 +123,7 @@ def best_splits(records: DataFrame) -> DataFrame:
         inside_attacks.alias("attacks_true"),
     )
     tests = materialize(tests, "splits")
+    # One row per feature.
     greatest = tests.groupBy("feature").agg(F.max("gain").alias("best_gain"))
     return (
         tests.join(F.broadcast(greatest), "feature")

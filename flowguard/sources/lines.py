@@ -75,7 +75,9 @@ class LineSource:
             # A file stream takes only folders and globs, so write the file as a glob.
             folder, name = posixpath.split(path)
             path = posixpath.join(folder, f"{{{name}}}")
-        return self._load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path)
+        # By default Spark skips a new file that is dated over a week before the newest one.
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return self._load(reader, path)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         """Make freshly read lines ready for parsing.

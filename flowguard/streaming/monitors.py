@@ -21,7 +21,12 @@ from flowguard.functions.times import (
     utc_date,
 )
 from flowguard.models.store import Scorer
-from flowguard.operators.profiling import QUANTILE_SKETCH_SIZE, quantile_sketch, sketch_percentiles
+from flowguard.operators.sketches import (
+    merge_group,
+    merged_quantile_sketch,
+    quantile_sketch,
+    sketch_percentiles,
+)
 from flowguard.operators.vocabulary import with_unseen_values
 from flowguard.schema import CATEGORICAL, LABEL
 from flowguard.sources.tables import UpsertTable
@@ -269,12 +274,12 @@ class ScoreQuantiles(ModelMonitor):
         return F.lit(0)
 
     def contributions(self, messages: DataFrame) -> DataFrame:
-        return messages.groupBy(utc_date("received_at").alias("received_date")).agg(
+        return messages.groupBy(utc_date("received_at").alias("received_date"), merge_group()).agg(
             F.count("*").alias("messages"), quantile_sketch("score").alias("sketch")
         )
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+        merged = merged_quantile_sketch("sketch").alias("sketch")
         return rows.groupBy("received_date").agg(*_sums("messages"), merged)
 
     def result(self) -> DataFrame:

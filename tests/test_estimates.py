@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import Row
 
-from flowguard.operators import metrics, profiling
+from flowguard.operators import metrics, sketches
 from flowguard.queries import evaluation, features, live, sql_parts
 from flowguard.schema import FEATURES, NUMBERS
 from tests import brute_force
@@ -83,6 +83,6 @@ def test_estimates_hold_when_many_partial_sketches_are_merged(spark):
     # Two even spreads that overlap by half: an eighth of the pairs is out of order.
     assert metrics.approximate_auc(scored).first().auc == pytest.approx(0.875, abs=0.002)
 
-    sketch = scored.where("actual = 'normal'").agg(profiling.quantile_sketch("score").alias("s"))
-    for row in sketch.select(profiling.sketch_percentiles("s", (1, 50, 99), "value")).collect():
+    sketch = scored.where("actual = 'normal'").agg(sketches.quantile_sketch("score").alias("s"))
+    for row in sketch.select(sketches.sketch_percentiles("s", (1, 50, 99), "value")).collect():
         assert row.value == pytest.approx(size * row.pct / 100, abs=size * 0.005)

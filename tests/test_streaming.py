@@ -1,5 +1,6 @@
 """Streaming results do not depend on arrival order, batch sizes, failures or restarts."""
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -189,6 +190,15 @@ def test_a_running_detector_follows_text_files(spark, odd_data, tmp_path):
     assert [row.line for row in job.quarantine.read().collect()] == ["broken"]
 
 
+def test_a_file_with_an_old_date_is_not_skipped(stream):
+    now = live.ROLLOVER_TIME
+    deliver(stream, [(1, 1, now, now, line())])
+    detectors.FeedLoader(stream).catch_up()
+    deliver(stream, [(2, 1, now, now, line())])
+    os.utime(Path(stream.source.path, "1.parquet"), (86_400, 86_400))
+    assert detectors.FeedLoader(stream).catch_up().count() == 2
+
+
 def test_output_cannot_be_continued_with_a_new_checkpoint(spark, stream, tmp_path):
     assert detectors.FeedLoader(stream).catch_up().isEmpty()
     with pytest.raises(ValueError, match="another checkpoint"):
