@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,5 +181,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("flowguard").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        options.run(SparkSession.getActiveSession() or build_session(), options)
+    except (ValueError, FileExistsError) as refusal:
+        print(f"flowguard: {refusal}", file=sys.stderr)
+        return 1
     return 0

@@ -52,3 +52,8 @@ def test_an_unknown_kind_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main("train knn binary --train a --model b --output c".split())
     assert "invalid choice" in capsys.readouterr().err
+
+
+def test_a_refusal_is_one_line_and_a_failing_exit_code(spark, tmp_path, capsys):
+    assert main(f"train rf binary --train a --model {tmp_path} --output b".split()) == 1
+    assert capsys.readouterr().err == f"flowguard: {tmp_path} already exists\n"
