@@ -24,13 +24,13 @@ def envelope_of(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name != "line"]
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Deal lines out to all cores if their files would leave at least half of them idle.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows out to all cores if their files would leave half of them idle.
 
-    Parsing costs far more than moving a line. Input with enough splits is left where it is.
+    Parsing text costs far more than moving it. Input with enough splits is left where it is.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 0 < 2 * lines.rdd.getNumPartitions() <= cores else lines
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class LineSource:
         """
         if self.is_text:
             lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
-        return _spread(lines)
+        return spread(lines)
 
     def _load(self, reader, path: str) -> DataFrame:
         if not self.is_text:
