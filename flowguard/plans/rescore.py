@@ -7,41 +7,61 @@ from flowguard.functions.records import is_flagged
 from flowguard.models.reports import with_both_verdicts
 from flowguard.models.store import Scorer
 from flowguard.operators.parsing import valid_records
-from flowguard.sources.tables import UpsertTable
+from flowguard.sources.tables import LogTable
+from flowguard.sources.workspace import materialize
 
-_SCHEMA = "message_id bigint, sensor_id bigint, old_score double, new_score double, status string"
+_VERDICT = ("sensor_id", "old_score", "new_score", "status")
+_SCHEMA = (
+    "message_id bigint, revision bigint, "
+    "sensor_id bigint, old_score double, new_score double, status string"
+)
 
 
-def _replace_by_message(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return stored.join(verdicts, "message_id", "left_anti").unionByName(verdicts)
+def _latest_revision(rows: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("revision", *_VERDICT)).alias("latest")
+    return rows.groupBy("message_id").agg(latest).select("message_id", "latest.*")
+
+
+def _compare(feed: DataFrame, old: Scorer, new: Scorer) -> DataFrame:
+    was, now = is_flagged("old_predicted"), is_flagged("new_predicted")
+    status = F.when(was & now, "confirmed").when(now, "added").otherwise("withdrawn")
+    judged = with_both_verdicts(valid_records(feed, labelled=False), old, new)
+    return judged.where(was | now).withColumn("status", status).select("message_id", *_VERDICT)
+
+
+def _as_raised(alerts: DataFrame) -> DataFrame:
+    return alerts.withColumns({"new_score": F.lit(None).cast("double"), "status": F.lit("raised")})
 
 
 class AlertHistory:
-    """One row per alerted message, with ``status`` 'raised' until a newer model has judged it."""
+    """One row per alerted message, with ``status`` 'raised' until a newer model has judged it.
+
+    A merge appends its verdicts as a revision, so its cost does not grow with the history.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = 8) -> None:
-        shard = F.pmod(F.xxhash64("message_id"), F.lit(shards))
-        self._table = UpsertTable(spark, path, _SCHEMA, shard)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = LogTable(spark, path, _SCHEMA, _latest_revision)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("revision")
 
     def record(self, feed: DataFrame, model: Scorer) -> None:
         """Store the alerts that ``model`` raises on raw feed lines."""
         flagged = model.transform(valid_records(feed, labelled=False)).where(is_flagged())
-        self._merge(
-            flagged.withColumnRenamed("score", "old_score").withColumns(
-                {"new_score": F.lit(None).cast("double"), "status": F.lit("raised")}
-            )
-        )
+        self._merge(_as_raised(flagged.withColumnRenamed("score", "old_score")))
 
     def rescore(self, feed: DataFrame, old: Scorer, new: Scorer) -> None:
         """Merge in 'confirmed', 'added' and 'withdrawn'. Merging again changes nothing."""
-        was, now = is_flagged("old_predicted"), is_flagged("new_predicted")
-        status = F.when(was & now, "confirmed").when(now, "added").otherwise("withdrawn")
-        judged = with_both_verdicts(valid_records(feed, labelled=False), old, new)
-        self._merge(judged.where(was | now).withColumn("status", status))
+        self._merge(_compare(feed, old, new))
+
+    def record_and_rescore(self, feed: DataFrame, old: Scorer, new: Scorer) -> None:
+        """Both steps in turn, from one parse of the feed and one verdict of each model."""
+        verdicts = materialize(_compare(feed, old, new), "verdicts")
+        self._merge(_as_raised(verdicts.where("status != 'added'")))
+        self._merge(verdicts)
 
     def _merge(self, verdicts: DataFrame) -> None:
-        once_each = verdicts.select(*self._table.schema.names).distinct()
-        self._table.merge(once_each, self._table.next_batch(), _replace_by_message)
+        revision = self._table.next_batch()
+        once_each = verdicts.select("message_id", *_VERDICT).distinct()
+        numbered = once_each.withColumn("revision", F.lit(revision).cast("bigint"))
+        self._table.append(numbered, revision)

@@ -1,37 +1,31 @@
 """Parquet tables that are written in numbered batches and survive a batch being repeated.
 
 Spark replays the last micro-batch after a failure. Each batch therefore writes only to folders
-named ``batch=<number>``, which a replay replaces, and reads only what earlier batches wrote.
+of its own, and reads only what earlier batches wrote.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+import functools
+import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowguard.sources import files
-from flowguard.sources.workspace import cached
 
 BATCH = "batch"
-_SHARD = "shard"
+# So many segments of one size are compacted into one of the next size.
+FAN_IN = 8
 
-
-def _write_batch(rows: DataFrame, path: str, *partition_by: str) -> None:
-    writer = rows.write.partitionBy(*partition_by, BATCH)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
-def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    names = (name.partition("=") for name in files.child_names(spark, path))
-    return sorted(int(number) for start, _, number in names if start == prefix)
+_COMMITS = "_commits"
 
 
 class AppendTable:
     """A table that only grows, laid out as ``[<partition>=<value>/]batch=<number>/``.
 
-    Any Parquet reader can open it.
+    Any Parquet reader can open it. Appending a batch again replaces its folders.
     """
 
     def __init__(
@@ -44,99 +38,114 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int | Column) -> None:
         numbered = rows.select(*self.columns, F.lit(batch).alias(BATCH))
-        _write_batch(numbered, self.path, *filter(None, [self.partition]))
+        if self.partition:
+            # A small partition gets one file, and a large one is still split over many tasks.
+            gathered = numbered.hint("rebalance", self.partition)
+            writer = gathered.write.partitionBy(self.partition, BATCH)
+        else:
+            writer = numbered.write.partitionBy(BATCH)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.read_batches().select(*self.columns)
 
-    def read_batches(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows with their ``batch``. Given partition values, only those folders are listed."""
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        if partitions is None:
-            return reader.parquet(self.path)
-        wanted = {f"{self.partition}={value}" for value in partitions}
-        present = wanted.intersection(files.child_names(self.spark, self.path))
-        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(present)))
+    def read_batches(self) -> DataFrame:
+        """The rows with their ``batch``."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def batches(self) -> set[int]:
+        """The numbers of the batches that added rows to a table without partitions."""
+        names = (name.partition("=") for name in files.child_names(self.spark, self.path))
+        return {int(number) for start, _, number in names if start == BATCH}
 
-class UpsertTable:
-    """A table whose rows are revised, laid out as ``shard=<key>/batch=<number>/``.
 
-    ``shard`` is an integer expression with few values, such as a day. A merge rewrites only the
-    shards that it affects, and a shard's highest batch is its current content.
-    """
+class _Segment(NamedTuple):
+    first: int
+    last: int
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column) -> None:
-        self.spark, self.path, self.shard = spark, path, shard
-        self.schema = StructType.fromDDL(schema)
-        self._written: dict[int, list[int]] = defaultdict(list)
+    @property
+    def name(self) -> str:
+        return f"batches-{self.first}-{self.last}"
 
-    def read(self) -> DataFrame:
-        return self._read(self._shards())
 
-    def next_batch(self) -> int:
-        """The number for a merge that does not come from a stream."""
-        used = (batch for shard in self._shards() for batch in self._batches(shard))
-        return max(used, default=-1) + 1
+class LogTable:
+    """A table whose rows are revised by appending changes, which are folded when it is read.
 
-    def merge(
+    ``fold`` combines the rows that share a key, and must give the same result however the rows
+    were folded before. A batch writes only its own changes, as one segment. Every ``FAN_IN``
+    segments of one size are folded into one, so a row is rewritten a logarithmic number of times
+    and a reader opens few segments. With ``order``, each file is sorted by that column.
+
+    A segment counts once its name is in ``_commits``, so a reader never sees half a batch.
+    """
+
+    def __init__(
         self,
-        changes: DataFrame,
-        batch: int,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        from_shard: Column | None = None,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        order: str | None = None,
     ) -> None:
-        """Replace the affected rows by ``combine(stored, changes)``.
+        self.spark, self.path, self.fold, self.order = spark, path, fold, order
+        self.schema = StructType.fromDDL(schema)
+        self._written: set[_Segment] = set()
 
-        A change affects its own shard. If it can also draw rows out of others, ``from_shard``
-        gives the lowest shard that it reaches, and all from there on are affected.
-        """
-        changes = changes.select(*self.schema.names)
-        stored_shards = self._shards()
-        if not stored_shards:
-            self._write(changes, batch)
-            self._retire(self._shards(), batch)
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The content, or what it was before the given batch."""
+        return self._read(self._current(0, before))
+
+    def next_batch(self) -> int:
+        """The number for changes that do not come from a stream."""
+        return max((segment.last for segment in self._committed()), default=-1) + 1
+
+    def append(self, changes: DataFrame, batch: int) -> None:
+        """Add changes that are already folded. A batch that was committed before is ignored."""
+        self._commit(_Segment(batch, batch), lambda: changes)
+        size = FAN_IN
+        while (batch + 1) % size == 0:
+            whole = _Segment(batch + 1 - size, batch)
+            parts = self._current(whole.first, batch + 1)
+            self._commit(whole, functools.partial(self._read, parts))
+            size *= FAN_IN
+        self._retire(batch)
+
+    def _committed(self) -> list[_Segment]:
+        names = files.child_names(self.spark, f"{self.path}/{_COMMITS}")
+        return [_Segment(*map(int, name.split("-")[1:])) for name in names]
+
+    def _current(self, start: int, before: float) -> list[_Segment]:
+        """The fewest segments that hold these batches."""
+        chosen = []
+        for segment in sorted(self._committed(), key=lambda s: (s.first, -s.last)):
+            if segment.first >= start and segment.last < before:
+                chosen.append(segment)
+                start = segment.last + 1
+        return chosen
+
+    def _read(self, segments: list[_Segment]) -> DataFrame:
+        folders = (f"{self.path}/{segment.name}" for segment in segments)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return self.fold(rows).select(*self.schema.names) if len(segments) > 1 else rows
+
+    def _commit(self, segment: _Segment, content: Callable[[], DataFrame]) -> None:
+        marker = f"{self.path}/{_COMMITS}/{segment.name}"
+        if files.exists(self.spark, marker):
             return
+        rows = content().select(*self.schema.names)
+        if self.order:
+            rows = rows.hint("rebalance", self.order).sortWithinPartitions(self.order)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{segment.name}")
+        files.make_folder(self.spark, marker)
+        self._written.add(segment)
 
-        with cached(changes):
-            reach = self.shard if from_shard is None else from_shard
-            spans = changes.select(self.shard, reach.alias("reach")).distinct().collect()
-            affected = {own for own, _ in spans}
-            if spans and from_shard is not None:
-                lowest = min(reached for _, reached in spans)
-                affected.update(shard for shard in stored_shards if shard >= lowest)
-            self._write(combine(self._read(affected, before=batch), changes), batch)
-        for shard in affected:
-            # A shard that lost all of its rows needs an empty copy to hide the older ones.
-            files.make_folder(self.spark, self._folder(shard, batch))
-        self._retire(affected, batch)
-
-    def _shards(self) -> list[int]:
-        return _numbered_folders(self.spark, self.path, _SHARD)
-
-    def _batches(self, shard: int) -> list[int]:
-        return _numbered_folders(self.spark, f"{self.path}/{_SHARD}={shard}", BATCH)
-
-    def _folder(self, shard: int, batch: int) -> str:
-        return f"{self.path}/{_SHARD}={shard}/{BATCH}={batch}"
-
-    def _read(self, shards: Iterable[int], before: float = float("inf")) -> DataFrame:
-        folders = []
-        for shard in shards:
-            if earlier := [batch for batch in self._batches(shard) if batch < before]:
-                folders.append(self._folder(shard, earlier[-1]))
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, batch: int) -> None:
-        # Rebalancing gives a small shard one file and still splits a large one over many tasks.
-        placed = rows.select(*self.schema.names, self.shard.alias(_SHARD)).hint("rebalance", _SHARD)
-        _write_batch(placed.withColumn(BATCH, F.lit(batch)), self.path, _SHARD)
-
-    def _retire(self, shards: Iterable[int], batch: int) -> None:
-        """Drop the copies that this object wrote and that even a replay no longer needs."""
-        for shard in shards:
-            written = self._written[shard]
-            if batch not in written:
-                written.append(batch)
-            while len(written) > 2:
-                files.remove_own_folder(self.spark, self._folder(shard, written.pop(0)))
+    def _retire(self, batch: int) -> None:
+        """Drop the segments that this object wrote and that were compacted a while ago.
+
+        The delay leaves them to a replayed batch and to readers that have already started.
+        """
+        needed = self._current(0, batch - FAN_IN + 1)
+        for segment in [s for s in self._written if s.last <= batch - FAN_IN and s not in needed]:
+            files.remove_own_folder(self.spark, f"{self.path}/{_COMMITS}/{segment.name}")
+            files.remove_own_folder(self.spark, f"{self.path}/{segment.name}")
+            self._written.remove(segment)

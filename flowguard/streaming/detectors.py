@@ -14,6 +14,7 @@ from flowguard.models.store import load_model
 from flowguard.operators.parsing import parse_lines
 from flowguard.plans.detect import ALERT_SCHEMA, judge_lines
 from flowguard.schema import CATEGORICAL, RECORD_SCHEMA
+from flowguard.sources import files
 from flowguard.sources.tables import BATCH
 from flowguard.streaming.job import DEFAULT_FILES_PER_BATCH, MessageJob, Stream, StreamJob
 
@@ -102,6 +103,8 @@ class RolloverDetector(MessageJob):
     ``<output>/waiting``. Stop it and start it again with the successor and the same checkpoint:
     it judges those first and continues where it left off. Messages from before the cutover go to
     the first forest whenever they turn up, so each is judged once and by the right version.
+    ``<output>/drained`` names the waiting batches that were judged and the version that did so,
+    and no later start judges them again.
     """
 
     columns = ("period", "model_version", "score", "waiting_line")
@@ -121,12 +124,25 @@ class RolloverDetector(MessageJob):
         self, interval: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
     ) -> StreamingQuery:
         if self.successor:
-            # Waiting messages keep the number of their batch. If Spark replays that batch, or
-            # this step runs again, the same alerts replace the same folder.
-            waiting = parse_lines(self.waiting.read_batches(), labelled=False)
-            self.alerts.append(self.enrich(waiting).where(is_flagged()), F.col(BATCH))
+            self._drain(self.successor.version)
         return super().start(interval, files_per_batch)
 
+    def _drained(self) -> set[int]:
+        names = files.child_names(self.stream.spark, f"{self.stream.output}/drained")
+        return {int(name.split("-")[1]) for name in names}
+
+    def _drain(self, version: int) -> None:
+        """Alerts keep their batch's number, so a drain that fails replaces its own folders."""
+        batches = sorted(self.waiting.batches() - self._drained())
+        if not batches:
+            return
+        lines = self.waiting.read_batches().where(F.col(BATCH).isin(batches))
+        judged = self.enrich(parse_lines(lines, labelled=False))
+        self.alerts.append(judged.where(is_flagged()), F.col(BATCH))
+        for batch in batches:
+            marker = f"{self.stream.output}/drained/batch-{batch}-version-{version}"
+            files.make_folder(self.stream.spark, marker)
+
     def enrich(self, records: DataFrame) -> DataFrame:
         before = F.col("received_at") < F.lit(self.cutover)
         verdict = _verdict_of(self.forest)
@@ -145,6 +161,9 @@ class RolloverDetector(MessageJob):
         return is_flagged() | F.col("waiting_line").isNotNull()
 
     def store(self, messages: DataFrame, batch: int) -> None:
+        if batch in self._drained():
+            # A batch that is replayed across the change has had its later messages judged.
+            messages = messages.where("period = 'before_cutover'")
         self.alerts.append(messages.where("waiting_line IS NULL"), batch)
         if not self.successor:
             waiting = messages.where("waiting_line IS NOT NULL")

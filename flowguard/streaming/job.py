@@ -10,13 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from flowguard.concurrency import run_concurrently
-from flowguard.functions.times import day_number
+from flowguard.functions.times import period_start
 from flowguard.operators.parsing import FAULT_SCHEMA, sift_lines
 from flowguard.sources import files
 from flowguard.sources.lines import FEED_SCHEMA, LineSource
-from flowguard.sources.tables import BATCH, AppendTable
+from flowguard.sources.tables import AppendTable, LogTable
+from flowguard.sources.workspace import cached
 
 DEFAULT_FILES_PER_BATCH = 1_000
+# Earlier ids are looked up by their time of receipt, in periods of this length.
+RECEIPT_SECONDS = 600
 
 
 @dataclass(frozen=True)
@@ -90,13 +93,17 @@ class StreamJob(ABC):
         return self.result()
 
 
+def _receipt() -> Column:
+    return F.unix_seconds(period_start("received_at", RECEIPT_SECONDS)).alias("receipt")
+
+
 class MessageJob(StreamJob):
     """A job that sees each valid message of the feed exactly once, however late it is redelivered.
 
     A watermark would drop late messages, and without one Spark's own deduplication keeps every id
     in executor state for ever. The ids are kept in ``<output>/seen`` instead. A redelivery equals
-    its original in all columns, so a batch consults only the days on which its messages were
-    received, and old days can be expired by deleting their folders.
+    its original in all columns, so the ids are stored in order of receipt, and a batch reads only
+    the Parquet pages of the periods in which its own messages were received.
 
     Subclasses pick the messages and columns they need before the one shuffle by ``message_id``.
     """
@@ -108,7 +115,8 @@ class MessageJob(StreamJob):
         if LineSource.of(stream.source).is_text:
             raise ValueError("plain text has no message ids; this job needs the feed as Parquet")
         super().__init__(stream)
-        self._seen = stream.append_table("seen", "message_id bigint, day int", "day")
+        schema = "message_id bigint, receipt bigint"
+        self._seen = LogTable(stream.spark, f"{stream.output}/seen", schema, order="receipt")
 
     def enrich(self, records: DataFrame) -> DataFrame:
         """Add columns, such as a model's verdict."""
@@ -123,23 +131,28 @@ class MessageJob(StreamJob):
         """Write the messages that no earlier batch has delivered."""
 
     def process(self, lines: DataFrame, batch: int) -> None:
-        with sift_lines(lines, self.enrich, self.wanted(), self.columns) as (messages, rejects):
-            ids = messages.select("message_id", day_number("received_at").alias("day")).distinct()
-            fresh = self._first_deliveries(messages, ids, batch)
+        with (
+            sift_lines(lines, self.enrich, self.wanted(), self.columns) as (messages, rejects),
+            cached(self._first_deliveries(messages, batch)) as fresh,
+        ):
+            fresh.count()
             run_concurrently(
                 lines.sparkSession,
                 lambda: self.store(fresh, batch),
-                lambda: self._seen.append(ids, batch),
+                lambda: self._seen.append(fresh.select("message_id", _receipt()), batch),
                 lambda: self.quarantine.append(rejects, batch),
             )
 
-    def _first_deliveries(self, messages: DataFrame, ids: DataFrame, batch: int) -> DataFrame:
+    def _first_deliveries(self, messages: DataFrame, batch: int) -> DataFrame:
         distinct = messages.dropDuplicates(["message_id"])
         if batch == 0:
             return distinct
-        days = [row.day for row in ids.select("day").distinct().collect()]
-        earlier = self._seen.read_batches(days).where(F.col(BATCH) < batch)
+        periods = [row.receipt for row in messages.select(_receipt()).dropna().distinct().collect()]
+        if not periods:
+            return distinct
+        in_periods = f"receipt IN ({', '.join(map(str, periods))})"
+        earlier = self._seen.read(before=batch).where(in_periods)
         # Narrowing the history to this batch's ids first lets a small batch be broadcast against
         # it, so that the history is only scanned.
-        repeated = earlier.join(ids, "message_id", "left_semi").select("message_id")
+        repeated = earlier.join(messages.select("message_id"), "message_id", "left_semi")
         return distinct.join(repeated, "message_id", "left_anti")

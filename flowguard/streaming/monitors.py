@@ -1,7 +1,8 @@
 """Streaming jobs that keep a summary of the feed current, late messages included.
 
 Each one states a message's contribution as a row of its table, and how to fold rows with the
-same key. The same fold then pre-aggregates a batch and merges it into what is stored.
+same key. A batch appends only its own folded rows, and the same fold combines the batches when the
+table is compacted or read, so the cost of a batch does not grow with the history.
 """
 
 from abc import abstractmethod
@@ -14,7 +15,6 @@ from flowguard.functions.records import is_attack, is_flagged
 from flowguard.functions.statistics import ratio
 from flowguard.functions.times import (
     SECONDS_PER_HOUR,
-    day_number,
     later_by_more_than,
     message_time,
     period_start,
@@ -29,23 +29,16 @@ from flowguard.operators.sketches import (
 )
 from flowguard.operators.vocabulary import with_unseen_values
 from flowguard.schema import CATEGORICAL, LABEL
-from flowguard.sources.tables import UpsertTable
+from flowguard.sources.tables import LogTable
 from flowguard.streaming.job import MessageJob, Stream
 
-# Tables that are keyed by sensor have this many shards. Stored tables depend on the number.
-SENSOR_SHARDS = 8
-
-
-def _sensor_shard() -> Column:
-    return F.pmod(F.xxhash64("sensor_id"), F.lit(SENSOR_SHARDS))
-
 
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
 class Monitor(MessageJob):
-    """Upserts into the table ``<output>/<name>``."""
+    """Keeps the table ``<output>/<name>``."""
 
     name: str
     schema: str
@@ -53,15 +46,7 @@ class Monitor(MessageJob):
     def __init__(self, stream: Stream) -> None:
         super().__init__(stream)
         path = f"{stream.output}/{self.name}"
-        self.table = UpsertTable(stream.spark, path, self.schema, self.shard())
-
-    @abstractmethod
-    def shard(self) -> Column:
-        """The part of the table that a row belongs to. Untouched parts are not rewritten."""
-
-    def from_shard(self) -> Column | None:
-        """The lowest shard whose rows a new row can be folded with, if not only its own."""
-        return None
+        self.table = LogTable(stream.spark, path, self.schema, self.fold)
 
     @abstractmethod
     def contributions(self, messages: DataFrame) -> DataFrame:
@@ -72,11 +57,7 @@ class Monitor(MessageJob):
         """Combine the rows that share a key."""
 
     def store(self, messages: DataFrame, batch: int) -> None:
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self.fold(stored.unionByName(new))
-
-        changes = self.fold(self.contributions(messages))
-        self.table.merge(changes, batch, combine, self.from_shard())
+        self.table.append(self.fold(self.contributions(messages)), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -100,9 +81,6 @@ class HourlyCounts(ModelMonitor):
     schema = "sensor_id bigint, hour_start timestamp, messages bigint, alerts bigint"
     columns = ("flagged",)
 
-    def shard(self) -> Column:
-        return day_number("hour_start")
-
     def contributions(self, messages: DataFrame) -> DataFrame:
         return messages.withColumns(
             {
@@ -132,9 +110,6 @@ class CurrentThreats(ModelMonitor):
     def wanted(self) -> Column:
         return F.col("flagged")
 
-    def shard(self) -> Column:
-        return _sensor_shard()
-
     def contributions(self, messages: DataFrame) -> DataFrame:
         return messages.withColumns(
             {
@@ -159,7 +134,7 @@ class Incidents(ModelMonitor):
     """Bursts of one sensor's alerts, which a gap of more than ``gap_seconds`` separates.
 
     The table holds a row per burst and service, so that no list of services has to be carried.
-    A late alert can bridge two bursts; their rows are then replaced by those of the joint one.
+    A late alert can bridge two bursts; their rows then fold into those of the joint one.
     """
 
     name = "incidents"
@@ -173,13 +148,6 @@ class Incidents(ModelMonitor):
     def wanted(self) -> Column:
         return F.col("flagged")
 
-    def shard(self) -> Column:
-        return day_number("burst_end")
-
-    def from_shard(self) -> Column:
-        """Bursts that ended more than a gap before a batch's first alert stay as they are."""
-        return day_number(F.timestamp_seconds(F.unix_seconds("burst_start") - self.gap_seconds))
-
     def contributions(self, messages: DataFrame) -> DataFrame:
         time = message_time()
         return messages.withColumns({"burst_start": time, "burst_end": time, "alerts": F.lit(1)})
@@ -232,10 +200,6 @@ class LiveAccuracy(ModelMonitor):
     def wanted(self) -> Column:
         return F.col(LABEL).isNotNull()
 
-    def shard(self) -> Column:
-        # With one row per day, the whole table is one small file.
-        return F.lit(0)
-
     def contributions(self, messages: DataFrame) -> DataFrame:
         attack, flagged = is_attack(), F.col("flagged")
         cells = {
@@ -269,10 +233,6 @@ class ScoreQuantiles(ModelMonitor):
     columns = ("score",)
     percents: Sequence[int] = (5, 50, 95)
 
-    def shard(self) -> Column:
-        # With one row per day, the whole table is one small file.
-        return F.lit(0)
-
     def contributions(self, messages: DataFrame) -> DataFrame:
         return messages.groupBy(utc_date("received_at").alias("received_date"), merge_group()).agg(
             F.count("*").alias("messages"), quantile_sketch("score").alias("sketch")
@@ -311,9 +271,6 @@ class UnseenCategories(Monitor):
     def wanted(self) -> Column:
         return F.size("unseen") > 0
 
-    def shard(self) -> Column:
-        return _sensor_shard()
-
     def contributions(self, messages: DataFrame) -> DataFrame:
         return messages.selectExpr(
             "inline(unseen)", "sensor_id", "1L AS messages", "received_at AS first_received_at"

@@ -2,11 +2,12 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from flowguard.sources import workspace
-from flowguard.sources.tables import AppendTable, UpsertTable
+from flowguard.sources import files, workspace
+from flowguard.sources.tables import FAN_IN, AppendTable, LogTable
 from flowguard.sources.workspace import local_table
 
 SCHEMA = "day int, n bigint"
@@ -35,44 +36,59 @@ def test_appending_a_batch_again_replaces_it(spark, tmp_path):
     for batch in (0, 1, 1):
         table.append(local_table(spark, [(batch, 1), (7, 1)], SCHEMA), batch)
     assert sorted(table.read().collect()) == [(0, 1), (1, 1), (7, 1), (7, 1)]
-    assert sorted(row.batch for row in table.read_batches([7, 8]).collect()) == [0, 1]
-    assert table.read_batches([8]).isEmpty()
+    assert sorted(row.batch for row in table.read_batches().where("day = 7").collect()) == [0, 1]
 
 
-def daily_sums(spark, path) -> UpsertTable:
-    return UpsertTable(spark, str(path), SCHEMA, F.col("day"))
+def add_up(rows):
+    return rows.groupBy("day").agg(F.sum("n").alias("n"))
 
 
-def add_up(stored, changes):
-    return stored.union(changes).groupBy("day").agg(F.sum("n").alias("n"))
+def daily_sums(spark, path) -> LogTable:
+    return LogTable(spark, str(path), SCHEMA, add_up)
 
 
-def test_a_merge_rewrites_only_its_shards_and_can_be_replayed(spark, tmp_path):
-    table = daily_sums(spark, tmp_path)
-    table.merge(local_table(spark, [(1, 1), (2, 1)], SCHEMA), 0, add_up)
-    for _ in range(2):
-        table.merge(local_table(spark, [(2, 5), (3, 5)], SCHEMA), 1, add_up)
-    assert sorted(table.read().collect()) == [(1, 1), (2, 6), (3, 5)]
-    assert [path.name for path in (tmp_path / "shard=1").glob("batch=*")] == ["batch=0"]
+def segments(path) -> set[str]:
+    return {folder.name.removeprefix("batches-") for folder in path.glob("batches-*")}
 
 
-def test_a_merge_can_empty_the_shards_that_it_reaches(spark, tmp_path):
-    def move_to_last_day(stored, changes):
-        return stored.union(changes).agg(F.max("day").alias("day"), F.sum("n").alias("n"))
-
+def test_changes_are_folded_on_reading_and_a_replay_is_ignored(spark, tmp_path):
     table = daily_sums(spark, tmp_path)
-    table.merge(local_table(spark, [(1, 1), (2, 1), (4, 1)], SCHEMA), 0, add_up)
+    assert table.read().isEmpty()
+    table.append(local_table(spark, [(1, 1), (2, 1)], SCHEMA), 0)
     for _ in range(2):
-        table.merge(local_table(spark, [(3, 1)], SCHEMA), 1, move_to_last_day, F.col("day") - 1)
-    assert sorted(table.read().collect()) == [(1, 1), (4, 3)]
-
-
-def test_only_superseded_copies_of_the_same_run_are_removed(spark, tmp_path):
-    one = local_table(spark, [(1, 1)], SCHEMA)
-    daily_sums(spark, tmp_path).merge(one, 0, add_up)
-    table = daily_sums(spark, tmp_path)
-    for batch in (1, 2, 3, 4):
-        table.merge(one, batch, add_up)
-    assert table.read().collect() == [(1, 5)]
-    kept = sorted(path.name for path in (tmp_path / "shard=1").glob("batch=*"))
-    assert kept == ["batch=0", "batch=3", "batch=4"]
+        table.append(local_table(spark, [(2, 5), (3, 5)], SCHEMA), 1)
+    assert sorted(table.read().collect()) == [(1, 1), (2, 6), (3, 5)]
+    assert sorted(table.read(before=1).collect()) == [(1, 1), (2, 1)]
+    assert table.next_batch() == 2
+
+
+def test_a_reader_never_sees_half_a_batch(spark, tmp_path, monkeypatch):
+    def lose_the_commit(*_):
+        raise InterruptedError
+
+    table, one = daily_sums(spark, tmp_path), local_table(spark, [(1, 1)], SCHEMA)
+    table.append(one, 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "make_folder", lose_the_commit)
+        table.append(one, 1)
+    assert segments(tmp_path) == {"0-0", "1-1"}
+    assert table.read().collect() == [(1, 1)]
+    table.append(one, 1)
+    assert table.read().collect() == [(1, 2)]
+
+
+def test_the_rows_written_stay_level_and_only_own_segments_are_removed(spark, tmp_path):
+    def ten_new_days(batch):
+        return local_table(spark, [(10 * batch + n, 1) for n in range(10)], SCHEMA).coalesce(1)
+
+    daily_sums(spark, tmp_path).append(ten_new_days(0), 0)
+    table, written = daily_sums(spark, tmp_path), []
+    for batch in range(1, 3 * FAN_IN):
+        before = segments(tmp_path)
+        table.append(ten_new_days(batch), batch)
+        added = [tmp_path / f"batches-{name}" for name in segments(tmp_path) - before]
+        written.append(sum(pq.read_table(folder).num_rows for folder in added))
+    assert written == [10 + 10 * FAN_IN * (batch % FAN_IN == 7) for batch in range(1, 3 * FAN_IN)]
+    assert table.read().count() == 30 * FAN_IN
+    recent = {f"{batch}-{batch}" for batch in range(16, 24)}
+    assert segments(tmp_path) == {"0-0", "0-7", "8-15", "16-23", *recent}

@@ -1,5 +1,6 @@
 """Streaming results do not depend on arrival order, batch sizes, failures or restarts."""
 
+import dataclasses
 import os
 import random
 from datetime import timedelta
@@ -150,6 +151,47 @@ def test_rollover_with_a_batch_replayed_across_the_change(stream, deliveries, od
         assert_matches_sql(shown, live_sql.ROLLOVER_ALERTS, odd_data)
 
 
+def test_waiting_messages_are_judged_once_whatever_starts_later(stream, deliveries, forests):
+    def alert_files() -> set[Path]:
+        return set(Path(stream.output, "alerts").rglob("*.parquet"))
+
+    old, new = forests
+    deliver(stream, deliveries[0])
+    detectors.RolloverDetector(stream, old, live.ROLLOVER_TIME).catch_up()
+    resumed = detectors.RolloverDetector(stream, old, live.ROLLOVER_TIME, new)
+    alerts = sorted(resumed.catch_up().collect())
+    written = alert_files()
+    assert {row.model_version for row in alerts} == {old.version, new.version}
+    for successor in (new, dataclasses.replace(old, version=9)):
+        job = detectors.RolloverDetector(stream, old, live.ROLLOVER_TIME, successor)
+        assert sorted(job.catch_up().collect()) == alerts
+        assert alert_files() == written
+
+
+def test_redeliveries_are_recognised_across_compactions_in_their_own_periods(stream, forests):
+    def message(number: int) -> tuple:
+        time = live.ROLLOVER_TIME + timedelta(hours=number)
+        return number, 1, time, time, attack_line()
+
+    for number in range(10):
+        deliver(stream, [message(number), message(number // 3)])
+    threats = monitors.CurrentThreats(stream, forests[-1]).catch_up(files_per_batch=1)
+    assert [(row.alerts, row.last_message_id) for row in threats.collect()] == [(10, 9)]
+    assert len({Path(file).parent for file in threats.inputFiles()}) == 3
+
+
+def test_text_lines_of_different_batches_have_different_ids(spark, odd_data, tmp_path):
+    for sensor in ("north", "south", "west"):
+        (tmp_path / "captures" / sensor).mkdir(parents=True)
+        (tmp_path / "captures" / sensor / "today").write_text(f"{attack_line()}\n" * 4)
+    source = f"{tmp_path}/captures/*"
+    stream = Stream(spark, source, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    alerts = detectors.Detector(stream, f"{odd_data}/forest_nodes.parquet").catch_up(1).collect()
+    in_one_read = {row.line_id for row in LineSource(source).read(spark).collect()}
+    assert len(alerts) == len(in_one_read) == 12
+    assert {row.line_id for row in alerts} == in_one_read
+
+
 @pytest.mark.parametrize("midnight", [-3_600, 450, 750])
 def test_a_late_alert_joins_two_bursts(stream, forests, midnight):
     origin = live.ROLLOVER_TIME - timedelta(seconds=midnight)
