@@ -5,7 +5,7 @@ ignored. Numbers may be padded with spaces, but must be finite.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,25 +81,35 @@ def rejected_lines(lines: DataFrame, labelled: bool | Column) -> DataFrame:
 
 
 @contextmanager
+def _sift(
+    parsed: DataFrame, envelope: Sequence[str], columns: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    rejected_text = F.when(~is_valid(), F.col("line")).alias("line")
+    with cached(parsed.select(*envelope, *columns, *FAULT_COLUMNS, rejected_text)) as kept:
+        # Writers that started together on an empty cache would each parse the lines themselves.
+        kept.count()
+        yield (
+            kept.where(is_valid()).select(*envelope, *columns),
+            kept.where(~is_valid()).select(*envelope, *FAULT_COLUMNS, "line"),
+        )
+
+
+def split_lines(lines: DataFrame) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
+    """Yield ``valid_records`` and ``rejected_lines`` from a single pass over labelled lines."""
+    return _sift(parse_lines(lines, labelled=True), envelope_of(lines), FIELDS)
+
+
 def sift_lines(
     lines: DataFrame,
     enrich: Callable[[DataFrame], DataFrame],
     wanted: Column,
     columns: Sequence[str],
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
     """Yield ``(records, rejects)`` from a single pass over lines that need no label.
 
     ``enrich`` adds columns, such as a score, and must tolerate the null fields of invalid lines.
     Only the ``wanted`` records are kept, with their envelope and ``columns``, so a detector holds
     its alerts rather than all of the traffic.
     """
-    envelope = envelope_of(lines)
     relevant = enrich(parse_lines(lines, labelled=False)).where(~is_valid() | wanted)
-    rejected_text = F.when(~is_valid(), F.col("line")).alias("line")
-    with cached(relevant.select(*envelope, *columns, *FAULT_COLUMNS, rejected_text)) as kept:
-        # Writers that started together on an empty cache would each parse the lines themselves.
-        kept.count()
-        yield (
-            kept.where(is_valid()).select(*envelope, *columns),
-            kept.where(~is_valid()).select(*envelope, *FAULT_COLUMNS, "line"),
-        )
+    return _sift(relevant, envelope_of(lines), columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.concurrency import run_concurrently
-from flowguard.operators.parsing import rejected_lines, valid_records
+from flowguard.operators.parsing import split_lines
 from flowguard.operators.screening import attack_chi_square, with_size_buckets
 from flowguard.plans.load import quarantine
 from flowguard.sources.lines import LineSource
@@ -18,12 +18,11 @@ def screen_features(
     Every distinct value is a category, unless ``bucket_sizes`` groups durations and byte counts
     by order of magnitude. Invalid lines go to ``<output>/quarantine``.
     """
-    lines = LineSource.of(source).read(spark)
-    records = valid_records(lines, labelled=True)
-    tests = attack_chi_square(with_size_buckets(records) if bucket_sizes else records)
-    stored, _ = run_concurrently(
-        spark,
-        lambda: write_table(tests, f"{output}/chi_square"),
-        lambda: quarantine(rejected_lines(lines, labelled=True), output),
-    )
+    with split_lines(LineSource.of(source).read(spark)) as (records, rejects):
+        tests = attack_chi_square(with_size_buckets(records) if bucket_sizes else records)
+        stored, _ = run_concurrently(
+            spark,
+            lambda: write_table(tests, f"{output}/chi_square"),
+            lambda: quarantine(rejects, output),
+        )
     return stored

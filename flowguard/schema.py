@@ -63,18 +63,23 @@ ATTACK = "attack"
 
 # The known labels of each attack family.
 _FAMILY_LABELS = {
-    NORMAL: NORMAL,
-    "DoS": "apache2 back land mailbomb neptune pod processtable smurf teardrop udpstorm",
-    "Probe": "ipsweep mscan nmap portsweep saint satan",
+    NORMAL: (NORMAL,),
+    "DoS": (
+        "apache2", "back", "land", "mailbomb", "neptune", "pod", "processtable", "smurf",
+        "teardrop", "udpstorm",
+    ),
+    "Probe": ("ipsweep", "mscan", "nmap", "portsweep", "saint", "satan"),
     "R2L": (
-        "ftp_write guess_passwd imap multihop named phf sendmail snmpgetattack snmpguess spy "
-        "warezclient warezmaster worm xlock xsnoop"
+        "ftp_write", "guess_passwd", "imap", "multihop", "named", "phf", "sendmail",
+        "snmpgetattack", "snmpguess", "spy", "warezclient", "warezmaster", "worm", "xlock",
+        "xsnoop",
+    ),
+    "U2R": (
+        "buffer_overflow", "httptunnel", "loadmodule", "perl", "ps", "rootkit", "sqlattack",
+        "xterm",
     ),
-    "U2R": "buffer_overflow httptunnel loadmodule perl ps rootkit sqlattack xterm",
-}
-DEFAULT_TAXONOMY = {
-    label: family for family, labels in _FAMILY_LABELS.items() for label in labels.split()
 }
+DEFAULT_TAXONOMY = {label: family for family, labels in _FAMILY_LABELS.items() for label in labels}
 
 RECORD_SCHEMA = ", ".join(f"{name} {'double' if name in NUMBERS else 'string'}" for name in FIELDS)
 

@@ -7,7 +7,7 @@ rejected line to where it came from.
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowguard.sources import files
@@ -24,13 +24,37 @@ def envelope_of(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name != "line"]
 
 
+def _cores_to_fill(rows: DataFrame) -> int | None:
+    """The number of cores, if the files of freshly read rows would leave half of them idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores if 0 < 2 * rows.rdd.getNumPartitions() <= cores else None
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal freshly read rows out to all cores if their files would leave half of them idle.
+    """Deal freshly read rows out to all cores, unless they have enough splits already.
 
-    Parsing text costs far more than moving it. Input with enough splits is left where it is.
+    Parsing text costs far more than moving it.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < 2 * rows.rdd.getNumPartitions() <= cores else rows
+    cores = _cores_to_fill(rows)
+    return rows.repartition(cores) if cores else rows
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Give text lines a ``line_id``: a hash of their file's path plus their number in the file.
+
+    A task knows a line's place only within its split, so a first scan counts the lines of each
+    split. Those counts are one row per split, like the list of splits that Spark already holds.
+    """
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    splits = placed.groupBy("file", "split").agg(
+        F.min("place").alias("first"), F.count("*").alias("n")
+    )
+    in_file = Window.partitionBy("file").orderBy("split")
+    offsets = splits.withColumn("before", F.sum("n").over(in_file) - F.col("n"))
+    line_id = F.expr("file + before + (place - first)")
+    unplaced = F.raise_error("the text files changed while they were being read")
+    numbered = placed.join(F.broadcast(offsets), ["file", "split"], "left")
+    return numbered.select(F.coalesce(line_id, unplaced).alias("line_id"), "file_name", "line")
 
 
 @dataclass(frozen=True)
@@ -82,13 +106,21 @@ class LineSource:
     def prepare(self, lines: DataFrame) -> DataFrame:
         """Make freshly read lines ready for parsing.
 
-        Text lines get a ``line_id`` that is unique in one read and rises within a split.
+        A text line's ``line_id`` is the same in every read, and rises by one per line of its file.
         """
-        if self.is_text:
-            lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
-        return spread(lines)
+        if not self.is_text:
+            return spread(lines)
+        numbered, cores = _number_lines(lines), _cores_to_fill(lines)
+        return numbered.repartition(cores) if cores else numbered
 
     def _load(self, reader, path: str) -> DataFrame:
         if not self.is_text:
             return reader.schema(self.schema).parquet(path)
-        return reader.text(path).selectExpr("_metadata.file_name", "value AS line")
+        # Batch and stream readers spell a path without a host differently.
+        file_hash = "xxhash64(replace(_metadata.file_path, ':///', ':/'))"
+        return reader.text(path).selectExpr(
+            f"shiftrightunsigned({file_hash}, 2) AS file",
+            "_metadata.file_block_start AS split",
+            "_metadata.file_name",
+            "value AS line",
+        )

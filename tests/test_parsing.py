@@ -2,6 +2,7 @@ import pytest
 
 from flowguard.operators.parsing import parse_lines
 from flowguard.plans.load import InvalidLinesError, load_connections
+from flowguard.plans.screen import screen_features
 from flowguard.schema import FIELDS
 from flowguard.sources.lines import LineSource
 from flowguard.sources.workspace import local_table
@@ -77,6 +78,34 @@ def test_text_files_load_and_a_rerun_changes_nothing(spark, captures, tmp_path):
     assert len({row.line_id for row in [*first, *rejects]}) == 5
 
 
+def test_line_ids_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
+    (tmp_path / "capture").write_text("".join(f"{number}\n" for number in range(3_000)))
+    whole = sorted(LineSource(str(tmp_path)).read(spark).collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        split = sorted(LineSource(str(tmp_path)).read(spark).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert split == whole
+    assert [row.line_id - whole[0].line_id for row in whole] == [int(row.line) for row in whole]
+
+
+def test_loading_and_screening_parse_each_line_once(spark, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    lines = local_table(spark, enumerate([line(), "broken", line()]), "line_id bigint, line string")
+    monkeypatch.setattr(LineSource, "read", lambda *_: lines.mapInArrow(counted, lines.schema))
+    assert load_connections(spark, {"train": "any"}, str(tmp_path)).count() == 2
+    assert reads.value == 3
+    screen_features(spark, "any", str(tmp_path))
+    assert reads.value == 6
+
+
 def test_strict_mode_keeps_the_evidence_and_loads_nothing(spark, captures, tmp_path):
     output = tmp_path / "output"
     with pytest.raises(InvalidLinesError, match="2 invalid lines"):
