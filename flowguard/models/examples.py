@@ -26,8 +26,9 @@ BINARY_CLASSES = (NORMAL, ATTACK)
 
 # A fit is hundreds of short jobs. Smaller partitions than this only add scheduling, and larger
 # ones make the binned rows that a tree learner caches too big for one task.
-MIN_PARTITION_ROWS = 20_000
+MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
+USUAL_PARTITIONS = 16
 MAX_FITS_AT_ONCE = 16
 
 
@@ -92,10 +93,10 @@ class TrainingSet:
         return F.pmod("draw", F.lit(folds)).cast("int")
 
 
-def _partition_count(spark: SparkSession, rows: int) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(rows / MIN_PARTITION_ROWS))
-    return max(busy, math.ceil(rows / MAX_PARTITION_ROWS))
+def default_partitions(rows: int) -> int:
+    """``USUAL_PARTITIONS``, or the nearest count that keeps partitions within their size limits."""
+    small_enough = math.ceil(rows / MAX_PARTITION_ROWS)
+    return max(small_enough, min(USUAL_PARTITIONS, math.ceil(rows / MIN_PARTITION_ROWS)))
 
 
 @contextmanager
@@ -105,6 +106,8 @@ def training_set(
     target: Target = BINARY_TARGET,
     features: Sequence[str] = FEATURES,
     seed: int = DEFAULT_SEED,
+    partitions: int | None = None,
+    max_vocabulary: int = MAX_VOCABULARY,
 ) -> Iterator[TrainingSet]:
     """Encode complete records and keep them cached for the length of the block.
 
@@ -112,10 +115,15 @@ def training_set(
     are left out. The examples are placed and ordered by the hash of their ``key`` and then
     checkpointed, so a fit does not depend on how the input was laid out, and a lost executor
     costs a read rather than a new encoding.
+
+    Trees draw their samples per partition, so ``partitions`` is as much a part of a fit as the
+    ``seed``. Its default follows from the number of records alone, never from the cluster.
     """
+    if partitions is not None and partitions < 1:
+        raise ValueError("partitions must be positive")
     labelled = target.with_actual(records).where("actual IS NOT NULL")
     learnt = [*(name for name in CATEGORICAL if name in features), "actual"]
-    counts = collect_bounded(category_counts(labelled, learnt), MAX_VOCABULARY, "the vocabulary")
+    counts = collect_bounded(category_counts(labelled, learnt), max_vocabulary, "the vocabulary")
     size = sum(row.records for row in counts if row.column_name == "actual")
     if not size:
         raise ValueError("there are no records to train on")
@@ -124,7 +132,7 @@ def training_set(
     occurring = tuple(vocabulary.pop("actual"))
     classes = BINARY_CLASSES if target.is_binary else occurring
     encoder = FeatureEncoder(vocabulary, features)
-    partitions = _partition_count(records.sparkSession, size)
+    partitions = partitions or default_partitions(size)
     examples = (
         encoder.transform(labelled)
         .select(*key, "actual", "features", class_label(classes))

@@ -7,7 +7,7 @@ where the next node does not exist, and that node's family is the tree's vote.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ NODE_SCHEMA = (
     "model_version bigint, tree_no bigint, node_no bigint, "
     "feature string, threshold double, category string, vote string"
 )
-# The nodes become part of the query plan. Larger forests belong in a saved pipeline.
+# A version's nodes become part of the query plan. Larger forests belong in a saved pipeline.
 MAX_NODES = 100_000
 ROOT = 1
 
@@ -62,6 +62,15 @@ def _walk_sql(tree: Tree, outcome: Callable[[int, Node], str], number: int = ROO
     return fails if test is None or holds == fails else f"if({test}, {holds}, {fails})"
 
 
+def _turns(tree: Tree, number: int) -> Iterator[tuple[str, int]]:
+    """The features on the way to a node that turned the vote to an attack (1) or from one (-1)."""
+    while number != ROOT:
+        parent = tree[number // 2]
+        if turn := (parent.vote == NORMAL) - (tree[number].vote == NORMAL):
+            yield parent.feature, turn
+        number //= 2
+
+
 @dataclass(frozen=True)
 class Forest:
     """One model version. ``nodes`` maps each ``tree_no`` to its nodes by ``node_no``."""
@@ -110,6 +119,42 @@ class Forest:
             .drop("_votes", "_tally")
         )
 
+    def explain(self, records: DataFrame) -> DataFrame:
+        """Add ``base_votes``, the roots that vote for an attack, and the ``reasons`` for the rest.
+
+        A step from a node to its child credits the node's feature with 1 if the vote turns from
+        normal to an attack, and with -1 for the reverse. ``reasons`` lists each ``feature`` whose
+        ``votes`` do not cancel, the most incriminating first. All add up to the attack votes.
+        """
+        trees = self.trees.values()
+        features = sorted({node.feature for tree in trees for node in tree.values()} - {None})
+
+        def turns_sql(tree: Tree) -> str:
+            def codes(number: int, _: Node) -> str:
+                signed = (turn * (features.index(name) + 1) for name, turn in _turns(tree, number))
+                return f"CAST(array({', '.join(map(str, signed))}) AS array<int>)"
+
+            return _walk_sql(tree, codes)
+
+        every_turn = F.expr(f"concat({', '.join(map(turns_sql, trees))})")
+        turned = with_large_column(records, "_turns", every_turn)
+        turns, names = F.col("_turns"), text_array(features)
+
+        def reason(code: Column) -> Column:
+            against = F.size(F.array_remove(turns, code)) - F.size(F.array_remove(turns, -code))
+            return F.struct(against.alias("against"), names[code - 1].alias("feature"))
+
+        credited = F.array_distinct(F.transform(turns, lambda code: F.abs(code)))
+        ordered = F.sort_array(F.transform(credited, reason))
+        reasons = F.transform(
+            F.filter(ordered, lambda entry: entry["against"] != 0),
+            lambda entry: F.struct(
+                entry["feature"].alias("feature"), (-entry["against"]).alias("votes")
+            ),
+        )
+        base_votes = F.lit(sum(tree[ROOT].vote != NORMAL for tree in trees))
+        return turned.withColumns({"base_votes": base_votes, "reasons": reasons}).drop("_turns")
+
     def end_nodes(self, records: DataFrame, *keep: str) -> DataFrame:
         """One row per record and tree: the ``tree_no`` and ``node_no`` where the walk ends."""
         ends = with_large_column(records, "_ends", self._per_tree(lambda number, _: f"{number}L"))
@@ -131,23 +176,42 @@ class Forest:
         return F.expr(f"array({', '.join(_walk_sql(t, outcome) for t in self.trees.values())})")
 
 
+def _versions(table: DataFrame) -> DataFrame:
+    """The versions that have a tree."""
+    return table.where(F.col("node_no") == ROOT).select("model_version").distinct()
+
+
+def _fetch(table: DataFrame, versions: Iterable[int]) -> list[Forest]:
+    """Load versions one by one, so that each has to be small but their number does not matter."""
+    forests = []
+    for version in sorted(set(versions)):
+        rows, trees = table.where(F.col("model_version") == version), {}
+        for _, tree_no, node_no, *node in collect_bounded(rows, MAX_NODES, f"version {version}"):
+            trees.setdefault(tree_no, {})[node_no] = Node(*node)
+        forests.append(Forest(version, trees))
+    return forests
+
+
+def _fetch_extremes(spark: SparkSession, path: str, *pick: Callable[[str], Column]) -> list[Forest]:
+    table = spark.read.schema(NODE_SCHEMA).parquet(path)
+    roots = table.where(F.col("node_no") == ROOT)
+    versions = roots.agg(*(extreme("model_version") for extreme in pick)).first()
+    if None in versions:
+        raise ValueError(f"{path} holds no trees")
+    return _fetch(table, versions)
+
+
 def read_forests(spark: SparkSession, path: str) -> list[Forest]:
     """Every version in a Parquet table of nodes that has a tree, oldest first."""
-    versions: dict[int, dict[int, dict[int, Node]]] = {}
     table = spark.read.schema(NODE_SCHEMA).parquet(path)
-    for version, tree_no, node_no, *node in collect_bounded(table, MAX_NODES, "the forest table"):
-        versions.setdefault(version, {}).setdefault(tree_no, {})[node_no] = Node(*node)
-    forests = [Forest(version, nodes) for version, nodes in sorted(versions.items())]
-    return [forest for forest in forests if forest.trees]
+    return _fetch(table, (row.model_version for row in _versions(table).collect()))
 
 
 def oldest_and_newest(spark: SparkSession, path: str) -> tuple[Forest, Forest]:
     """The lowest and the highest version, which are the same if there is only one."""
-    forests = read_forests(spark, path)
-    if not forests:
-        raise ValueError(f"{path} holds no trees")
+    forests = _fetch_extremes(spark, path, F.min, F.max)
     return forests[0], forests[-1]
 
 
 def newest_forest(spark: SparkSession, path: str) -> Forest:
-    return oldest_and_newest(spark, path)[1]
+    return _fetch_extremes(spark, path, F.max)[0]

@@ -92,12 +92,11 @@ RANDOM_FOREST = Kind(
     grid={"num_trees": (10, 20, 30, 40)},
     folds=5,
     metric=AUC,
-    nested="num_trees",
 )
 BOOSTED_TREES = Kind(
     "gbt",
     GBTClassifier,
-    start={"rounds": 10, "max_depth": 5},
+    start={"rounds": 10, "max_depth": 5, "max_bins": 32},
     grid={
         "rounds": (5, 10, 15),
         "max_depth": (1, 2, 3, 4, 5, 10, 15, 20, 25, 30),

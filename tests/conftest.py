@@ -6,16 +6,6 @@ from flowguard.session import build_session
 from tests import building
 
 
-def pytest_addoption(parser):
-    parser.addoption("--slow", action="store_true", help="also search the full default grids")
-
-
-def pytest_collection_modifyitems(config, items):
-    for item in items:
-        if item.get_closest_marker("slow") and not config.getoption("--slow"):
-            item.add_marker(pytest.mark.skip(reason="searches a full grid; run with --slow"))
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -2,14 +2,15 @@ import dataclasses
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from flowguard.models import kinds, tuning
+from flowguard.models import kinds, lockstep, tuning
 from flowguard.models.examples import BINARY_TARGET, Target, training_set
 from flowguard.models.fitting import fit_classifier
 from flowguard.models.nesting import with_nested_scores
 from flowguard.schema import DEFAULT_TAXONOMY, NUMERICAL
+from flowguard.sources.workspace import new_folder
 from tests import brute_force, building
 
 
@@ -26,7 +27,8 @@ def training(records):
 
 def nested_scores(training, head, sizes) -> np.ndarray:
     """Indexed by example, size and class."""
-    rows = with_nested_scores(head, training.examples, sizes, "nested").orderBy("record_id")
+    folder = new_folder(training.spark, "nested")
+    rows = with_nested_scores(head, training.examples, sizes, "nested", folder).orderBy("record_id")
     return np.array([row.nested for row in rows.collect()])
 
 
@@ -57,17 +59,45 @@ def test_a_nested_model_equals_the_one_fitted_at_that_size(training, kind, sizes
         assert nested[:, position] == pytest.approx(own_scores(training, classifier))
 
 
-def test_a_nested_forest_is_the_mean_of_its_first_trees(training):
-    forest = fit_classifier(training, kinds.RANDOM_FOREST, {"num_trees": 4})
-    nested = nested_scores(training, forest.heads[0], (2, 4))
+def lockstep_scores(training, candidates, **options) -> list:
+    folder = new_folder(training.spark, "lockstep")
+    return sorted(lockstep.held_out_scores(training, candidates, 2, folder, **options).collect())
 
-    def probabilities(tree):
-        scored = tree.transform(training.examples).orderBy("record_id")
-        return [row[0] for row in scored.select(vector_to_array(F.col("probability"))).collect()]
 
-    first_two = np.mean([probabilities(tree) for tree in forest.heads[0].trees[:2]], axis=0)
-    assert nested[:, 0] == pytest.approx(first_two)
-    assert nested[:, 1] == pytest.approx(own_scores(training, forest))
+def test_lockstep_boosting_equals_mllib_where_both_have_the_same_bins(spark):
+    rng = np.random.default_rng(1)
+    services, rows = ("http", "ftp", "smtp"), []
+    for hot, count, service in rng.integers(3, size=(600, 3)).tolist():
+        label = "smurf" if rng.random() < (1 + hot + count * (service == 1)) / 6 else "normal"
+        rows.append(building.record(hot=hot, count=count, service=services[service], labels=label))
+    candidates = kinds.candidates({"rounds": (1, 3), "max_depth": (1, 4), "max_bins": (8,)})
+    with training_set(building.records_table(spark, rows), ["record_id"]) as training:
+        found = lockstep_scores(training, candidates)
+        for number, settings in enumerate(candidates):
+            held_out = training.fold(2) == 0
+            classifier = fit_classifier(training, kinds.BOOSTED_TREES, settings, where=~held_out)
+            expected = classifier.score_examples(training.examples.where(held_out)).collect()
+            own = [row.score for row in found if (row.candidate, row.fold) == (number, 0)]
+            ordered = sorted((row.actual, row.score) for row in expected)
+            assert own == pytest.approx([score for _, score in ordered], abs=1e-6)
+
+
+def test_lockstep_trees_do_not_depend_on_how_much_a_task_grows(training):
+    candidates = kinds.candidates({"rounds": (2,), "max_depth": (0, 2, 12), "max_bins": (5, 70)})
+    whole = lockstep_scores(training, candidates)
+    assert len(whole) == len(candidates) * training.size
+    assert lockstep_scores(training, candidates, subtree_rows=200) == whole
+
+
+def test_a_fit_does_not_depend_on_the_number_of_cores(records, monkeypatch):
+    monkeypatch.setattr("flowguard.models.examples.MIN_PARTITION_ROWS", 100)
+    scores = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with training_set(records, ["record_id"]) as training:
+            assert training.partitions == 4
+            scores.append(own_scores(training, fit_classifier(training, kinds.RANDOM_FOREST)))
+    assert (scores[0] == scores[1]).all()
 
 
 @pytest.mark.parametrize(
@@ -75,9 +105,10 @@ def test_a_nested_forest_is_the_mean_of_its_first_trees(training):
     [
         (kinds.DECISION_TREE, {"max_depth": (1, 6), "max_bins": (4, 30)}, BINARY_TARGET),
         (kinds.LINEAR_SVM, {"max_iter": (1, 5)}, BINARY_TARGET),
+        (kinds.RANDOM_FOREST, {"num_trees": (2, 3), "max_depth": (1,)}, BINARY_TARGET),
         (kinds.BOOSTED_TREES, {"rounds": (1, 2), "max_depth": (1,)}, Target(DEFAULT_TAXONOMY)),
     ],
-    ids=["dt", "svm", "gbt-families"],
+    ids=["dt", "svm", "rf", "gbt-families"],
 )
 def test_a_search_equals_fitting_and_judging_every_candidate(records, kind, grid, target):
     with training_set(records, ["record_id"], target) as training:
@@ -122,6 +153,9 @@ def test_a_stopped_search_fits_only_what_is_left(records, training, monkeypatch,
     with training_set(records.withColumn("hot", F.lit(9.0)), ["record_id"]) as other_data:
         search(other_data)
     assert sorted(fitted) == [1, 1, 2, 2, 3, 3]
+    with training_set(records, ["record_id"], partitions=2) as other_layout:
+        search(other_layout)
+    assert sorted(fitted) == [1, 1, 2, 2, 3, 3]
 
 
 def test_folds_and_scores_do_not_depend_on_the_row_order(records, training):
