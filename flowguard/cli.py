@@ -42,6 +42,12 @@ _MODEL_MONITORS = {
     "quantiles": monitors.ScoreQuantiles,
 }
 _STREAM_JOBS = ("alerts", "families", *_MODEL_MONITORS, "load", "unseen")
+_QUERY_OPTIONS = {
+    "journal": (str, "a search's finished candidates; name it again to resume"),
+    "report": (str, "a folder for the query's side tables"),
+    "seed": (int, "the seed of a recorded run"),
+    "partitions": (int, "the training partitions of a recorded run"),
+}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -85,12 +91,14 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         grid=options.grid,
         labelled_feed=options.feed and LineSource(options.feed, "parquet", FEED_SCHEMA),
         seed=options.seed,
+        partitions=options.partitions,
     )
     print(json.dumps({"settings": run.search and run.search.best.settings, **run.metrics}))
 
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
-    alerts = detect(spark, options.model, _source(options, options.input), options.output)
+    source = _source(options, options.input)
+    alerts = detect(spark, options.model, source, options.output, limit=options.limit)
     print(f"{alerts.count():,} alerts in {options.output}/alerts")
 
 
@@ -122,7 +130,11 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = ready_made_queries()[options.name](spark, options.data)
+    query = ready_made_queries()[options.name]
+    given = {name: value for name in _QUERY_OPTIONS if (value := vars(options)[name]) is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{options.name} takes no --{min(unknown)}")
+    result = query(spark, options.data, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -156,8 +168,10 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--grid", type=json.loads, help='such as {"num_trees": [10, 50]}')
     fit.add_argument("--no-tuning", action="store_true", help="fit the starting settings")
     fit.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    fit.add_argument("--partitions", type=int, help="of the training set; default: by its size")
 
     alert = command("detect", _detect, "Raise alerts on a capture.", "model", "input", "output")
+    alert.add_argument("--limit", type=int, help="judge only so many lines, as a trial")
     command("score", _score, "Score a Parquet table of typed records.", "model", "input", "output")
 
     follow = command("follow", _follow, "Run a streaming job.", "input", "output", "checkpoint")
@@ -169,6 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "Run a ready-made query on a data set.", "data")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     query.add_argument("--output", metavar="PATH", help="write Parquet here instead of printing")
+    for name, (value_type, purpose) in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name}", type=value_type, help=purpose)
 
     for reads_lines in (load, screen, fit, alert, follow):
         reads_lines.add_argument(

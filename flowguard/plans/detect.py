@@ -39,13 +39,17 @@ def detect(
     source: LineSource | str,
     output: str,
     template: str = ALERT_TEMPLATE,
+    limit: int | None = None,
 ) -> DataFrame:
     """Write and return ``<output>/alerts``, with invalid lines in ``<output>/quarantine``.
 
-    A rerun replaces both tables, so it adds no second copy of an alert.
+    A rerun replaces both tables, so it adds no second copy of an alert. A ``limit`` makes it a
+    repeatable trial on so many lines, the first by ``line_id``.
     """
-    model = load_model(spark, model_path)
-    with judge_lines(LineSource.of(source).read(spark), model, template) as (alerts, rejects):
+    model, lines = load_model(spark, model_path), LineSource.of(source).read(spark)
+    if limit is not None:
+        lines = lines.orderBy("line_id").limit(limit)
+    with judge_lines(lines, model, template) as (alerts, rejects):
         quarantine(rejects, output)
         return write_table(alerts, f"{output}/alerts")
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowguard.functions.records import is_flagged
 from flowguard.models.forest import newest_forest, oldest_and_newest
 from flowguard.models.linear import read_linear_model
+from flowguard.operators.parsing import valid_records
 from flowguard.plans.detect import detect, score_records, trial_run
 from flowguard.plans.rescore import AlertHistory
 from flowguard.schema import CATEGORICAL
@@ -46,6 +48,15 @@ def rescore_alerts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     old, new = oldest_and_newest(spark, data.path("forest_nodes"))
     feed, history = data.table("feed_lines"), AlertHistory(spark, new_folder(spark, "alerts"))
-    history.record(feed, old)
-    history.rescore(feed, old, new)
+    history.record_and_rescore(feed, old, new)
     return history.read()
+
+
+def explain_forest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alert on the feed, the features that turned the newest forest's trees either way."""
+    data = Dataset(spark, data_dir)
+    forest = newest_forest(spark, data.path("forest_nodes"))
+    messages = valid_records(data.table("feed_lines"), labelled=False)
+    explained = forest.explain(forest.transform(messages).where(is_flagged()))
+    shown = explained.select("message_id", "sensor_id", "attack_votes", "base_votes", "reasons")
+    return shown.distinct()

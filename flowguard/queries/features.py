@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.operators import profiling, vocabulary
+from flowguard.operators.correlation import pairwise_correlations
 from flowguard.operators.encoding import indicator_totals
 from flowguard.operators.parsing import valid_records
 from flowguard.plans.encode import write_examples, write_indicator_table, write_vocabulary
@@ -37,6 +38,11 @@ def approx_distinct_feature_values(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear and rank correlation of every two number features, to find redundant ones."""
+    return pairwise_correlations(Dataset(spark, data_dir).complete("train_records"), "record_id")
+
+
 def attack_rate_by_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hostile each protocol, service and flag is in training, and through which family."""
     data = Dataset(spark, data_dir)

@@ -19,7 +19,9 @@ from flowguard.models.reports import version_metrics
 from flowguard.models.store import load_model, save_model
 from flowguard.models.trees import publish_trees
 from flowguard.operators.metrics import binary_metrics
+from flowguard.operators.parsing import valid_records
 from flowguard.operators.screening import strongest_features
+from flowguard.plans import experiments, reproduce
 from flowguard.plans.train import TrainingRun, train, with_settings
 from flowguard.schema import CATEGORICAL, FEATURES, LABEL
 from flowguard.sources.dataset import Dataset
@@ -87,6 +89,50 @@ def retrain_on_labelled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions.select("line_id", *_VERDICT, rows)
 
 
+def reproduce_training_run(
+    spark: SparkSession, data_dir: str, seed: int = 42, partitions: int = 16
+) -> DataFrame:
+    """Test scores of a recorded forest, and of one rebuilt from the record on reshuffled lines."""
+    data, path = Dataset(spark, data_dir), new_folder(spark, "recorded-model")
+    model = reproduce.train_recorded(spark, data.path("train_lines"), path, seed, partitions)
+    record = reproduce.RunRecord.load(spark, path)
+    rearranged = data.table("train_lines").repartition("file_name").sortWithinPartitions("line")
+    test = BINARY_TARGET.with_actual(valid_records(data.table("test_lines"), labelled=True))
+    replayed = reproduce.replay(record, rearranged).transform(test)
+    return model.transform(replayed.withColumnRenamed("score", "replay_score")).selectExpr(
+        "line_id",
+        "actual",
+        "score",
+        "replay_score",
+        f"{record.seed}L AS seed",
+        f"{record.partitions} AS partitions",
+        f"{record.training_rows}L AS training_rows",
+    )
+
+
+def backtest_daily_retraining(
+    spark: SparkSession, data_dir: str, report: str | None = None
+) -> DataFrame:
+    """Each labelled message's score by a forest trained once, and by one retrained every day.
+
+    Both forests' ROC AUC per date is stored in ``<report>/auc``.
+    """
+    data, report = Dataset(spark, data_dir), report or new_folder(spark, "backtest")
+    return experiments.backtest_daily(data.table("train_lines"), data.table("feed_lines"), report)
+
+
+def leave_one_family_out(
+    spark: SparkSession, data_dir: str, report: str | None = None
+) -> DataFrame:
+    """How well a forest recognises each attack family without ever having seen it.
+
+    Each family's ROC AUC with and without it in training is stored in ``<report>/auc``.
+    """
+    data, report = Dataset(spark, data_dir), report or new_folder(spark, "left-out")
+    records = data.complete("train_records"), data.complete("test_records")
+    return experiments.leave_families_out(*records, data.taxonomy(), report)
+
+
 def train_then_detect_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest; a streaming detector then loads it and alerts on the test lines."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "train-then-detect")
@@ -138,13 +184,20 @@ def resume_svm_grid_search(
     )
 
 
-def tune_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune an elastic-net logistic regression, store its candidates, and score the test records."""
+def tune_logistic_regression(
+    spark: SparkSession, data_dir: str, report: str | None = None
+) -> DataFrame:
+    """Tune an elastic-net logistic regression and score the test records.
+
+    Every candidate's weighted F1 is stored in ``<report>/candidates``.
+    """
     data, kind = Dataset(spark, data_dir), kinds.LOGISTIC_REGRESSION
     with _training_records(data) as training:
         search = tuning.cross_validate(training, kind)
         model = fit_classifier(training, kind, search.best.settings).pipeline()
-    write_table(search.to_table(spark), new_folder(spark, "candidates"))
+    path = f"{report or new_folder(spark, 'logistic-search')}/candidates"
+    write_table(search.to_table(spark), path)
+    _log.info("stored the candidates in %s", path)
     scored = model.transform(BINARY_TARGET.with_actual(data.complete("test_records")))
     return with_settings(scored.select("record_id", *_VERDICT), search.best.settings)
 

@@ -18,10 +18,12 @@ def test_train_detect_and_follow(spark, tmp_path, capsys):
 
     report = run(
         "train dt families --train {0}/captures --test {0}/captures --model {0}/model "
-        '--output {0}/training --grid {{"max_depth":[1,4]}}'
+        '--output {0}/training --partitions 3 --grid {{"max_depth":[1,4]}}'
     )
     assert json.loads(report)["settings"] == {"max_depth": 4}
+    assert json.loads(report)["partitions"] == 3
     run("detect --model {0}/model --input {0}/captures --output {0}/batch")
+    run("detect --model {0}/model --input {0}/captures --output {0}/trial --limit 40")
     run("follow alerts --model {0}/model --input {0}/captures --output {0}/live --checkpoint {0}/c")
     run("load --train {0}/captures --output {0}/loaded --strict")
     run("score --model {0}/model --input {0}/loaded/connections --output {0}/scored")
@@ -33,6 +35,9 @@ def test_train_detect_and_follow(spark, tmp_path, capsys):
     )
     verdicts = [sorted(t.select("line_id", "predicted").collect()) for t in (batch, live, scored)]
     assert verdicts[0] == verdicts[1] == verdicts[2]
+    trial_alerts = spark.read.parquet(f"{tmp_path}/trial/alerts")
+    trial = sorted(trial_alerts.select("line_id", "predicted").collect())
+    assert 0 < len(trial) < 40 and trial == verdicts[0][: len(trial)]
     assert {family for _, family in verdicts[0]} == {"DoS", "Probe", "R2L"}
 
 

@@ -1,16 +1,23 @@
 """Deployed models and the batch jobs that apply them."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from flowguard.models.forest import Forest, newest_forest, read_forests
+from flowguard.models.forest import Forest, newest_forest, oldest_and_newest, read_forests
 from flowguard.models.linear import LinearModel, read_linear_model
 from flowguard.models.store import load_model
 from flowguard.plans.detect import detect, score_records, trial_run
 from flowguard.plans.rescore import AlertHistory
+from flowguard.queries import sql_parts
+from flowguard.queries.detection import explain_forest_alerts
+from flowguard.schema import CATEGORICAL, NUMBERS
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.workspace import local_table
 from tests import building
 from tests.building import NAN, attack_line, line, record, records_table
+from tests.comparing import run_sql
 
 
 @pytest.fixture
@@ -121,3 +128,47 @@ def test_the_latest_rescoring_wins(spark, odd_data, forest_path, tmp_path):
     history.rescore(feed, old, new)
     history.rescore(feed, new, LinearModel(intercept=-1.0, weights={}))
     assert {row.status for row in history.read().collect()} == {"withdrawn"}
+
+
+def test_detection_loads_only_the_versions_that_it_needs(spark, forest_path, tmp_path, monkeypatch):
+    nodes = spark.read.parquet(forest_path).where("model_version = 2")
+    versions = F.expr("explode(sequence(1L, 200L))")
+    nodes.withColumn("model_version", versions).write.parquet(path := str(tmp_path / "nodes"))
+    monkeypatch.setattr("flowguard.models.forest.MAX_NODES", nodes.count())
+    assert [forest.version for forest in oldest_and_newest(spark, path)] == [1, 200]
+    assert load_model(spark, path).nodes == newest_forest(spark, forest_path).nodes
+
+
+def explanation(forest: Forest, fields: dict) -> tuple[int, int, list]:
+    """Walk each tree in Python: the attack votes, the roots' votes and the reasons."""
+    votes, credits = 0, Counter()
+    for tree in forest.trees.values():
+        number = 1
+        while (node := tree[number]).feature is not None:
+            if node.feature in CATEGORICAL:
+                holds = fields[node.feature] == node.category
+            else:
+                is_test = node.feature in NUMBERS and node.threshold is not None
+                holds = is_test and fields[node.feature] <= node.threshold
+            if (child := 2 * number + (not holds)) not in tree:
+                break
+            credits[node.feature] += (node.vote == "normal") - (tree[child].vote == "normal")
+            number = child
+        votes += node.vote != "normal"
+    reasons = sorted(((f, n) for f, n in credits.items() if n), key=lambda r: (-r[1], r[0]))
+    return votes, sum(tree[1].vote != "normal" for tree in forest.trees.values()), reasons
+
+
+@pytest.mark.parametrize("data", ["sample_data", "odd_data", "empty_data"])
+def test_each_alert_is_explained_by_the_steps_of_its_walks(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    forest = newest_forest(spark, f"{data_dir}/forest_nodes.parquet")
+    messages = run_sql(f"SELECT * FROM {sql_parts.MESSAGES}", data_dir).to_pylist()
+    explained = [(m["message_id"], m["sensor_id"], *explanation(forest, m)) for m in messages]
+    result = explain_forest_alerts(spark, data_dir)
+    assert result.dtypes[2:] == [
+        ("attack_votes", "int"),
+        ("base_votes", "int"),
+        ("reasons", "array<struct<feature:string,votes:int>>"),
+    ]
+    assert sorted(result.collect()) == sorted(r for r in explained if 2 * r[2] > len(forest.trees))

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -13,11 +14,20 @@ from pyspark.sql import functions as F
 from flowguard.functions.records import is_attack
 from flowguard.functions.statistics import chi_square_tail
 from flowguard.operators import counting, metrics, screening
-from flowguard.queries import evaluation, evaluation_sql, features, features_sql, screening_sql
+from flowguard.operators.correlation import pairwise_correlations
+from flowguard.queries import (
+    evaluation,
+    evaluation_sql,
+    features,
+    features_sql,
+    screening_sql,
+    sql_parts,
+)
 from flowguard.queries import screening as screening_queries
+from flowguard.schema import NUMBERS
 from flowguard.sources.workspace import local_table
 from tests import brute_force, building
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 
 
 @pytest.mark.parametrize("rows_per_range", [7, 1_000])
@@ -115,3 +125,36 @@ def test_counts_whose_products_outgrow_a_long_are_handled(spark):
     rows = [(0.0, many, 3 * many), (1.0, 3 * many, many)]
     counts = local_table(spark, rows, "score double, attacks bigint, normals bigint")
     assert metrics.area_under_roc(counts).first().auc == pytest.approx(0.75)
+
+
+def mean_ranks(values: np.ndarray) -> np.ndarray:
+    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return (np.cumsum(counts) - counts / 2)[places]
+
+
+@pytest.mark.parametrize("data", ["sample_data", "odd_data", "empty_data"])
+def test_correlations_equal_numpy(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    records = run_sql(f"SELECT * FROM {sql_parts.complete('train_records')}", data_dir)
+    columns = {name: records[name].to_numpy() for name in NUMBERS}
+    result = features.feature_correlations(spark, data_dir).collect()
+    assert [row[:2] for row in result] == list(itertools.combinations(NUMBERS, 2))
+    for a, b, pearson, spearman, count in result:
+        assert count == records.num_rows
+        if min(len(np.unique(columns[name])) for name in (a, b)) < 2:
+            assert pearson is spearman is None
+            continue
+        scaled = [columns[name] / np.abs(columns[name]).max() for name in (a, b)]
+        ranked = [mean_ranks(columns[name]) for name in (a, b)]
+        expected = [np.corrcoef(*pair)[0, 1] for pair in (scaled, ranked)]
+        assert [pearson, spearman] == pytest.approx(expected, abs=1e-9)
+
+
+def test_correlations_survive_huge_and_nearly_equal_values(spark):
+    rows = [(n, 1.7e308 * (n - 1), 1e15 + n, 1e-300 * n**3, -0.0 if n else 0.0) for n in range(3)]
+    schema = "id int, hot double, count double, land double, urgent double"
+    records = local_table(spark, rows, schema)
+    result = pairwise_correlations(records, "id", ["hot", "count", "land", "urgent"]).collect()
+    assert result[0][2:4] == pytest.approx((1, 1))
+    assert result[1][2:4] == pytest.approx((np.corrcoef([0, 1, 2], [0, 1, 8])[0, 1], 1))
+    assert result[2][2:4] == (None, None)

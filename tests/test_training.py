@@ -1,15 +1,21 @@
 """The training job, and saving and loading what it fits."""
 
+import math
+from pathlib import Path
+
 import pytest
 from pyspark.ml import PipelineModel
 
 from flowguard.models import kinds
 from flowguard.models.examples import training_set
 from flowguard.models.fitting import fit_classifier
+from flowguard.models.inspection import linear_weights
 from flowguard.models.store import load_model, save_model
 from flowguard.models.trees import publish_trees
 from flowguard.operators.labels import BinaryLabeler, FamilyLabeler
+from flowguard.plans.reproduce import RunRecord, replay, train_recorded
 from flowguard.plans.train import train
+from flowguard.sources.lines import LineSource
 from tests import brute_force, building
 from tests.building import NAN, line, record, records_table
 
@@ -125,6 +131,31 @@ def test_training_copes_with_one_class_and_scoring_with_incomplete_records(spark
     assert [row.predicted for row in scored] == ["normal", None, None]
 
 
+@pytest.mark.parametrize(("label", "verdict"), [("smurf", "attack"), ("normal", "normal")])
+def test_weights_learnt_from_one_class_are_finite_and_load_again(spark, tmp_path, label, verdict):
+    records = records_table(spark, [record(hot=float(n), labels=label) for n in range(20)])
+    with training_set(records, ["record_id"]) as training:
+        weights = linear_weights(training, records, kinds.LOGISTIC_REGRESSION)
+    assert all(math.isfinite(row.weight) and row.objective == 0 for row in weights.collect())
+    weights.write.parquet(path := str(tmp_path / "terms"))
+    scored = load_model(spark, path).transform(records)
+    assert {row.predicted for row in scored.collect()} == {verdict}
+
+
+def test_a_recorded_run_depends_on_the_lines_and_not_on_their_files(spark, captures, tmp_path):
+    model = train_recorded(spark, captures[0], str(tmp_path / "model"), seed=3, partitions=2)
+    run, folder = RunRecord.load(spark, str(tmp_path / "model")), tmp_path / "moved"
+    folder.mkdir()
+    texts = sorted(Path(captures[0]).read_text().split("\n"))
+    for part in range(3):
+        (folder / f"part-{part}").write_text("\n".join(texts[part::3]))
+    replayed = replay(run, LineSource(str(folder)).read(spark))
+    probe = records_table(spark, building.traffic(50, seed=9))
+    assert replayed.transform(probe).collect() == model.transform(probe).collect()
+    with pytest.raises(ValueError, match="the run had 502 valid lines"):
+        replay(run, LineSource(str(folder / "part-0")).read(spark))
+
+
 def test_no_records_is_a_clear_error(spark):
     with pytest.raises(ValueError, match="no records to train on"):
         with training_set(records_table(spark, []), ["record_id"]):

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from flowguard.models import kinds
+from flowguard.cli import main
+from flowguard.models import kinds, tuning
 from flowguard.queries import evaluation_sql, sql_parts
 from flowguard.queries import training as queries
-from flowguard.schema import CATEGORICAL, FEATURES, NUMBERS, SCREENED
+from flowguard.schema import CATEGORICAL, DEFAULT_TAXONOMY, FEATURES, NUMBERS, SCREENED
 from tests import brute_force
 from tests.comparing import assert_matches_sql, run_sql
 
@@ -58,38 +59,113 @@ def test_tuned_family_forest(spark, sample_data, test_lines):
     assert brute_force.weighted_f1(result) >= 0.72
 
 
-@pytest.mark.slow
+@pytest.fixture
+def short_grids(monkeypatch):
+    """Search only the first and the last value of each setting, with three rounds at most."""
+    for name in ("DECISION_TREE", "LINEAR_SVM", "BOOSTED_TREES", "LOGISTIC_REGRESSION"):
+        kind = getattr(kinds, name)
+        grid = {setting: (values[0], values[-1]) for setting, values in kind.grid.items()}
+        grid |= {"rounds": (2, 3), "max_depth": (1, 5)} if "rounds" in grid else {}
+        shortened = dataclasses.replace(kind, grid=grid, folds=2)
+        monkeypatch.setattr(kinds, name, shortened)
+        monkeypatch.setitem(kinds.KINDS, kind.name, shortened)
+
+
 @pytest.mark.parametrize(
-    ("query", "score", "cut", "least_auc"),
+    ("query", "name", "score", "cut", "least_auc"),
     [
-        (queries.train_decision_tree_job, "score", 0.5, 0.85),
-        (queries.train_linear_svm_job, "margin", 0.0, 0.90),
-        (queries.train_boosted_trees_job, "score", 0.5, 0.90),
+        (queries.train_decision_tree_job, "dt", "score", 0.5, 0.85),
+        (queries.train_linear_svm_job, "svm", "margin", 0.0, 0.90),
+        (queries.train_boosted_trees_job, "gbt", "score", 0.5, 0.90),
     ],
     ids=["dt", "svm", "gbt"],
 )
-def test_jobs_with_large_grids(spark, sample_data, test_lines, query, score, cut, least_auc):
-    result = query(spark, sample_data).collect()
+def test_tuning_jobs(
+    spark, sample_data, test_lines, short_grids, query, name, score, cut, least_auc
+):
+    grid, predictions = kinds.KINDS[name].grid, query(spark, sample_data)
+    assert predictions.columns == ["line_id", "actual", score, "predicted", *grid]
+    result = predictions.collect()
     assert_judges_each(result, test_lines, "line_id", score, cut)
     assert brute_force.auc(result, score) >= least_auc
     assert brute_force.weighted_f1(result) >= 0.84
-    assert len({row[4:] for row in result}) == 1
 
+    (chosen,) = {row[4:] for row in result}
+    output = predictions.inputFiles()[0].rpartition("/predictions/")[0]
+    stored = spark.read.parquet(f"{output}/candidates").collect()
+    assert len(stored) == len(kinds.candidates(grid))
+    assert [row[: len(grid)] for row in stored if row.is_best] == [chosen]
 
-@pytest.mark.slow
-def test_tuned_logistic_regression(spark, sample_data, test_records):
-    result = queries.tune_logistic_regression(spark, sample_data).collect()
+
+def test_tuned_logistic_regression(spark, sample_data, test_records, tmp_path):
+    result = queries.tune_logistic_regression(spark, sample_data, str(tmp_path)).collect()
     assert_judges_each(result, test_records, "record_id")
     assert brute_force.auc(result) >= 0.90
+    report = spark.read.parquet(f"{tmp_path}/candidates").collect()
+    assert len({row[:3] for row in report}) == 45 and all(0 < row.mean_score < 1 for row in report)
+    assert {row[:3] for row in report if row.is_best} == {row[4:] for row in result}
 
 
-@pytest.mark.slow
-def test_svm_search_returns_its_stored_results(spark, sample_data, tmp_path):
+def test_svm_search_returns_its_stored_results(
+    spark, sample_data, short_grids, tmp_path, monkeypatch
+):
     result = queries.resume_svm_grid_search(spark, sample_data, str(tmp_path)).collect()
     (best,) = (row for row in result if row.is_best)
-    assert len(result) == 15 and best.mean_f1 == max(row.mean_f1 for row in result) >= 0.90
-    assert all(row.mean_f1 == pytest.approx(sum(row.fold_f1) / 3) for row in result)
-    assert queries.resume_svm_grid_search(spark, sample_data, str(tmp_path)).collect() == result
+    assert len(result) == 4 and best.mean_f1 == max(row.mean_f1 for row in result) >= 0.90
+    assert all(row.mean_f1 == pytest.approx(np.mean(row.fold_f1)) for row in result)
+
+    monkeypatch.delattr(tuning, "fit_classifier")
+    command = f"query resume_svm_grid_search --data {sample_data} --journal {tmp_path}"
+    assert main([*command.split(), "--output", f"{tmp_path}-again"]) == 0
+    assert sorted(spark.read.parquet(f"{tmp_path}-again").collect()) == sorted(result)
+
+
+def test_a_recorded_run_is_rebuilt_from_rearranged_lines(spark, sample_data, test_lines):
+    result = queries.reproduce_training_run(spark, sample_data).collect()
+    assert sorted(row[:2] for row in result) == sorted((r.line_id, r.actual) for r in test_lines)
+    assert all(row.score == row.replay_score for row in result)
+    used = len(rows_of(sql_parts.valid("train_lines", 42), sample_data))
+    assert {row[4:] for row in result} == {(42, 16, used)}
+    assert brute_force.auc(result) >= 0.90
+
+
+def test_daily_retraining_learns_only_from_earlier_dates(spark, sample_data, tmp_path):
+    result = queries.backtest_daily_retraining(spark, sample_data, str(tmp_path)).collect()
+    feed = f"(SELECT DISTINCT message_id, received_at, line FROM {sql_parts.FEED})"
+    messages = rows_of(sql_parts.valid(feed, 42), sample_data)
+    assert sorted(row[:3] for row in result) == sorted(
+        (row.message_id, row.received_at.date(), row.actual) for row in messages
+    )
+    captured = len(rows_of(sql_parts.valid("train_lines", 42), sample_data))
+    per_date = Counter(row.received_date for row in result)
+    for row in result:
+        earlier = sum(count for day, count in per_date.items() if day < row.received_date)
+        assert row.training_rows == captured + earlier
+        assert earlier or row.frozen_score == row.retrained_score
+    assert brute_force.auc(result, "frozen_score") >= 0.90
+    assert brute_force.auc(result, "retrained_score") >= 0.90
+
+    reported = {row[:2]: row.auc for row in spark.read.parquet(f"{tmp_path}/auc").collect()}
+    busiest = per_date.most_common(1)[0][0]
+    expected = brute_force.auc([r for r in result if r.received_date == busiest], "retrained_score")
+    assert len(reported) == 2 * len(per_date)
+    assert reported[busiest, "retrained_score"] == pytest.approx(expected)
+
+
+def test_leaving_each_family_out(spark, sample_data, train_records, test_records, tmp_path):
+    result = queries.leave_one_family_out(spark, sample_data, str(tmp_path)).collect()
+    reported = {row[:2]: row.auc for row in spark.read.parquet(f"{tmp_path}/auc").collect()}
+    assert {row.left_out_family for row in result} == {"DoS", "Probe", "R2L", "U2R"}
+    for family in ("DoS", "Probe", "R2L", "U2R"):
+        own = [row for row in result if row.left_out_family == family]
+        shown = [r for r in test_records if DEFAULT_TAXONOMY.get(r.labels) in (family, "normal")]
+        assert sorted(row[1:3] for row in own) == sorted((r.record_id, r.actual) for r in shown)
+        used = sum(DEFAULT_TAXONOMY.get(row.labels) != family for row in train_records)
+        assert {row.training_rows for row in own} == {used}
+        assert min(brute_force.auc(own), brute_force.auc(own, "full_score")) >= 0.70
+        assert reported[family, "left_out_score"] == pytest.approx(brute_force.auc(own))
+    floods = [row for row in result if (row.left_out_family, row.actual) == ("DoS", "attack")]
+    assert np.mean([row.full_score - row.score for row in floods]) >= 0.15
 
 
 def test_retraining_with_the_feed(spark, sample_data, test_lines):
