@@ -12,10 +12,3 @@ otherwise:
 
 Intermediate tables go to ``spark.checkpoint.dir``, so a lost executor costs only its own tasks.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

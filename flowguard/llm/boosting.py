@@ -58,7 +58,8 @@ def _histograms(examples: DataFrame, features: Sequence[str], tree: Tree) -> dic
     # Decimals add up exactly, so the model does not depend on how the rows are partitioned.
     sums = (F.sum(F.col(name).cast("decimal(28, 9)")) for name in ("residual", "weight"))
     histograms = defaultdict(lambda: defaultdict(list))
-    for node, feature, *cell in sorted(cells.groupBy("node", "feature", "value").agg(*sums).collect()):
+    totals = sorted(cells.groupBy("node", "feature", "value").agg(*sums).collect())
+    for node, feature, *cell in totals:
         histograms[node][features[feature]].append((cell[0], float(cell[1]), float(cell[2])))
     return histograms
 
@@ -101,7 +102,8 @@ def fit_boosted_trees(
 
     Boosting stops early once no split helps. Without examples every probability is one half.
     """
-    size, positives = (value or 0 for value in examples.agg(F.sum("size"), F.sum("positives")).first())
+    totals = examples.agg(F.sum("size"), F.sum("positives")).first()
+    size, positives = (total or 0 for total in totals)
     model = BoostedTrees(math.log((positives + 1) / (size - positives + 1)))
     for _ in range(trees):
         tree = _grow(examples.withColumn("chance", model.probability()), features, depth, rate)

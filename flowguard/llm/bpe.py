@@ -66,7 +66,7 @@ def _require_plain_byte_level(spec: dict) -> None:
         or any(model.get(option) for option in options)
         or any(t[o] for t in spec["added_tokens"] for o in ("single_word", "lstrip", "rstrip"))
     ):
-        raise ValueError("only byte-level BPE with the standard split and no normalizer is supported")
+        raise ValueError("only byte-level BPE with the usual split and no normalizer is supported")
 
 
 def _as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -120,7 +120,7 @@ class Tokenizer:
                 starts[first + 1], starts[end] = False, True
         return starts
 
-    def _cuts(self, contents: Sequence[bytes], offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _cuts(self, contents: Sequence[bytes], offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The texts as one array of bytes, and the places where it may be cut."""
         text, added = b"".join(contents), []
         if self.added_ids:
@@ -182,7 +182,8 @@ class Tokenizer:
     def decode(self, token_ids: pa.ListArray) -> list[str]:
         ids = token_ids.values.fill_null(-1).to_numpy()
         unknown = len(self.token_bytes) - 1
-        data, ends = _contents(self.token_bytes.take(np.where(ids < 0, unknown, ids.clip(max=unknown))))
+        entries = np.where(ids < 0, unknown, ids.clip(max=unknown))
+        data, ends = _contents(self.token_bytes.take(entries))
         bounds = ends[token_ids.offsets.to_numpy()].tolist()
         return [str(data[a:b].data, "utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
 

@@ -30,7 +30,8 @@ def identified(docs: DataFrame) -> DataFrame:
     if known.groupBy("doc_id").count().where("count > 1").isEmpty():
         return known
     greatest_first = Window.partitionBy("doc_id").orderBy(F.desc_nulls_last("text"))
-    ranked = known.select(F.struct("*").alias("row"), F.row_number().over(greatest_first).alias("n"))
+    place = F.row_number().over(greatest_first).alias("n")
+    ranked = known.select(F.struct("*").alias("row"), place)
     return ranked.where("n = 1").select("row.*")
 
 
@@ -45,6 +46,11 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
+def unpacked(rows: DataFrame, text: str) -> DataFrame:
+    """The ``row`` of ``packed`` documents, with the given column as its text."""
+    return rows.select(F.col("row").withField("text", F.col(text)).alias("row")).select("row.*")
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     """Store rows and free their shuffle files at once, which would otherwise pile up."""
     settings = rows.sparkSession.conf

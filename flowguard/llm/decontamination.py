@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.llm.chunks import Columns, batches, columns_of, rows_of, with_computed
-from flowguard.llm.corpus import packed, store, text_bytes
+from flowguard.llm.corpus import packed, store, text_bytes, unpacked
 from flowguard.llm.sequences import (
     PLAIN_BYTES,
     covered,
@@ -135,4 +135,4 @@ def decontaminate(
     found = find_contamination(packed(docs), benchmark, width)
     if remove == "documents":
         return found.where("n_hit = 0").select("row.*")
-    return found.select(F.col("row").withField("text", F.col("cleaned")).alias("row")).select("row.*")
+    return unpacked(found, text="cleaned")

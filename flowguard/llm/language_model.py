@@ -208,8 +208,9 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
         "rare array<binary>"
     )
     with scratch(spark, "scores") as keep:
-        parts = keep(map_chunks(texts(docs), functools.partial(_score_frequent, model=shared), schema))
-        rare = parts.select("doc_id", F.explode("rare").alias("word")).join(model.vocabulary, "word")
+        score_frequent = functools.partial(_score_frequent, model=shared)
+        parts = keep(map_chunks(texts(docs), score_frequent, schema))
+        rare = parts.selectExpr("doc_id", "explode(rare) AS word").join(model.vocabulary, "word")
         additions = rare.selectExpr("doc_id", "0L", "1L", "log10(count + 1)", "log10(count)")
         totals = parts.drop("rare").union(additions).groupBy("doc_id")
         sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from flowguard.llm.chunks import Columns, columns_of, lists_of, map_chunks, rows_of, with_computed
-from flowguard.llm.corpus import identified, packed, scratch, store, text_bytes, texts
+from flowguard.llm.corpus import identified, packed, scratch, store, text_bytes, texts, unpacked
 from flowguard.llm.sequences import starts_of_groups
 
 _OCCURRENCE_SCHEMA = "digest binary, doc_id bigint, positions array<int>, n_lines int"
@@ -83,7 +83,9 @@ def keep_bitmaps(
         streamed = keep(map_chunks(ranged, stream, f"{_OCCURRENCE_SCHEMA}, is_open boolean"))
 
         undecided = streamed.where("is_open")
-        totals = undecided.groupBy("digest").agg(F.count("*").alias("n"), first("doc_id").alias("by"))
+        totals = undecided.groupBy("digest").agg(
+            F.count("*").alias("n"), first("doc_id").alias("by")
+        )
         settled = undecided.join(totals.where(F.col("n") >= min_documents), "digest")
         going = settled.where("doc_id != by").select(*streamed.columns)
         dropped = (
@@ -126,4 +128,4 @@ def kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The documents with all their columns and only their kept lines. A null text stays null."""
     applied = _with_kept_lines(packed(identified(docs)), bitmaps)
-    return applied.select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*")
+    return unpacked(applied, text="kept")

@@ -109,7 +109,8 @@ class _Forest:
         listed[0] = True
         sizes = chunk["n_shingles"].to_numpy()
         before = np.roll(sizes, 1)
-        is_candidate = has_company & self.reaches(np.minimum(sizes, before), np.maximum(sizes, before))
+        sizes_allow = self.reaches(np.minimum(sizes, before), np.maximum(sizes, before))
+        is_candidate = has_company & sizes_allow
         neighbours = pa.array(np.roll(chunk["doc_id"].to_numpy(), 1), mask=~is_candidate)
         return *chunk.filter(listed).columns, neighbours.filter(listed), depths[listed]
 
@@ -174,7 +175,8 @@ def _neighbour_tiles(regions: DataFrame) -> DataFrame:
         .where(F.col("place") <= _NEIGHBOURS)
     )
     return chosen.selectExpr(
-        "xxhash64(later, earlier) AS tile", "stack(2, later, true, earlier, false) AS (doc_id, is_probe)"
+        "xxhash64(later, earlier) AS tile",
+        "stack(2, later, true, earlier, false) AS (doc_id, is_probe)",
     ).withColumn("component_id", F.col("doc_id"))
 
 
@@ -198,11 +200,13 @@ def _mixed_regions(members: DataFrame, stripe_shingles: int) -> DataFrame:
 
 
 def _region_tiles(members: DataFrame, mixed: DataFrame) -> DataFrame:
-    """A tile holds one stripe of a region's outsiders, its probes, and one stripe of all members."""
+    """A tile holds one stripe of a region's outsiders, as probes, and one of all its members."""
     striped = members.join(mixed, "region").withColumns(
         {
             "own_stripe": F.expr("pmod(xxhash64(doc_id), stripes)"),
-            "own_probes": F.expr("if(component_id = largest, -1, pmod(hash(doc_id), probe_stripes))"),
+            "own_probes": F.expr(
+                "if(component_id = largest, -1, pmod(hash(doc_id), probe_stripes))"
+            ),
         }
     )
     as_member = "transform(sequence(0L, probe_stripes - 1), p -> array(p, own_stripe))"
@@ -233,7 +237,8 @@ def _link_originals(
     regions = keep(_regions(originals, forest))
     involved = corpus.join(regions.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = keep(map_chunks(involved, forest.list_shingles, "doc_id bigint, shingles binary"))
-    components = connected_components(_confirmed_links(_neighbour_tiles(regions), sets, forest), keep)
+    near_links = _confirmed_links(_neighbour_tiles(regions), sets, forest)
+    components = connected_components(near_links, keep)
 
     members = _with_component(regions, components)
     tiles = _region_tiles(members, keep(_mixed_regions(members, stripe_shingles)))
@@ -247,7 +252,7 @@ def near_duplicate_groups(
 
     Words are separated by ASCII white space, with A-Z lower-cased. A shingle is ``width``
     consecutive words, held as a 64-bit hash. A text of fewer words is one shingle, and one without
-    words is linked with nothing. ``stripe_shingles`` sizes the tiles and does not change the result.
+    words is linked with nothing. ``stripe_shingles`` sizes the tiles and changes no result.
 
     Returns ``doc_id``, ``n_shingles``, the smallest id that links reach as ``component_id``, and
     whether that is the document itself as ``kept``. Null, empty and repeated rows follow the

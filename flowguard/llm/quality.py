@@ -35,7 +35,8 @@ _FORM_BYTES = bytes.maketrans(
 )
 # The dimensions in which each slot's index vector is 1 and -1.
 _PLUS = (random_codes("plus", WORD_SLOTS) % DIMENSIONS).astype(np.uint8)
-_MINUS = (_PLUS + 1 + random_codes("minus", WORD_SLOTS) % (DIMENSIONS - 1)).astype(np.uint8) % DIMENSIONS
+_GAPS = (1 + random_codes("minus", WORD_SLOTS) % (DIMENSIONS - 1)).astype(np.uint8)
+_MINUS = (_PLUS + _GAPS) % DIMENSIONS
 
 
 def _word_slots(text: bytes) -> np.ndarray:
@@ -51,7 +52,8 @@ def _form_slots(text: bytes) -> np.ndarray:
 
 
 def _index_sum(slots: np.ndarray) -> np.ndarray:
-    return np.bincount(_PLUS[slots], None, DIMENSIONS) - np.bincount(_MINUS[slots], None, DIMENSIONS)
+    plus, minus = (np.bincount(sign[slots], minlength=DIMENSIONS) for sign in (_PLUS, _MINUS))
+    return plus - minus
 
 
 def _sum_contexts(chunk: pa.RecordBatch) -> np.ndarray:
@@ -116,7 +118,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
         .distinct()
     )
     drawn = labelled.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "label")
-    sample = docs.select("doc_id", text_bytes()).join(F.broadcast(drawn.limit(max_examples)), "doc_id")
+    chosen = F.broadcast(drawn.limit(max_examples))
+    sample = docs.select("doc_id", text_bytes()).join(chosen, "doc_id")
     shared = docs.sparkSession.sparkContext.broadcast(contexts)
     encode = functools.partial(_encode_examples, contexts=shared)
     encoded = map_chunks(sample, encode, "draw bigint, label int, features binary")

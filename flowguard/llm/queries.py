@@ -1,7 +1,8 @@
 """Each operator applied to a whole data set, with digests in place of its long outputs.
 
 A data set is a folder of ``<table>.parquet``: ``documents`` (``doc_id``, ``text``), ``labels``
-(``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``).
+(``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``,
+``url``).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -169,7 +169,8 @@ class _Lists:
             has_long[row, numbers[numbers >= 0]] = 1
             short = terms[numbers < 0]
             entries = positions_in(self.starts[short], self.sizes[short])
-            partial[row] = np.bincount(self.documents[entries], self.scores[entries], self.doc_ids.size)
+            documents, scores = self.documents[entries], self.scores[entries]
+            partial[row] = np.bincount(documents, scores, self.doc_ids.size)
         return has_long, partial.reshape(len(queries), *self.doc_ids.shape)
 
 
@@ -183,9 +184,11 @@ class TopHits:
         self.blocks_evaluated = 0
 
     def search(self, shard: pa.RecordBatch) -> None:
-        lists, bounds, numbers = _Lists(shard, self.batch), self.batch.bounds, self.batch.term_numbers
+        lists = _Lists(shard, self.batch)
+        bounds, numbers = self.batch.bounds, self.batch.term_numbers
         # A query whose list maxima together stay below its threshold skips the whole shard.
-        hopeful = np.flatnonzero(np.add.reduceat(lists.maxima[numbers], bounds[:-1]) >= self.thresholds)
+        shard_bounds = np.add.reduceat(lists.maxima[numbers], bounds[:-1])
+        hopeful = np.flatnonzero(shard_bounds >= self.thresholds)
         for first in range(0, len(hopeful), _QUERIES_IN_STEP):
             queries = hopeful[first : first + _QUERIES_IN_STEP]
             has_long, partial = lists.open([numbers[bounds[q] : bounds[q + 1]] for q in queries])
@@ -194,7 +197,8 @@ class TopHits:
                 with_pivot = np.flatnonzero(best_bounds[:, block] >= self.thresholds[queries])
                 if len(with_pivot):
                     long_part = has_long[with_pivot] @ lists.long_scores[block].T
-                    self._offer(queries[with_pivot], doc_ids, partial[with_pivot, block] + long_part)
+                    scores = partial[with_pivot, block] + long_part
+                    self._offer(queries[with_pivot], doc_ids, scores)
                     self.blocks_evaluated += len(with_pivot)
 
     def _offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
@@ -211,11 +215,13 @@ class TopHits:
         self.thresholds[queries] = np.maximum(self.thresholds[queries], self.scores[queries, -1])
 
     def columns(self) -> Columns:
-        queries, places = np.nonzero(self.scores)
-        return self.batch.query_ids[queries], self.doc_ids[queries, places], self.scores[queries, places]
+        found = np.nonzero(self.scores)
+        return self.batch.query_ids[found[0]], self.doc_ids[found], self.scores[found]
 
 
-def _search_shards(chunks: Chunks, batch: Broadcast, k: int, floors: Broadcast) -> Iterator[Columns]:
+def _search_shards(
+    chunks: Chunks, batch: Broadcast, k: int, floors: Broadcast
+) -> Iterator[Columns]:
     hits = TopHits(batch.value, k, floors.value)
     for chunk in chunks:
         for row in range(chunk.num_rows):
@@ -243,7 +249,8 @@ def query_batch(queries: Sequence[Row], index: Index, k1: float, b: float) -> Qu
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
+    rank = F.row_number().over(best_first).alias("rank")
+    ranked = hits.select("query_id", rank, "doc_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
@@ -258,7 +265,8 @@ def _search_batch(index: Index, batch: QueryBatch, k: int) -> DataFrame:
 
     is_pilot = F.pmod(F.xxhash64("shard"), F.lit(_PILOT_SHARE)) == 0
     with scratch(spark, "pilot-search") as keep:
-        pilot = keep(_ranked(hits_in(index.shards.where(is_pilot), np.zeros(len(batch.query_ids))), k))
+        no_floors = np.zeros(len(batch.query_ids))
+        pilot = keep(_ranked(hits_in(index.shards.where(is_pilot), no_floors), k))
         reached = dict(pilot.where(F.col("rank") == k).select("query_id", "score").collect())
         floors = np.array([reached.get(query_id, 0.0) for query_id in batch.query_ids.tolist()])
         hits = hits_in(index.shards.where(~is_pilot), floors).unionByName(pilot.drop("rank"))
@@ -278,7 +286,7 @@ def search(
     """The ``k`` best documents for each of the ``queries``, which have ``query_id`` and ``text``.
 
     Each distinct term of a query's whole text counts once, with the weight
-    ``ln(1 + (N - n + 0.5) / (n + 0.5))`` if ``n`` of ``N`` documents hold it. Ties go to the smaller
+    ``ln(1 + (N - n + 0.5) / (n + 0.5))`` if ``n`` of ``N`` documents hold it. Ties go to the lower
     ``doc_id``. Only documents that share a term are hits, so a query may have fewer or none. Query
     ids follow the package's rules for ``doc_id``.
 
@@ -288,8 +296,9 @@ def search(
         raise ValueError("k must be positive")
     spark = queries.sparkSession
     asked = texts(queries.select(F.col("query_id").alias("doc_id"), "text"))
-    terms = map_chunks(asked, _distinct_terms, "query_id bigint, term string").join(index.terms, "term")
-    lists = terms.groupBy("query_id").agg(F.collect_list(F.struct("term", "documents")).alias("known"))
+    terms = map_chunks(asked, _distinct_terms, "query_id bigint, term string")
+    known = F.collect_list(F.struct("term", "documents")).alias("known")
+    lists = terms.join(index.terms, "term").groupBy("query_id").agg(known)
     with scratch(spark, "queries") as keep:
         rows = keep(lists.select("query_id", "known.term", "known.documents")).toLocalIterator()
         found = [
@@ -297,4 +306,5 @@ def search(
             for batch in batches(rows, lambda query: len(query.term) + k, batch_entries)
         ]
     schema = "query_id bigint, rank int, doc_id bigint, score double"
-    return spark.read.schema(schema).parquet(*(file for hits in found for file in hits.inputFiles()))
+    paths = (path for hits in found for path in hits.inputFiles())
+    return spark.read.schema(schema).parquet(*paths)

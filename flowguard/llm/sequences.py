@@ -45,7 +45,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in a range. Ranges may overlap, and stop short of ``ends``."""
+    """Which of ``size`` positions lie in a range. Ranges may overlap, and exclude their ends."""
     changes = np.zeros(size + 1, np.int32)
     np.add.at(changes, np.clip(starts, 0, size), np.int32(1))
     np.add.at(changes, np.clip(ends, 0, size), np.int32(-1))

@@ -129,7 +129,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
             corpus.join(shared, "doc_id"), scheme.list_windows, f"high bigint, low bigint, {place}"
         )
         # Most windows around a shared anchor do recur, so the exceptions are the shorter list.
-        unique = _starts_by_document(with_recurs(windows, "high", "low").where("NOT recurs"), "unique")
+        lone = with_recurs(windows, "high", "low").where("NOT recurs")
+        unique = _starts_by_document(lone, "unique")
         verdicts = store(shared.join(unique, "doc_id", "left"), "repeated-passages")
     return map_chunks(
         corpus.join(verdicts, "doc_id", "left"),

@@ -88,7 +88,8 @@ def _list_runs(chunk: pa.RecordBatch, length: int) -> Columns:
         for offset in range(0, len(text) - length + 1, _STRETCH_WINDOWS):
             stretch = text[offset : offset + _STRETCH_WINDOWS + length - 1]
             anchors, starts, windows, periodic = _anchored_runs(stretch, length)
-            found.append((anchors, np.full(len(starts), doc_id), starts + offset, windows, periodic))
+            doc_ids = np.full(len(starts), doc_id)
+            found.append((anchors, doc_ids, starts + offset, windows, periodic))
     if not found:
         return []
     anchors, doc_ids, starts, windows, periodic = map(np.concatenate, zip(*found))
@@ -242,7 +243,8 @@ def remove_repeated_bytes(
     with scratch(docs.sparkSession, "suffix-sorting") as keep:
         shared = keep(_shared_runs(corpus, length))
         cut = functools.partial(_cut_pieces, length=length)
-        pieces = keep(_earliest_copies(map_chunks(corpus.join(shared, "doc_id"), cut, _PIECE_SCHEMA)))
+        copies = map_chunks(corpus.join(shared, "doc_id"), cut, _PIECE_SCHEMA)
+        pieces = keep(_earliest_copies(copies))
         shards = _split_crowded(pieces, length, anchor_bytes, keep).repartition("anchor")
         earliest = map_partitions(
             shards.sortWithinPartitions("anchor"),

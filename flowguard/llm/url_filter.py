@@ -133,7 +133,8 @@ def _block_rates(examples: DataFrame) -> dict[str, list[int]]:
     overall = (sum(row[3] for row in counts) + 1) / (sum(row[2] for row in counts) + 2)
     rates = [[round(_LEVELS * overall)] * SUFFIX_SLOTS for _ in _SUFFIXES]
     for kind, slot, size, blocked in counts:
-        rates[kind][slot] = round(_LEVELS * (blocked + _PRIOR_URLS * overall) / (size + _PRIOR_URLS))
+        share = (blocked + _PRIOR_URLS * overall) / (size + _PRIOR_URLS)
+        rates[kind][slot] = round(_LEVELS * share)
     return dict(zip(_SUFFIXES, rates))
 
 

@@ -27,7 +27,8 @@ def edited(text: str, seed: int, changes: int) -> str:
 def odd_corpus() -> dict[int, str | None]:
     """Copies, near copies, shared passages and lines, and texts at the edges of the rules."""
     passage, line = prose(1, 60), "This Made-Up Notice Is Repeated In Many Of The Documents."
-    docs = {-7: prose(2, 150), 0: None, 1: "", 2: " \t\n\x0b\x0c\r ", 3: "one", 4: "ONE", 5: "one two"}
+    docs = {-7: prose(2, 150), 0: None, 1: "", 2: " \t\n\x0b\x0c\r "}
+    docs |= {3: "one", 4: "ONE", 5: "one two"}
     docs |= {6: docs[-7], 7: edited(docs[-7], 1, 1), 8: edited(docs[-7], 2, 40), 2**62: docs[-7]}
     docs |= {9: "a" * 3_000, 10: "echo " * 500, 11: f"{prose(3, 45)} " * 4, 12: "É" * 70 + "😀" * 60}
     docs |= {13: "no break here\x1c\x00\x85 <|endoftext|> it's 12,5\r\n\r\n  end  "}
