@@ -42,12 +42,13 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` beside the whole ``row``, where no new column can clash with it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """``doc_id`` and ``text`` beside the rest of the ``row``, where no new column can clash."""
+    rest = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", rest.alias("row"))
 
 
-def unpacked(rows: DataFrame, text: str) -> DataFrame:
-    """The ``row`` of ``packed`` documents, with the given column as its text."""
+def unpacked(rows: DataFrame, text: str = "text") -> DataFrame:
+    """``packed`` documents with their own columns again, and the given one as their text."""
     return rows.select(F.col("row").withField("text", F.col(text)).alias("row")).select("row.*")
 
 

@@ -134,5 +134,5 @@ def decontaminate(
         raise ValueError(f"cannot remove {remove!r}; choose from documents, spans")
     found = find_contamination(packed(docs), benchmark, width)
     if remove == "documents":
-        return found.where("n_hit = 0").select("row.*")
+        return unpacked(found.where("n_hit = 0"))
     return unpacked(found, text="cleaned")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.llm.chunks import Columns, map_chunks, total_counts, with_computed
-from flowguard.llm.corpus import packed, text_bytes
+from flowguard.llm.corpus import packed, text_bytes, unpacked
 from flowguard.llm.network import Network, fit_network
 from flowguard.llm.sequences import random_codes, word_hashes
 
@@ -145,4 +145,4 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows that score at least ``min_score``, with all their columns."""
-    return score(packed(docs), model).where(F.col("score") >= min_score).select("row.*")
+    return unpacked(score(packed(docs), model).where(F.col("score") >= min_score))
