@@ -136,7 +136,9 @@ def test_detection_loads_only_the_versions_that_it_needs(spark, forest_path, tmp
     nodes.withColumn("model_version", versions).write.parquet(path := str(tmp_path / "nodes"))
     monkeypatch.setattr("flowguard.models.forest.MAX_NODES", nodes.count())
     assert [forest.version for forest in oldest_and_newest(spark, path)] == [1, 200]
-    assert load_model(spark, path).nodes == newest_forest(spark, forest_path).nodes
+    probe = records_table(spark, building.traffic(50, seed=2))
+    loaded, original = load_model(spark, path), newest_forest(spark, forest_path)
+    assert loaded.transform(probe).collect() == original.transform(probe).collect()
 
 
 def explanation(forest: Forest, fields: dict) -> tuple[int, int, list]:
