@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from flowguard.llm.chunks import Columns, batches, with_computed
+from flowguard.llm.chunks import Columns, batches, broadcast, with_computed
 from flowguard.llm.corpus import text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -237,7 +237,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> D
     A special token that is spelt out in a text becomes its id. With ``round_trip``, the ids are
     also ``decoded`` in the same pass. Every row is judged by itself, and a null text has no ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast(docs.sparkSession, tokenizer)
     work = functools.partial(_encode_chunk, tokenizer=shared, round_trip=round_trip)
     schema = "token_ids array<int>" + ", decoded string" * round_trip
     return with_computed(docs, [text_bytes()], work, schema)
@@ -248,7 +248,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Null and unknown ids are skipped, a null list is empty, and broken characters become U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast(rows.sparkSession, tokenizer)
     token_ids = F.coalesce(F.col("token_ids").cast("array<bigint>"), F.array())
     return with_computed(
         rows, [token_ids], lambda chunk: [shared.value.decode(chunk.column(0))], "decoded string"

@@ -2,11 +2,13 @@
 
 import itertools
 import operator
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,19 @@ Chunks = Iterator[pa.RecordBatch]
 Columns = Sequence[Sequence]
 
 
+class _WithItsCode:
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value with the code of its classes, which Spark would expect to be installed."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     """Bound the session's Arrow batches unless it has a bound, and translate the schema."""
     settings = rows.sparkSession.conf

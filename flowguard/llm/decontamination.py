@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.llm.chunks import Columns, batches, columns_of, rows_of, with_computed
+from flowguard.llm.chunks import Columns, batches, broadcast, columns_of, rows_of, with_computed
 from flowguard.llm.corpus import packed, store, text_bytes, unpacked
 from flowguard.llm.sequences import (
     PLAIN_BYTES,
@@ -108,14 +108,14 @@ def find_contamination(
     strings, and the text with the spans cut out as ``cleaned``. Every row is judged by itself; a
     null text has no words and stays null. An item without an id hits but is not listed.
     """
-    context = docs.sparkSession.sparkContext
     # The allowance per window pays for its entry in the set.
     parts = batches(
         _benchmark_windows(benchmark, width), lambda entry: len(entry[1]) + 32, broadcast_bytes
     )
 
     def scan(rows: DataFrame, part: list) -> DataFrame:
-        work = functools.partial(_scan, windows=context.broadcast(_WindowSet(part)))
+        windows = broadcast(rows.sparkSession, _WindowSet(part))
+        work = functools.partial(_scan, windows=windows)
         inputs = [text_bytes(), F.col("spans"), F.col("item_ids")]
         return with_computed(rows, inputs, work, _FINDINGS)
 

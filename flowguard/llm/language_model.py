@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from flowguard.llm.chunks import (
     Chunks,
     Columns,
+    broadcast,
     columns_of,
     map_chunks,
     map_partitions,
@@ -166,7 +167,7 @@ def train(
     lexicon = Lexicon.of(counts, clustered_words)
     shape = (lexicon.first_ending + ENDINGS, 2 * n_classes)
 
-    shared = spark.sparkContext.broadcast(lexicon)
+    shared = broadcast(spark, lexicon)
     with scratch(spark, "units") as keep:
         list_units = functools.partial(_list_units, lexicon=shared)
         units = keep(map_chunks(corpus.select("text"), list_units, "units binary"))
@@ -202,7 +203,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     repeated rows follow the package's rules.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.lexicon, model.classes, model.log_steps))
+    shared = broadcast(spark, (model.lexicon, model.classes, model.log_steps))
     schema = (
         "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
         "rare array<binary>"

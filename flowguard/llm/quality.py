@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.llm.chunks import Columns, map_chunks, total_counts, with_computed
+from flowguard.llm.chunks import Columns, broadcast, map_chunks, total_counts, with_computed
 from flowguard.llm.corpus import packed, text_bytes, unpacked
 from flowguard.llm.network import Network, fit_network
 from flowguard.llm.sequences import random_codes, word_hashes
@@ -120,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     drawn = labelled.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "label")
     chosen = F.broadcast(drawn.limit(max_examples))
     sample = docs.select("doc_id", text_bytes()).join(chosen, "doc_id")
-    shared = docs.sparkSession.sparkContext.broadcast(contexts)
+    shared = broadcast(docs.sparkSession, contexts)
     encode = functools.partial(_encode_examples, contexts=shared)
     encoded = map_chunks(sample, encode, "draw bigint, label int, features binary")
     # Repeated ids could have multiplied the sample, so it is bounded once more.
@@ -139,7 +139,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Every row is judged by itself. All texts without words, null among them, get the same score.
     """
-    work = functools.partial(_score_chunk, model=docs.sparkSession.sparkContext.broadcast(model))
+    work = functools.partial(_score_chunk, model=broadcast(docs.sparkSession, model))
     return with_computed(docs, [text_bytes()], work, "score double")
 
 

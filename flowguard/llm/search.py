@@ -27,6 +27,7 @@ from flowguard.llm.chunks import (
     Chunks,
     Columns,
     batches,
+    broadcast,
     columns_of,
     map_chunks,
     map_partitions,
@@ -256,10 +257,10 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 def _search_batch(index: Index, batch: QueryBatch, k: int) -> DataFrame:
     spark = index.shards.sparkSession
-    shared = spark.sparkContext.broadcast(batch)
+    shared = broadcast(spark, batch)
 
     def hits_in(shards: DataFrame, floors: np.ndarray) -> DataFrame:
-        floors = spark.sparkContext.broadcast(floors)
+        floors = broadcast(spark, floors)
         work = functools.partial(_search_shards, batch=shared, k=k, floors=floors)
         return map_partitions(shards, work, _HIT_SCHEMA)
 

@@ -2,6 +2,8 @@
 
 import json
 import os
+import subprocess
+import sys
 
 import pytest
 import tokenizers
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowguard.llm import bpe
+from flowguard.llm.chunks import broadcast
 from flowguard.llm.decontamination import decontaminate, find_contamination
 from flowguard.sources.workspace import local_table
 from tests.llm import brute_force
@@ -90,3 +93,13 @@ def test_a_tokenizer_of_another_kind_is_refused(tmp_path):
     (tmp_path / "other.json").write_text(json.dumps({"model": {"type": "WordPiece"}}))
     with pytest.raises(ValueError, match="only byte-level BPE"):
         bpe.load_tokenizer(str(tmp_path / "other.json"))
+
+
+def test_a_broadcast_loads_where_the_package_cannot_be_imported(spark, tokenizer):
+    script = (
+        "import pickle, sys; sys.modules['flowguard'] = None; "
+        "print(pickle.load(open(sys.argv[1], 'rb')).encode([b'a']).to_pylist())"
+    )
+    shared = broadcast(spark, tokenizer)
+    printed = subprocess.check_output([sys.executable, "-c", script, shared._path])
+    assert printed.strip() == b"[[64]]"
