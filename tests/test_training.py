@@ -38,12 +38,23 @@ def captures(tmp_path_factory):
     return str(folder / "train"), str(folder / "test")
 
 
+@pytest.fixture(scope="module")
+def numbered(captures):
+    """The same lines with fixed ids. Those of text follow its path, and so would the folds."""
+
+    def number(path: Path) -> str:
+        rows = [(n, path.name, text) for n, text in enumerate(path.read_text().split("\n"))]
+        return building.write_rows(path.with_suffix(".parquet"), "train_lines", rows)
+
+    return [number(Path(path)) for path in captures]
+
+
 @pytest.mark.parametrize("target", ["binary", "multi"])
 @pytest.mark.parametrize("name", kinds.KINDS)
-def test_every_kind_trains_on_both_targets(spark, captures, tmp_path, name, target):
+def test_every_kind_trains_on_both_targets(spark, numbered, tmp_path, name, target):
     model_path, output, grid = str(tmp_path / "model"), tmp_path / "output", SMALL_GRIDS[name]
 
-    run = train(spark, name, target, *captures, model_path, str(output), grid=grid)
+    run = train(spark, name, target, *numbered, model_path, str(output), grid=grid)
 
     predictions = run.predictions.collect()
     assert len(predictions) == 202
