@@ -147,9 +147,8 @@ def total_counts(
             totals[start] = totals.get(start, 0) + np.frombuffer(counts, np.int64)
         yield list(totals), [counts.tobytes() for counts in totals.values()]
 
-    # Spark may deal one slice's parts to several tasks, so the last sums are made here.
-    parts = map_partitions(rows, add_chunks, schema).hint("rebalance", "start")
+    parts = map_partitions(rows, add_chunks, schema).repartition("start")
     result = np.zeros(int(np.prod(shape)), np.int64)
     for start, counts in map_partitions(parts, add_slices, schema).collect():
-        result[start : start + _SLICE_VALUES] += np.frombuffer(counts, np.int64)
+        result[start : start + _SLICE_VALUES] = np.frombuffer(counts, np.int64)
     return result.reshape(shape)
