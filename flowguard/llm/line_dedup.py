@@ -112,7 +112,8 @@ def _apply_bitmaps(chunk: pa.RecordBatch) -> Columns:
 def _with_kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Add ``n_dropped`` and ``kept``. Only the texts that change are sent to Python."""
     inputs = [F.when(F.col("keep_bitmap").isNotNull(), text_bytes()), F.col("keep_bitmap")]
-    joined = docs.join(bitmaps, "doc_id", "left")
+    # The bitmaps grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
+    joined = docs.join(bitmaps.hint("shuffle_hash"), "doc_id", "left")
     applied = with_computed(joined, inputs, _apply_bitmaps, "n_dropped bigint, kept string")
     return applied.withColumn("kept", F.coalesce("kept", F.col("text").cast("string")))
 

@@ -285,4 +285,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     """The smallest ``doc_id`` of each group of near duplicates, with all its columns."""
     docs = identified(docs)
     surplus = near_duplicate_groups(docs, width, similarity).where("NOT kept")
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    # The surplus grows with the corpus, so it is never broadcast. Hashing spares sorting texts.
+    return docs.join(surplus.hint("shuffle_hash"), docs["doc_id"] == surplus["doc_id"], "left_anti")
