@@ -1,11 +1,10 @@
 """The values of the categorical features as a table, and encodings that join with it.
 
-Nothing here holds the vocabulary in one place, so it may be of any size. A stored vocabulary
-has a known size: Spark broadcasts it while it is small, and otherwise joins by shuffle and
-splits the partitions of dominant values.
+A vocabulary may be of any size. It is measured first and broadcast while it is small. A larger
+one is joined by shuffle, with the records of a dominant value split by a salt.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +12,14 @@ from pyspark.sql import functions as F
 from flowguard.functions.literals import text_array
 from flowguard.functions.records import family_of, is_attack
 from flowguard.operators.counting import category_counts, running_totals
+from flowguard.operators.lookup import SALT, salted_entries, with_salt
 from flowguard.schema import CATEGORICAL, SCREENED
 from flowguard.sources.dataset import stack_sets
 from flowguard.sources.workspace import materialize
 
+MAX_BROADCAST_BYTES = 10_000_000
+_BYTES_PER_ENTRY = 48
+
 
 def learn_vocabulary(records: DataFrame) -> DataFrame:
     """Every value with its ``records`` and ``slot``: by column, then in code point order."""
@@ -30,18 +33,30 @@ def learn_vocabulary(records: DataFrame) -> DataFrame:
     return numbered.selectExpr("column_name", "value", "int(running_slots - 1) AS slot", "records")
 
 
-def _look_up(records: DataFrame, table: DataFrame, column: str, found: str) -> DataFrame:
-    """Add ``<column>_<found>`` from a table keyed by ``column_name`` and ``value``."""
-    entries = table.where(F.col("column_name") == column).select(
-        F.col("value").alias(column), F.col(found).alias(f"{column}_{found}")
-    )
-    return records.join(entries, column, "left")
+def _look_up(records: DataFrame, table: DataFrame, columns: Sequence[str], found: str) -> DataFrame:
+    """Add each ``<column>_<found>`` from a table keyed by ``column_name`` and ``value``."""
+    entries = {
+        column: table.where(F.col("column_name") == column).select(
+            F.col("value").alias(column), F.col(found).alias(f"{column}_{found}")
+        )
+        for column in columns
+    }
+    size = table.agg(F.sum(F.octet_length("value") + _BYTES_PER_ENTRY)).first()[0]
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        for column in columns:
+            records = records.join(F.broadcast(entries[column]), column, "left")
+        return records
+
+    joined = salted = with_salt(records, *records.columns)
+    for column in columns:
+        wanted = salted_entries(salted, entries[column], column)
+        joined = joined.join(wanted, [column, SALT], "left")
+    return joined.drop(SALT)
 
 
 def with_active_slots(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``width``, ``active_slots`` and the number of ``unseen_values``, which set no slot."""
-    for column in CATEGORICAL:
-        records = _look_up(records, vocabulary, column, "slot")
+    records = _look_up(records, vocabulary, CATEGORICAL, "slot")
     slots = [f"{column}_slot" for column in CATEGORICAL]
     active = F.array_compact(F.array(*slots))
     encoded = {
@@ -54,9 +69,8 @@ def with_active_slots(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def with_unseen_values(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``unseen``, which lists the ``column_name`` and ``value`` of what has no slot."""
-    entries = []
+    records, entries = _look_up(records, vocabulary, CATEGORICAL, "slot"), []
     for column in CATEGORICAL:
-        records = _look_up(records, vocabulary, column, "slot")
         entry = F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"))
         entries.append(F.when(F.col(f"{column}_slot").isNull(), entry))
     unseen = records.withColumn("unseen", F.array_compact(F.array(*entries)))
@@ -77,9 +91,7 @@ def ordinal_examples(records: DataFrame, key: str, taxonomy: Mapping[str, str])
         amounts=["places"],
     )
     ranks = ranks.selectExpr("column_name", "value", "double(running_places - 1) AS index")
-    ranks = materialize(ranks, "ranks")
-    for column in indexed:
-        records = _look_up(records, ranks, column, "index")
+    records = _look_up(records, materialize(ranks, "ranks"), indexed, "index")
     features = [f"{name}_index" if name in CATEGORICAL else name for name in SCREENED]
     return records.select(
         key, F.array(*features).alias("features"), F.col("family_index").alias("label")
