@@ -82,11 +82,13 @@ def test_lockstep_boosting_equals_mllib_where_both_have_the_same_bins(spark):
             assert own == pytest.approx([score for _, score in ordered], abs=1e-6)
 
 
-def test_lockstep_trees_do_not_depend_on_how_much_a_task_grows(training):
+def test_lockstep_trees_do_not_depend_on_how_much_a_task_grows(training, monkeypatch):
     candidates = kinds.candidates({"rounds": (2,), "max_depth": (0, 2, 12), "max_bins": (5, 70)})
     whole = lockstep_scores(training, candidates)
     assert len(whole) == len(candidates) * training.size
     assert lockstep_scores(training, candidates, subtree_rows=200) == whole
+    monkeypatch.setattr(lockstep, "MAX_BROADCAST_SPLITS", 0)
+    assert lockstep_scores(training, candidates) == whole
 
 
 def test_a_fit_does_not_depend_on_the_number_of_cores(records, monkeypatch):
