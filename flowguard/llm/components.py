@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowguard.llm.chunks import Chunks, Columns, map_partitions
 from flowguard.llm.corpus import Store
+from flowguard.operators.lookup import salted_join
 
 LINKS_PER_TASK = 1_000_000
 LINK_SCHEMA = "doc_id bigint, component_id bigint"
@@ -34,7 +35,7 @@ def _hook_and_jump(links: DataFrame) -> DataFrame:
     least = links.groupBy("doc_id").agg(F.min("component_id").alias("least"))
     hooked = links.join(least, "doc_id").where("component_id != least")
     above = least.selectExpr("doc_id AS least", "least AS above")
-    jumped = least.join(above, "least", "left")
+    jumped = salted_join(least, above, "least", by="doc_id", how="left")
     return jumped.selectExpr("doc_id", "coalesce(above, least) AS component_id").union(
         hooked.select("component_id", "least").distinct()
     )

@@ -36,6 +36,7 @@ from flowguard.llm.chunks import (
 from flowguard.llm.components import LINK_SCHEMA, connected_components
 from flowguard.llm.corpus import Store, identified, scratch, store, texts
 from flowguard.llm.sequences import random_codes, starts_of_groups, window_hashes, word_hashes
+from flowguard.operators.lookup import salted_join
 
 MAX_DEPTH = 8
 # The chance of missing a link whose similarity is exactly the threshold.
@@ -199,9 +200,9 @@ def _mixed_regions(members: DataFrame, stripe_shingles: int) -> DataFrame:
     return distinct.agg(F.min("region").alias("region"))
 
 
-def _region_tiles(members: DataFrame, mixed: DataFrame) -> DataFrame:
+def _region_tiles(members: DataFrame) -> DataFrame:
     """A tile holds one stripe of a region's outsiders, as probes, and one of all its members."""
-    striped = members.join(mixed, "region").withColumns(
+    striped = members.withColumns(
         {
             "own_stripe": F.expr("pmod(xxhash64(doc_id), stripes)"),
             "own_probes": F.expr(
@@ -240,8 +241,9 @@ def _link_originals(
     near_links = _confirmed_links(_neighbour_tiles(regions), sets, forest)
     components = connected_components(near_links, keep)
 
-    members = _with_component(regions, components)
-    tiles = _region_tiles(members, keep(_mixed_regions(members, stripe_shingles)))
+    mixed = keep(_mixed_regions(_with_component(regions, components), stripe_shingles))
+    members = salted_join(regions, mixed, "region", by="doc_id", how="inner")
+    tiles = _region_tiles(_with_component(members, components))
     return connected_components(components.union(_confirmed_links(tiles, sets, forest)), keep)
 
 
@@ -269,10 +271,9 @@ def near_duplicate_groups(
         originals = keep(equal_sets.select("digest", "first.*"))
         components = _link_originals(corpus, originals, forest, stripe_shingles, keep)
 
-        # Adaptive execution splits the partition of a digest that very many copies share.
         by_digest = _with_component(originals, components).select("digest", "component_id")
         component_id = F.coalesce("component_id", "doc_id")
-        groups = sketches.join(by_digest, "digest", "left").select(
+        groups = salted_join(sketches, by_digest, "digest", by="doc_id", how="left").select(
             "doc_id",
             "n_shingles",
             component_id.alias("component_id"),
