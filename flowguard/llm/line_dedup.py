@@ -20,6 +20,7 @@ from xxhash import xxh3_128_digest
 from flowguard.llm.chunks import Columns, columns_of, lists_of, map_chunks, rows_of, with_computed
 from flowguard.llm.corpus import identified, packed, scratch, store, text_bytes, texts, unpacked
 from flowguard.llm.sequences import starts_of_groups
+from flowguard.operators.lookup import salted_join
 
 _OCCURRENCE_SCHEMA = "digest binary, doc_id bigint, positions array<int>, n_lines int"
 
@@ -86,7 +87,8 @@ def keep_bitmaps(
         totals = undecided.groupBy("digest").agg(
             F.count("*").alias("n"), first("doc_id").alias("by")
         )
-        settled = undecided.join(totals.where(F.col("n") >= min_documents), "digest")
+        common = totals.where(F.col("n") >= min_documents)
+        settled = salted_join(undecided, common, "digest", by="doc_id", how="inner")
         going = settled.where("doc_id != by").select(*streamed.columns)
         dropped = (
             going.union(streamed.where("NOT is_open"))
