@@ -196,7 +196,7 @@ def _fetch_extremes(spark: SparkSession, path: str, *pick: Callable[[str], Colum
     table = spark.read.schema(NODE_SCHEMA).parquet(path)
     roots = table.where(F.col("node_no") == ROOT)
     versions = roots.agg(*(extreme("model_version") for extreme in pick)).first()
-    if None in versions:
+    if any(version is None for version in versions):
         raise ValueError(f"{path} holds no trees")
     return _fetch(table, versions)
 
