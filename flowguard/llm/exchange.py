@@ -1,13 +1,10 @@
 """Exchange clustering: move each word to the class that most raises the bigram likelihood.
 
 The corpus is only ever seen through ``neighbours``: for each word, how often each class follows it
-and how often each precedes it. Spark counts those anew after every sweep. See Martin, Liermann and
-Ney, "Algorithms for bigram and trigram word clustering" (1998), and for the distributed form
-Uszkoreit and Brants, "Distributed word clustering" (2008).
+and how often each precedes it. ``totals`` are those counts added up by the word's class. See
+Martin, Liermann and Ney, "Algorithms for bigram and trigram word clustering" (1998).
 """
 
-from collections.abc import Callable
-
 import numpy as np
 
 # The end of a text is word 0, and stays alone in class 0.
@@ -18,10 +15,9 @@ def _entropy_terms(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _by_class(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    totals = np.zeros((neighbours.shape[1] // 2, neighbours.shape[1]))
-    np.add.at(totals, classes, neighbours)
-    return totals
+def by_class(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    n_classes = neighbours.shape[1] // 2
+    return np.stack([neighbours[classes == number].sum(axis=0) for number in range(n_classes)])
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -29,10 +25,13 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return _entropy_terms(transitions).sum() - 2 * _entropy_terms(transitions.sum(axis=1)).sum()
 
 
-def sweep(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Offer each word every class in turn, while its neighbours keep the classes last counted."""
+def sweep(neighbours: np.ndarray, classes: np.ndarray, others: np.ndarray | int = 0) -> np.ndarray:
+    """Offer each word every class in turn, while its neighbours keep the classes last counted.
+
+    ``others`` are the totals of the words that are not given.
+    """
     classes, neighbours = classes.copy(), neighbours.astype(np.float64)
-    totals = _by_class(neighbours, classes)
+    totals = by_class(neighbours, classes) + others
     sizes, occurrences = totals.sum(axis=1) / 2, neighbours.sum(axis=1) / 2
     for word in np.flatnonzero(occurrences[1:]) + 1:
         own, size = neighbours[word], occurrences[word]
@@ -48,15 +47,19 @@ def sweep(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return classes
 
 
-def cluster(
-    count_neighbours: Callable[[np.ndarray], np.ndarray], words: int, n_classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The likeliest classes found, and how often each class follows each other under them."""
-    classes = np.concatenate([[END], 1 + np.arange(words - 1) % (n_classes - 1)])
-    tried = []
-    while True:
-        neighbours = count_neighbours(classes)
-        tried.append((classes, _by_class(neighbours, classes)[:, :n_classes]))
-        if len(tried) > sweeps or ((moved := sweep(neighbours, classes)) == classes).all():
-            return max(tried, key=lambda trial: log_likelihood(trial[1]))
-        classes = moved
+def _gains(totals: np.ndarray, amounts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """What each amount adds to each class's term, once it is taken out of its own class."""
+    distinct, which = np.unique(amounts, return_inverse=True)
+    gains = (_entropy_terms(totals + distinct[:, None]) - _entropy_terms(totals))[which]
+    own = totals[classes]
+    gains[np.arange(len(own)), classes] = _entropy_terms(own) - _entropy_terms(own - amounts)
+    return gains
+
+
+def best_classes(neighbours: np.ndarray, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The class that each word would take if it alone moved. ``totals`` include these words."""
+    gains = -2 * _gains(totals.sum(axis=1) / 2, neighbours.sum(axis=1) / 2, classes)
+    for own, total in zip(np.ascontiguousarray(neighbours.T), totals.T):
+        seen = np.flatnonzero(own)
+        gains[seen] += _gains(total, own[seen], classes[seen])
+    return 1 + gains[:, 1:].argmax(axis=1)

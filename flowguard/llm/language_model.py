@@ -1,9 +1,9 @@
 """A class-based bigram language model after Brown et al. (1992), for perplexity filtering.
 
 A token's probability is that of its class after the previous token's class, times that of the
-token within its class. Every word is counted exactly. The frequent ones are clustered one by one;
-the others have too few neighbours for that, and are clustered in groups with the same ending. A
-word or such a group is called a unit here.
+token within its class. Every word is counted exactly, and every word that recurs is clustered by
+itself. Words seen once are clustered in groups with the same ending, which is how the model learns
+the class of a word that it has never seen. A word or such a group is called a unit here.
 
 The counts of frequent words are broadcast. The vocabulary grows with the corpus, so the rest are
 joined, and being rare they make no hot keys.
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.llm.chunks import (
@@ -27,21 +27,26 @@ from flowguard.llm.chunks import (
     Columns,
     broadcast,
     columns_of,
+    lists_of,
     map_chunks,
     map_partitions,
     rows_of,
-    total_counts,
 )
 from flowguard.llm.corpus import scratch, store, texts
-from flowguard.llm.exchange import END, cluster
+from flowguard.llm.exchange import END
+from flowguard.llm.word_classes import cluster
 
 BROADCAST_WORDS = 200_000
-CLUSTERED_WORDS = 4_000
+MIN_COUNT = 2
+# The most frequent words change class one after another, and all others side by side.
+LEADING_WORDS = 4_000
 ENDINGS = 512
 # How many tokens' worth of overall class frequencies is mixed into each class's transitions.
 SMOOTHING = 10.0
 
 _END_TOKEN = b""
+# The units are the end token, the endings, and then the words.
+_FIRST_WORD = 1 + ENDINGS
 _MAX_BROADCAST_WORD_BYTES = 64
 _WORDS_COUNTED_AT_ONCE = 500_000
 
@@ -50,6 +55,10 @@ def _tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), _END_TOKEN]
 
 
+def _ending(word: bytes) -> int:
+    return 1 + zlib.crc32(word[-2:]) % ENDINGS
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The most frequent words, by falling count after the end token, and each one's unit."""
@@ -57,43 +66,45 @@ class Lexicon:
     numbers: dict[bytes, int]
     counts: np.ndarray
     units: np.ndarray
-    first_ending: int
+    next_unit: int
 
     @classmethod
-    def of(cls, counts: dict[bytes, int], clustered_words: int) -> "Lexicon":
+    def of(cls, counts: dict[bytes, int], min_count: int) -> "Lexicon":
         words = [_END_TOKEN, *sorted(counts.keys() - {_END_TOKEN}, key=lambda w: (-counts[w], w))]
-        first_ending = min(len(words), 1 + clustered_words)
-        endings = (first_ending + cls._ending(word) for word in words[first_ending:])
+        single = sum(counts[word] >= min_count for word in words[1:])
+        units = [END, *range(_FIRST_WORD, _FIRST_WORD + single), *map(_ending, words[1 + single :])]
         return cls(
             {word: number for number, word in enumerate(words)},
             np.array([counts.get(word, 0) for word in words]),
-            np.array([*range(first_ending), *endings], np.uint16),
-            first_ending,
+            np.array(units, np.uint32),
+            _FIRST_WORD + single,
         )
 
-    @staticmethod
-    def _ending(word: bytes) -> int:
-        return zlib.crc32(word[-2:]) % ENDINGS
+    def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """A text's units, the counts of its frequent tokens, and the others' places and words.
 
-    def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """The units of a text's tokens, the counts of the frequent tokens, and the other tokens."""
+        Those others have the unit of their ending until they are looked up.
+        """
         tokens = _tokens(text)
         numbers = np.fromiter(map(self.numbers.get, tokens, itertools.repeat(-1)), np.int64)
         units, places = self.units[numbers], np.flatnonzero(numbers < 0)
         rare = [tokens[place] for place in places.tolist()]
-        units[places] = [self.first_ending + self._ending(word) for word in rare]
-        return units, self.counts[numbers[numbers >= 0]], rare
+        units[places] = list(map(_ending, rare))
+        return units, self.counts[numbers[numbers >= 0]], places.astype(np.uint32), rare
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` holds each ``word`` and its ``count``.
+    """``vocabulary`` holds each ``word`` and its ``count``, and ``classes`` each unit's class.
+
+    ``rare_words`` are those outside the lexicon, with a ``unit`` that is -1 for the ending's.
 
     ``log_steps[a, b]`` is the log10 probability, after class ``a``, of a word of class ``b`` that
     was seen once. A word seen more often is that many times likelier.
     """
 
     vocabulary: DataFrame
+    rare_words: DataFrame
     lexicon: Lexicon
     classes: np.ndarray
     log_steps: np.ndarray
@@ -112,29 +123,53 @@ def _count_words(chunks: Chunks) -> Iterator[Columns]:
     yield list(counts), list(counts.values())
 
 
-def _frequent_words(vocabulary: DataFrame, limit: int) -> tuple[dict[bytes, int], int, int]:
-    """Up to ``limit`` words that are more frequent than all others, and the totals of all."""
+def _frequent_words(vocabulary: DataFrame, limit: int) -> tuple[Column, int, int]:
+    """A test for up to ``limit`` words more frequent than all others, and the totals of all."""
     # There are fewer different counts than the square root of twice the tokens.
     spectrum = sorted(vocabulary.groupBy(F.col("count").alias("times")).count().collect())[::-1]
     taken = itertools.accumulate(words for _, words in spectrum)
     too_low = next((times for (times, _), total in zip(spectrum, taken) if total > limit), 0)
     is_frequent = (F.col("count") > too_low) & (F.length("word") <= _MAX_BROADCAST_WORD_BYTES)
-    frequent = vocabulary.where(is_frequent | (F.length("word") == 0)).toArrow()
-    counts = dict(zip(frequent["word"].to_pylist(), frequent["count"].to_pylist()))
-    return counts, sum(t * w for t, w in spectrum), sum(w for _, w in spectrum)
+    is_frequent |= F.length("word") == 0
+    return is_frequent, sum(t * w for t, w in spectrum), sum(w for _, w in spectrum)
+
+
+def _numbered(words: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """The words with their rank from ``first`` as ``unit``, and the next free number."""
+    ranked = words.orderBy(F.desc("count"), "word")
+    stored = store(ranked.withColumn("id", F.monotonically_increasing_id()), "rare-words")
+    # Such an id is the partition's number above 33 bits that count its rows.
+    part, place = F.shiftright("id", 33).cast("int"), F.col("id") % (1 << 33)
+    sizes = dict(stored.groupBy(part).count().collect())
+    every = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+    starts = list(itertools.accumulate(every, initial=first))
+    unit = F.lit(np.array(starts, np.int64))[part] + place
+    return stored.select("word", "count", unit.alias("unit")), starts[-1]
+
+
+def _looked_up(parts: DataFrame, words: DataFrame, *values: str) -> DataFrame:
+    """Replace ``rare`` by ``found``: the position in it and the values of each known word."""
+    rare = parts.selectExpr("doc_id", "posexplode(rare) AS (position, word)").join(words, "word")
+    entries = rare.select("doc_id", "position", *values).repartition("doc_id").groupBy("doc_id")
+    found = entries.agg(F.flatten(F.collect_list(F.array("position", *values))).alias("found"))
+    return parts.drop("rare").join(found, "doc_id", "left")
 
 
 def _list_units(chunk: pa.RecordBatch, lexicon: Broadcast) -> Columns:
-    return [[lexicon.value.read(text)[0].tobytes() for text in chunk["text"].to_pylist()]]
+    results = []
+    for doc_id, text in rows_of(chunk):
+        units, _, places, rare = lexicon.value.read(text)
+        results.append((doc_id, units.tobytes(), places.tobytes(), rare))
+    return columns_of(results)
 
 
-def _count_neighbours(chunk: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Every text stops at an end token, which is also what the next one starts after."""
-    units = np.frombuffer(b"".join(chunk["units"].to_pylist()), np.uint16)
-    rows, own_classes = units.astype(np.int32) * (2 * n_classes), classes.astype(np.int32)[units]
-    cells = 2 * n_classes * len(classes)
-    following = np.bincount(rows + np.roll(own_classes, -1), minlength=cells)
-    return following + np.bincount(rows + np.roll(own_classes, 1) + n_classes, minlength=cells)
+def _complete_units(chunk: pa.RecordBatch) -> Columns:
+    results = []
+    for row, found in zip(rows_of(chunk.select(["units", "places"])), lists_of(chunk["found"])):
+        units, places = (np.frombuffer(content, np.uint32).copy() for content in row)
+        units[places[found[::2]]] = found[1::2]
+        results.append(units.tobytes())
+    return [results]
 
 
 def _log_steps(transitions: np.ndarray, unseen_classes: np.ndarray) -> np.ndarray:
@@ -150,48 +185,68 @@ def train(
     docs: DataFrame,
     n_classes: int = 48,
     sweeps: int = 5,
-    clustered_words: int = CLUSTERED_WORDS,
+    min_count: int = MIN_COUNT,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> ClassModel:
     """Count all documents' tokens and cluster them into ``n_classes`` classes.
 
     Tokens are words between ASCII white space, with A-Z lower-cased, and one end token per text.
+    Each word seen ``min_count`` times is clustered by itself, however many such words there are.
     Null, empty and repeated rows follow the package's rules. No documents give a uniform model.
     """
-    if n_classes < 2 or clustered_words + ENDINGS >= 1 << 16:
-        raise ValueError("there must be two classes at least, and 65,000 clustered words at most")
+    if n_classes < 2:
+        raise ValueError("there must be two classes at least")
     spark, corpus = docs.sparkSession, texts(docs)
     partial = map_partitions(corpus.select("text"), _count_words, "word binary, count bigint")
     vocabulary = store(partial.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    counts, tokens, distinct_tokens = _frequent_words(vocabulary, broadcast_words)
-    lexicon = Lexicon.of(counts, clustered_words)
-    shape = (lexicon.first_ending + ENDINGS, 2 * n_classes)
+    is_frequent, tokens, distinct_tokens = _frequent_words(vocabulary, broadcast_words)
+    frequent = vocabulary.where(is_frequent).toArrow()
+    counts = dict(zip(frequent["word"].to_pylist(), frequent["count"].to_pylist()))
+    lexicon = Lexicon.of(counts, min_count)
+    rare, recurs = vocabulary.where(~is_frequent), F.col("count") >= min_count
+    numbered, n_units = _numbered(rare.where(recurs), lexicon.next_unit)
+    if n_units > 1 << 32:
+        raise ValueError("the words to cluster must be few enough to number in 32 bits")
+    rare_words = numbered.union(rare.where(~recurs).withColumn("unit", F.lit(-1)))
 
     shared = broadcast(spark, lexicon)
+    schema = "doc_id bigint, units binary, places binary, rare array<binary>"
     with scratch(spark, "units") as keep:
-        list_units = functools.partial(_list_units, lexicon=shared)
-        units = keep(map_chunks(corpus.select("text"), list_units, "units binary"))
-
-        def count_neighbours(classes: np.ndarray) -> np.ndarray:
-            count = functools.partial(_count_neighbours, classes=classes, n_classes=n_classes)
-            return total_counts(units, count, shape)
-
-        classes, transitions = cluster(count_neighbours, shape[0], n_classes, sweeps)
+        with scratch(spark, "partial-units") as keep_briefly:
+            list_units = functools.partial(_list_units, lexicon=shared)
+            parts = keep_briefly(map_chunks(corpus, list_units, schema))
+            parts = _looked_up(parts, numbered, "unit")
+            units = keep(map_chunks(parts, _complete_units, "units binary"))
+        leading = min(n_units, _FIRST_WORD + LEADING_WORDS)
+        classes, transitions = cluster(units, n_units, leading, n_classes, sweeps)
     shared.unpersist()
-    log_steps = _log_steps(transitions, classes[lexicon.first_ending :])
-    return ClassModel(vocabulary, lexicon, classes, log_steps, tokens, distinct_tokens)
+    log_steps = _log_steps(transitions, classes[1:_FIRST_WORD])
+    return ClassModel(vocabulary, rare_words, lexicon, classes, log_steps, tokens, distinct_tokens)
 
 
 def _score_frequent(chunk: pa.RecordBatch, model: Broadcast) -> Columns:
-    """All of each text's score that does not depend on the counts of its rare words."""
-    lexicon, classes, log_steps = model.value
+    """Each text's classes and the sums over its words' counts, before rare words are looked up."""
+    lexicon, classes = model.value
     results = []
     for doc_id, text in rows_of(chunk):
-        units, counts, rare = lexicon.read(text)
-        path = classes[units]
-        steps = log_steps[np.roll(path, 1), path].sum() + np.log10(np.maximum(counts, 1)).sum()
-        unigrams = np.log10(counts + 1).sum()
-        results.append((doc_id, len(units), np.count_nonzero(counts), unigrams, steps, rare))
+        units, counts, places, rare = lexicon.read(text)
+        sums = np.count_nonzero(counts), np.log10(counts + 1).sum()
+        weight = np.log10(np.maximum(counts, 1)).sum()
+        results.append((doc_id, *sums, weight, classes[units].tobytes(), places.tobytes(), rare))
+    return columns_of(results)
+
+
+def _score_rest(chunk: pa.RecordBatch, model: Broadcast) -> Columns:
+    classes, log_steps = model.value
+    results = []
+    for row, found in zip(rows_of(chunk.drop_columns("found")), lists_of(chunk["found"])):
+        doc_id, known, unigrams, weight, path, places = row
+        path, places = np.frombuffer(path, classes.dtype).copy(), np.frombuffer(places, np.uint32)
+        positions, units, counts = found.reshape(-1, 3)[found[::3].argsort()].T
+        path[places[positions[units >= 0]]] = classes[units[units >= 0]]
+        steps = log_steps[END, path[0]] + log_steps[path[:-1], path[1:]].sum()
+        sums = unigrams + np.log10(counts + 1).sum(), steps + weight + np.log10(counts).sum()
+        results.append((doc_id, len(path), known + len(counts), *sums))
     return columns_of(results)
 
 
@@ -203,20 +258,21 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     repeated rows follow the package's rules.
     """
     spark = docs.sparkSession
-    shared = broadcast(spark, (model.lexicon, model.classes, model.log_steps))
-    schema = (
-        "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
-        "rare array<binary>"
+    words = broadcast(spark, (model.lexicon, model.classes))
+    steps = broadcast(spark, (model.classes, model.log_steps))
+    partial_schema = (
+        "doc_id bigint, n_known bigint, base_score double, score double, "
+        "path binary, places binary, rare array<binary>"
     )
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     with scratch(spark, "scores") as keep:
-        score_frequent = functools.partial(_score_frequent, model=shared)
-        parts = keep(map_chunks(texts(docs), score_frequent, schema))
-        rare = parts.selectExpr("doc_id", "explode(rare) AS word").join(model.vocabulary, "word")
-        additions = rare.selectExpr("doc_id", "0L", "1L", "log10(count + 1)", "log10(count)")
-        totals = parts.drop("rare").union(additions).groupBy("doc_id")
-        sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score"))
-        scores = store(totals.agg(*sums), "language-model-scores")
-    shared.unpersist()
+        score_frequent = functools.partial(_score_frequent, model=words)
+        parts = keep(map_chunks(texts(docs), score_frequent, partial_schema))
+        parts = _looked_up(parts, model.rare_words, "unit", "count")
+        score_rest = functools.partial(_score_rest, model=steps)
+        scores = store(map_chunks(parts, score_rest, schema), "language-model-scores")
+    words.unpersist()
+    steps.unpersist()
     per_token = np.log10(model.tokens + model.distinct_tokens + 1)
     return scores.withColumns(
         {

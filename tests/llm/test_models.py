@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from flowguard.llm import exchange, language_model, network, quality, url_filter
+from flowguard.llm import exchange, language_model, network, quality, url_filter, word_classes
 from flowguard.llm.queries import URL_RULES
 from flowguard.sources.workspace import local_table
 from tests.llm import brute_force
@@ -100,10 +100,46 @@ def test_a_sweep_gathers_words_with_the_same_neighbours():
     assert classes in ([0, 1, 1, 1, 2, 2, 2], [0, 2, 2, 2, 1, 1, 1])
 
 
+def test_words_that_move_side_by_side_each_choose_as_if_alone():
+    draw = np.random.default_rng(0)
+    neighbours, classes = draw.poisson(1.5, (60, 10)), np.array([0, *draw.integers(1, 5, 59)])
+    totals = exchange.by_class(neighbours, classes)
+    for word, best in enumerate(exchange.best_classes(neighbours[1:], classes[1:], totals), 1):
+        alone = neighbours[[0, word]], classes[[0, word]]
+        assert best == exchange.sweep(*alone, totals - exchange.by_class(*alone))[1]
+
+
+def class_reader(model: language_model.ClassModel):
+    own_units = {row.word: row.unit for row in model.rare_words.where("unit >= 0").collect()}
+
+    def classes_of(text: bytes) -> np.ndarray:
+        units, _, places, rare = model.lexicon.read(text)
+        units[places] = [own_units.get(word, unit) for word, unit in zip(rare, units[places])]
+        return model.classes[units]
+
+    return classes_of
+
+
+def test_thousands_of_words_with_one_ending_are_classed_by_their_neighbours(spark, monkeypatch):
+    # Made-up words of two kinds, which only their neighbours tell apart.
+    frames = ["the {} sleeps", "we {} it"]
+    lines = [frames[n % 2].format(f"w{n}xx") for n in range(6_000)]
+    docs = {n: " ".join(lines[n::100] * 2) for n in range(100)}
+    swapped = {n: frames[n % 2].format(f"w{n + 1}xx") for n in range(990, 998)}
+    probes = as_table(spark, swapped | {-n: lines[n + 2] for n in swapped})
+    monkeypatch.setattr(word_classes, "SHARD_WORDS", 2_500)
+    model = language_model.train(as_table(spark, docs), n_classes=12, sweeps=1, broadcast_words=10)
+    scores = by_id(language_model.score(probes, model), "score")
+    assert all(scores[-n][0] > scores[n][0] + 2 for n in swapped)
+    classes_of = class_reader(model)
+    kinds = [{classes_of(line.encode())[1] for line in lines[kind::2]} for kind in (0, 1)]
+    assert kinds[0].isdisjoint(kinds[1])
+
+
 def test_the_language_model_counts_every_word_and_its_probabilities_add_up(spark, odd_docs):
     training = {doc_id: text for doc_id, text in odd_docs.items() if doc_id % 3}
     model = language_model.train(
-        as_table(spark, training), n_classes=6, sweeps=1, clustered_words=20, broadcast_words=100
+        as_table(spark, training), n_classes=6, sweeps=1, broadcast_words=100
     )
     scored = language_model.score(with_unruly_rows(spark, odd_docs, "score", "word"), model)
     rows = by_id(scored, "n_tokens", "n_known", "base_score", "score", "perplexity")
@@ -111,16 +147,14 @@ def test_the_language_model_counts_every_word_and_its_probabilities_add_up(spark
         assert rows[doc_id][:3] == pytest.approx(expected)
     counts, lexicon = dict(model.vocabulary.collect()), model.lexicon
     assert len(lexicon.numbers) <= 101 < len(counts)
-
-    def classes_of(text: bytes) -> np.ndarray:
-        return model.classes[lexicon.read(text)[0]]
+    classes_of = class_reader(model)
 
     path, words = classes_of(odd_docs[20].encode()), [*odd_docs[20].encode().lower().split(), b""]
     steps = model.log_steps[[0, *path[:-1]], path] + np.log10([counts.get(w, 1) for w in words])
     assert rows[20][3:] == pytest.approx((steps.sum(), 10 ** -steps.mean()))
 
     known = np.bincount([classes_of(word)[0] for word in counts], list(counts.values()), 6)
-    unknown = np.bincount(model.classes[lexicon.first_ending :], minlength=6)
+    unknown = np.bincount(model.classes[1 : 1 + language_model.ENDINGS], minlength=6)
     assert 10**model.log_steps @ (known + unknown) == pytest.approx(np.ones(6))
 
 
