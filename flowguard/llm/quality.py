@@ -39,8 +39,8 @@ _GAPS = (1 + random_codes("minus", WORD_SLOTS) % (DIMENSIONS - 1)).astype(np.uin
 _MINUS = (_PLUS + _GAPS) % DIMENSIONS
 
 
-def _word_slots(text: bytes) -> np.ndarray:
-    return (word_hashes(text.split()) % WORD_SLOTS).astype(np.int64)
+def _word_slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % WORD_SLOTS).astype(np.int64)
 
 
 def _form_slots(text: bytes) -> np.ndarray:
@@ -57,7 +57,7 @@ def _index_sum(slots: np.ndarray) -> np.ndarray:
 
 
 def _sum_contexts(chunk: pa.RecordBatch) -> np.ndarray:
-    documents = [_word_slots(text) for text in chunk["text"].to_pylist()]
+    documents = [_word_slots(word_hashes(text.split())) for text in chunk["text"].to_pylist()]
     lefts = np.concatenate([slots[:-1] for slots in documents])
     rights = np.concatenate([slots[1:] for slots in documents])
     sums = np.zeros(WORD_SLOTS * DIMENSIONS, np.int64)
@@ -79,12 +79,13 @@ def _pool(text: bytes, contexts: np.ndarray) -> np.ndarray:
 
     Index vectors of different words cancel out, so a long mean betrays repetition.
     """
-    slots = _word_slots(text)
-    if not len(slots):
+    hashes = word_hashes(text.split())
+    if not len(hashes):
         return np.zeros(_FEATURES)
+    slots, words = _word_slots(hashes), 1 + np.count_nonzero(np.diff(np.sort(hashes)))
     distinct, counts = np.unique(slots, return_counts=True)
     repetition = np.linalg.norm(_index_sum(slots)) / len(slots)
-    summary = [repetition, np.log(len(slots) / len(distinct)) / 2, np.log(len(slots)) / 8]
+    summary = [repetition, np.log(len(slots) / words) / 2, np.log(len(slots)) / 8]
     mean_context = counts.astype(np.float32) @ contexts[distinct] / len(slots)
     return np.concatenate([mean_context, _index_sum(_form_slots(text)) / len(slots), summary])
 

@@ -93,6 +93,13 @@ def test_quality_is_learnt_from_a_bounded_sample_and_scores_odd_rows(spark, odd_
     assert quality.keep_good(unruly, model).columns == unruly.columns
 
 
+def test_a_long_text_of_different_words_does_not_count_as_repeating():
+    contexts = np.zeros((quality.WORD_SLOTS, quality.DIMENSIONS), np.float32)
+    text = b" ".join(b"w%d" % number for number in range(100_000))
+    assert quality._pool(text, contexts)[-2] == 0
+    assert quality._pool(text + b" " + text, contexts)[-2] == pytest.approx(math.log(2) / 2)
+
+
 def test_a_sweep_gathers_words_with_the_same_neighbours():
     after_first, after_second = [0, 9, 0, 0, 9, 0], [0, 0, 9, 0, 0, 9]
     neighbours = np.array([[9, 0, 0, 9, 0, 0], *[after_first] * 3, *[after_second] * 3])
