@@ -82,6 +82,19 @@ def test_lockstep_boosting_equals_mllib_where_both_have_the_same_bins(spark):
             assert own == pytest.approx([score for _, score in ordered], abs=1e-6)
 
 
+def test_lockstep_bin_borders_come_from_every_example(spark):
+    one = building.records_table(spark, [building.record()]).drop("record_id")
+    rows = spark.range(12_000).withColumnRenamed("id", "record_id").crossJoin(one)
+    number = F.col("record_id").cast("double")
+    rows = rows.withColumns({"src_bytes": number, "hot": F.when(number < 60, number).otherwise(60)})
+    with training_set(rows, ["record_id"]) as training:
+        candidates = kinds.candidates({"rounds": (1,), "max_depth": (1,), "max_bins": (4, 64)})
+        few, many = (model.binning for model in lockstep._plan_models(training, candidates, 1))
+        places = {term.feature: place for place, term in enumerate(training.encoder.terms)}
+    assert few.borders[places["src_bytes"]].tolist() == [2999.5, 5999.5, 8999.5]
+    assert many.borders[places["hot"]].tolist() == [value + 0.5 for value in range(60)]
+
+
 def test_lockstep_trees_do_not_depend_on_how_much_a_task_grows(training, monkeypatch):
     candidates = kinds.candidates({"rounds": (2,), "max_depth": (0, 2, 12), "max_bins": (5, 70)})
     whole = lockstep_scores(training, candidates)
