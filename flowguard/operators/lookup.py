@@ -1,10 +1,19 @@
 """Look rows up in a table of any size, however unevenly they share its keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 SALTS = 256
+MAX_BROADCAST_BYTES = 10_000_000
+
+Key = str | Sequence[str]
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
 def with_salt(rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -12,15 +21,24 @@ def with_salt(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(F.hash(*by), F.lit(SALTS)))
 
 
-def salted_entries(salted: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def salted_entries(salted: DataFrame, table: DataFrame, key: Key) -> DataFrame:
     """The entries of ``table``, once for each part of ``salted`` that holds their key.
 
     The keys are made distinct before they are shuffled, so only a frequent key's entry is copied.
     """
-    return salted.select(key, SALT).distinct().join(table, key)
+    return salted.select(*_columns(key), SALT).distinct().join(table, _columns(key))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, by: str, how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: Key, by: str, how: str) -> DataFrame:
     """An 'inner' or 'left' join that splits the rows of a frequent ``key`` by column ``by``."""
     salted = with_salt(rows, by)
-    return salted.join(salted_entries(salted, table, key), [key, SALT], how).drop(SALT)
+    return salted.join(salted_entries(salted, table, key), [*_columns(key), SALT], how).drop(SALT)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, table_bytes: int, key: Key, by: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast a table whose measured size allows it, and use a ``salted_join`` beyond that."""
+    if table_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), _columns(key), how)
+    return salted_join(rows, table, key, by, how)
