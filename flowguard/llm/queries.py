@@ -1,8 +1,8 @@
 """Each operator applied to a whole data set, with digests in place of its long outputs.
 
-A data set is a folder of ``<table>.parquet``: ``documents`` (``doc_id``, ``text``), ``labels``
-(``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``,
-``url``).
+A data set is a folder of ``<table>.parquet``: ``documents`` (``doc_id``, ``text``, ``lang``,
+``source``), ``labels`` (``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) and
+``pages`` (``page_id``, ``url``).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from flowguard.llm import (
     bpe,
     decontamination,
+    divergence,
+    fill_in_middle,
     language_model,
     line_dedup,
     near_dedup,
+    pieces,
     quality,
     search,
     substring_dedup,
@@ -134,12 +137,42 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_lines", "n_dropped", _sha256("kept", "kept"))
 
 
-def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's BPE tokens, and the text that they decode to."""
-    encoded = bpe.encode(_documents(spark, data_dir), bpe.load_tokenizer(), round_trip=True)
+def _token_digests(encoded: DataFrame, separator: str) -> DataFrame:
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ","), "ids"),
+        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), separator), "ids"),
         _sha256("decoded", "decoded"),
     )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's BPE tokens, and the text that they decode to."""
+    encoded = bpe.encode(_documents(spark, data_dir), bpe.load_tokenizer(), round_trip=True)
+    return _token_digests(encoded, ",")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and the 50 terms it overuses most."""
+    docs = spread(read_table(spark, data_dir, "documents").select("lang", "source", "text"))
+    return divergence.audit_sources(docs, min_documents=30, smoothing=5, top_terms=50)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids with an end id, and the text that they decode to."""
+    docs, tokenizer = _documents(spark, data_dir), pieces.load_tokenizer()
+    return _token_digests(pieces.encode(docs, tokenizer, add_end=True, round_trip=True), " ")
+
+
+def middle_filling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, and the text rebuilt from that."""
+    docs = _documents(spark, data_dir)
+    return fill_in_middle.transform(docs, seed=42, percent=50, spm_percent=80).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256("output", "output"),
+        _sha256(fill_in_middle.restored_text(), "restored"),
+    )

@@ -1,5 +1,6 @@
 """Slow, obvious versions of the operators, over a dict from id to text."""
 
+import hashlib
 import itertools
 import math
 import re
@@ -156,3 +157,44 @@ def bm25_top(docs: dict, queries: dict, k: int, k1: float = 1.2, b: float = 0.75
         best = sorted(scores, key=lambda doc_id: (-round(scores[doc_id], 10), doc_id))[:k]
         results |= {(query_id, rank): (d, scores[d]) for rank, d in enumerate(best, 1)}
     return results
+
+
+def source_audit(rows: list[tuple], min_documents: int, smoothing: int, top: int) -> list[tuple]:
+    """From rows of language, source and text, with a share for every term and source."""
+    languages, report = defaultdict(lambda: defaultdict(list)), []
+    for lang, source, text in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered(text))
+        languages[lang or ""][source or ""].append(terms)
+
+    def shares(counts: Counter, kept: list[str]) -> dict[str, int]:
+        total = sum(counts[term] + smoothing for term in kept)
+        return {term: 1 + 10**9 * (counts[term] + smoothing) // total for term in kept}
+
+    for lang, sources in languages.items():
+        holders = Counter(t for docs in sources.values() for terms in docs for t in set(terms))
+        kept = [term for term, n in holders.items() if n >= min_documents]
+        counts = {name: Counter(itertools.chain(*docs)) for name, docs in sources.items()}
+        own = {name: shares(counts[name], kept) for name in sources}
+        whole = shares(sum(counts.values(), Counter()), kept)
+        for name, p in own.items():
+            pairs = {s: sum(abs(p[t] - q[t]) for t in kept) for s, q in own.items() if s != name}
+            terms = {t: p[t] - whole[t] for t in kept if counts[name][t] and p[t] > whole[t]}
+            for part, values, most in (("pair", pairs, None), ("term", terms, top)):
+                ranked = sorted(values.items(), key=lambda item: (-item[1], item[0].encode()))
+                report += [(lang, name, part, *item, n) for n, item in enumerate(ranked[:most], 1)]
+    return sorted(report)
+
+
+def filled_in(doc_id: int, text: str | None, unit: str, seed: int, rates: tuple[int, int]) -> tuple:
+    """The units, the form, the lengths of prefix and middle, and the output."""
+    text = text or ""
+    units = re.findall(unit, text, re.DOTALL)
+    digest = hashlib.sha256(f"{seed}:{doc_id}".encode()).hexdigest()
+    draws = [int(digest[start : start + 8], 16) for start in range(0, 32, 8)]
+    if doc_id is None or not text or re.search("<[PSM]>", text) or draws[2] % 100 >= rates[0]:
+        return len(units), "plain", None, None, text
+    low, high = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    prefix, middle, suffix = map("".join, (units[:low], units[low:high], units[high:]))
+    if draws[3] % 100 < rates[1]:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
