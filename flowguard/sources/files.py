@@ -1,7 +1,12 @@
 """Look at paths on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+# Held in memory on purpose: nothing that is read from storage can make a path removable.
+_made_in_this_run: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,3 +40,48 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder. Only for folders that the caller has itself made in this run."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
+
+
+def note_own(*paths: str) -> None:
+    """Remember that this run of the application has made these paths."""
+    _made_in_this_run.update(paths)
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Delete a path if this run of the application has made it, and otherwise leave it."""
+    if path in _made_in_this_run:
+        remove_own_folder(spark, path)
+        inside = [own for own in tuple(_made_in_this_run) if own.startswith(f"{path}/")]
+        _made_in_this_run.difference_update([path, *inside])
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, for readers that do not know Spark's defaults."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name in one step. That name must be unused."""
+    file_system, source = _locate(spark, draft)
+    target = _locate(spark, path)[1]
+    # A folder that appeared meanwhile would take the draft in as its child.
+    if (
+        file_system.exists(target)
+        or not file_system.rename(source, target)
+        or exists(spark, f"{path}/{source.getName()}")
+    ):
+        raise FileExistsError(f"{path} already exists")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under an unused name."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

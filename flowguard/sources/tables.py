@@ -76,7 +76,8 @@ class LogTable:
     segments of one size are folded into one, so a row is rewritten a logarithmic number of times
     and a reader opens few segments. With ``order``, each file is sorted by that column.
 
-    A segment counts once its name is in ``_commits``, so a reader never sees half a batch.
+    ``_commits`` is the manifest of the segments that the table owns. A segment counts once its name
+    is there, so a reader never sees half a batch.
     """
 
     def __init__(
@@ -89,7 +90,6 @@ class LogTable:
     ) -> None:
         self.spark, self.path, self.fold, self.order = spark, path, fold, order
         self.schema = StructType.fromDDL(schema)
-        self._written: set[_Segment] = set()
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The content, or what it was before the given batch."""
@@ -108,7 +108,24 @@ class LogTable:
             parts = self._current(whole.first, batch + 1)
             self._commit(whole, functools.partial(self._read, parts))
             size *= FAN_IN
-        self._retire(batch)
+        for path in self.superseded():
+            files.remove_if_own(self.spark, path)
+
+    def superseded(self) -> list[str]:
+        """The commits and folders of the segments that were compacted a while ago.
+
+        The delay leaves them to a replayed batch and to readers that have already started. Those
+        that this run of the application wrote are removed as batches are added, however often the
+        job was restarted within it. Those of earlier runs stay listed, for the operator to expire.
+        """
+        recent = self.next_batch() - FAN_IN
+        needed = self._current(0, recent)
+        return [
+            f"{folder}/{segment.name}"
+            for segment in sorted(self._committed())
+            if segment.last < recent and segment not in needed
+            for folder in (f"{self.path}/{_COMMITS}", self.path)
+        ]
 
     def _committed(self) -> list[_Segment]:
         names = files.child_names(self.spark, f"{self.path}/{_COMMITS}")
@@ -137,15 +154,4 @@ class LogTable:
             rows = rows.hint("rebalance", self.order).sortWithinPartitions(self.order)
         rows.write.mode("overwrite").parquet(f"{self.path}/{segment.name}")
         files.make_folder(self.spark, marker)
-        self._written.add(segment)
-
-    def _retire(self, batch: int) -> None:
-        """Drop the segments that this object wrote and that were compacted a while ago.
-
-        The delay leaves them to a replayed batch and to readers that have already started.
-        """
-        needed = self._current(0, batch - FAN_IN + 1)
-        for segment in [s for s in self._written if s.last <= batch - FAN_IN and s not in needed]:
-            files.remove_own_folder(self.spark, f"{self.path}/{_COMMITS}/{segment.name}")
-            files.remove_own_folder(self.spark, f"{self.path}/{segment.name}")
-            self._written.remove(segment)
+        files.note_own(marker, f"{self.path}/{segment.name}")

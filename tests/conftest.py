@@ -3,6 +3,7 @@ import os
 import pytest
 
 from flowguard.session import build_session
+from flowguard.sources import files
 from tests import building
 
 
@@ -20,6 +21,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def new_run(monkeypatch):
+    """Call it to make the library forget what it wrote, as if the application had restarted."""
+    return lambda: monkeypatch.setattr(files, "_made_in_this_run", set())
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A data set of a few thousand realistic records."""

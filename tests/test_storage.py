@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowguard.sources import files, workspace
+from flowguard.sources.milestones import Milestones
 from flowguard.sources.tables import FAN_IN, AppendTable, LogTable
 from flowguard.sources.workspace import local_table
 
@@ -77,11 +78,12 @@ def test_a_reader_never_sees_half_a_batch(spark, tmp_path, monkeypatch):
     assert table.read().collect() == [(1, 2)]
 
 
-def test_the_rows_written_stay_level_and_only_own_segments_are_removed(spark, tmp_path):
+def test_the_rows_written_stay_level_and_only_own_segments_are_removed(spark, tmp_path, new_run):
     def ten_new_days(batch):
         return local_table(spark, [(10 * batch + n, 1) for n in range(10)], SCHEMA).coalesce(1)
 
     daily_sums(spark, tmp_path).append(ten_new_days(0), 0)
+    new_run()
     table, written = daily_sums(spark, tmp_path), []
     for batch in range(1, 3 * FAN_IN):
         before = segments(tmp_path)
@@ -92,3 +94,28 @@ def test_the_rows_written_stay_level_and_only_own_segments_are_removed(spark, tm
     assert table.read().count() == 30 * FAN_IN
     recent = {f"{batch}-{batch}" for batch in range(16, 24)}
     assert segments(tmp_path) == {"0-0", "0-7", "8-15", "16-23", *recent}
+    assert table.superseded() == [f"{tmp_path}/_commits/batches-0-0", f"{tmp_path}/batches-0-0"]
+
+
+def test_restarts_within_a_run_leave_few_segments_and_spare_other_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowguard.sources.tables.FAN_IN", 2)
+    (tmp_path / "batches-0-2").mkdir()
+    for batch in range(8):
+        daily_sums(spark, tmp_path).append(local_table(spark, [(1, 1)], SCHEMA), batch)
+    assert daily_sums(spark, tmp_path).read().collect() == [(1, 8)]
+    assert segments(tmp_path) == {"0-2", "0-3", "4-5", "6-6", "7-7", "6-7", "4-7", "0-7"}
+
+
+def test_only_committed_milestones_count_and_only_own_ones_are_discarded(spark, tmp_path):
+    def half_done(path):
+        files.make_folder(spark, path)
+        raise InterruptedError
+
+    earlier, later = Milestones(spark, str(tmp_path)), Milestones(spark, str(tmp_path))
+    first = earlier.commit("first", lambda path: files.make_folder(spark, path))
+    with pytest.raises(InterruptedError):
+        earlier.commit("second", half_done)
+    later.discard("first")
+    assert later.reached() == {"first": first}
+    earlier.discard("first")
+    assert later.reached() == {} and not files.exists(spark, first)
