@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flowguard.functions.literals import text_map
+from flowguard.layout import CONNECTIONS, Layout
 from flowguard.schema import ATTACK, CATEGORICAL, FEATURES, LABEL, NORMAL
 
-# The text of an alert. Its three places take the protocol, the service and the flag.
-ALERT_TEMPLATE = (
-    "ALARM! ALARM! ALARM!\nAttack on network: \n protocol_type: %s \n service: %s \n flag: %s"
-)
+# The text that opens an alert, and the line that it then has for each categorical field.
+ALERT_HEADING = "ALARM! ALARM! ALARM!\nAttack on network:"
+ALERT_LINE = " \n {name}: %s"
 
 # Durations and byte counts are grouped by order of magnitude at these points.
 SIZE_SPLITS = (1, 10, 100, 1_000, 10_000, 100_000, 1_000_000)
@@ -27,17 +27,15 @@ def finite_or_null(name: str) -> Column:
     return F.expr(f"if({finite_sql(name)}, `{name}`, NULL)")
 
 
-def is_complete(features: Sequence[str] = FEATURES) -> Column:
+def is_complete(features: Sequence[str] = FEATURES, texts: Sequence[str] = CATEGORICAL) -> Column:
     """Holds if no feature is null, NaN or infinite; otherwise false or null."""
-    checks = [
-        f"`{name}` IS NOT NULL" if name in CATEGORICAL else finite_sql(name) for name in features
-    ]
+    checks = [f"`{name}` IS NOT NULL" if name in texts else finite_sql(name) for name in features]
     return F.expr(" AND ".join(checks))
 
 
-def is_attack(label: str = LABEL) -> Column:
-    """True for any label but exactly 'normal', null included."""
-    return ~F.col(label).eqNullSafe(NORMAL)
+def is_attack(layout: Layout = CONNECTIONS) -> Column:
+    """True for any label but exactly the normal one, null included."""
+    return ~F.col(layout.label).eqNullSafe(layout.normal)
 
 
 def is_flagged(predicted: str = "predicted") -> Column:
@@ -60,6 +58,7 @@ def size_bucket(name: str) -> Column:
     return F.expr(" + ".join(f"double(`{name}` >= {split})" for split in SIZE_SPLITS))
 
 
-def alert_message(template: str = ALERT_TEMPLATE) -> Column:
-    """The text that tells an operator about a connection."""
-    return F.format_string(template, *CATEGORICAL)
+def alert_message(template: str | None = None, layout: Layout = CONNECTIONS) -> Column:
+    """The text that tells an operator about a record. A template has a ``%s`` per categorical."""
+    lines = (ALERT_LINE.format(name=name) for name in layout.categorical)
+    return F.format_string(template or ALERT_HEADING + "".join(lines), *layout.categorical)

@@ -1,5 +1,6 @@
 """Prepare labelled records once for the many fits that follow."""
 
+import functools
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.literals import text_array
 from flowguard.functions.records import class_name, family_of, is_attack
+from flowguard.layout import CONNECTIONS, Layout
 from flowguard.operators.counting import category_counts
 from flowguard.operators.encoding import (
     MAX_VOCABULARY,
@@ -17,7 +19,7 @@ from flowguard.operators.encoding import (
     nominal_metadata,
     values_by_column,
 )
-from flowguard.schema import ATTACK, CATEGORICAL, DEFAULT_TAXONOMY, FEATURES, NORMAL
+from flowguard.schema import ATTACK, DEFAULT_TAXONOMY, NORMAL
 from flowguard.sources.workspace import cached, checkpoint, collect_bounded
 
 DEFAULT_SEED = 17
@@ -31,6 +33,9 @@ MAX_PARTITION_ROWS = 500_000
 USUAL_PARTITIONS = 16
 MAX_FITS_AT_ONCE = 16
 
+_CONTENT_KEY = ("_content", "_copy")
+_COPIES_PER_ROW = 10_000
+
 
 @dataclass(frozen=True)
 class Target:
@@ -47,10 +52,11 @@ class Target:
     def is_binary(self) -> bool:
         return self.taxonomy is None
 
-    def with_actual(self, records: DataFrame) -> DataFrame:
+    def with_actual(self, records: DataFrame, layout: Layout = CONNECTIONS) -> DataFrame:
         """Add the true class as ``actual``, which is null for a label without a family."""
-        actual = class_name(is_attack()) if self.is_binary else family_of(self.taxonomy)
-        return records.withColumn("actual", actual)
+        if self.is_binary:
+            return records.withColumn("actual", class_name(is_attack(layout)))
+        return records.withColumn("actual", family_of(self.taxonomy, layout.label))
 
 
 BINARY_TARGET = Target()
@@ -88,6 +94,11 @@ class TrainingSet:
         cores = self.spark.sparkContext.defaultParallelism
         return max(2, min(MAX_FITS_AT_ONCE, 2 * cores // self.partitions))
 
+    @functools.cached_property
+    def content_hash(self) -> int:
+        """Tells these examples, with their folds, from any others."""
+        return self.examples.select(F.bit_xor(F.xxhash64("draw", "features", "actual"))).first()[0]
+
     def fold(self, folds: int) -> Column:
         """An example's fold. It depends on the key alone, not on the label or the row order."""
         return F.pmod("draw", F.lit(folds)).cast("int")
@@ -99,30 +110,46 @@ def default_partitions(rows: int) -> int:
     return max(small_enough, min(USUAL_PARTITIONS, math.ceil(rows / MIN_PARTITION_ROWS)))
 
 
+def _keyed_by_content(labelled: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Tell records apart by a hash of their content and their number as a copy of it.
+
+    Copies are counted and then dealt out again in portions, so that a record which makes up much
+    of the data is not numbered by one task.
+    """
+    counted = labelled.groupBy(*fields, "actual").agg(F.count("*").alias("_copies"))
+    firsts = F.expr(f"explode(sequence(1L, _copies, {_COPIES_PER_ROW}L))")
+    copies = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_ROW - 1}, _copies)))")
+    portions = counted.withColumn("_first", firsts).hint("rebalance")
+    return portions.withColumn("_content", F.xxhash64(*fields)).withColumn("_copy", copies)
+
+
 @contextmanager
 def training_set(
     records: DataFrame,
-    key: Sequence[str],
+    key: Sequence[str] | None = None,
     target: Target = BINARY_TARGET,
-    features: Sequence[str] = FEATURES,
+    features: Sequence[str] | None = None,
     seed: int = DEFAULT_SEED,
     partitions: int | None = None,
     max_vocabulary: int = MAX_VOCABULARY,
+    layout: Layout = CONNECTIONS,
 ) -> Iterator[TrainingSet]:
     """Encode complete records and keep them cached for the length of the block.
 
     One pass learns the vocabulary and the classes, and a second encodes. Records without a class
     are left out. The examples are placed and ordered by the hash of their ``key`` and then
     checkpointed, so a fit does not depend on how the input was laid out, and a lost executor
-    costs a read rather than a new encoding.
+    costs a read rather than a new encoding. Without a ``key``, records are known by their content
+    alone, so that their ids and the names and places of their files do not matter either.
 
     Trees draw their samples per partition, so ``partitions`` is as much a part of a fit as the
     ``seed``. Its default follows from the number of records alone, never from the cluster.
     """
     if partitions is not None and partitions < 1:
         raise ValueError("partitions must be positive")
-    labelled = target.with_actual(records).where("actual IS NOT NULL")
-    learnt = [*(name for name in CATEGORICAL if name in features), "actual"]
+    labelled = target.with_actual(records, layout).where("actual IS NOT NULL")
+    features = features or layout.features
+    learnt = [*(name for name in layout.categorical if name in features), "actual"]
     counts = collect_bounded(category_counts(labelled, learnt), max_vocabulary, "the vocabulary")
     size = sum(row.records for row in counts if row.column_name == "actual")
     if not size:
@@ -131,8 +158,10 @@ def training_set(
     vocabulary = values_by_column(counts, learnt)
     occurring = tuple(vocabulary.pop("actual"))
     classes = BINARY_CLASSES if target.is_binary else occurring
-    encoder = FeatureEncoder(vocabulary, features)
+    encoder = FeatureEncoder(vocabulary, features, layout)
     partitions = partitions or default_partitions(size)
+    if key is None:
+        key, labelled = _CONTENT_KEY, _keyed_by_content(labelled, layout.names)
     examples = (
         encoder.transform(labelled)
         .select(*key, "actual", "features", class_label(classes))

@@ -68,7 +68,8 @@ class Verdict(Stage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scores = self.class_scores([vector_to_array(F.col(name)) for name in self.head_columns])
         if required := self.getOrDefault(self.required):
-            scores = F.when(is_complete(required), scores)
+            texts = [name for name, kind in dataset.dtypes if kind == "string"]
+            scores = F.when(is_complete(required, texts), scores)
         scored = with_large_column(dataset, "scores", scores)
         return self.decide(scored).drop(*self.head_columns, "features")
 
@@ -81,6 +82,11 @@ class Classifier:
     heads: Sequence[Model]
     verdict: Verdict
 
+    @classmethod
+    def of(cls, pipeline: PipelineModel) -> "Classifier":
+        encoder, *heads, verdict = pipeline.stages
+        return cls(encoder, heads, verdict.copy({verdict.required: []}))
+
     def pipeline(self) -> PipelineModel:
         """All stages as one model that can be saved. It judges only complete records."""
         verdict = self.verdict.copy({self.verdict.required: self.encoder.inputs})

@@ -1,9 +1,7 @@
-"""Deployed forests, which are stored as a table of nodes and scored as one SQL expression.
+"""Load deployed forests from their table of nodes, which ``voting`` describes.
 
-A row of the table is a node: ``model_version``, ``tree_no``, ``node_no``, ``feature``,
-``threshold``, ``category`` and ``vote``. A walk starts at node 1 and goes from node ``n`` to
-``2n`` if the node's test holds and to ``2n + 1`` if not. It ends at a node without a feature, or
-where the next node does not exist, and that node's family is the tree's vote.
+A small version is compiled into one SQL expression. A larger one is walked as data, in ``paging``,
+with the same results.
 """
 
 import math
@@ -11,22 +9,20 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.functions.literals import number_literal, text_array, text_literal
+from flowguard.functions.literals import number_literal, text_literal
 from flowguard.functions.planning import with_large_column
-from flowguard.functions.records import class_name, is_complete
+from flowguard.models.paging import PagedForest
+from flowguard.models.voting import NODE_SCHEMA, ROOT, Ensemble
 from flowguard.schema import CATEGORICAL, NORMAL, NUMBERS
 from flowguard.sources.workspace import collect_bounded, local_table
 
-NODE_SCHEMA = (
-    "model_version bigint, tree_no bigint, node_no bigint, "
-    "feature string, threshold double, category string, vote string"
-)
-# A version's nodes become part of the query plan. Larger forests belong in a saved pipeline.
+# Beyond this, planning and compiling the expression costs more than it saves.
+MAX_COMPILED_NODES = 5_000
+# The most nodes that are ever held as Python objects, for people to read.
 MAX_NODES = 100_000
-ROOT = 1
 
 
 class Node(NamedTuple):
@@ -72,96 +68,49 @@ def _turns(tree: Tree, number: int) -> Iterator[tuple[str, int]]:
 
 
 @dataclass(frozen=True)
-class Forest:
-    """One model version. ``nodes`` maps each ``tree_no`` to its nodes by ``node_no``."""
+class Forest(Ensemble):
+    """A compiled version. ``nodes`` maps each ``tree_no`` to its nodes by ``node_no``."""
 
     version: int
     nodes: Mapping[int, Tree]
 
+    @classmethod
+    def of(cls, rows: Iterable[Row], version: int) -> "Forest":
+        trees = {}
+        for _, tree_no, node_no, *node in rows:
+            trees.setdefault(tree_no, {})[node_no] = Node(*node)
+        return cls(version, trees)
+
     @property
     def trees(self) -> dict[int, Tree]:
         """The groups of nodes that have a root to start from."""
         return {tree_no: tree for tree_no, tree in sorted(self.nodes.items()) if ROOT in tree}
 
-    def version_column(self) -> Column:
-        return F.lit(self.version).cast("bigint").alias("model_version")
-
-    def transform(self, records: DataFrame) -> DataFrame:
-        """Add ``attack_votes``, their share as ``score``, and ``predicted``.
-
-        More than half of the trees must vote for an attack. All three columns are null for an
-        incomplete record.
-        """
-        votes = self._per_tree(lambda _, node: str(int(node.vote != NORMAL)))
-        counted = with_large_column(
-            records, "attack_votes", F.when(is_complete(), F.size(F.array_remove(votes, 0)))
-        )
-        score = F.col("attack_votes") / len(self.trees)
-        return counted.withColumns({"score": score, "predicted": class_name(score > 0.5)})
-
-    def name_families(self, records: DataFrame) -> DataFrame:
-        """Add the most frequent vote as ``predicted_family``, and its ``family_votes``.
-
-        A tie goes to the first family by code point. Both are null for an incomplete record.
-        """
-        families = sorted({node.vote for tree in self.trees.values() for node in tree.values()})
-        votes = self._per_tree(lambda _, node: str(families.index(node.vote)))
-        voted = with_large_column(records, "_votes", F.when(is_complete(), votes))
-        counts = (
-            f"array_size(_votes) - array_size(array_remove(_votes, {number}))"
-            for number in range(len(families))
-        )
-        most = F.array_max("_tally")
-        winner = text_array(families)[F.array_position("_tally", most) - 1]
-        return (
-            voted.withColumn("_tally", F.expr(f"array({', '.join(counts)})"))
-            .withColumns({"predicted_family": winner, "family_votes": most})
-            .drop("_votes", "_tally")
-        )
-
-    def explain(self, records: DataFrame) -> DataFrame:
-        """Add ``base_votes``, the roots that vote for an attack, and the ``reasons`` for the rest.
-
-        A step from a node to its child credits the node's feature with 1 if the vote turns from
-        normal to an attack, and with -1 for the reverse. ``reasons`` lists each ``feature`` whose
-        ``votes`` do not cancel, the most incriminating first. All add up to the attack votes.
-        """
-        trees = self.trees.values()
-        features = sorted({node.feature for tree in trees for node in tree.values()} - {None})
+    @property
+    def tree_numbers(self) -> list[int]:
+        return list(self.trees)
 
-        def turns_sql(tree: Tree) -> str:
-            def codes(number: int, _: Node) -> str:
-                signed = (turn * (features.index(name) + 1) for name, turn in _turns(tree, number))
-                return f"CAST(array({', '.join(map(str, signed))}) AS array<int>)"
+    @property
+    def families(self) -> list[str]:
+        return sorted({node.vote for tree in self.trees.values() for node in tree.values()})
 
-            return _walk_sql(tree, codes)
+    @property
+    def features(self) -> list[str]:
+        tested = {node.feature for tree in self.trees.values() for node in tree.values()}
+        return sorted(tested - {None})
 
-        every_turn = F.expr(f"concat({', '.join(map(turns_sql, trees))})")
-        turned = with_large_column(records, "_turns", every_turn)
-        turns, names = F.col("_turns"), text_array(features)
-
-        def reason(code: Column) -> Column:
-            against = F.size(F.array_remove(turns, code)) - F.size(F.array_remove(turns, -code))
-            return F.struct(against.alias("against"), names[code - 1].alias("feature"))
-
-        credited = F.array_distinct(F.transform(turns, lambda code: F.abs(code)))
-        ordered = F.sort_array(F.transform(credited, reason))
-        reasons = F.transform(
-            F.filter(ordered, lambda entry: entry["against"] != 0),
-            lambda entry: F.struct(
-                entry["feature"].alias("feature"), (-entry["against"]).alias("votes")
-            ),
-        )
-        base_votes = F.lit(sum(tree[ROOT].vote != NORMAL for tree in trees))
-        return turned.withColumns({"base_votes": base_votes, "reasons": reasons}).drop("_turns")
-
-    def end_nodes(self, records: DataFrame, *keep: str) -> DataFrame:
-        """One row per record and tree: the ``tree_no`` and ``node_no`` where the walk ends."""
-        ends = with_large_column(records, "_ends", self._per_tree(lambda number, _: f"{number}L"))
-        tree_numbers = F.expr(f"array({', '.join(f'{tree_no}L' for tree_no in self.trees)})")
-        return ends.select(*keep, F.posexplode("_ends").alias("position", "node_no")).select(
-            *keep, tree_numbers[F.col("position")].alias("tree_no"), "node_no"
-        )
+    @property
+    def base_votes(self) -> int:
+        return sum(tree[ROOT].vote != NORMAL for tree in self.trees.values())
+
+    def splits(self, spark: SparkSession) -> DataFrame:
+        splits = [
+            (tree_no, number, node.feature)
+            for tree_no, tree in self.nodes.items()
+            for number, node in tree.items()
+            if node.feature is not None and 2 * number in tree and 2 * number + 1 in tree
+        ]
+        return local_table(spark, splits, "tree_no bigint, node_no bigint, feature string")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The rows that ``read_forests`` loads."""
@@ -172,28 +121,67 @@ class Forest:
         ]
         return local_table(spark, rows, NODE_SCHEMA)
 
+    def _with_votes(
+        self,
+        records: DataFrame,
+        name: str,
+        codes: Mapping[str, int],
+        summary: Callable[[Column], Column],
+    ) -> DataFrame:
+        votes = self._per_tree(lambda _, node: str(codes[node.vote]))
+        return with_large_column(records, name, summary(votes))
+
+    def _with_turns(self, records: DataFrame) -> DataFrame:
+        features = self.features
+
+        def turns_sql(tree: Tree) -> str:
+            def codes(number: int, _: Node) -> str:
+                signed = (turn * (features.index(name) + 1) for name, turn in _turns(tree, number))
+                return f"CAST(array({', '.join(map(str, signed))}) AS array<int>)"
+
+            return _walk_sql(tree, codes)
+
+        every_turn = F.expr(f"concat({', '.join(map(turns_sql, self.trees.values()))})")
+        return with_large_column(records, "_turns", every_turn)
+
+    def _with_ends(self, records: DataFrame) -> DataFrame:
+        return with_large_column(records, "_ends", self._per_tree(lambda number, _: f"{number}L"))
+
     def _per_tree(self, outcome: Callable[[int, Node], str]) -> Column:
         return F.expr(f"array({', '.join(_walk_sql(t, outcome) for t in self.trees.values())})")
 
 
+def read_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """A node table, with the same order of columns whether or not it has a folder per version."""
+    stored = spark.read.schema(NODE_SCHEMA).parquet(path)
+    return stored.selectExpr("model_version", "* EXCEPT (model_version)")
+
+
 def _versions(table: DataFrame) -> DataFrame:
     """The versions that have a tree."""
     return table.where(F.col("node_no") == ROOT).select("model_version").distinct()
 
 
-def _fetch(table: DataFrame, versions: Iterable[int]) -> list[Forest]:
-    """Load versions one by one, so that each has to be small but their number does not matter."""
+def fetch_forest(nodes: DataFrame, version: int) -> Forest:
+    """Hold the rows of one version as trees that can be read, or fail if they are too many."""
+    return Forest.of(collect_bounded(nodes, MAX_NODES, f"version {version}"), version)
+
+
+def _fetch(table: DataFrame, versions: Iterable[int]) -> list[Ensemble]:
+    """Load versions one by one, so that their number does not matter."""
     forests = []
     for version in sorted(set(versions)):
-        rows, trees = table.where(F.col("model_version") == version), {}
-        for _, tree_no, node_no, *node in collect_bounded(rows, MAX_NODES, f"version {version}"):
-            trees.setdefault(tree_no, {})[node_no] = Node(*node)
-        forests.append(Forest(version, trees))
+        nodes = table.where(F.col("model_version") == version)
+        rows = nodes.limit(MAX_COMPILED_NODES + 1).collect()
+        is_small = len(rows) <= MAX_COMPILED_NODES
+        forests.append(Forest.of(rows, version) if is_small else PagedForest.of(nodes, version))
     return forests
 
 
-def _fetch_extremes(spark: SparkSession, path: str, *pick: Callable[[str], Column]) -> list[Forest]:
-    table = spark.read.schema(NODE_SCHEMA).parquet(path)
+def _fetch_extremes(
+    spark: SparkSession, path: str, *pick: Callable[[str], Column]
+) -> list[Ensemble]:
+    table = read_nodes(spark, path)
     roots = table.where(F.col("node_no") == ROOT)
     versions = roots.agg(*(extreme("model_version") for extreme in pick)).first()
     if any(version is None for version in versions):
@@ -201,17 +189,17 @@ def _fetch_extremes(spark: SparkSession, path: str, *pick: Callable[[str], Colum
     return _fetch(table, versions)
 
 
-def read_forests(spark: SparkSession, path: str) -> list[Forest]:
+def read_forests(spark: SparkSession, path: str) -> list[Ensemble]:
     """Every version in a Parquet table of nodes that has a tree, oldest first."""
-    table = spark.read.schema(NODE_SCHEMA).parquet(path)
+    table = read_nodes(spark, path)
     return _fetch(table, (row.model_version for row in _versions(table).collect()))
 
 
-def oldest_and_newest(spark: SparkSession, path: str) -> tuple[Forest, Forest]:
+def oldest_and_newest(spark: SparkSession, path: str) -> tuple[Ensemble, Ensemble]:
     """The lowest and the highest version, which are the same if there is only one."""
     forests = _fetch_extremes(spark, path, F.min, F.max)
     return forests[0], forests[-1]
 
 
-def newest_forest(spark: SparkSession, path: str) -> Forest:
+def newest_forest(spark: SparkSession, path: str) -> Ensemble:
     return _fetch_extremes(spark, path, F.max)[0]

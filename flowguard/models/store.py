@@ -5,8 +5,10 @@ from typing import Protocol
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from flowguard.layout import CONNECTIONS, Layout
 from flowguard.models.forest import newest_forest
 from flowguard.models.linear import read_linear_model
+from flowguard.operators.encoding import FeatureEncoder
 from flowguard.sources import files
 
 
@@ -20,6 +22,13 @@ class Scorer(Protocol):
         """
 
 
+def layout_of(model: Scorer) -> Layout:
+    """The layout that a pipeline was trained on. Node and term tables are about connections."""
+    stages = model.stages if isinstance(model, PipelineModel) else ()
+    saved = [stage.getOrDefault("layout") for stage in stages if isinstance(stage, FeatureEncoder)]
+    return Layout.from_dict(saved[0]) if saved else CONNECTIONS
+
+
 def _is_pipeline(spark: SparkSession, path: str) -> bool:
     return {"metadata", "stages"}.issubset(files.child_names(spark, path))
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.literals import text_array, text_literal
 from flowguard.functions.statistics import total
+from flowguard.layout import CONNECTIONS, Layout
 from flowguard.operators.counting import category_counts
 from flowguard.operators.labels import Stage
-from flowguard.schema import BINARY, CATEGORICAL, FEATURES, NUMERICAL
+from flowguard.schema import CATEGORICAL
 from flowguard.sources.workspace import collect_bounded
 
 # Every value is a dimension of the model, and MLlib sends the model to each task.
@@ -55,23 +56,26 @@ def fetch_vocabulary(records: DataFrame, limit: int = MAX_VOCABULARY) -> dict[st
 class FeatureEncoder(Stage):
     """Adds ``features``: the indicators, then the binary and then the numerical fields.
 
-    The vocabulary is fixed at training and saved with the model, so a slot means the same when
-    scoring. An unseen or null value sets no indicator, and a null number becomes NaN.
+    The vocabulary and the layout are fixed at training and saved with the model, so a slot means
+    the same when scoring. An unseen or null value sets no indicator, and a null number becomes NaN.
     """
 
     vocabulary = Param(Params._dummy(), "vocabulary", "the values of each encoded categorical")
     numbers = Param(Params._dummy(), "numbers", "the number fields, in slot order")
+    layout = Param(Params._dummy(), "layout", "where a line holds each field")
 
     def __init__(
         self,
         vocabulary: Mapping[str, Sequence[str]] | None = None,
-        features: Sequence[str] = FEATURES,
+        features: Sequence[str] | None = None,
+        layout: Layout = CONNECTIONS,
     ) -> None:
         super().__init__()
-        vocabulary = vocabulary or {}
+        vocabulary, features = vocabulary or {}, features or layout.features
         self._set(
             vocabulary={name: list(values) for name, values in vocabulary.items() if values},
-            numbers=[name for name in (*BINARY, *NUMERICAL) if name in features],
+            numbers=[name for name in layout.numbers_by_role if name in features],
+            layout=layout.to_dict(),
         )
 
     @property

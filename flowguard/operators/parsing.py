@@ -1,11 +1,13 @@
 """Turn raw lines into typed records, and say why when that is not possible.
 
-A line is split at every comma, with no quoting and no trimming. Fields after the label are
-ignored. Numbers may be padded with spaces, but must be finite.
+A line is split at every separator, with no quoting and no trimming. Fields that the layout does not
+use are ignored. Numbers may be padded with spaces, but must be finite.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from flowguard.functions.literals import text_array
 from flowguard.functions.planning import with_column_once
 from flowguard.functions.records import finite_sql
-from flowguard.schema import FEATURES, FIELDS, NUMBERS
+from flowguard.layout import CONNECTIONS, Layout
 from flowguard.sources.lines import envelope_of
 from flowguard.sources.workspace import cached
 
@@ -26,28 +28,37 @@ _IS_BAD = f"({finite_sql('n')}) IS NOT TRUE"
 FAULT_SCHEMA = "reason string, field_count int, bad_field string"
 FAULT_COLUMNS = ("reason", "field_count", "bad_field")
 
+# The partition column of routed lines, and its two values.
+ROUTE, RECORDS, QUARANTINE = "route", "records", "quarantine"
 
-def parse_lines(lines: DataFrame, labelled: bool | Column) -> DataFrame:
-    """Add the 42 fields and the ``FAULT_COLUMNS`` to every line, valid or not.
+
+class Sorted(NamedTuple):
+    """Valid lines with their fields, and invalid ones with their fault and unchanged text."""
+
+    records: DataFrame
+    rejects: DataFrame
+
+
+def parse_lines(lines: DataFrame, labelled: bool | Column, layout: Layout = CONNECTIONS) -> DataFrame:
+    """Add the layout's fields and the ``FAULT_COLUMNS`` to every line, valid or not.
 
     ``labelled`` says whether a line needs its label. ``reason`` is null for a valid line, and
     ``bad_field`` names the first offender when the reason is a bad number.
     """
-    texts = ", ".join(f"get(_parts, {FIELDS.index(name)})" for name in NUMBERS)
-    numbers = F.expr(f"try_cast(array({texts}) AS array<double>)")
-    parts = with_column_once(lines.withColumn("_parts", F.split("line", ",")), "_numbers", numbers)
-    fields = [
-        f"_numbers[{NUMBERS.index(name)}] AS `{name}`"
-        if name in NUMBERS
-        else f"get(_parts, {position}) AS `{name}`"
-        for position, name in enumerate(FIELDS)
-    ]
+    names = layout.numbers
+    texts = {field.name: f"get(_parts, {field.position - 1})" for field in layout.fields}
+    numbers = F.expr(f"try_cast(array({', '.join(map(texts.get, names))}) AS array<double>)")
+    split = lines.withColumn("_parts", F.split("line", re.escape(layout.separator)))
+    parts = with_column_once(split, "_numbers", numbers)
+    values = texts | {name: f"_numbers[{number}]" for number, name in enumerate(names)}
 
     field_count = F.coalesce(F.array_size("_parts"), F.lit(0))
-    needed = F.when(F.lit(labelled), len(FIELDS)).otherwise(len(FEATURES))
+    needed = F.when(F.lit(labelled), layout.width(True)).otherwise(layout.width(False))
     # Searching an array that holds a null gives null, and NaN is the greatest double.
     all_finite = F.expr(
         "NOT array_contains(_numbers, double('-inf')) AND array_max(_numbers) < double('inf')"
+        if names
+        else "true"
     )
     reason = (
         F.when((field_count >= needed) & all_finite, None)
@@ -58,9 +69,10 @@ def parse_lines(lines: DataFrame, labelled: bool | Column) -> DataFrame:
     first_bad = F.expr(f"array_position(transform(_numbers, n -> {_IS_BAD}), true)")
     faults = {
         "field_count": field_count,
-        "bad_field": F.when(F.col("reason") == BAD_NUMBER, text_array(NUMBERS)[first_bad - 1]),
+        "bad_field": F.when(F.col("reason") == BAD_NUMBER, F.get(text_array(names), first_bad - 1)),
     }
     judged = parts.withColumn("reason", reason).withColumns(faults)
+    fields = (f"{value} AS `{name}`" for name, value in values.items())
     return judged.selectExpr("* EXCEPT (_parts, _numbers)", *fields)
 
 
@@ -69,9 +81,12 @@ def is_valid() -> Column:
     return F.col("reason").isNull()
 
 
-def valid_records(lines: DataFrame, labelled: bool | Column) -> DataFrame:
-    """The envelope and the 42 fields of every valid line."""
-    return parse_lines(lines, labelled).where(is_valid()).select(*envelope_of(lines), *FIELDS)
+def valid_records(
+    lines: DataFrame, labelled: bool | Column, layout: Layout = CONNECTIONS
+) -> DataFrame:
+    """The envelope and the fields of every valid line."""
+    records = parse_lines(lines, labelled, layout).where(is_valid())
+    return records.select(*envelope_of(lines), *layout.names)
 
 
 def rejected_lines(lines: DataFrame, labelled: bool | Column) -> DataFrame:
@@ -80,36 +95,57 @@ def rejected_lines(lines: DataFrame, labelled: bool | Column) -> DataFrame:
     return rejected.select(*envelope_of(lines), *FAULT_COLUMNS, "line")
 
 
-@contextmanager
-def _sift(
+def _needed_by_either(
     parsed: DataFrame, envelope: Sequence[str], columns: Sequence[str]
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+) -> DataFrame:
     rejected_text = F.when(~is_valid(), F.col("line")).alias("line")
-    with cached(parsed.select(*envelope, *columns, *FAULT_COLUMNS, rejected_text)) as kept:
-        # Writers that started together on an empty cache would each parse the lines themselves.
-        kept.count()
-        yield (
-            kept.where(is_valid()).select(*envelope, *columns),
-            kept.where(~is_valid()).select(*envelope, *FAULT_COLUMNS, "line"),
-        )
+    return parsed.select(*envelope, *columns, *FAULT_COLUMNS, rejected_text)
 
 
-def split_lines(lines: DataFrame) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
-    """Yield ``valid_records`` and ``rejected_lines`` from a single pass over labelled lines."""
-    return _sift(parse_lines(lines, labelled=True), envelope_of(lines), FIELDS)
+def _sorted(rows: DataFrame, valid: Column, envelope: Sequence[str], columns: Sequence[str]) -> Sorted:
+    return Sorted(
+        rows.where(valid).select(*envelope, *columns),
+        rows.where(~valid).select(*envelope, *FAULT_COLUMNS, "line"),
+    )
+
 
+def route_lines(
+    parsed: DataFrame, envelope: Sequence[str], columns: Sequence[str], path: str
+) -> Sorted:
+    """Store parsed lines by one write, in ``<path>/route=records`` or ``<path>/route=quarantine``.
 
+    So each line is parsed once, and nothing is cached or shuffled. An earlier run's table at the
+    path is replaced. Returns both routes as stored.
+    """
+    route = F.when(is_valid(), RECORDS).otherwise(QUARANTINE)
+    rows = _needed_by_either(parsed, envelope, columns).withColumn(ROUTE, route)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=ROUTE)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _sorted(stored, F.col(ROUTE) == RECORDS, envelope, columns)
+
+
+def split_lines(lines: DataFrame, path: str, layout: Layout = CONNECTIONS) -> Sorted:
+    """``route_lines`` for labelled lines, with all of their fields."""
+    return route_lines(parse_lines(lines, True, layout), envelope_of(lines), layout.names, path)
+
+
+@contextmanager
 def sift_lines(
     lines: DataFrame,
     enrich: Callable[[DataFrame], DataFrame],
     wanted: Column,
     columns: Sequence[str],
-) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
-    """Yield ``(records, rejects)`` from a single pass over lines that need no label.
+    layout: Layout = CONNECTIONS,
+) -> Iterator[Sorted]:
+    """Yield the records and the rejects from a single pass over lines that need no label.
 
     ``enrich`` adds columns, such as a score, and must tolerate the null fields of invalid lines.
     Only the ``wanted`` records are kept, with their envelope and ``columns``, so a detector holds
     its alerts rather than all of the traffic.
     """
-    relevant = enrich(parse_lines(lines, labelled=False)).where(~is_valid() | wanted)
-    return _sift(relevant, envelope_of(lines), columns)
+    relevant = enrich(parse_lines(lines, False, layout)).where(~is_valid() | wanted)
+    with cached(_needed_by_either(relevant, envelope_of(lines), columns)) as kept:
+        # Writers that started together on an empty cache would each parse the lines themselves.
+        kept.count()
+        yield _sorted(kept, is_valid(), envelope_of(lines), columns)

@@ -6,31 +6,36 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.functions.records import ALERT_TEMPLATE, alert_message, is_flagged
+from flowguard.functions.records import alert_message, is_flagged
+from flowguard.models.calibration import Calibration
 from flowguard.models.examples import BINARY_TARGET
-from flowguard.models.forest import Forest
-from flowguard.models.store import Scorer, load_model
-from flowguard.operators.parsing import sift_lines, valid_records
+from flowguard.models.store import Scorer, layout_of, load_model
+from flowguard.models.voting import Ensemble
+from flowguard.operators.parsing import parse_lines, route_lines, sift_lines, valid_records
 from flowguard.plans.load import quarantine
-from flowguard.schema import CATEGORICAL, LABEL
-from flowguard.sources.lines import LineSource
+from flowguard.schema import LABEL
+from flowguard.sources.lines import LineSource, envelope_of
 from flowguard.sources.workspace import write_table
 
-# What an alert holds beside the envelope of its line.
-ALERT_SCHEMA = (
-    "protocol_type string, service string, flag string, "
-    "score double, predicted string, message string"
-)
+
+def alert_schema(model: Scorer) -> str:
+    """What an alert of this model holds beside the envelope of its line."""
+    signature = "".join(f"`{name}` string, " for name in layout_of(model).categorical)
+    return f"{signature}score double, predicted string, message string"
 
 
 @contextmanager
 def judge_lines(
-    lines: DataFrame, model: Scorer, template: str = ALERT_TEMPLATE
+    lines: DataFrame, model: Scorer, template: str | None = None
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield one alert per flagged line, and the rejected lines. Labels are not needed."""
-    columns = (*CATEGORICAL, "score", "predicted")
-    with sift_lines(lines, model.transform, is_flagged(), columns) as (flagged, rejects):
-        yield flagged.withColumn("message", alert_message(template)), rejects
+    """Yield one alert per flagged line, and the rejected lines.
+
+    The lines are read by the model's own layout, and need no label.
+    """
+    layout = layout_of(model)
+    columns = (*layout.categorical, "score", "predicted")
+    with sift_lines(lines, model.transform, is_flagged(), columns, layout) as (flagged, rejects):
+        yield flagged.withColumn("message", alert_message(template, layout)), rejects
 
 
 def detect(
@@ -38,7 +43,7 @@ def detect(
     model_path: str,
     source: LineSource | str,
     output: str,
-    template: str = ALERT_TEMPLATE,
+    template: str | None = None,
     limit: int | None = None,
 ) -> DataFrame:
     """Write and return ``<output>/alerts``, with invalid lines in ``<output>/quarantine``.
@@ -54,14 +59,34 @@ def detect(
         return write_table(alerts, f"{output}/alerts")
 
 
-def score_records(records: DataFrame, model: Scorer, output: str) -> DataFrame:
+def score_lines(
+    spark: SparkSession, model_path: str, source: LineSource | str, output: str
+) -> DataFrame:
+    """Return the verdict on every valid line, flagged or not, beside its categoricals.
+
+    Lines are read by the model's own layout. They are stored in ``<output>/verdicts``, with the
+    invalid ones in its ``route=quarantine``.
+    """
+    model, lines = load_model(spark, model_path), LineSource.of(source).read(spark)
+    layout = layout_of(model)
+    judged = model.transform(parse_lines(lines, False, layout))
+    columns = (*layout.categorical, "score", "predicted")
+    return route_lines(judged, envelope_of(lines), columns, f"{output}/verdicts").records
+
+
+def score_records(
+    records: DataFrame, model: Scorer, output: str, calibration: Calibration | None = None
+) -> DataFrame:
     """Write and return ``<output>/predictions``: every typed record, whole, with its verdict.
 
-    A deployed forest also gives its version and the attack family.
+    A deployed forest also gives its version and the attack family, and a ``calibration`` of the
+    model adds the ``probability`` of an attack.
     """
     scored = model.transform(records)
-    if isinstance(model, Forest):
+    if isinstance(model, Ensemble):
         scored = model.name_families(scored).select("*", model.version_column())
+    if calibration:
+        scored = calibration.transform(scored)
     return write_table(scored, f"{output}/predictions")
 
 

@@ -5,19 +5,15 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowguard.models.examples import training_set
 from flowguard.models.fitting import fit_classifier
 from flowguard.models.kinds import Settings, kind_named
 from flowguard.models.store import require_unused, save_model
 from flowguard.operators.parsing import valid_records
-from flowguard.schema import FIELDS
 from flowguard.sources.lines import LineSource
 from flowguard.sources.workspace import local_table, materialize
 
-_COPIES_PER_ROW = 10_000
-
 
 @dataclass(frozen=True)
 class RunRecord:
@@ -38,25 +34,11 @@ class RunRecord:
         return cls(**json.loads(spark.read.text(f"{model_path}/run").first()[0]))
 
 
-def _keyed_by_content(lines: DataFrame) -> DataFrame:
-    """The valid records, told apart by a hash of their ``content`` and their number as a ``copy``.
-
-    Ids would tie the fit to file names. Copies are counted and then dealt out again in portions,
-    so that a record which makes up much of the data is not numbered by one task.
-    """
-    counted = valid_records(lines, labelled=True).groupBy(*FIELDS).agg(F.count("*").alias("copies"))
-    firsts = F.expr(f"explode(sequence(1L, copies, {_COPIES_PER_ROW}L))")
-    copies = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_ROW - 1}, copies)))")
-    portions = counted.withColumn("first", firsts).hint("rebalance")
-    keyed = portions.select(F.xxhash64(*FIELDS).alias("content"), copies.alias("copy"), *FIELDS)
-    return materialize(keyed, "keyed-records")
-
-
 def _fit(
     lines: DataFrame, kind: str, settings: Settings, seed: int, partitions: int
 ) -> tuple[PipelineModel, RunRecord]:
-    records = _keyed_by_content(lines)
-    with training_set(records, ["content", "copy"], seed=seed, partitions=partitions) as training:
+    records = materialize(valid_records(lines, labelled=True), "records")
+    with training_set(records, seed=seed, partitions=partitions) as training:
         model = fit_classifier(training, kind_named(kind), settings).pipeline()
     return model, RunRecord(kind, settings, seed, partitions, training.size)
 

@@ -7,7 +7,7 @@ from flowguard.operators.parsing import split_lines
 from flowguard.operators.screening import attack_chi_square, with_size_buckets
 from flowguard.plans.load import quarantine
 from flowguard.sources.lines import LineSource
-from flowguard.sources.workspace import write_table
+from flowguard.sources.workspace import scratch_folder, write_table
 
 
 def screen_features(
@@ -18,7 +18,8 @@ def screen_features(
     Every distinct value is a category, unless ``bucket_sizes`` groups durations and byte counts
     by order of magnitude. Invalid lines go to ``<output>/quarantine``.
     """
-    with split_lines(LineSource.of(source).read(spark)) as (records, rejects):
+    with scratch_folder(spark, "screened-lines") as folder:
+        records, rejects = split_lines(LineSource.of(source).read(spark), folder)
         tests = attack_chi_square(with_size_buckets(records) if bucket_sizes else records)
         stored, _ = run_concurrently(
             spark,

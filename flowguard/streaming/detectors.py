@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowguard.concurrency import run_concurrently
-from flowguard.functions.records import ALERT_TEMPLATE, is_flagged
+from flowguard.functions.records import is_flagged
 from flowguard.functions.times import utc_date
-from flowguard.models.forest import Forest
 from flowguard.models.store import load_model
+from flowguard.models.voting import Ensemble
 from flowguard.operators.parsing import parse_lines
-from flowguard.plans.detect import ALERT_SCHEMA, judge_lines
+from flowguard.plans.detect import alert_schema, judge_lines
 from flowguard.schema import CATEGORICAL, RECORD_SCHEMA
 from flowguard.sources import files
 from flowguard.sources.tables import BATCH
@@ -25,10 +25,11 @@ class Detector(StreamJob):
     It judges each line by itself and keeps no state, so a redelivered message alerts again.
     """
 
-    def __init__(self, stream: Stream, model_path: str, template: str = ALERT_TEMPLATE) -> None:
+    def __init__(self, stream: Stream, model_path: str, template: str | None = None) -> None:
         self.model, self.template = load_model(stream.spark, model_path), template
         super().__init__(stream)
-        self.alerts = stream.append_table("alerts", f"{self.envelope_schema}, {ALERT_SCHEMA}")
+        schema = f"{self.envelope_schema}, {alert_schema(self.model)}"
+        self.alerts = stream.append_table("alerts", schema)
 
     def process(self, lines: DataFrame, batch: int) -> None:
         with judge_lines(lines, self.model, self.template) as (alerts, rejects):
@@ -69,7 +70,7 @@ class FamilyDetector(MessageJob):
 
     columns = (*CATEGORICAL, "family", "votes")
 
-    def __init__(self, stream: Stream, forest: Forest) -> None:
+    def __init__(self, stream: Stream, forest: Ensemble) -> None:
         super().__init__(stream)
         self.forest = forest
         schema = (
@@ -92,7 +93,7 @@ class FamilyDetector(MessageJob):
         return self.alerts.read()
 
 
-def _verdict_of(forest: Forest) -> Column:
+def _verdict_of(forest: Ensemble) -> Column:
     return F.struct(forest.version_column(), "score", "predicted")
 
 
@@ -110,7 +111,7 @@ class RolloverDetector(MessageJob):
     columns = ("period", "model_version", "score", "waiting_line")
 
     def __init__(
-        self, stream: Stream, forest: Forest, cutover: datetime, successor: Forest | None = None
+        self, stream: Stream, forest: Ensemble, cutover: datetime, successor: Ensemble | None = None
     ) -> None:
         if cutover.tzinfo is None:
             raise ValueError("the cutover needs a time zone")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from flowguard.concurrency import run_concurrently
 from flowguard.functions.times import period_start
+from flowguard.layout import CONNECTIONS, Layout
 from flowguard.operators.parsing import FAULT_SCHEMA, sift_lines
 from flowguard.sources import files
 from flowguard.sources.lines import FEED_SCHEMA, LineSource
@@ -37,6 +38,10 @@ class Stream:
     def append_table(self, name: str, schema: str, partition: str | None = None) -> AppendTable:
         return AppendTable(self.spark, f"{self.output}/{name}", schema, partition)
 
+    def require_messages(self) -> None:
+        if LineSource.of(self.source).is_text:
+            raise ValueError("plain text has no message ids; this job needs the feed as Parquet")
+
     def claim_output(self) -> None:
         """Refuse a new checkpoint for old output: it would count, and replace, batches from 0."""
         marker = f"{self.output}/_started"
@@ -61,6 +66,16 @@ class StreamJob(ABC):
         self.quarantine = stream.append_table(
             "quarantine", f"{self.envelope_schema}, {FAULT_SCHEMA}, line string"
         )
+        self._logs: list[LogTable] = []
+
+    def log_table(self, name: str, schema: str, **options) -> LogTable:
+        table = LogTable(self.stream.spark, f"{self.stream.output}/{name}", schema, **options)
+        self._logs.append(table)
+        return table
+
+    def superseded(self) -> list[str]:
+        """The paths that the job's tables wrote and have since replaced, which may be expired."""
+        return [path for table in self._logs for path in table.superseded()]
 
     @abstractmethod
     def process(self, lines: DataFrame, batch: int) -> None:
@@ -110,13 +125,12 @@ class MessageJob(StreamJob):
 
     # The columns that ``store`` needs beside the envelope.
     columns: Sequence[str] = ()
+    layout: Layout = CONNECTIONS
 
     def __init__(self, stream: Stream) -> None:
-        if LineSource.of(stream.source).is_text:
-            raise ValueError("plain text has no message ids; this job needs the feed as Parquet")
+        stream.require_messages()
         super().__init__(stream)
-        schema = "message_id bigint, receipt bigint"
-        self._seen = LogTable(stream.spark, f"{stream.output}/seen", schema, order="receipt")
+        self._seen = self.log_table("seen", "message_id bigint, receipt bigint", order="receipt")
 
     def enrich(self, records: DataFrame) -> DataFrame:
         """Add columns, such as a model's verdict."""
@@ -131,8 +145,9 @@ class MessageJob(StreamJob):
         """Write the messages that no earlier batch has delivered."""
 
     def process(self, lines: DataFrame, batch: int) -> None:
+        sifted = sift_lines(lines, self.enrich, self.wanted(), self.columns, self.layout)
         with (
-            sift_lines(lines, self.enrich, self.wanted(), self.columns) as (messages, rejects),
+            sifted as (messages, rejects),
             cached(self._first_deliveries(messages, batch)) as fresh,
         ):
             fresh.count()

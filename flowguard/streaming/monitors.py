@@ -20,7 +20,7 @@ from flowguard.functions.times import (
     period_start,
     utc_date,
 )
-from flowguard.models.store import Scorer
+from flowguard.models.store import Scorer, layout_of
 from flowguard.operators.sketches import (
     merge_group,
     merged_quantile_sketch,
@@ -28,8 +28,7 @@ from flowguard.operators.sketches import (
     sketch_percentiles,
 )
 from flowguard.operators.vocabulary import with_unseen_values
-from flowguard.schema import CATEGORICAL, LABEL
-from flowguard.sources.tables import LogTable
+from flowguard.schema import CATEGORICAL
 from flowguard.streaming.job import MessageJob, Stream
 
 
@@ -45,8 +44,7 @@ class Monitor(MessageJob):
 
     def __init__(self, stream: Stream) -> None:
         super().__init__(stream)
-        path = f"{stream.output}/{self.name}"
-        self.table = LogTable(stream.spark, path, self.schema, self.fold)
+        self.table = self.log_table(self.name, self.schema, fold=self.fold)
 
     @abstractmethod
     def contributions(self, messages: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ class ModelMonitor(Monitor):
 
     def __init__(self, stream: Stream, model: Scorer) -> None:
         super().__init__(stream)
-        self.model = model
+        self.model, self.layout = model, layout_of(model)
 
     def enrich(self, records: DataFrame) -> DataFrame:
         return self.model.transform(records).withColumn("flagged", is_flagged())
@@ -195,13 +193,16 @@ class LiveAccuracy(ModelMonitor):
 
     name = "live_accuracy"
     schema = "received_date date, tp bigint, fp bigint, tn bigint, fn bigint"
-    columns = ("flagged", LABEL)
+    columns = ("flagged", "attack")
+
+    def enrich(self, records: DataFrame) -> DataFrame:
+        return super().enrich(records).withColumn("attack", is_attack(self.layout))
 
     def wanted(self) -> Column:
-        return F.col(LABEL).isNotNull()
+        return F.col(self.layout.label).isNotNull()
 
     def contributions(self, messages: DataFrame) -> DataFrame:
-        attack, flagged = is_attack(), F.col("flagged")
+        attack, flagged = F.col("attack"), F.col("flagged")
         cells = {
             "tp": attack & flagged,
             "fp": ~attack & flagged,

@@ -63,14 +63,15 @@ def test_text_files_load_and_a_rerun_changes_nothing(spark, captures, tmp_path):
     first = sorted(load_connections(spark, {"train": captures}, output).collect())
     load_connections(spark, {"train": captures}, output)
 
-    stored = spark.read.parquet(f"{output}/connections").select(*first[0].asDict())
+    table = spark.read.parquet(f"{output}/lines")
+    stored = table.where("route = 'records'").select(*first[0].asDict())
     assert sorted(stored.collect()) == first
     assert sorted((row.file_name, row.labels) for row in first) == [
         ("monday.txt", "normal"),
         ("monday.txt", "normal"),
         ("tuesday.txt", "smurf"),
     ]
-    rejects = spark.read.parquet(f"{output}/quarantine").collect()
+    rejects = table.where("route = 'quarantine'").collect()
     assert sorted((row.reason, row.line) for row in rejects) == [
         ("blank", ""),
         ("too_few_fields", "0,tcp"),
@@ -90,7 +91,7 @@ def test_line_ids_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
     assert [row.line_id - whole[0].line_id for row in whole] == [int(row.line) for row in whole]
 
 
-def test_loading_and_screening_parse_each_line_once(spark, tmp_path, monkeypatch):
+def test_loading_and_screening_parse_each_line_once_and_cache_nothing(spark, tmp_path, monkeypatch):
     reads = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -100,10 +101,16 @@ def test_loading_and_screening_parse_each_line_once(spark, tmp_path, monkeypatch
 
     lines = local_table(spark, enumerate([line(), "broken", line()]), "line_id bigint, line string")
     monkeypatch.setattr(LineSource, "read", lambda *_: lines.mapInArrow(counted, lines.schema))
+    for method in ("persist", "cache"):
+        monkeypatch.setattr(type(lines), method, None)
     assert load_connections(spark, {"train": "any"}, str(tmp_path)).count() == 2
     assert reads.value == 3
     screen_features(spark, "any", str(tmp_path))
     assert reads.value == 6
+    lines = lines.where("line != 'broken'")
+    assert load_connections(spark, {"train": "any"}, str(tmp_path), strict=True).count() == 2
+    assert reads.value == 8
+    assert not list(tmp_path.glob("lines/*/route=quarantine"))
 
 
 def test_strict_mode_keeps_the_evidence_and_loads_nothing(spark, captures, tmp_path):
