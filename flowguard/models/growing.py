@@ -95,33 +95,62 @@ class Slots:
         winners = winners[_starts(nodes[winners])]
         return Splits(np.where(best > 0, slots[winners], NO_SPLIT), count, total)
 
+    def left_side(self, histogram: Histogram, split: int) -> tuple[int, int]:
+        """The rows that a split sends left and their sum, from the histogram of node 0 alone."""
+        slots = histogram.cells
+        is_left = slots == split if self.is_category[split] else slots <= split
+        is_left &= self.features[slots] == self.features[split]
+        return histogram.counts[is_left].sum(), histogram.sums[is_left].sum()
+
     def goes_right(self, slots: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
         own = slots[rows, self.features[splits]]
         return np.where(self.is_category[splits], own != splits, own > splits)
 
+    def _of_nodes(self, histogram: Histogram, is_wanted: np.ndarray, first: int = 0) -> Histogram:
+        """The filled cells of the wanted nodes, which are numbered anew from ``first``."""
+        cells, counts, sums = histogram
+        kept = np.flatnonzero(is_wanted[cells >> self._slot_bits] & (counts > 0))
+        shifts = first - np.cumsum(~is_wanted) << self._slot_bits
+        cells = cells[kept]
+        return Histogram(cells + shifts[cells >> self._slot_bits], counts[kept], sums[kept])
+
     def grow(
         self, slots: np.ndarray, residuals: np.ndarray, is_training: np.ndarray, levels: int
     ) -> np.ndarray:
-        """Grow a tree on the training rows, and give every row the mean residual of its leaf."""
-        means = np.empty(len(slots))
+        """Grow a tree on the training rows, and give every row the mean residual of its leaf.
+
+        Of two siblings only the smaller is counted, and the other is what their parent has left.
+        """
+        means, histogram = np.zeros(len(slots)), None
         rows, nodes = np.arange(len(slots)), np.zeros(len(slots), np.int64)
+        width = 1
         for level in range(levels, -1, -1):
             own_nodes, own_rows = nodes[is_training[rows]], rows[is_training[rows]]
-            own = residuals[own_rows]
-            node_means = np.bincount(own_nodes, own) / np.bincount(own_nodes)
+            own, sizes = residuals[own_rows], np.bincount(own_nodes, minlength=width)
+            node_means = np.bincount(own_nodes, own, width) / np.maximum(sizes, 1)
             means[rows] = node_means[nodes]
-            is_mixed = np.bincount(own_nodes, own != node_means[own_nodes]) > 0
+            is_mixed = np.bincount(own_nodes, own != node_means[own_nodes], width) > 0
             if not level or not is_mixed.any():
                 break
-            numbers, mixed = np.cumsum(is_mixed) - 1, is_mixed[own_nodes]
-            counted = numbers[own_nodes[mixed]], slots[own_rows[mixed]], own[mixed]
-            histogram = self.histogram(*counted)
-            splits = np.full(len(is_mixed), NO_SPLIT)
-            splits[is_mixed] = self.best_splits(histogram).slots
+            if histogram is None:
+                histogram, order = self.histogram(own_nodes, slots[own_rows], own), [0]
+            else:
+                smaller = np.arange(0, width, 2) + (sizes[1::2] < sizes[::2])
+                counted = own_nodes == smaller[own_nodes >> 1]
+                parents = own_nodes[counted] >> 1
+                part = self.histogram(parents, slots[own_rows[counted]], own[counted])
+                places = np.searchsorted(histogram.cells, part.cells)
+                histogram.counts[places] -= part.counts
+                histogram.sums[places] -= part.sums
+                rest = self._of_nodes(histogram, is_mixed[smaller ^ 1])
+                part = self._of_nodes(part, is_mixed[smaller], is_mixed[smaller ^ 1].sum())
+                histogram = Histogram(*map(np.concatenate, zip(rest, part)))
+                order = np.concatenate([smaller ^ 1, smaller])
+                order = order[is_mixed[order]]
+            splits, children = np.full(width, NO_SPLIT), np.zeros(width, np.int64)
+            width = 2 * len(order)
+            splits[order], children[order] = self.best_splits(histogram).slots, range(0, width, 2)
             goes_on = splits[nodes] != NO_SPLIT
             rows, nodes = rows[goes_on], nodes[goes_on]
-            if not len(rows):
-                break
-            children = 2 * (np.cumsum(splits != NO_SPLIT) - 1)
             nodes = children[nodes] + self.goes_right(slots, rows, splits[nodes])
         return means

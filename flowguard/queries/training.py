@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowguard.concurrency import map_concurrently
 from flowguard.functions.literals import text_array
 from flowguard.functions.records import alert_message, is_flagged
+from flowguard.layout import CONNECTIONS, Field, Layout
 from flowguard.models import inspection, kinds, tuning
 from flowguard.models.examples import BINARY_TARGET, Target, TrainingSet, training_set
 from flowguard.models.fitting import fit_classifier, fit_kinds, score_with_each
@@ -21,7 +22,9 @@ from flowguard.models.trees import publish_trees
 from flowguard.operators.metrics import binary_metrics
 from flowguard.operators.parsing import valid_records
 from flowguard.operators.screening import strongest_features
-from flowguard.plans import experiments, reproduce
+from flowguard.plans import experiments, publish, reproduce
+from flowguard.plans.detect import score_lines
+from flowguard.plans.selection import select_classifier
 from flowguard.plans.train import TrainingRun, train, with_settings
 from flowguard.schema import CATEGORICAL, FEATURES, LABEL
 from flowguard.sources.dataset import Dataset
@@ -35,6 +38,18 @@ _log = logging.getLogger(__name__)
 _STARTING_KINDS = (kinds.DECISION_TREE, kinds.LINEAR_SVM, kinds.RANDOM_FOREST, kinds.BOOSTED_TREES)
 _VERDICT = ("actual", "score", "predicted")
 
+# What a sensor that sees only packet headers knows: the signature, sizes and recent traffic.
+HEADER_LAYOUT = Layout(
+    [
+        Field(2, "proto", "categorical"),
+        Field(3, "app", "categorical"),
+        Field(4, "state", "categorical"),
+        Field(8, "fragments", "categorical"),
+        *(field for field in CONNECTIONS.fields if field.position in (1, 5, 6, *range(23, 32))),
+        Field(42, "verdict", "label"),
+    ]
+)
+
 
 def _train_on_lines(data: Dataset, model_name: str, target_name: str, **options) -> TrainingRun:
     folder = new_folder(data.spark, f"train-{model_name}")
@@ -74,6 +89,37 @@ def train_boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned_predictions(spark, data_dir, "gbt")
 
 
+def select_tuned_classifier_job(
+    spark: SparkSession, data_dir: str, journal: str | None = None
+) -> DataFrame:
+    """Tune all four classifiers, save the best for detection, and show each one's time and quality.
+
+    Given the ``journal`` folder of a stopped run, it continues.
+    """
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "selection")
+    sources = data.path("train_lines"), data.path("test_lines")
+    return select_classifier(spark, *sources, f"{folder}/model", journal or f"{folder}/output")
+
+
+def custom_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a forest on the fields of packet headers alone, and judge test lines by its saved form."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "header-model")
+    paths = data.path("train_lines"), None, f"{folder}/model", f"{folder}/training"
+    run = train(spark, "rf", "binary", *paths, tune=False, layout=HEADER_LAYOUT)
+    verdicts = score_lines(spark, f"{folder}/model", data.path("test_lines"), f"{folder}/detection")
+    rows = F.lit(run.metrics["training_rows"]).cast("bigint")
+    return verdicts.drop("file_name").withColumn("training_rows", rows)
+
+
+def publish_deep_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a deep family forest to a copy of the deployed ones, and count each node's records."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "publication")
+    publish.copy_node_table(spark, data.path("forest_nodes"), f"{folder}/nodes")
+    paths = data.path("train_records"), data.path("test_records"), f"{folder}/nodes", folder
+    size = {"num_trees": 40, "max_depth": 30}
+    return publish.publish_forest(spark, *paths, **size, taxonomy=data.taxonomy()).traffic
+
+
 def train_family_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and save a random forest that names attack families, and predict the held-out lines."""
     data = Dataset(spark, data_dir)
@@ -290,20 +336,18 @@ def challenge_deployed_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.withColumn("is_deployed", F.col("model_version") < version)
 
 
-def _coefficients(data: Dataset, kind: kinds.Kind) -> DataFrame:
-    with _training_records(data) as training:
-        weights = inspection.linear_weights(training, data.complete("train_records"), kind)
-    return weights.select("term", "weight", "objective")
-
-
 def svm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The converged linear SVM's weights by feature name."""
-    return _coefficients(Dataset(spark, data_dir), kinds.LINEAR_SVM)
+    """The linear SVM's weights by feature name, provably within half a percent of the optimum."""
+    with _training_records(Dataset(spark, data_dir)) as training:
+        return inspection.svm_weights(training).select("term", "weight", "objective")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converged elastic-net logistic regression's sparse weights by feature name."""
-    return _coefficients(Dataset(spark, data_dir), kinds.LOGISTIC_REGRESSION)
+    data = Dataset(spark, data_dir)
+    with _training_records(data) as training:
+        weights = inspection.logistic_weights(training, data.complete("train_records"))
+    return weights.select("term", "weight", "objective")
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from flowguard.models import kinds
 from flowguard.models.examples import training_set
 from flowguard.models.fitting import fit_classifier
-from flowguard.models.inspection import linear_weights
+from flowguard.models.inspection import logistic_weights
 from flowguard.models.store import load_model, save_model
 from flowguard.models.trees import publish_trees
 from flowguard.operators.labels import BinaryLabeler, FamilyLabeler
@@ -38,23 +38,12 @@ def captures(tmp_path_factory):
     return str(folder / "train"), str(folder / "test")
 
 
-@pytest.fixture(scope="module")
-def numbered(captures):
-    """The same lines with fixed ids. Those of text follow its path, and so would the folds."""
-
-    def number(path: Path) -> str:
-        rows = [(n, path.name, text) for n, text in enumerate(path.read_text().split("\n"))]
-        return building.write_rows(path.with_suffix(".parquet"), "train_lines", rows)
-
-    return [number(Path(path)) for path in captures]
-
-
 @pytest.mark.parametrize("target", ["binary", "multi"])
 @pytest.mark.parametrize("name", kinds.KINDS)
-def test_every_kind_trains_on_both_targets(spark, numbered, tmp_path, name, target):
+def test_every_kind_trains_on_both_targets(spark, captures, tmp_path, name, target):
     model_path, output, grid = str(tmp_path / "model"), tmp_path / "output", SMALL_GRIDS[name]
 
-    run = train(spark, name, target, *numbered, model_path, str(output), grid=grid)
+    run = train(spark, name, target, *captures, model_path, str(output), grid=grid)
 
     predictions = run.predictions.collect()
     assert len(predictions) == 202
@@ -69,13 +58,15 @@ def test_every_kind_trains_on_both_targets(spark, numbered, tmp_path, name, targ
 
     stored = {table.name: str(table) for table in output.iterdir()}
     assert dict(spark.read.parquet(stored["metrics"]).collect()) == run.metrics
-    assert spark.read.parquet(stored["quarantine"]).count() == 2
+    assert run.metrics["tuning_seconds"] > 0
+    lines = spark.read.parquet(stored["lines"])
+    assert lines.where("route = 'quarantine'").count() == 2
     candidates = spark.read.parquet(stored["candidates"]).collect()
     (best,) = (row for row in candidates if row.is_best)
     assert len(candidates) == len(kinds.candidates(grid))
     assert best.mean_score == max(row.mean_score for row in candidates)
 
-    unlabelled = spark.read.parquet(f"{stored['connections']}/data_set=test").drop("labels")
+    unlabelled = lines.where("data_set = 'test' AND route = 'records'").drop("labels")
     again = load_model(spark, model_path).transform(unlabelled)
     assert sorted(again.select("line_id", "score", "predicted").collect()) == sorted(
         (row.line_id, row.score, row.predicted) for row in predictions
@@ -118,6 +109,19 @@ def test_test_lines_do_not_influence_the_model(spark, captures, tmp_path):
     assert scores[0] == scores[1]
 
 
+def test_moved_and_reordered_text_gives_the_same_search_and_model(spark, captures, tmp_path):
+    (moved := tmp_path / "moved").mkdir()
+    texts = sorted(Path(captures[0]).read_text().split("\n"))
+    for part in range(3):
+        (moved / f"part-{part}").write_text("\n".join(texts[part::3]))
+    runs = []
+    for name, source in (("here", captures[0]), ("there", str(moved))):
+        paths = str(tmp_path / name / "model"), str(tmp_path / name / "output")
+        run = train(spark, "rf", "binary", source, captures[1], *paths, grid={"num_trees": (3,)})
+        runs.append((run.search, sorted(run.predictions.select("line_id", "score").collect())))
+    assert runs[0] == runs[1]
+
+
 def test_labelled_messages_are_added_once_and_teach_vocabulary(spark, captures, tmp_path):
     now = building.START
     labelled = [(number, 1, now, now, line(service="gopher")) for number in (1, 2, 2)]
@@ -146,7 +150,7 @@ def test_training_copes_with_one_class_and_scoring_with_incomplete_records(spark
 def test_weights_learnt_from_one_class_are_finite_and_load_again(spark, tmp_path, label, verdict):
     records = records_table(spark, [record(hot=float(n), labels=label) for n in range(20)])
     with training_set(records, ["record_id"]) as training:
-        weights = linear_weights(training, records, kinds.LOGISTIC_REGRESSION)
+        weights = logistic_weights(training, records)
     assert all(math.isfinite(row.weight) and row.objective == 0 for row in weights.collect())
     weights.write.parquet(path := str(tmp_path / "terms"))
     scored = load_model(spark, path).transform(records)

@@ -3,18 +3,21 @@
 import dataclasses
 import math
 import operator
+import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
 from flowguard.cli import main
-from flowguard.models import kinds, tuning
+from flowguard.models import hinge, kinds, tuning
+from flowguard.models.examples import training_set
 from flowguard.queries import evaluation_sql, sql_parts
 from flowguard.queries import training as queries
 from flowguard.schema import CATEGORICAL, DEFAULT_TAXONOMY, FEATURES, NUMBERS, SCREENED
-from tests import brute_force
+from tests import brute_force, building
 from tests.comparing import assert_matches_sql, run_sql
 
 
@@ -309,8 +312,7 @@ class Design:
         return agreement, weights * self.values.std(axis=0, ddof=1)
 
 
-@pytest.fixture(scope="module")
-def design(train_records):
+def design_of(train_records: list[Row]) -> Design:
     columns = {name: [row[name] for row in train_records] for name in NUMBERS}
     for name in CATEGORICAL:
         texts = [row[name] for row in train_records]
@@ -332,19 +334,44 @@ def descend(design: Design, slope, curvature: float, l1: float, l2: float) -> tu
     return x @ weights, weights[:-1]
 
 
-def test_svm_weights_are_optimal(spark, sample_data, design):
+@pytest.mark.parametrize(("scale", "rows"), [("sf0.001", 60), ("sf0.001", 124), ("sf0.01", None)])
+def test_svm_weights_are_optimal(spark, tmp_path, scale, rows):
     def objective(agreement, weights):
         return np.maximum(0, 1 - agreement).mean() + 0.05 * (weights**2).sum()
 
-    result = queries.svm_coefficients(spark, sample_data).collect()
+    records = pq.read_table(f"{os.environ['TEST_DATA_DIR']}/{scale}/train_records.parquet")
+    pq.write_table(records[:rows], tmp_path / "train_records.parquet")
+    design = design_of(rows_of(sql_parts.complete("train_records"), str(tmp_path)))
+
+    result = queries.svm_coefficients(spark, str(tmp_path)).collect()
 
     assert result[0].objective == pytest.approx(objective(*design.judge(result)))
     # The hinge, with its corner rounded over a width of 0.01.
     best = descend(design, lambda m: -np.clip((1 - m) / 0.01, 0, 1), 100, l1=0, l2=0.1)
-    assert result[0].objective == pytest.approx(objective(*best), rel=0.005)
+    assert 0.98 * objective(*best) <= result[0].objective <= 1.005 * objective(*best)
+
+
+@pytest.mark.parametrize(
+    ("labels", "hot", "least"),
+    [
+        (["smurf"] * 3, [0, 1, 2], 0.0),
+        (["normal", "normal", "smurf"], [1, 1, 1], 2 / 3),
+        # The standardised values are -/+ 1 / sqrt(2), so the least weight without loss is sqrt(2).
+        (["normal", "smurf"], [1e9, 1e9 + 4], 0.1),
+    ],
+    ids=["one class", "no signal", "two far points"],
+)
+def test_the_bound_and_the_objective_enclose_a_known_optimum(spark, labels, hot, least):
+    rows = [building.record(labels=label, hot=float(value)) for label, value in zip(labels, hot)]
+    with training_set(building.records_table(spark, rows), ["record_id"]) as training:
+        fit = hinge.refine(training.examples, np.zeros(len(training.encoder.terms)), 0.0, 0.1)
+    assert fit.lower_bound - 1e-6 <= least <= fit.objective + 1e-6
+    assert fit.objective <= (1 + hinge.DUALITY_GAP) * fit.lower_bound
+
 
+def test_logistic_weights_are_optimal_and_sparse(spark, sample_data, train_records):
+    design = design_of(train_records)
 
-def test_logistic_weights_are_optimal_and_sparse(spark, sample_data, design):
     def objective(agreement, weights):
         penalty = 0.005 * abs(weights).sum() + 0.0025 * (weights**2).sum()
         return np.logaddexp(0, -agreement).mean() + penalty

@@ -1,11 +1,14 @@
 import dataclasses
+import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from flowguard.models import kinds, lockstep, tuning
+from flowguard.models import kinds, lockstep, nesting, tuning
+from flowguard.models.binning import learn_binnings
 from flowguard.models.examples import BINARY_TARGET, Target, training_set
 from flowguard.models.fitting import fit_classifier
 from flowguard.models.nesting import with_nested_scores
@@ -28,8 +31,8 @@ def training(records):
 def nested_scores(training, head, sizes) -> np.ndarray:
     """Indexed by example, size and class."""
     folder = new_folder(training.spark, "nested")
-    rows = with_nested_scores(head, training.examples, sizes, "nested", folder).orderBy("record_id")
-    return np.array([row.nested for row in rows.collect()])
+    (rows,) = with_nested_scores([head], [training.examples], sizes, "nested", folder)
+    return np.array([row.nested for row in rows.orderBy("record_id").collect()])
 
 
 def own_scores(training, classifier) -> np.ndarray:
@@ -59,9 +62,43 @@ def test_a_nested_model_equals_the_one_fitted_at_that_size(training, kind, sizes
         assert nested[:, position] == pytest.approx(own_scores(training, classifier))
 
 
+def test_a_deep_tree_is_cut_without_a_single_task_or_a_hot_leaf(spark, monkeypatch, capsys):
+    # Half of the rows share one leaf, and the others need a level for every few of them.
+    rng = np.random.default_rng(2)
+    rows = [building.record(land=1.0)] * 300 + [
+        building.record(labels=label, **{name: rng.random() for name in NUMERICAL[:3]})
+        for label in ["normal", "smurf"] * 150
+    ]
+    written, sizes = nesting.write_table, (3, 9, 14, 30)
+
+    def explain_and_write(table, path):
+        table.explain()
+        return written(table, path)
+
+    monkeypatch.setattr(nesting, "write_table", explain_and_write)
+    monkeypatch.setattr("flowguard.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    with training_set(building.records_table(spark, rows), ["record_id"]) as training:
+        fitted = [fit_classifier(training, kinds.DECISION_TREE, {"max_depth": n}) for n in sizes]
+        (head,), folder = fitted[-1].heads, new_folder(spark, "nested")
+        assert head.depth > 14
+        (scored,) = with_nested_scores([head], [training.examples], sizes, "nested", folder)
+        nested = np.array([row.nested for row in scored.orderBy("record_id").collect()])
+        for position, classifier in enumerate(fitted):
+            assert nested[:, position] == pytest.approx(own_scores(training, classifier))
+        scored.explain()
+    plans = capsys.readouterr().out
+    assert "_salt" in plans and not re.search("Coalesce 1|SinglePartition|Python|InArrow", plans)
+
+
 def lockstep_scores(training, candidates, **options) -> list:
-    folder = new_folder(training.spark, "lockstep")
-    return sorted(lockstep.held_out_scores(training, candidates, 2, folder, **options).collect())
+    folder, found = new_folder(training.spark, "lockstep"), []
+    boosting = lockstep.Boosting(training, candidates, 2, folder, **options)
+    boosting.resume(0)
+    for rounds in range(1, max(settings["rounds"] for settings in candidates) + 1):
+        boosting.add_round()
+        rows = boosting.held_out_scores(candidates).collect()
+        found += [row for row in rows if candidates[row.candidate]["rounds"] == rounds]
+    return sorted(found)
 
 
 def test_lockstep_boosting_equals_mllib_where_both_have_the_same_bins(spark):
@@ -88,8 +125,7 @@ def test_lockstep_bin_borders_come_from_every_example(spark):
     number = F.col("record_id").cast("double")
     rows = rows.withColumns({"src_bytes": number, "hot": F.when(number < 60, number).otherwise(60)})
     with training_set(rows, ["record_id"]) as training:
-        candidates = kinds.candidates({"rounds": (1,), "max_depth": (1,), "max_bins": (4, 64)})
-        few, many = (model.binning for model in lockstep._plan_models(training, candidates, 1))
+        few, many = learn_binnings(training, (4, 64)).values()
         places = {term.feature: place for place, term in enumerate(training.encoder.terms)}
     assert few.borders[places["src_bytes"]].tolist() == [2999.5, 5999.5, 8999.5]
     assert many.borders[places["hot"]].tolist() == [value + 0.5 for value in range(60)]
@@ -99,9 +135,47 @@ def test_lockstep_trees_do_not_depend_on_how_much_a_task_grows(training, monkeyp
     candidates = kinds.candidates({"rounds": (2,), "max_depth": (0, 2, 12), "max_bins": (5, 70)})
     whole = lockstep_scores(training, candidates)
     assert len(whole) == len(candidates) * training.size
-    assert lockstep_scores(training, candidates, subtree_rows=200) == whole
-    monkeypatch.setattr(lockstep, "MAX_BROADCAST_SPLITS", 0)
-    assert lockstep_scores(training, candidates) == whole
+    assert lockstep_scores(training, candidates, subtree_rows=100) == whole
+    monkeypatch.setattr(lockstep, "MAX_CROWN_NODES", 70)
+    assert lockstep_scores(training, candidates, subtree_rows=300) == whole
+
+
+def test_sharing_the_finest_bins_changes_no_candidates_scores(training):
+    candidates = kinds.candidates({"max_bins": (5, 7), "rounds": (1,), "max_depth": (9,)})
+    together = [row for row in lockstep_scores(training, candidates) if row.candidate == 0]
+    assert together == lockstep_scores(training, candidates[:1])
+
+
+def test_the_full_boosted_grid_stores_each_examples_features_once(training, tmp_path):
+    candidates = kinds.candidates(kinds.BOOSTED_TREES.grid)
+    boosting = lockstep.Boosting(training, candidates, 5, str(tmp_path))
+    boosting.resume(0)
+    boosting.add_round()
+    blocks = [row for path in tmp_path.rglob("*.parquet") for row in pq.read_table(path).to_pylist()]
+    assert sum(len(block["margins"]) for block in blocks) == 250 * 8 * training.size
+    assert sum(len(block["content"]) for block in blocks) <= (3 + 2 * 41) * training.size
+
+
+def test_a_boosted_search_stopped_after_round_7_resumes_at_round_8(training, monkeypatch, tmp_path):
+    grid, add_round, added = {"rounds": (5, 9), "max_depth": (1, 4)}, lockstep.Boosting.add_round, []
+
+    def search(journal, stop_after=None):
+        def add_or_stop(boosting):
+            if boosting.rounds == stop_after:
+                raise InterruptedError
+            add_round(boosting)
+            added.append(boosting.rounds)
+
+        added.clear()
+        monkeypatch.setattr(lockstep.Boosting, "add_round", add_or_stop)
+        return tuning.cross_validate(training, kinds.BOOSTED_TREES, grid, 2, journal)
+
+    stopwatch = tuning.Journal(str(tmp_path), training, kinds.BOOSTED_TREES, 2).stopwatch
+    with pytest.raises(InterruptedError):
+        search(str(tmp_path), stop_after=7)
+    before, resumed = stopwatch.seconds(), search(str(tmp_path))
+    assert added == [8, 9] and 0 < before < stopwatch.seconds()
+    assert resumed == search(None) and added == list(range(1, 10))
 
 
 def test_a_fit_does_not_depend_on_the_number_of_cores(records, monkeypatch):
