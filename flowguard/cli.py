@@ -4,18 +4,25 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowguard.layout import CONNECTIONS, Layout
+from flowguard.models.calibration import read_calibration
 from flowguard.models.examples import DEFAULT_SEED
 from flowguard.models.forest import newest_forest
 from flowguard.models.kinds import KINDS
 from flowguard.models.store import load_model
+from flowguard.plans.calibrate import calibrate
 from flowguard.plans.detect import detect, score_records
 from flowguard.plans.load import load_connections
+from flowguard.plans.publish import copy_node_table, publish_forest
 from flowguard.plans.screen import screen_features
+from flowguard.plans.selection import CONTENDERS, select_classifier
 from flowguard.plans.train import train
 from flowguard.queries import (
     detection,
@@ -31,7 +38,7 @@ from flowguard.schema import DEFAULT_TAXONOMY
 from flowguard.session import build_session
 from flowguard.sources.dataset import read_taxonomy
 from flowguard.sources.lines import CAPTURE_SCHEMA, FEED_SCHEMA, FORMATS, LineSource
-from flowguard.streaming import detectors, monitors
+from flowguard.streaming import delivery, detectors, monitors, retention
 from flowguard.streaming.job import DEFAULT_FILES_PER_BATCH, Stream, StreamJob
 
 _MODEL_MONITORS = {
@@ -41,7 +48,7 @@ _MODEL_MONITORS = {
     "accuracy": monitors.LiveAccuracy,
     "quantiles": monitors.ScoreQuantiles,
 }
-_STREAM_JOBS = ("alerts", "families", *_MODEL_MONITORS, "load", "unseen")
+_STREAM_JOBS = ("alerts", "deliver", "store", "families", *_MODEL_MONITORS, "load", "unseen")
 _QUERY_OPTIONS = {
     "journal": (str, "a search's finished candidates; name it again to resume"),
     "report": (str, "a folder for the query's side tables"),
@@ -65,10 +72,18 @@ def _source(options: argparse.Namespace, path: str | None, schema: str = CAPTURE
     return LineSource(path, options.format, schema) if path else None
 
 
+def _layout(path: str) -> Layout:
+    return Layout.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def _taxonomy(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
+    return read_taxonomy(spark, options.taxonomy) if options.taxonomy else DEFAULT_TAXONOMY
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = {"train": options.train, "test": options.test}
     captures = {name: _source(options, path) for name, path in paths.items() if path}
-    load_connections(spark, captures, options.output, options.strict)
+    load_connections(spark, captures, options.output, options.strict, options.layout)
 
 
 def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,16 +101,52 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         _source(options, options.test),
         options.model,
         options.output,
-        taxonomy=read_taxonomy(spark, options.taxonomy) if options.taxonomy else DEFAULT_TAXONOMY,
+        taxonomy=_taxonomy(spark, options),
         tune=not options.no_tuning,
         grid=options.grid,
         labelled_feed=options.feed and LineSource(options.feed, "parquet", FEED_SCHEMA),
         seed=options.seed,
         partitions=options.partitions,
+        layout=options.layout,
     )
     print(json.dumps({"settings": run.search and run.search.best.settings, **run.metrics}))
 
 
+def _select(spark: SparkSession, options: argparse.Namespace) -> None:
+    select_classifier(
+        spark,
+        _source(options, options.train),
+        _source(options, options.test),
+        options.model,
+        options.output,
+        model_names=options.kinds,
+        grids=options.grids,
+        seed=options.seed,
+        layout=options.layout,
+    ).show(truncate=False)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.copy_of:
+        copy_node_table(spark, options.copy_of, options.nodes)
+    version, weighted_f1, _ = publish_forest(
+        spark,
+        options.train,
+        options.test,
+        options.nodes,
+        options.output,
+        num_trees=options.trees,
+        max_depth=options.depth,
+        taxonomy=_taxonomy(spark, options),
+        seed=options.seed,
+    )
+    print(json.dumps({"model_version": version, "weighted_f1": weighted_f1}))
+
+
+def _calibrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    calibrate(spark.read.parquet(options.input), load_model(spark, options.model), options.output)
+
+
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     source = _source(options, options.input)
     alerts = detect(spark, options.model, source, options.output, limit=options.limit)
@@ -104,16 +155,29 @@ def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     records = spark.read.parquet(options.input)
-    score_records(records, load_model(spark, options.model), options.output)
+    calibration = options.calibration and read_calibration(spark, options.calibration)
+    score_records(records, load_model(spark, options.model), options.output, calibration)
 
 
-def _stream_job(stream: Stream, name: str, model_path: str | None) -> StreamJob:
+def _sender(spark: SparkSession, options: argparse.Namespace) -> delivery.Sender:
+    if options.sender:
+        return pkgutil.resolve_name(options.sender)
+    return delivery.SpoolSender(spark, f"{options.output}/spool")
+
+
+def _stream_job(stream: Stream, options: argparse.Namespace) -> StreamJob:
+    name, model_path = options.job, options.model
     if name == "load":
         return detectors.FeedLoader(stream)
     if not model_path:
         raise ValueError(f"the job {name!r} needs --model")
     if name == "alerts":
         return detectors.Detector(stream, model_path)
+    if name == "deliver":
+        sender = _sender(stream.spark, options)
+        return delivery.AlertCourier(stream, model_path, sender, options.tries, options.pause)
+    if name == "store":
+        return retention.AlertStore(stream, model_path, options.keep_days)
     if name == "families":
         return detectors.FamilyDetector(stream, newest_forest(stream.spark, model_path))
     if name == "unseen":
@@ -124,9 +188,12 @@ def _stream_job(stream: Stream, name: str, model_path: str | None) -> StreamJob:
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     source = _source(options, options.input, FEED_SCHEMA)
     stream = Stream(spark, source, options.output, options.checkpoint)
-    job = _stream_job(stream, options.job, options.model)
+    job = _stream_job(stream, options)
     job.start(options.interval, options.files_per_batch).awaitTermination()
-    job.result().show()
+    if options.superseded:
+        sys.stdout.writelines(f"{path}\n" for path in job.superseded())
+    else:
+        job.result().show()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -164,21 +231,37 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("target", help="'binary' for normal or attack; any other word for families")
     fit.add_argument("--test", metavar="PATH", help="held-out lines to judge the model on")
     fit.add_argument("--feed", metavar="PATH", help="a feed whose labelled messages are added")
-    fit.add_argument("--taxonomy", metavar="PATH", help="a Parquet table of label and family")
     fit.add_argument("--grid", type=json.loads, help='such as {"num_trees": [10, 50]}')
     fit.add_argument("--no-tuning", action="store_true", help="fit the starting settings")
-    fit.add_argument("--seed", type=int, default=DEFAULT_SEED)
     fit.add_argument("--partitions", type=int, help="of the training set; default: by its size")
 
-    alert = command("detect", _detect, "Raise alerts on a capture.", "model", "input", "output")
+    labelled = "train", "test", "output"
+    select = command("select", _select, "Tune several kinds and save the best.", "model", *labelled)
+    select.add_argument("--kinds", nargs="+", choices=KINDS, default=CONTENDERS)
+    select.add_argument("--grids", type=json.loads, help='such as {"rf": {"num_trees": [10, 50]}}')
+
+    publish = command("publish", _publish, "Add a forest to a node table.", "nodes", *labelled)
+    publish.add_argument("--copy-of", metavar="PATH", help="start --nodes as a copy of this table")
+    publish.add_argument("--trees", type=int, default=40)
+    publish.add_argument("--depth", type=int, default=30)
+
+    applied = "model", "input", "output"
+    command("calibrate", _calibrate, "Learn a model's probabilities from records.", *applied)
+    alert = command("detect", _detect, "Raise alerts on a capture.", *applied)
     alert.add_argument("--limit", type=int, help="judge only so many lines, as a trial")
-    command("score", _score, "Score a Parquet table of typed records.", "model", "input", "output")
+    score = command("score", _score, "Score a Parquet table of typed records.", *applied)
+    score.add_argument("--calibration", metavar="PATH", help="add probabilities by this one")
 
     follow = command("follow", _follow, "Run a streaming job.", "input", "output", "checkpoint")
     follow.add_argument("job", choices=_STREAM_JOBS)
     follow.add_argument("--model", metavar="PATH", help="a saved model; for 'unseen', a vocabulary")
     follow.add_argument("--interval", help="such as '1 minute'; without it, stop after the backlog")
     follow.add_argument("--files-per-batch", type=int, default=DEFAULT_FILES_PER_BATCH)
+    follow.add_argument("--sender", metavar="MODULE:NAME", help="default: files in <output>/spool")
+    follow.add_argument("--tries", type=int, default=delivery.MAX_TRIES, help="for each alert")
+    follow.add_argument("--pause", type=float, default=1.0, help="seconds before a second try")
+    follow.add_argument("--keep-days", type=int, default=retention.KEEP_DAYS, help="in detail")
+    follow.add_argument("--superseded", action="store_true", help="list the paths that may expire")
 
     query = command("query", _query, "Run a ready-made query on a data set.", "data")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
@@ -186,7 +269,15 @@ def _parser() -> argparse.ArgumentParser:
     for name, (value_type, purpose) in _QUERY_OPTIONS.items():
         query.add_argument(f"--{name}", type=value_type, help=purpose)
 
-    for reads_lines in (load, screen, fit, alert, follow):
+    for fits in (fit, select, publish):
+        fits.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    for names_families in (fit, publish):
+        names_families.add_argument("--taxonomy", metavar="PATH", help="Parquet of label and family")
+    for reads_labels in (load, fit, select):
+        reads_labels.add_argument(
+            "--layout", type=_layout, default=CONNECTIONS, help="a JSON file that names the fields"
+        )
+    for reads_lines in (load, screen, fit, select, alert, follow):
         reads_lines.add_argument(
             "--format", choices=FORMATS, help="default: parquet if the path ends so, else text"
         )

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.functions.records import is_flagged
+from flowguard.models.examples import BINARY_TARGET
 from flowguard.models.forest import newest_forest, oldest_and_newest
 from flowguard.models.linear import read_linear_model
 from flowguard.operators.parsing import valid_records
+from flowguard.plans.calibrate import calibrate
 from flowguard.plans.detect import detect, score_records, trial_run
 from flowguard.plans.rescore import AlertHistory
 from flowguard.schema import CATEGORICAL
@@ -43,6 +45,16 @@ def score_with_saved_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("record_id", "score AS margin", "predicted")
 
 
+def calibrate_saved_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test record's margin, and its chance of being an attack by the training records."""
+    data, path = Dataset(spark, data_dir), new_folder(spark, "calibration")
+    model = read_linear_model(spark, data.path("svm_terms"))
+    calibration = calibrate(data.table("train_records"), model, path)
+    scored = model.transform(BINARY_TARGET.with_actual(data.complete("test_records")))
+    shown = "record_id", "actual", "score AS margin", "probability"
+    return calibration.transform(scored).selectExpr(*shown)
+
+
 def rescore_alerts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest forest's alerts on the feed, as the newest confirms, adds to or withdraws them."""
     data = Dataset(spark, data_dir)

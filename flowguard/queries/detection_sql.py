@@ -2,6 +2,7 @@
 
 from flowguard.queries.sql_parts import (
     BINARY_CLASS,
+    IS_ATTACK,
     MESSAGE,
     MESSAGES,
     NEWEST,
@@ -43,3 +44,28 @@ SELECT message_id, sensor_id, max(score) FILTER (model_version = {OLDEST}) AS ol
        CASE WHEN new_score <= 0.5 THEN 'withdrawn' WHEN old_score <= 0.5 THEN 'added'
             ELSE 'confirmed' END AS status
 FROM scored GROUP BY message_id, sensor_id HAVING greatest(old_score, new_score) > 0.5"""
+
+# A margin's value is the greatest, over all stretches of margins that start at or before it, of
+# the least share of attacks that such a stretch can have if it ends at or after it.
+CALIBRATED_MARGINS = f"""
+WITH points AS (
+    SELECT margin, count(*) AS n, count(*) FILTER ({IS_ATTACK}) AS hits,
+           sum(n) OVER (ORDER BY margin)::BIGINT AS all_n,
+           sum(hits) OVER (ORDER BY margin)::BIGINT AS all_hits
+    FROM {margins(complete("train_records"), "record_id")} GROUP BY margin),
+rises AS (
+    SELECT *, hits / n > coalesce(lag(hits / n) OVER (ORDER BY margin), -1) AS may_start,
+           hits / n < coalesce(lead(hits / n) OVER (ORDER BY margin), 2) AS may_end
+    FROM points),
+ends AS (
+    SELECT margin, max(least) AS chance FROM (
+        SELECT b.margin, min((b.all_hits - a.all_hits + a.hits) / (b.all_n - a.all_n + a.n))
+                             OVER (PARTITION BY a.margin ORDER BY b.margin DESC) AS least
+        FROM rises a JOIN rises b ON a.margin <= b.margin WHERE a.may_start AND b.may_end)
+    GROUP BY margin),
+knots AS (SELECT p.margin, chance FROM points p ASOF JOIN ends e ON p.margin <= e.margin)
+SELECT record_id, {BINARY_CLASS} AS actual, t.margin,
+       coalesce(a.chance + (b.chance - a.chance) * (t.margin - a.margin)
+                           / nullif(b.margin - a.margin, 0), a.chance, b.chance) AS probability
+FROM {margins(complete("test_records"), "record_id")} t
+ASOF LEFT JOIN knots a ON t.margin >= a.margin ASOF LEFT JOIN knots b ON t.margin <= b.margin"""

@@ -3,26 +3,41 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowguard.models.forest import Forest, newest_forest, oldest_and_newest
+from flowguard.models.forest import newest_forest, oldest_and_newest
 from flowguard.models.linear import read_linear_model
+from flowguard.models.voting import Ensemble
 from flowguard.queries.features import category_vocabulary
 from flowguard.schema import CATEGORICAL
 from flowguard.sources.dataset import Dataset
+from flowguard.sources.lines import FEED_SCHEMA
 from flowguard.sources.workspace import new_folder
-from flowguard.streaming import detectors, monitors
+from flowguard.streaming import delivery, detectors, monitors, retention
 from flowguard.streaming.job import Stream
 
 ROLLOVER_TIME = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
 
+class _PatchySender(delivery.SpoolSender):
+    """A recipient for drills: it never takes every hundredth id, and every tenth only on a retry."""
+
+    _refused: int | None = None
+
+    def __call__(self, message_id: int, text: str) -> None:
+        if message_id % 100 == 0 or (message_id % 10 == 0 and message_id != self._refused):
+            self._refused = message_id
+            raise ConnectionError("the recipient is not available")
+        super().__call__(message_id, text)
+
+
 def _new_stream(spark: SparkSession, data_dir: str) -> Stream:
     folder = new_folder(spark, "stream")
     feed = Dataset(spark, data_dir).path("feed_lines")
     return Stream(spark, feed, f"{folder}/output", f"{folder}/checkpoint")
 
 
-def _deployed_forest(spark: SparkSession, data_dir: str) -> Forest:
+def _deployed_forest(spark: SparkSession, data_dir: str) -> Ensemble:
     return newest_forest(spark, Dataset(spark, data_dir).path("forest_nodes"))
 
 
@@ -33,6 +48,31 @@ def detect_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select("message_id", "sensor_id", "captured_at", *CATEGORICAL, "message")
 
 
+def deliver_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of sending each alert to a recipient that often fails, beside what it received."""
+    sender = _PatchySender(spark, new_folder(spark, "spool"))
+    model_path, stream = Dataset(spark, data_dir).path("forest_nodes"), _new_stream(spark, data_dir)
+    log = delivery.AlertCourier(stream, model_path, sender, max_tries=3).catch_up()
+    received = sender.accepted(spark).distinct().withColumnRenamed("text", "delivered")
+    return log.drop("last_error").join(received, "message_id", "left")
+
+
+def alert_store_upkeep_job(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Alerts of the last seven days and daily counts of the earlier ones, after several restarts.
+
+    The stored feed reaches the detector in so many parts as there are ``runs``, each with late and
+    redelivered messages, and every run ends with upkeep.
+    """
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "alert-store")
+    feed = spark.read.schema(FEED_SCHEMA).parquet(data.path("feed_lines"))
+    stream = Stream(spark, f"{folder}/inbox.parquet", f"{folder}/output", f"{folder}/checkpoint")
+    for run in range(runs):
+        arrived = feed.where(F.pmod(F.xxhash64("message_id"), F.lit(runs)) == run)
+        arrived.write.mode("append").parquet(stream.source)
+        stored = retention.AlertStore(stream, data.path("forest_nodes"), keep_days=7).catch_up()
+    return stored
+
+
 def stream_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message once, as a typed connection."""
     return detectors.FeedLoader(_new_stream(spark, data_dir)).catch_up().drop("received_date")

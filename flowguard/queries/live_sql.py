@@ -23,6 +23,21 @@ DELIVERY_ALERTS = f"""{_WITH_JUDGED}
 SELECT message_id, sensor_id, captured_at, {SIGNATURE}, {MESSAGE} AS message
 FROM judged JOIN (SELECT message_id FROM feed_lines) USING (message_id) WHERE flagged"""
 
+DELIVERY_LOG = f"""{_WITH_JUDGED}
+SELECT message_id, sensor_id, {MESSAGE} AS message,
+       CASE WHEN message_id % 100 = 0 THEN 'failed' ELSE 'sent' END AS status,
+       CASE WHEN message_id % 100 = 0 THEN 3 WHEN message_id % 10 = 0 THEN 2 ELSE 1 END AS attempts,
+       CASE WHEN status = 'sent' THEN message END AS delivered
+FROM judged WHERE flagged"""
+
+ALERT_STORE = f"""{_WITH_JUDGED}
+SELECT received_at::DATE AS received_date, sensor_id,
+       CASE WHEN received_at::DATE > latest - 7 THEN message_id END AS message_id,
+       count(*) AS alerts, max(score) AS max_score
+FROM judged JOIN (SELECT message_id, max(received_at) OVER ()::DATE AS latest FROM {FEED})
+     USING (message_id)
+WHERE flagged GROUP BY 1, 2, 3"""
+
 TYPED_MESSAGES = f"""
 SELECT message_id, sensor_id, captured_at, received_at, {names(FIELDS)} FROM {MESSAGES}"""
 

@@ -26,7 +26,7 @@ def test_train_detect_and_follow(spark, tmp_path, capsys):
     run("detect --model {0}/model --input {0}/captures --output {0}/trial --limit 40")
     run("follow alerts --model {0}/model --input {0}/captures --output {0}/live --checkpoint {0}/c")
     run("load --train {0}/captures --output {0}/loaded --strict")
-    run("score --model {0}/model --input {0}/loaded/connections --output {0}/scored")
+    run("score --model {0}/model --input {0}/loaded/lines/*/route=records --output {0}/scored")
     assert "serror_rate" in run("screen --input {0}/captures --output {0}/screen --bucket-sizes")
 
     batch, live, scored = (

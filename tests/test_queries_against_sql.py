@@ -58,8 +58,11 @@ STATEMENTS = {
     detection.detect_trial_run: detection_sql.TRIAL_VERDICTS,
     detection.score_with_saved_forest: detection_sql.FOREST_PREDICTIONS,
     detection.score_with_saved_svm: detection_sql.LINEAR_PREDICTIONS,
+    detection.calibrate_saved_svm: detection_sql.CALIBRATED_MARGINS,
     detection.rescore_alerts_merge: detection_sql.RESCORED_ALERTS,
     live.detect_stream_job: live_sql.DELIVERY_ALERTS,
+    live.deliver_alerts_job: live_sql.DELIVERY_LOG,
+    live.alert_store_upkeep_job: live_sql.ALERT_STORE,
     live.stream_load_feed: live_sql.TYPED_MESSAGES,
     live.stream_family_alerts: live_sql.FAMILY_ALERTS,
     live.stream_model_rollover: live_sql.ROLLOVER_ALERTS,

@@ -15,7 +15,7 @@ from flowguard.queries import live, live_sql, sql_parts
 from flowguard.queries.features import category_vocabulary
 from flowguard.schema import CATEGORICAL
 from flowguard.sources.lines import FEED_SCHEMA, LineSource
-from flowguard.streaming import detectors, monitors
+from flowguard.streaming import delivery, detectors, monitors, retention
 from flowguard.streaming.job import Stream
 from tests import building
 from tests.building import attack_line, line
@@ -250,3 +250,47 @@ def test_output_cannot_be_continued_with_a_new_checkpoint(spark, stream, tmp_pat
 def test_jobs_that_need_message_ids_refuse_text(spark, tmp_path):
     with pytest.raises(ValueError, match="no message ids"):
         detectors.FeedLoader(Stream(spark, "captures", str(tmp_path / "a"), str(tmp_path / "b")))
+
+
+def test_each_alert_is_sent_once_and_tried_at_most_so_often(stream, deliveries, odd_data, tmp_path):
+    calls, model_path = tmp_path / "calls", f"{odd_data}/forest_nodes.parquet"
+    calls.mkdir()
+
+    def sender(message_id, text):
+        """Accepts an alert once it has refused it as often as its id leaves over by 5."""
+        with open(calls / str(message_id), "a") as tries:
+            tries.write("x")
+        if (calls / str(message_id)).stat().st_size <= message_id % 5:
+            raise TimeoutError("made-up outage")
+
+    log = run_with_interruptions(
+        stream, deliveries, lambda: delivery.AlertCourier(stream, model_path, sender, max_tries=4)
+    ).collect()
+
+    alerts = run_sql(f"SELECT DISTINCT * FROM ({live_sql.DELIVERY_ALERTS})", odd_data).to_pylist()
+    expected = [(alert["message_id"], alert["sensor_id"], alert["message"]) for alert in alerts]
+    assert sorted(row[:3] for row in log) == sorted(expected)
+    tried = {int(path.name): path.stat().st_size for path in calls.iterdir()}
+    assert tried == {row.message_id: row.attempts for row in log}
+    for row in log:
+        refusals = row.message_id % 5
+        assert (row.status, row.attempts) == (("sent", refusals + 1) if refusals < 4 else ("failed", 4))
+        assert row.last_error == ("TimeoutError('made-up outage')" if refusals else None)
+    assert_each_invalid_line_is_quarantined_once(stream, odd_data)
+
+
+def test_the_alert_store_folds_expired_days_and_loses_no_count(stream, deliveries, odd_data):
+    model_path = f"{odd_data}/forest_nodes.parquet"
+    stored = run_with_interruptions(
+        stream, deliveries, lambda: retention.AlertStore(stream, model_path, 2, upkeep_batches=2)
+    )
+    assert_matches_sql(stored, live_sql.ALERT_STORE.replace("latest - 7", "latest - 2"), odd_data)
+    rows = stored.collect()
+    assert {row.message_id is None for row in rows} == {True, False}
+    assert_each_invalid_line_is_quarantined_once(stream, odd_data)
+
+    much_later = building.START + timedelta(days=30)
+    deliver(stream, [(9_999, 1, None, much_later, "even a broken line moves the clock")])
+    later = retention.AlertStore(stream, model_path, 2).catch_up().collect()
+    assert all(row.message_id is None for row in later)
+    assert sum(row.alerts for row in later) == sum(row.alerts for row in rows)
