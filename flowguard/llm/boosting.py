@@ -103,7 +103,7 @@ def fit_boosted_trees(
     Boosting stops early once no split helps. Without examples every probability is one half.
     """
     totals = examples.agg(F.sum("size"), F.sum("positives")).first()
-    size, positives = (total or 0 for total in totals)
+    size, positives = (float(total or 0) for total in totals)
     model = BoostedTrees(math.log((positives + 1) / (size - positives + 1)))
     for _ in range(trees):
         tree = _grow(examples.withColumn("chance", model.probability()), features, depth, rate)

@@ -79,10 +79,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page. The URLs that the rules decide teach the model for the others."""
+    """Allow or block each page. The URLs that the rules decide teach the model for the others.
+
+    Such labels say little about other sites, so the model blocks only at odds of over four to one.
+    """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     model = url_filter.train(url_filter.apply_rules(pages, URL_RULES))
-    judged = url_filter.judge(pages, model, URL_RULES)
+    judged = url_filter.judge(pages, model, URL_RULES, threshold=0.8)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
 
 

@@ -1,6 +1,11 @@
 """Allow or block URLs by rules, and by boosted trees on lexical features where no rule fits.
 
-Everything here is DataFrame and SQL expressions: judging a URL takes no join and no Python.
+Beside the URL's own shape, the trees see what the labels say about each of its suffixes, such as its
+host or its top-level domain. Those counts are an exact table. A training URL must not see its own
+label in them, and the trees must learn what to do about a suffix that they have never met. So each
+example is shown once per kind of suffix, with all URLs that share that suffix left out of the counts.
+
+Everything here is DataFrame and SQL expressions, with no Python in the tasks.
 """
 
 import string
@@ -11,18 +16,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.functions.literals import text_literal
+from flowguard.functions.literals import number_literal, text_literal
 from flowguard.functions.planning import with_column_once
 from flowguard.llm.boosting import BoostedTrees, fit_boosted_trees
-from flowguard.llm.corpus import scratch
+from flowguard.llm.corpus import scratch, store
+from flowguard.operators import lookup
 
 ALLOW, BLOCK = "allow", "block"
 # The rules become part of the query plan.
 MAX_RULES = 10_000
-# Suffixes share this many counters by their hash, which keeps the model's size fixed.
-SUFFIX_SLOTS = 1_024
 _LEVELS = 32
-_PRIOR_URLS = 10
+_PRIOR_URLS = 2
+# A suffix is held out together with the others of its fold.
+_FOLDS = 4
+_BYTES_PER_COUNT = 8
 
 _URL_PARTS = "://([^/?#]*)([^?#]*)"
 
@@ -53,10 +60,11 @@ _LEXICAL_FEATURES = {
 _SUFFIXES = {
     "top_domain": "substring_index(host, '.', -1)",
     "site": "substring_index(host, '.', -2)",
+    "full_host": "host",
     "section": "concat(substring_index(host, '.', -1), substring_index(path, '/', 2))",
     "extension": "regexp_extract(path, '[.]([^./]*)$')",
 }
-FEATURES = (*_LEXICAL_FEATURES, *(f"{name}_block_rate" for name in _SUFFIXES))
+FEATURES = (*_LEXICAL_FEATURES, *(f"{name}_evidence" for name in _SUFFIXES))
 
 
 class Rule(NamedTuple):
@@ -73,9 +81,13 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``block_rates`` gives, per kind of suffix and slot, how much of it was blocked."""
+    """``suffixes`` has the ``allowed`` and ``blocked`` URLs of each ``kind`` and ``suffix``.
+
+    ``weights`` say how much one URL of either class counts, so that the classes weigh the same.
+    """
 
-    block_rates: dict[str, list[int]]
+    suffixes: DataFrame
+    weights: tuple[float, float]
     trees: BoostedTrees
 
 
@@ -110,59 +122,115 @@ def apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _with_features(urls: DataFrame, *keep: str) -> DataFrame:
-    """The lexical features and the slots of the suffixes, from ``url``, ``host`` and ``path``."""
+    """The lexical features and the suffixes, from ``url``, ``host`` and ``path``."""
     address = urls.withColumn("address", F.coalesce(F.col("url").cast("string"), F.lit("")))
     lexical = (f"int({sql}) AS {name}" for name, sql in _LEXICAL_FEATURES.items())
-    slots = (f"int(pmod(xxhash64({sql}), {SUFFIX_SLOTS})) AS {n}" for n, sql in _SUFFIXES.items())
-    return address.selectExpr(*keep, *lexical, *slots)
+    return address.selectExpr(*keep, *lexical, *(f"{sql} AS {n}" for n, sql in _SUFFIXES.items()))
 
 
-def _with_block_rates(rows: DataFrame, block_rates: dict[str, list[int]]) -> DataFrame:
-    return rows.withColumns(
-        {
-            f"{name}_block_rate": F.expr(f"array({', '.join(map(str, rates))})[{name}]")
-            for name, rates in block_rates.items()
-        }
-    )
+def _hold_outs() -> str:
+    """SQL for the numbers of the hold-outs that leave a row out: one per kind of suffix."""
+    own = (f"{n * _FOLDS} + pmod(hash({name}), {_FOLDS})" for n, name in enumerate(_SUFFIXES))
+    return f"array({', '.join(own)})"
+
 
+def _count_suffixes(examples: DataFrame) -> DataFrame:
+    """Each suffix's URLs of either class, and in ``*_outside`` those that each hold-out leaves."""
+    rows = examples.withColumn("own", F.expr(_hold_outs()))
+    sums = []
+    for name in ("allowed", "blocked"):
+        outside = (
+            f"sum(if(own[{number // _FOLDS}] = {number}, 0, {name}))"
+            for number in range(len(_SUFFIXES) * _FOLDS)
+        )
+        sums += [f"sum({name}) AS {name}", f"array({', '.join(outside)}) AS {name}_outside"]
+    suffixes = rows.unpivot(["own", "allowed", "blocked"], list(_SUFFIXES), "kind", "suffix")
+    return suffixes.groupBy("kind", "suffix").agg(*map(F.expr, sums))
 
-def _block_rates(examples: DataFrame) -> dict[str, list[int]]:
-    """Each suffix's share of blocked URLs, drawn towards the overall share while it is rare."""
-    slots = examples.select("size", "positives", F.posexplode(F.array(*_SUFFIXES)))
-    counts = slots.groupBy("pos", "col").agg(F.sum("size"), F.sum("positives")).collect()
-    overall = (sum(row[3] for row in counts) + 1) / (sum(row[2] for row in counts) + 2)
-    rates = [[round(_LEVELS * overall)] * SUFFIX_SLOTS for _ in _SUFFIXES]
-    for kind, slot, size, blocked in counts:
-        share = (blocked + _PRIOR_URLS * overall) / (size + _PRIOR_URLS)
-        rates[kind][slot] = round(_LEVELS * share)
-    return dict(zip(_SUFFIXES, rates))
+
+def _with_counts(rows: DataFrame, suffixes: DataFrame, numbers: int) -> DataFrame:
+    """Add each ``<kind>_counts`` from a table with so many ``numbers`` to a row, or null.
+
+    A kind is broadcast if its measured size allows. Any other is joined with a salt, so that the
+    URLs of a dominant suffix are split, whether or not the table knows it.
+    """
+    size = F.sum(F.octet_length("suffix") + _BYTES_PER_COUNT * (numbers + 4))
+    sizes = dict(suffixes.groupBy("kind").agg(size).collect())
+    joined = salted = lookup.with_salt(rows, "identity")
+    for kind in _SUFFIXES:
+        counts = F.struct(*suffixes.columns[2:]).alias(f"{kind}_counts")
+        entries = suffixes.where(F.col("kind") == kind).select(F.col("suffix").alias(kind), counts)
+        if sizes.get(kind, 0) <= lookup.MAX_BROADCAST_BYTES:
+            joined = joined.join(F.broadcast(entries), kind, "left")
+        else:
+            wanted = lookup.salted_entries(salted, entries, kind)
+            joined = joined.join(wanted, [kind, lookup.SALT], "left")
+    return joined
+
+
+def _with_evidence(rows: DataFrame, weights: tuple[float, float], ending: str = "") -> DataFrame:
+    """Add each suffix's log-odds of being blocked, which are 0 if it is unknown and small if rare."""
+
+    def evidence(kind: str) -> Column:
+        allowed, blocked = (
+            f"({_PRIOR_URLS} + {number_literal(weight)} * nvl({kind}_counts.{name}{ending}, 0))"
+            for name, weight in zip(("allowed", "blocked"), weights)
+        )
+        return F.expr(f"int(2 * log2({blocked} / {allowed}))")
+
+    return rows.withColumns({f"{kind}_evidence": evidence(kind) for kind in _SUFFIXES})
+
+
+def _held_out_examples(counted: DataFrame, suffixes: DataFrame, weights: tuple) -> DataFrame:
+    """Every example once per hold-out that leaves it out, with equal ones counted together."""
+    rows = counted.withColumn("identity", F.xxhash64(*counted.columns))
+    views = _with_counts(rows, suffixes, 2 + 2 * len(_SUFFIXES) * _FOLDS)
+    views = views.withColumn("hold_out", F.explode(F.expr(_hold_outs())))
+    allowed, blocked = (
+        (F.sum(name) * weight / len(_SUFFIXES)).cast("decimal(24, 6)")
+        for name, weight in zip(("allowed", "blocked"), weights)
+    )
+    alike = _with_evidence(views, weights, "_outside[hold_out]").groupBy(*FEATURES)
+    return alike.agg((allowed + blocked).alias("size"), blocked.alias("positives"))
 
 
 def train(labelled: DataFrame, trees: int = 8, depth: int = 3, rate: float = 0.5) -> UrlModel:
     """Fit on all rows of ``url`` and ``verdict``, ignoring those that neither allow nor block.
 
-    Repeated rows count each time. URLs with equal features are counted together before fitting.
+    Repeated rows count each time, and both classes weigh the same however many rows each has.
     """
     known = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
     alike = _with_features(_with_parts(known), "verdict").groupBy(*_LEXICAL_FEATURES, *_SUFFIXES)
-    blocked = F.count_if(F.col("verdict") == BLOCK)
+    blocks = F.col("verdict") == BLOCK
     with scratch(labelled.sparkSession, "url-examples") as keep:
-        counted = keep(alike.agg(F.count("*").alias("size"), blocked.alias("positives")))
-        block_rates = _block_rates(counted)
-        rated = _with_block_rates(counted, block_rates).select("size", "positives", *FEATURES)
-        examples = keep(rated.hint("rebalance"))
-        return UrlModel(block_rates, fit_boosted_trees(examples, FEATURES, trees, depth, rate))
-
-
-def judge(urls: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
+        counted = keep(
+            alike.agg(F.count_if(~blocks).alias("allowed"), F.count_if(blocks).alias("blocked"))
+        )
+        sizes = [size or 0 for size in counted.agg(F.sum("allowed"), F.sum("blocked")).first()]
+        weights = tuple(sum(sizes) / 2 / size if all(sizes) else 1.0 for size in sizes)
+        suffixes = store(_count_suffixes(counted), "url-suffixes")
+        examples = keep(_held_out_examples(counted, suffixes, weights))
+        fitted = fit_boosted_trees(examples, FEATURES, trees, depth, rate)
+    return UrlModel(suffixes.select("kind", "suffix", "allowed", "blocked"), weights, fitted)
+
+
+def features(urls: DataFrame, model: UrlModel) -> DataFrame:
+    """The ``FEATURES`` of each ``url``, beside the whole input ``row``."""
+    rows = _with_parts(urls.select(F.struct("*").alias("row"), "url"))
+    featured = _with_features(rows, "row", "url AS identity")
+    counted = _with_counts(featured, model.suffixes, 2)
+    return _with_evidence(counted, model.weights).select("row", *FEATURES)
+
+
+def judge(
+    urls: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5
+) -> DataFrame:
     """Add the columns of ``apply_rules`` and the model's ``block_chance``.
 
-    Where no rule fits, the ``verdict`` is to block if that chance exceeds one half. Every row is
-    judged by itself, and a null URL is judged as an empty one.
+    Where no rule fits, the ``verdict`` is to block if that chance exceeds the ``threshold``. Every
+    row is judged by itself, and a null URL is judged as an empty one.
     """
-    ruled = apply_rules(urls, rules).drop("block_chance")
-    rows = ruled.select(F.struct("*").alias("row"), "url", "host", "path")
-    featured = _with_block_rates(_with_features(rows, "row"), model.block_rates)
+    featured = features(apply_rules(urls, rules).drop("block_chance"), model)
     scored = featured.select("row.*", model.trees.probability().alias("block_chance"))
-    predicted = F.when(F.col("block_chance") > 0.5, BLOCK).otherwise(ALLOW)
+    predicted = F.when(F.col("block_chance") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", predicted))

@@ -53,11 +53,14 @@ def test_repeated_passages(spark, sample_data, docs):
 def test_url_verdicts_need_no_python_and_follow_the_rules(spark, sample_data):
     result = queries.url_verdicts(spark, sample_data)
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "RDD", "Exchange"))
+    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "RDD", "Exchange hash"))
     rows, urls = result.collect(), read_pairs(sample_data, "pages", "page_id", "url")
     assert sorted(row.page_id for row in rows) == sorted(urls)
     assert all(f"://{row.host}{row.path}" in urls[row.page_id] for row in rows)
-    assert {row.verdict for row in rows if row.rule is None} <= {"allow", "block"}
+    unruled = [row for row in rows if row.rule is None]
+    assert all(row.verdict == ("block" if row.block_chance > 0.8 else "allow") for row in unruled)
+    assert statistics.fmean(row.verdict == "block" for row in unruled) < 0.5
+    assert len({row.block_chance for row in unruled}) > 5
     verdicts = {rule.name: rule.verdict for rule in queries.URL_RULES}
     ruled = [row for row in rows if row.rule]
     assert all(row.verdict == verdicts[row.rule] for row in ruled)
