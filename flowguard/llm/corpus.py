@@ -24,12 +24,14 @@ def text_bytes(name: str = "text") -> Column:
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``: none for a null id, and the greatest text for a repeated one.
 
-    The ids are checked first, so that texts are shuffled only if an id does repeat.
+    Rows that are equal in both go by their other columns as JSON. The ids are checked first, so
+    that texts are shuffled only if an id does repeat.
     """
     known = docs.where(F.col("doc_id").isNotNull())
     if known.groupBy("doc_id").count().where("count > 1").isEmpty():
         return known
-    greatest_first = Window.partitionBy("doc_id").orderBy(F.desc_nulls_last("text"))
+    others = F.to_json(F.struct("*").withField("text", F.lit("")))
+    greatest_first = Window.partitionBy("doc_id").orderBy(F.desc_nulls_last("text"), others.desc())
     place = F.row_number().over(greatest_first).alias("n")
     ranked = known.select(F.struct("*").alias("row"), place)
     return ranked.where("n = 1").select("row.*")

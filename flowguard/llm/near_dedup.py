@@ -6,8 +6,8 @@ common prefix, and its depth is that prefix's length. The depth adapts to each r
 1. Documents with equal shingle sets are represented by the first of them.
 2. A document is compared with the neighbours that share its longest prefixes. Crowded regions are
    thus entered deeply, and a group of any size is joined by a few links per member.
-3. A region of the least depth whose members are now all connected is finished. Any other is opened
-   up: whoever is outside its largest component is compared with all members, in bounded tiles.
+3. A region of the least depth whose members are now all connected is finished. In any other, exact
+   filters on lengths and on the rarest shingles find who could still be linked; see ``candidates``.
 
 No candidate is capped, so a link is missed only if its two documents share no region in any tree.
 See Bawa, Condie and Ganesan, "LSH forest" (2005).
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from flowguard.llm import candidates
 from flowguard.llm.chunks import (
     Chunks,
     Columns,
@@ -41,7 +42,7 @@ from flowguard.operators.lookup import salted_join
 MAX_DEPTH = 8
 # The chance of missing a link whose similarity is exactly the threshold.
 MISS_CHANCE = 1e-5
-STRIPE_SHINGLES = 500_000
+STRIPE_SHINGLES = 100_000
 
 _MOST_TREES = 64
 _NEIGHBOURS = 2
@@ -119,23 +120,30 @@ class _Forest:
         return chunk["doc_id"], [self.shingles(t).tobytes() for t in chunk["text"].to_pylist()]
 
     def _links_in_tile(self, tile: list[tuple]) -> Iterator[tuple[int, int]]:
-        """Links that suffice to join all components that a probe is similar to."""
-        _, components, is_probe, sets = columns_of(tile)
+        """Links that suffice to join all components in which a probe is similar to a target.
+
+        Probes come first and look only ahead, so that no two documents are compared twice.
+        """
+        ordered = sorted(tile, key=lambda member: not member[2])
+        _, components, is_probe, is_target, sets = columns_of(ordered)
+        if not any(is_target):
+            return
         components = np.array(components)
         bounds = np.cumsum([0, *(len(shingles) // 8 for shingles in sets)])
         sizes = np.diff(bounds)
         distinct, numbers = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
         in_probe = np.zeros(len(distinct), bool)
         for probe in np.flatnonzero(is_probe):
-            own, is_apart = components[probe], components != components[probe]
-            if not is_apart.any():
-                return
+            own, first = components[probe], max(probe + 1, is_target.index(True))
+            if not (is_apart := components[first:] != own).any():
+                continue
             held = numbers[bounds[probe] : bounds[probe + 1]]
             in_probe[held] = True
-            shared = np.add.reduceat(in_probe[numbers], bounds[:-1], dtype=np.int64)
+            is_shared, starts = in_probe[numbers[bounds[first] :]], bounds[first:-1] - bounds[first]
             in_probe[held] = False
-            is_linked = is_apart & self.reaches(shared, sizes + sizes[probe] - shared)
-            for other in set(components[is_linked].tolist()):
+            shared = np.add.reduceat(is_shared, starts, dtype=np.int64)
+            is_linked = is_apart & self.reaches(shared, sizes[first:] + sizes[probe] - shared)
+            for other in set(components[first:][is_linked].tolist()):
                 components[components == other] = own
                 yield int(own), other
 
@@ -178,53 +186,13 @@ def _neighbour_tiles(regions: DataFrame) -> DataFrame:
     return chosen.selectExpr(
         "xxhash64(later, earlier) AS tile",
         "stack(2, later, true, earlier, false) AS (doc_id, is_probe)",
-    ).withColumn("component_id", F.col("doc_id"))
-
-
-def _mixed_regions(members: DataFrame, stripe_shingles: int) -> DataFrame:
-    """The regions with several components: the ``largest``, and the stripes to cut them into.
-
-    Regions of different trees often have the same members, and then one stands for all.
-    """
-    parts = members.groupBy("region", "component_id").agg(
-        F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("who")
-    )
-    regions = parts.groupBy("region").agg(
-        F.count("*").alias("components"),
-        F.bit_xor("who").alias("who"),
-        F.max(F.struct("size", "component_id"))["component_id"].alias("largest"),
-        F.ceil(F.sum("size") / stripe_shingles).alias("stripes"),
-        F.ceil((F.sum("size") - F.max("size")) / stripe_shingles).alias("probe_stripes"),
-    )
-    distinct = regions.where("components > 1").groupBy("who", "largest", "stripes", "probe_stripes")
-    return distinct.agg(F.min("region").alias("region"))
-
-
-def _region_tiles(members: DataFrame) -> DataFrame:
-    """A tile holds one stripe of a region's outsiders, as probes, and one of all its members."""
-    striped = members.withColumns(
-        {
-            "own_stripe": F.expr("pmod(xxhash64(doc_id), stripes)"),
-            "own_probes": F.expr(
-                "if(component_id = largest, -1, pmod(hash(doc_id), probe_stripes))"
-            ),
-        }
-    )
-    as_member = "transform(sequence(0L, probe_stripes - 1), p -> array(p, own_stripe))"
-    as_probe = "transform(sequence(0L, stripes - 1), s -> array(own_probes, s))"
-    places = f"array_union({as_member}, if(own_probes < 0, array(), {as_probe}))"
-    return striped.withColumn("place", F.explode(F.expr(places))).selectExpr(
-        "xxhash64(region, place) AS tile",
-        "doc_id",
-        "place[0] = own_probes AS is_probe",
-        "component_id",
-    )
+    ).withColumns({"component_id": F.col("doc_id"), "is_target": ~F.col("is_probe")})
 
 
 def _confirmed_links(tiles: DataFrame, sets: DataFrame, forest: _Forest) -> DataFrame:
-    filled = tiles.join(sets, "doc_id").select("tile", "component_id", "is_probe", "shingles")
-    grouped = filled.repartition("tile").sortWithinPartitions("tile")
-    return map_partitions(grouped, forest.confirm, LINK_SCHEMA)
+    columns = "tile", "component_id", "is_probe", "is_target", "shingles"
+    grouped = tiles.join(sets, "doc_id").select(*columns).repartition("tile")
+    return map_partitions(grouped.sortWithinPartitions("tile"), forest.confirm, LINK_SCHEMA)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -241,9 +209,8 @@ def _link_originals(
     near_links = _confirmed_links(_neighbour_tiles(regions), sets, forest)
     components = connected_components(near_links, keep)
 
-    mixed = keep(_mixed_regions(_with_component(regions, components), stripe_shingles))
-    members = salted_join(regions, mixed, "region", by="doc_id", how="inner")
-    tiles = _region_tiles(_with_component(members, components))
+    members = _with_component(regions, components).withColumnRenamed("region", "bucket")
+    tiles = candidates.tiles(members, sets, forest.similarity, stripe_shingles, keep)
     return connected_components(components.union(_confirmed_links(tiles, sets, forest)), keep)
 
 

@@ -4,10 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowguard.llm import near_dedup, search
 from flowguard.llm.components import connected_components
-from flowguard.llm.corpus import scratch
+from flowguard.llm.corpus import identified, scratch
 from flowguard.sources.workspace import local_table
 from tests.llm import brute_force
 from tests.llm.building import as_table, by_id, edited, prose, with_unruly_rows
@@ -33,6 +34,31 @@ def test_no_link_is_lost_in_a_crowd_at_the_threshold(spark):
     assert [expected[doc_id][1] for doc_id in (901, 902)] == [900, 902]
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    confirm, compared = near_dedup._confirmed_links, []
+
+    def count_and_confirm(tiles, sets, forest):
+        sizes = tiles.groupBy("tile").agg(F.expr("count_if(is_probe) * count_if(is_target) AS n"))
+        compared[-1] += sizes.agg(F.sum("n")).first()[0] or 0
+        return confirm(tiles, sets, forest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", count_and_confirm)
+    for pages in (2_000, 16_000):
+        # Any two share 40 shingles and have 4 to 10 of their own, which leaves them below 85%.
+        own = "concat_ws(' ', transform(sequence(1, 4 + id % 7), n -> concat(id, 'x', n)))"
+        text = F.concat_ws(" ", F.lit(prose(0, 42)), F.expr(own)).alias("text")
+        compared.append(0)
+        docs = spark.range(pages).select(F.col("id").alias("doc_id"), text)
+        assert near_dedup.near_duplicate_groups(docs, 3, 0.85).where("kept").count() == pages
+        assert compared[-1] <= 4 * pages
+
+
+def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(spark):
+    rows, schema = [(1, "same", "a"), (1, "same", "b")], "doc_id bigint, text string, source string"
+    for order in (rows, rows[::-1]):
+        assert identified(local_table(spark, order, schema)).collect() == [rows[1]]
+
+
 def test_components_join_links_that_different_tasks_hold(spark):
     chain = random.Random(0).sample(range(100, 200), 30)
     pairs = [*zip(chain, chain[1:]), *((7, n) for n in range(20)), (50, 51), (51, 50), (60, 60)]
@@ -57,7 +83,7 @@ def test_search_merges_shards_and_batches_exactly(spark, odd_docs):
     assert_same_hits(found, brute_force.bm25_top(odd_docs, queries, 2))
 
 
-def test_search_skips_most_blocks_and_is_still_exact(spark):
+def test_a_known_threshold_lets_a_search_skip_blocks(spark):
     docs = {n: prose(n, 20 + n % 90) for n in range(2_000)}
     index, text = search.build_index(as_table(spark, docs, partitions=1)), prose(7, 27)
     holders = dict(index.terms.collect())
