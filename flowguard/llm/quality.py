@@ -1,9 +1,8 @@
 """Score the quality of documents from random-indexing word vectors.
 
-Every word has a sparse random index vector, and so has its form: how its last three bytes are
-cased and punctuated. A word's context vector is the sum of its neighbours' index vectors over the
-whole corpus. A document is the mean of its words' vectors, and a small network judges that. See
-Sahlgren, "An introduction to random indexing" (2005).
+Every word has its own context vector, as ``word_vectors`` learns it from the whole corpus. Its
+form, which is how its last three bytes are cased and punctuated, has an index vector too. A document
+is the mean of both over its words, and a small network with a calibrated output judges that.
 """
 
 import functools
@@ -11,21 +10,20 @@ import string
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.llm.chunks import Columns, broadcast, map_chunks, total_counts, with_computed
-from flowguard.llm.corpus import packed, text_bytes, unpacked
+from flowguard.llm import word_vectors
+from flowguard.llm.chunks import Columns
+from flowguard.llm.corpus import packed, scratch, store, text_bytes, unpacked
 from flowguard.llm.network import Network, fit_network
-from flowguard.llm.sequences import random_codes, word_hashes
+from flowguard.llm.sequences import starts_of_groups
+from flowguard.llm.word_vectors import BROADCAST_WORDS, DIMENSIONS, LENGTH, WordVectors
 
 MAX_EXAMPLES = 20_000
 MIN_SCORE = 0.3
-DIMENSIONS = 64
-# Words share this many vectors by their hash, which keeps the model's size fixed.
-WORD_SLOTS = 1 << 14
+# Scoring fetches the vectors of rare words in so many waves, to need less scratch space at once.
+WAVES = 4
 
 _FEATURES = 2 * DIMENSIONS + 3
 _FORM_BYTES = bytes.maketrans(
@@ -33,115 +31,107 @@ _FORM_BYTES = bytes.maketrans(
     + bytes(range(128, 256)),
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b" " * len(string.whitespace) + b"a" * 128,
 )
-# The dimensions in which each slot's index vector is 1 and -1.
-_PLUS = (random_codes("plus", WORD_SLOTS) % DIMENSIONS).astype(np.uint8)
-_GAPS = (1 + random_codes("minus", WORD_SLOTS) % (DIMENSIONS - 1)).astype(np.uint8)
-_MINUS = (_PLUS + _GAPS) % DIMENSIONS
 
 
-def _word_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % WORD_SLOTS).astype(np.int64)
-
-
-def _form_slots(text: bytes) -> np.ndarray:
+def _form_hashes(text: bytes) -> np.ndarray:
     forms = np.frombuffer(b"  " + text.translate(_FORM_BYTES) + b" ", np.uint8)
     is_gap = forms == ord(" ")
     lasts = np.flatnonzero(is_gap[1:] > is_gap[:-1])
     endings = forms[lasts[:, None] - np.arange(3)] @ np.array([1 << 16, 1 << 8, 1])
-    return endings * 0x9E3779B1 >> 20 & WORD_SLOTS - 1
-
+    return endings * 0x9E3779B1 >> 20
 
-def _index_sum(slots: np.ndarray) -> np.ndarray:
-    plus, minus = (np.bincount(sign[slots], minlength=DIMENSIONS) for sign in (_PLUS, _MINUS))
-    return plus - minus
 
+def _index_sum(hashes: np.ndarray) -> np.ndarray:
+    plus, minus = word_vectors.index_places(hashes)
+    return np.bincount(plus, minlength=DIMENSIONS) - np.bincount(minus, minlength=DIMENSIONS)
 
-def _sum_contexts(chunk: pa.RecordBatch) -> np.ndarray:
-    documents = [_word_slots(word_hashes(text.split())) for text in chunk["text"].to_pylist()]
-    lefts = np.concatenate([slots[:-1] for slots in documents])
-    rights = np.concatenate([slots[1:] for slots in documents])
-    sums = np.zeros(WORD_SLOTS * DIMENSIONS, np.int64)
-    for words, neighbours in ((lefts, rights), (rights, lefts)):
-        np.add.at(sums, words * DIMENSIONS + _PLUS[neighbours], 1)
-        np.add.at(sums, words * DIMENSIONS + _MINUS[neighbours], -1)
-    return sums
 
+def _describe(text: bytes, hashes: np.ndarray) -> np.ndarray:
+    """The forms' sum, and then the words, the distinct ones and their index sum's squared length."""
+    counts = len(hashes), len(starts_of_groups(hashes)), np.square(_index_sum(hashes)).sum()
+    return np.append(_index_sum(_form_hashes(text)), counts)
 
-def context_vectors(docs: DataFrame) -> np.ndarray:
-    """Each word slot's context vector over all documents, scaled to length 1."""
-    sums = total_counts(docs.select(text_bytes()), _sum_contexts, (WORD_SLOTS, DIMENSIONS))
-    lengths = np.linalg.norm(sums.astype(np.float64), axis=1, keepdims=True)
-    return (sums / np.maximum(lengths, 1)).astype(np.float32)
 
-
-def _pool(text: bytes, contexts: np.ndarray) -> np.ndarray:
+def _features(sums: np.ndarray, described: np.ndarray) -> np.ndarray:
     """The mean context and form vectors, and how much the words repeat each other.
 
     Index vectors of different words cancel out, so a long mean betrays repetition.
     """
-    hashes = word_hashes(text.split())
-    if not len(hashes):
-        return np.zeros(_FEATURES)
-    slots, words = _word_slots(hashes), 1 + np.count_nonzero(np.diff(np.sort(hashes)))
-    distinct, counts = np.unique(slots, return_counts=True)
-    repetition = np.linalg.norm(_index_sum(slots)) / len(slots)
-    summary = [repetition, np.log(len(slots) / words) / 2, np.log(len(slots)) / 8]
-    mean_context = counts.astype(np.float32) @ contexts[distinct] / len(slots)
-    return np.concatenate([mean_context, _index_sum(_form_slots(text)) / len(slots), summary])
+    words, distinct = np.maximum(described[:, -3:-1], 1).T
+    means = np.hstack([sums / LENGTH, described[:, :-3]]) / words[:, None]
+    repetition = np.sqrt(described[:, -1]) / words
+    return np.column_stack([means, repetition, np.log(words / distinct) / 2, np.log(words) / 8])
+
+
+def _feature_rows(keys: list[bytes], sums: np.ndarray, described: np.ndarray) -> Columns:
+    return keys, [row.astype(np.float32).tobytes() for row in _features(sums, described)]
 
 
-def _pool_all(contents: pa.Array, contexts: np.ndarray) -> np.ndarray:
-    return np.array([_pool(text, contexts) for text in contents.to_pylist()]).reshape(-1, _FEATURES)
+def _score_rows(network: Network, keys: list[bytes], *pooled: np.ndarray) -> Columns:
+    return keys, network.probabilities(_features(*pooled))
+
+
+def _key() -> Column:
+    """Tells rows apart by id and text, so that copies of one text are not a hot key."""
+    name = F.concat(F.concat_ws("", "doc_id", F.lit(":")).cast("binary"), text_bytes())
+    return F.unhex(F.md5(name))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    contexts: np.ndarray
+    vectors: WordVectors
     network: Network
 
 
-def _encode_examples(chunk: pa.RecordBatch, contexts: Broadcast) -> Columns:
-    features = _pool_all(chunk["text"], contexts.value)
-    return chunk["draw"], chunk["label"], [row.tobytes() for row in features]
-
-
-def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    broadcast_words: int = BROADCAST_WORDS,
+) -> QualityModel:
     """Learn word vectors from all ``docs``, and the network from those that ``labels`` marks.
 
     ``labels`` has ``doc_id`` and ``label``: 1 for good and 0 for bad, while any other value is
-    ignored. The network sees at most ``max_examples`` documents, drawn by a hash of their id.
+    ignored. A repeated label counts once, and a document with both labels is an example of each.
+    The network sees at most ``max_examples`` documents, drawn by a hash of their id.
     """
-    contexts = context_vectors(docs)
+    vectors = word_vectors.learn(docs.select(text_bytes()), broadcast_words)
     labelled = (
         labels.select("doc_id", F.col("label").cast("int"))
         .where("label IN (0, 1)")
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .distinct()
     )
-    drawn = labelled.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "label")
-    chosen = F.broadcast(drawn.limit(max_examples))
+    # An example's key is its draw, and then its label as the last byte.
+    key = F.expr("unhex(concat(lpad(hex(xxhash64(doc_id)), 16, '0'), '0', label)) AS key")
+    chosen = F.broadcast(labelled.select("doc_id", key).orderBy("key").limit(max_examples))
     sample = docs.select("doc_id", text_bytes()).join(chosen, "doc_id")
-    shared = broadcast(docs.sparkSession, contexts)
-    encode = functools.partial(_encode_examples, contexts=shared)
-    encoded = map_chunks(sample, encode, "draw bigint, label int, features binary")
-    # Repeated ids could have multiplied the sample, so it is bounded once more.
-    examples = encoded.orderBy("draw", "label", "features").limit(max_examples).toArrow()
-    shared.unpersist()
-    features = np.frombuffer(b"".join(examples["features"].to_pylist())).reshape(-1, _FEATURES)
-    return QualityModel(contexts, fit_network(features, examples["label"].to_numpy()))
-
-
-def _score_chunk(chunk: pa.RecordBatch, model: Broadcast) -> Columns:
-    return [model.value.network.probabilities(_pool_all(chunk.column(0), model.value.contexts))]
+    with scratch(docs.sparkSession, "quality-examples") as keep:
+        schema = "key binary, features binary"
+        pooled = word_vectors.pool(sample, vectors, _describe, _feature_rows, schema, keep)
+        # Repeated ids could have multiplied the sample, so it is bounded once more.
+        examples = pooled.orderBy("key", "features").limit(max_examples).toArrow().to_pydict()
+    features = np.frombuffer(b"".join(examples["features"]), np.float32).reshape(-1, _FEATURES)
+    marks = np.array([key[-1] for key in examples["key"]], np.int64)
+    return QualityModel(vectors, fit_network(features.astype(np.float64), marks))
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score(docs: DataFrame, model: QualityModel, waves: int = WAVES) -> DataFrame:
     """Add ``score``, the calibrated probability that a text is good, from the text alone.
 
-    Every row is judged by itself. All texts without words, null among them, get the same score.
+    Every row is judged by itself, and a word that training never saw adds nothing to the mean. All
+    texts without words, null among them, get the same score. ``waves`` changes no result.
     """
-    work = functools.partial(_score_chunk, model=broadcast(docs.sparkSession, model))
-    return with_computed(docs, [text_bytes()], work, "score double")
+    texts = docs.select(_key().alias("key"), text_bytes())
+    judge = functools.partial(_score_rows, model.network)
+    with scratch(docs.sparkSession, "quality") as keep:
+        schema = "key binary, score double"
+        pooled = word_vectors.pool(texts, model.vectors, _describe, judge, schema, keep, waves)
+        scores = store(pooled.groupBy("key").agg(F.min("score").alias("score")), "quality-scores")
+    # The scores grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
+    rows = docs.drop("score")
+    joined = rows.join(scores.hint("shuffle_hash"), _key() == scores["key"], "left")
+    return joined.drop(scores["key"])
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:

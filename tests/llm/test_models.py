@@ -2,12 +2,24 @@
 
 import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from flowguard.llm import exchange, language_model, network, quality, url_filter, word_classes
+from flowguard.llm import (
+    exchange,
+    language_model,
+    network,
+    quality,
+    url_filter,
+    word_classes,
+    word_vectors,
+)
+from flowguard.llm.corpus import scratch, text_bytes
 from flowguard.llm.queries import URL_RULES
+from flowguard.llm.sequences import word_hashes
 from flowguard.sources.workspace import local_table
 from tests.llm import brute_force
 from tests.llm.building import as_table, by_id, prose, with_unruly_rows
@@ -59,6 +71,54 @@ def test_the_url_model_holds_on_unseen_hosts(spark):
     assert np.mean([row.verdict == row.truth for row in judged]) > 0.97
 
 
+def test_suffixes_that_give_the_labels_away_do_not_blind_the_model_to_new_ones(spark):
+    def under(domains: dict, rows: list) -> list:
+        return [(url.replace(".example", domains[verdict]), verdict) for url, verdict in rows]
+
+    telling = under({"allow": ".good", "block": ".bad"}, labelled_urls(1, 200))
+    telling += [row for row in telling if row[1] == "block"] * 4
+    unseen = under({"allow": ".new", "block": ".new"}, labelled_urls(2, 100))
+    model = url_filter.train(local_table(spark, telling, "url string, verdict string"), trees=4)
+    judged = url_filter.judge(local_table(spark, unseen, "url string, truth string"), model)
+    assert np.mean([row.verdict == row.truth for row in judged.collect()]) > 0.9
+
+
+def test_url_features_equal_brute_force_when_the_suffixes_are_joined(spark, monkeypatch):
+    def parts(url: str) -> tuple[str, str]:
+        found = re.search("://([^/?#]*)([^?#]*)", url)
+        return (brute_force.lowered(found[1]), found[2]) if found else ("", "")
+
+    def suffixes(url: str) -> list:
+        host, path = parts(url)
+        labels, last = host.split("."), path.rpartition("/")[2]
+        section = labels[-1] + "/".join(path.split("/")[:2])
+        extension = last.rpartition(".")[2] if "." in last else ""
+        return list(enumerate([labels[-1], ".".join(labels[-2:]), host, section, extension]))
+
+    def features(url: str) -> list[float]:
+        (host, path), size = parts(url), max(len(url), 1)
+        query = url.partition("#")[0].partition("?")[2]
+        amounts = len(url), len(host), host.count("."), host.count("-")
+        lengths = [8 * math.log2(1 + n) for n in (*amounts, len(re.findall("/[^/]", path)))]
+        entropy = -sum(n / size * math.log2(n / size) for n in Counter(url).values())
+        shape = 32 * len(re.findall("[0-9]", url)) / size, 8 * entropy
+        parameters = 8 * math.log2(1 + len(re.findall("[^&]+", query)))
+        odds = ((2 + 0.75 * seen[s, "block"]) / (2 + 1.5 * seen[s, "allow"]) for s in suffixes(url))
+        return [*lengths, *shape, parameters, *(2 * math.log2(own) for own in odds)]
+
+    monkeypatch.setattr("flowguard.operators.lookup.MAX_BROADCAST_BYTES", 1_000)
+    rows = labelled_urls(3, 60)
+    rows += rows[1::2]
+    seen = Counter((suffix, verdict) for url, verdict in rows for suffix in suffixes(url))
+    model = url_filter.train(local_table(spark, rows, "url string, verdict string"), trees=0)
+    probes = [(url,) for url, *_ in [*rows[:20], *labelled_urls(4, 10), *URL_CASES]]
+    found = url_filter.features(local_table(spark, probes, "url string"), model).collect()
+    assert len(found) == len(probes)
+    for row, *own in found:
+        for whole, exact in zip(own, features(row.url or ""), strict=True):
+            assert whole in (int(exact - 1e-9), int(exact + 1e-9))
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = draw.normal(0, 2, 20_000)
@@ -93,11 +153,50 @@ def test_quality_is_learnt_from_a_bounded_sample_and_scores_odd_rows(spark, odd_
     assert quality.keep_good(unruly, model).columns == unruly.columns
 
 
+@pytest.mark.parametrize(("broadcast_words", "waves"), [(10**6, 1), (50, 2)])
+def test_every_word_has_its_own_vector_however_it_is_fetched(
+    spark, odd_docs, monkeypatch, broadcast_words, waves
+):
+    def words_of(text: str | None) -> list[bytes]:
+        return (text or "").encode().split()
+
+    contexts = defaultdict(lambda: np.zeros(word_vectors.DIMENSIONS))
+    for words in map(words_of, odd_docs.values()):
+        for place, (plus, minus) in enumerate(zip(*word_vectors.index_places(word_hashes(words)))):
+            for neighbour in words[max(place - 1, 0) : place] + words[place + 1 : place + 2]:
+                contexts[neighbour][[plus, minus]] += 1, -1
+    scaled = {w: np.rint(v * (127 / max(np.linalg.norm(v), 1))) for w, v in contexts.items()}
+
+    monkeypatch.setattr(word_vectors, "SHARD_TEXT_BYTES", 100_000)
+    vectors = word_vectors.learn(as_table(spark, odd_docs).select(text_bytes()), broadcast_words)
+    docs = odd_docs | {98: "unheard one", 99: f"{odd_docs[14]} " * 18}
+    texts = as_table(spark, docs).select(text_bytes("doc_id").alias("key"), text_bytes())
+    steps = lambda text, hashes: np.array([len(text)]), lambda keys, sums, _: (keys, list(sums))
+    with scratch(spark, "sums") as keep:
+        schema = "key binary, sums array<bigint>"
+        found = dict(word_vectors.pool(texts, vectors, *steps, schema, keep, waves).collect())
+
+    assert vectors.shards > 2 and len(vectors.frequent_words) <= broadcast_words
+    for doc_id, text in docs.items():
+        own = (n * scaled.get(word, 0) for word, n in Counter(words_of(text)).items())
+        assert found[b"%d" % doc_id] == sum(own, np.zeros(word_vectors.DIMENSIONS)).tolist()
+
+
+def test_a_document_with_both_labels_is_an_example_of_each(spark, no_docs):
+    docs = as_table(spark, {1: prose(1, 30)})
+    labels = local_table(spark, [(1, 0), (1, 1), (1, 1)], "doc_id bigint, label int")
+    model = quality.train(docs, labels)
+    assert quality.score(docs, model, waves=1).first().score == pytest.approx(0.5, abs=0.05)
+    assert quality.score(no_docs, quality.train(no_docs, labels), waves=1).isEmpty()
+
+
 def test_a_long_text_of_different_words_does_not_count_as_repeating():
-    contexts = np.zeros((quality.WORD_SLOTS, quality.DIMENSIONS), np.float32)
+    def repeats(text: bytes) -> float:
+        described = quality._describe(text, np.sort(word_hashes(text.split())))
+        return quality._features(np.zeros((1, word_vectors.DIMENSIONS)), described[None])[0, -2]
+
     text = b" ".join(b"w%d" % number for number in range(100_000))
-    assert quality._pool(text, contexts)[-2] == 0
-    assert quality._pool(text + b" " + text, contexts)[-2] == pytest.approx(math.log(2) / 2)
+    assert repeats(text) == 0 and repeats(text + b" " + text) == pytest.approx(math.log(2) / 2)
 
 
 def test_a_sweep_gathers_words_with_the_same_neighbours():
@@ -160,6 +259,17 @@ def test_the_language_model_counts_every_word_and_its_probabilities_add_up(spark
     steps = model.log_steps[[0, *path[:-1]], path] + np.log10([counts.get(w, 1) for w in words])
     assert rows[20][3:] == pytest.approx((steps.sum(), 10 ** -steps.mean()))
 
+    paths = [classes_of((text or "").encode()) for text in training.values()]
+    bigrams = np.zeros((6, 6))
+    for own in paths:
+        np.add.at(bigrams, ([0, *own[:-1]], own), 1)
+    endings = model.classes[1 : 1 + language_model.ENDINGS]
+    sizes = bigrams.sum(axis=0) + np.bincount(endings, minlength=6)
+    smoothed = bigrams + language_model.SMOOTHING * sizes / sizes.sum()
+    chances = (smoothed / smoothed.sum(axis=1)[:, None])[[0, *path[:-1]], path]
+    emissions = np.array([counts.get(word, 1) for word in words]) / sizes[path]
+    assert rows[20][3] == pytest.approx(np.log10(chances * emissions).sum())
+
     known = np.bincount([classes_of(word)[0] for word in counts], list(counts.values()), 6)
     unknown = np.bincount(model.classes[1 : 1 + language_model.ENDINGS], minlength=6)
     assert 10**model.log_steps @ (known + unknown) == pytest.approx(np.ones(6))
@@ -169,3 +279,4 @@ def test_a_language_model_of_no_documents_still_scores(spark, no_docs):
     model = language_model.train(no_docs)
     (row,) = language_model.score(as_table(spark, {1: "two words"}), model).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -math.inf < row.score < 0
+    assert language_model.score(no_docs, model).isEmpty()
