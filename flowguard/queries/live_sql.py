@@ -2,6 +2,7 @@
 
 from flowguard.queries.features_sql import VOCABULARY
 from flowguard.queries.sql_parts import (
+    FEED,
     IS_ATTACK,
     MESSAGE,
     MESSAGES,
