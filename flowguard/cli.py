@@ -271,8 +271,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for fits in (fit, select, publish):
         fits.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for names_families in (fit, publish):
-        names_families.add_argument("--taxonomy", metavar="PATH", help="Parquet of label and family")
+    for names in (fit, publish):
+        names.add_argument("--taxonomy", metavar="PATH", help="a Parquet table of label and family")
     for reads_labels in (load, fit, select):
         reads_labels.add_argument(
             "--layout", type=_layout, default=CONNECTIONS, help="a JSON file that names the fields"

@@ -94,8 +94,8 @@ def _pool_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for low, high, records, attacks in zip(*(column.to_pylist() for column in batch.columns)):
             while pools and pools[-1].attacks * records >= attacks * pools[-1].records:
-                before = pools.pop()
-                low, records, attacks = before.low, before.records + records, before.attacks + attacks
+                low, _, more_records, more_attacks = pools.pop()
+                records, attacks = records + more_records, attacks + more_attacks
             pools.append(Pool(low, high, records, attacks))
     if pools:
         yield pa.record_batch(dict(zip(Pool._fields, map(list, zip(*pools)))))
@@ -114,5 +114,6 @@ def fit_calibration(scored: DataFrame, rows_per_range: int = ROWS_PER_RANGE) ->
         while ranges > 1:
             ranges = max(1, min(ranges // 2, math.ceil(pools.count() / rows_per_range)))
             ordered = pools.repartitionByRange(ranges, "low").sortWithinPartitions("low")
-            pools = write_table(ordered.mapInArrow(_pool_violators, POOL_SCHEMA), f"{folder}/{ranges}")
+            pooled = ordered.mapInArrow(_pool_violators, POOL_SCHEMA)
+            pools = write_table(pooled, f"{folder}/{ranges}")
         return _fetch(pools)

@@ -39,7 +39,9 @@ class Sorted(NamedTuple):
     rejects: DataFrame
 
 
-def parse_lines(lines: DataFrame, labelled: bool | Column, layout: Layout = CONNECTIONS) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, labelled: bool | Column, layout: Layout = CONNECTIONS
+) -> DataFrame:
     """Add the layout's fields and the ``FAULT_COLUMNS`` to every line, valid or not.
 
     ``labelled`` says whether a line needs its label. ``reason`` is null for a valid line, and
@@ -102,7 +104,9 @@ def _needed_by_either(
     return parsed.select(*envelope, *columns, *FAULT_COLUMNS, rejected_text)
 
 
-def _sorted(rows: DataFrame, valid: Column, envelope: Sequence[str], columns: Sequence[str]) -> Sorted:
+def _sorted(
+    rows: DataFrame, valid: Column, envelope: Sequence[str], columns: Sequence[str]
+) -> Sorted:
     return Sorted(
         rows.where(valid).select(*envelope, *columns),
         rows.where(~valid).select(*envelope, *FAULT_COLUMNS, "line"),

@@ -15,6 +15,7 @@ def calibrate(records: DataFrame, model: Scorer, path: str) -> Calibration:
     """
     spark = records.sparkSession
     require_unused(spark, path)
-    calibration = fit_calibration(model.transform(BINARY_TARGET.with_actual(records, layout_of(model))))
+    labelled = BINARY_TARGET.with_actual(records, layout_of(model))
+    calibration = fit_calibration(model.transform(labelled))
     calibration.save(spark, path)
     return calibration

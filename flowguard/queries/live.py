@@ -20,7 +20,7 @@ ROLLOVER_TIME = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
 
 class _PatchySender(delivery.SpoolSender):
-    """A recipient for drills: it never takes every hundredth id, and every tenth only on a retry."""
+    """A recipient for drills: it refuses every hundredth id always, and every tenth at first."""
 
     _refused: int | None = None
 

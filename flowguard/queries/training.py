@@ -102,7 +102,7 @@ def select_tuned_classifier_job(
 
 
 def custom_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest on the fields of packet headers alone, and judge test lines by its saved form."""
+    """Train a forest on header fields alone, and judge the test lines by the saved model."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "header-model")
     paths = data.path("train_lines"), None, f"{folder}/model", f"{folder}/training"
     run = train(spark, "rf", "binary", *paths, tune=False, layout=HEADER_LAYOUT)

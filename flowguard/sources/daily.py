@@ -120,7 +120,7 @@ class DailyTable:
         }
 
     def _rows(self, manifest: _Manifest, days: Iterable[str]) -> DataFrame:
-        folders = (f"{self.path}/{name}/{_DAY}={day}" for day in days for name in manifest.days[day])
+        folders = (f"{self.path}/{own}/{_DAY}={day}" for day in days for own in manifest.days[day])
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _folded(self, manifest: _Manifest, days: Iterable[str]) -> DataFrame:
@@ -141,7 +141,8 @@ class DailyTable:
     ) -> tuple[_Manifest, dict[str, list[str]]]:
         """Announce and fill a segment. Returns the new manifest, and the days that it would add."""
         segment = f"segment-{uuid.uuid4().hex}"
-        manifest = self._publish(replace(manifest, owned=self._present(manifest) | {segment: horizon}))
+        owned = self._present(manifest) | {segment: horizon}
+        manifest = self._publish(replace(manifest, owned=owned))
         dated = rows.select(*self.schema.names, F.unix_date(self.date).alias(_DAY))
         files.note_own(folder := f"{self.path}/{segment}")
         # A small day gets one file, and a large one is still split over many tasks.
@@ -160,13 +161,15 @@ class DailyTable:
     def _manifest(self) -> _Manifest:
         if not (numbers := self._manifest_numbers()):
             return _Manifest()
-        return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(max(numbers)))))
+        newest = files.read_text(self.spark, self._manifest_path(max(numbers)))
+        return _Manifest(**json.loads(newest))
 
     def _publish(self, changed: _Manifest) -> _Manifest:
         """Fails if another writer has published since the manifest was read."""
         manifest = replace(changed, number=changed.number + 1)
         path = self._manifest_path(manifest.number)
-        files.write_text(self.spark, draft := f"{path}.{uuid.uuid4().hex}", json.dumps(asdict(manifest)))
+        draft = f"{path}.{uuid.uuid4().hex}"
+        files.write_text(self.spark, draft, json.dumps(asdict(manifest)))
         files.publish(self.spark, draft, path)
         files.note_own(path)
         return manifest

@@ -118,7 +118,8 @@ class LogTable:
         that this run of the application wrote are removed as batches are added, however often the
         job was restarted within it. Those of earlier runs stay listed, for the operator to expire.
         """
-        recent = self.next_batch() - FAN_IN
+        if (recent := self.next_batch() - FAN_IN) <= 0:
+            return []
         needed = self._current(0, recent)
         return [
             f"{folder}/{segment.name}"

@@ -30,8 +30,8 @@ def test_pooling_by_ranges_gives_the_least_squares_fit(spark):
     knots, which = np.unique(scores, return_inverse=True)
     sizes, hits = (np.append(0, np.bincount(which, w).cumsum()) for w in (None, attacks))
     fitted = [
-        max(((hits[at + 1 :] - hits[a]) / (sizes[at + 1 :] - sizes[a])).min() for a in range(at + 1))
-        for at in range(len(knots))
+        max(((hits[end:] - hits[at]) / (sizes[end:] - sizes[at])).min() for at in range(end))
+        for end in range(1, len(knots) + 1)
     ]
     probes = [*knots.tolist(), *np.linspace(-4, 4, 777).tolist(), -INFINITY, INFINITY]
     found = probabilities(spark, calibration, [*probes, None])

@@ -57,7 +57,8 @@ def random_nodes(trees: int, size: int) -> list[tuple]:
                 test = None, None, None
             else:
                 pending += [2 * number, 2 * number + 1]
-            rows.append((5, 3 * tree_no, number, *test, draw.choice(["normal"] * 2 + ["DoS", "R2L"])))
+            vote = draw.choice(["normal", "normal", "DoS", "R2L"])
+            rows.append((5, 3 * tree_no, number, *test, vote))
     return rows
 
 

@@ -34,7 +34,8 @@ def test_only_the_layouts_own_fields_decide_if_a_line_is_valid(spark):
         for needs_label in (False, True)
     )
     assert [labelled[0][name] for name in LOGINS.names] == ["a,b", 2.0, 1.0, "ok"]
-    assert [row.reason for row in unlabelled] == [None, None, "bad_number", "too_few_fields", "blank"]
+    reasons = [row.reason for row in unlabelled]
+    assert reasons == [None, None, "bad_number", "too_few_fields", "blank"]
     assert (labelled[1].reason, labelled[2].bad_field) == ("too_few_fields", "order")
     only_text = Layout([Field(1, "label", "label"), Field(4, "kind", "categorical")], separator="|")
     assert parse_lines(lines, True, only_text).where("reason IS NULL").count() == 4

@@ -97,7 +97,7 @@ def test_the_rows_written_stay_level_and_only_own_segments_are_removed(spark, tm
     assert table.superseded() == [f"{tmp_path}/_commits/batches-0-0", f"{tmp_path}/batches-0-0"]
 
 
-def test_restarts_within_a_run_leave_few_segments_and_spare_other_files(spark, tmp_path, monkeypatch):
+def test_restarts_within_a_run_leave_few_segments_and_spare_others(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("flowguard.sources.tables.FAN_IN", 2)
     (tmp_path / "batches-0-2").mkdir()
     for batch in range(8):

@@ -274,7 +274,8 @@ def test_each_alert_is_sent_once_and_tried_at_most_so_often(stream, deliveries,
     assert tried == {row.message_id: row.attempts for row in log}
     for row in log:
         refusals = row.message_id % 5
-        assert (row.status, row.attempts) == (("sent", refusals + 1) if refusals < 4 else ("failed", 4))
+        assert row.status == ("sent" if refusals < 4 else "failed")
+        assert row.attempts == min(refusals + 1, 4)
         assert row.last_error == ("TimeoutError('made-up outage')" if refusals else None)
     assert_each_invalid_line_is_quarantined_once(stream, odd_data)
 

@@ -151,13 +151,14 @@ def test_the_full_boosted_grid_stores_each_examples_features_once(training, tmp_
     boosting = lockstep.Boosting(training, candidates, 5, str(tmp_path))
     boosting.resume(0)
     boosting.add_round()
-    blocks = [row for path in tmp_path.rglob("*.parquet") for row in pq.read_table(path).to_pylist()]
+    blocks = pq.read_table(list(tmp_path.rglob("*.parquet"))).to_pylist()
     assert sum(len(block["margins"]) for block in blocks) == 250 * 8 * training.size
     assert sum(len(block["content"]) for block in blocks) <= (3 + 2 * 41) * training.size
 
 
 def test_a_boosted_search_stopped_after_round_7_resumes_at_round_8(training, monkeypatch, tmp_path):
-    grid, add_round, added = {"rounds": (5, 9), "max_depth": (1, 4)}, lockstep.Boosting.add_round, []
+    grid = {"rounds": (5, 9), "max_depth": (1, 4)}
+    add_round, added = lockstep.Boosting.add_round, []
 
     def search(journal, stop_after=None):
         def add_or_stop(boosting):
