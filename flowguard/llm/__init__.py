@@ -8,7 +8,8 @@ otherwise:
 - An operator that judges each row by itself keeps every row and column. Its own columns replace
   any of the same name.
 - An operator that compares documents reads only ``doc_id`` and ``text``. It leaves out rows
-  without an id, and of rows that share an id it takes the one with the greatest text.
+  without an id, and of rows that share an id it takes the one with the greatest text. If whole
+  rows are returned, a tie in both goes to the greatest other columns, compared as JSON.
 
 Intermediate tables go to ``spark.checkpoint.dir``, so a lost executor costs only its own tasks.
 """

@@ -1,8 +1,8 @@
 """Score the quality of documents from random-indexing word vectors.
 
 Every word has its own context vector, as ``word_vectors`` learns it from the whole corpus. Its
-form, which is how its last three bytes are cased and punctuated, has an index vector too. A document
-is the mean of both over its words, and a small network with a calibrated output judges that.
+form, which is how its last three bytes are cased and punctuated, has an index vector too. A
+document is the mean of both over its words, and a small calibrated network judges that.
 """
 
 import functools
@@ -47,7 +47,7 @@ def _index_sum(hashes: np.ndarray) -> np.ndarray:
 
 
 def _describe(text: bytes, hashes: np.ndarray) -> np.ndarray:
-    """The forms' sum, and then the words, the distinct ones and their index sum's squared length."""
+    """The forms' sum, then the words, the distinct ones and their index sum's squared length."""
     counts = len(hashes), len(starts_of_groups(hashes)), np.square(_index_sum(hashes)).sum()
     return np.append(_index_sum(_form_hashes(text)), counts)
 

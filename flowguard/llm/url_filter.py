@@ -1,9 +1,10 @@
 """Allow or block URLs by rules, and by boosted trees on lexical features where no rule fits.
 
-Beside the URL's own shape, the trees see what the labels say about each of its suffixes, such as its
-host or its top-level domain. Those counts are an exact table. A training URL must not see its own
-label in them, and the trees must learn what to do about a suffix that they have never met. So each
-example is shown once per kind of suffix, with all URLs that share that suffix left out of the counts.
+Beside the URL's own shape, the trees see what the labels say about each of its suffixes, such as
+its host or its top-level domain. Those counts are an exact table. A training URL must not see its
+own label in them, and the trees must learn what to do about a suffix that they have never met. So
+each example is shown once per kind of suffix, with all URLs that share that suffix left out of the
+counts.
 
 Everything here is DataFrame and SQL expressions, with no Python in the tasks.
 """
@@ -169,7 +170,7 @@ def _with_counts(rows: DataFrame, suffixes: DataFrame, numbers: int) -> DataFram
 
 
 def _with_evidence(rows: DataFrame, weights: tuple[float, float], ending: str = "") -> DataFrame:
-    """Add each suffix's log-odds of being blocked, which are 0 if it is unknown and small if rare."""
+    """Add each suffix's log-odds of being blocked: 0 if it is unknown, and small if it is rare."""
 
     def evidence(kind: str) -> Column:
         allowed, blocked = (

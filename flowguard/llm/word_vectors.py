@@ -15,7 +15,7 @@ import functools
 import itertools
 import math
 import operator
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -183,7 +183,7 @@ def learn(texts: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> WordVecto
 
 
 def _start_sums(chunks: Chunks, frequent: Broadcast, describe: Describe) -> Iterator[Columns]:
-    """Per chunk, the sums over frequent words, and the other words with the texts that hold them."""
+    """Per chunk, the sums over frequent words, and the other words with the texts of each."""
     known, vectors = frequent.value
     for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
         sums, described, rare = np.zeros((chunk.num_rows, DIMENSIONS), np.int64), [], []

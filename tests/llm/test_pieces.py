@@ -16,6 +16,8 @@ from tests.llm.building import by_id, prose, read_pairs, sha256, with_unruly_row
 
 MODEL = Path(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL)
 FRAGMENTS = [*"ab -=.*/_\n\r\t01é▁\x00", "   ", " the", "ing", "<s>", "<0x41>", "梦", "\U0001fae8"]
+# The unknown, start and end pieces, the three bytes of one character, and a lone blank.
+AWKWARD_IDS = [0, 1, 2, 229, 153, 132, 28705]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +52,7 @@ def test_every_piece_and_every_tied_run_encodes_like_the_library(library, tokeni
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.integers(0, 31_999) | st.sampled_from([0, 1, 2, 229, 153, 132, 28705]))))
+@given(st.lists(st.lists(st.integers(0, 31_999) | st.sampled_from(AWKWARD_IDS))))
 def test_any_ids_decode_like_the_library(library, tokenizer, lists):
     decoded = tokenizer.decode(pa.array([[5], *lists], pa.list_(pa.int32()))[1:])
     assert decoded.to_pylist() == [library.decode(ids) for ids in lists]
