@@ -7,6 +7,7 @@ document is the mean of both over its words, and a small calibrated network judg
 
 import functools
 import string
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,9 +130,10 @@ def score(docs: DataFrame, model: QualityModel, waves: int = WAVES) -> DataFrame
         pooled = word_vectors.pool(texts, model.vectors, _describe, judge, schema, keep, waves)
         scores = store(pooled.groupBy("key").agg(F.min("score").alias("score")), "quality-scores")
     # The scores grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
-    rows = docs.drop("score")
-    joined = rows.join(scores.hint("shuffle_hash"), _key() == scores["key"], "left")
-    return joined.drop(scores["key"])
+    # The key is a column of its own, so that a text which is not read later is not shuffled.
+    rows, key = docs.drop("score"), f"key_{uuid.uuid4().hex}"
+    keyed = scores.withColumnRenamed("key", key).hint("shuffle_hash")
+    return rows.withColumn(key, _key()).join(keyed, key, "left").drop(key)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:

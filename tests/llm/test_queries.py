@@ -1,6 +1,7 @@
 """Every ready-made query on a whole data set, against an independent answer."""
 
 import os
+import re
 import statistics
 import zlib
 
@@ -74,9 +75,13 @@ def test_near_duplicates(spark, sample_data, docs):
     assert found == {doc_id: (*row, row[1] == doc_id) for doc_id, row in expected.items()}
 
 
-def test_quality_scores_hold_on_unseen_labels(spark, sample_data, docs):
+def test_quality_scores_hold_on_unseen_labels(spark, sample_data, docs, capsys):
     schema = "held_out:boolean,score:double,predicted:int"
-    found = rows_by_id(queries.quality_scores(spark, sample_data), schema)
+    scores = queries.quality_scores(spark, sample_data)
+    scores.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\n(.*)", capsys.readouterr().out)
+    assert all("text#" not in columns for columns in shuffled if "key_" in columns)
+    found = rows_by_id(scores, schema)
     assert found.keys() == docs.keys()
     for doc_id, (held_out, score, predicted) in found.items():
         assert 0 <= score <= 1
