@@ -38,7 +38,6 @@ from flowguard.llm.word_classes import cluster
 
 BROADCAST_WORDS = 200_000
 MIN_COUNT = 2
-# The most frequent words change class one after another, and all others side by side.
 LEADING_WORDS = 4_000
 ENDINGS = 512
 # How many tokens' worth of overall class frequencies is mixed into each class's transitions.
@@ -47,7 +46,7 @@ SMOOTHING = 10.0
 _END_TOKEN = b""
 # The units are the end token, the endings, and then the words.
 _FIRST_WORD = 1 + ENDINGS
-_MAX_BROADCAST_WORD_BYTES = 64
+_BYTES_PER_PLACE = 64
 _WORDS_COUNTED_AT_ONCE = 500_000
 
 
@@ -124,14 +123,19 @@ def _count_words(chunks: Chunks) -> Iterator[Columns]:
 
 
 def _frequent_words(vocabulary: DataFrame, limit: int) -> tuple[Column, int, int]:
-    """A test for up to ``limit`` words more frequent than all others, and the totals of all."""
-    # There are fewer different counts than the square root of twice the tokens.
-    spectrum = sorted(vocabulary.groupBy(F.col("count").alias("times")).count().collect())[::-1]
-    taken = itertools.accumulate(words for _, words in spectrum)
-    too_low = next((times for (times, _), total in zip(spectrum, taken) if total > limit), 0)
-    is_frequent = (F.col("count") > too_low) & (F.length("word") <= _MAX_BROADCAST_WORD_BYTES)
-    is_frequent |= F.length("word") == 0
-    return is_frequent, sum(t * w for t, w in spectrum), sum(w for _, w in spectrum)
+    """A test for the words that best fill ``limit`` places, and the totals of all words.
+
+    A long word takes several places, and gets them if it is frequent enough for each.
+    """
+    places = f"greatest(ceil(length(word) / {_BYTES_PER_PLACE}), 1)"
+    worth = F.expr(f"count DIV {places}")
+    # There are fewer different values than the square root of twice the tokens.
+    sums = vocabulary.groupBy(worth).agg(F.sum(F.expr(places)), F.sum("count"), F.count("*"))
+    spectrum = sorted(sums.collect(), reverse=True)
+    taken = itertools.accumulate(row[1] for row in spectrum)
+    too_low = next((row[0] for row, total in zip(spectrum, taken) if total > limit), 0)
+    is_frequent = (worth > too_low) | (F.length("word") == 0)
+    return is_frequent, sum(row[2] for row in spectrum), sum(row[3] for row in spectrum)
 
 
 def _numbered(words: DataFrame, first: int) -> tuple[DataFrame, int]:
@@ -187,11 +191,13 @@ def train(
     sweeps: int = 5,
     min_count: int = MIN_COUNT,
     broadcast_words: int = BROADCAST_WORDS,
+    leading_words: int = LEADING_WORDS,
 ) -> ClassModel:
     """Count all documents' tokens and cluster them into ``n_classes`` classes.
 
     Tokens are words between ASCII white space, with A-Z lower-cased, and one end token per text.
     Each word seen ``min_count`` times is clustered by itself, however many such words there are.
+    The most frequent ``leading_words`` change class one after another, the others side by side.
     Null, empty and repeated rows follow the package's rules. No documents give a uniform model.
     """
     if n_classes < 2:
@@ -217,7 +223,7 @@ def train(
             parts = keep_briefly(map_chunks(corpus, list_units, schema))
             parts = _looked_up(parts, numbered, "unit")
             units = keep(map_chunks(parts, _complete_units, "units binary"))
-        leading = min(n_units, _FIRST_WORD + LEADING_WORDS)
+        leading = min(n_units, _FIRST_WORD + leading_words)
         classes, transitions = cluster(units, n_units, leading, n_classes, sweeps)
     shared.unpersist()
     log_steps = _log_steps(transitions, classes[1:_FIRST_WORD])

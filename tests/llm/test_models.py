@@ -275,6 +275,14 @@ def test_the_language_model_counts_every_word_and_its_probabilities_add_up(spark
     assert 10**model.log_steps @ (known + unknown) == pytest.approx(np.ones(6))
 
 
+def test_a_long_word_in_every_document_is_broadcast_rather_than_joined(spark):
+    counts = {b"u" * 200: 1_000, b"v" * 100_000: 60, b"the": 900, b"of": 50, b"rare": 2}
+    vocabulary = local_table(spark, counts.items(), "word binary, count bigint")
+    is_frequent, *totals = language_model._frequent_words(vocabulary, limit=6)
+    assert {row["count"] for row in vocabulary.where(is_frequent).collect()} == {1_000, 900, 50}
+    assert totals == [sum(counts.values()), len(counts)]
+
+
 def test_a_language_model_of_no_documents_still_scores(spark, no_docs):
     model = language_model.train(no_docs)
     (row,) = language_model.score(as_table(spark, {1: "two words"}), model).collect()

@@ -3,10 +3,11 @@
 import pytest
 
 import corpus_pipeline
+from flowguard.llm.chunks import CHUNK_BYTES
 from flowguard.llm.corpus import store
 from flowguard.sources.workspace import local_table
 from tests.llm import brute_force
-from tests.llm.building import by_id, read_pairs, with_unruly_rows
+from tests.llm.building import by_id, prose, read_pairs, with_unruly_rows
 
 
 def texts_of(docs) -> dict:
@@ -44,6 +45,8 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, odd_docs, tmp_path,
     local_table(spark, [], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     benchmark = local_table(spark, [(1, "one two"), (None, None)], "item_id bigint, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    odd_docs = odd_docs | {99: prose(9, 9_000) * 90}
+    assert len(odd_docs[99]) > CHUNK_BYTES
     docs = with_unruly_rows(spark, odd_docs, "score", "kept", "component_id", "spans", "decoded")
     docs = store(docs.where(f"NOT {is_empty}"), "documents")
     columns = docs.columns
