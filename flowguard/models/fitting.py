@@ -150,4 +150,4 @@ def score_with_each(records: DataFrame, classifiers: Mapping[str, Classifier]) -
         scored = classifier.score_examples(rows.withColumn("features", F.col("_shared")))
         rows = scored.withColumn(f"_by_{name}", verdict)
     verdicts = F.array(*(f"_by_{name}" for name in classifiers))
-    return rows.select(*records.columns, F.inline(verdicts))
+    return rows.select(*records.drop("model").columns, F.inline(verdicts))
