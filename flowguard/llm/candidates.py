@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from flowguard.llm.buffers import contents_of
 from flowguard.llm.chunks import Columns, map_chunks
 from flowguard.llm.corpus import Store
-from flowguard.operators.counting import running_totals
 from flowguard.operators.lookup import salted_join
 
 # A bucket with more members than this is crowded. The links do not depend on it.
@@ -86,15 +85,22 @@ def _prefix_entries(sets: DataFrame, similarity: Fraction) -> DataFrame:
     return _entries(ranked.where(suffices), "overlap", similarity)
 
 
-def _stripes(entries: DataFrame, stripe_shingles: int) -> DataFrame:
-    """Each document's ``stripe``, by its most populous bucket and then by its component."""
-    homes = entries.groupBy(*_MEMBER).agg(
-        F.max(F.struct("population", "bucket"))["bucket"].alias("home"),
-        F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
-    )
-    placed = running_totals(homes, ["home"], ["component_id", "doc_id"], ["weight"])
-    place = f"(running_weight - weight) DIV {stripe_shingles}"
-    return placed.selectExpr("doc_id", f"xxhash64(home, {place}) AS stripe")
+def _with_weight(documents: DataFrame, group: str) -> DataFrame:
+    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight")
+    return salted_join(documents, documents.groupBy(group).agg(weight), group, "doc_id", "inner")
+
+
+def _stripes(entries: DataFrame, stripe_shingles: int, keep: Store) -> DataFrame:
+    """Deal each document to a ``stripe`` of its home, which is its most populous bucket.
+
+    A large component is a home by itself, since its stripes then need not meet each other.
+    """
+    bucket = F.max(F.struct("population", "bucket"))["bucket"].alias("bucket")
+    documents = _with_weight(keep(entries.groupBy(*_MEMBER).agg(bucket)), "component_id")
+    home = f"if(weight > {stripe_shingles}, component_id, bucket) AS home"
+    homes = _with_weight(keep(documents.selectExpr("doc_id", "n_shingles", home)), "home")
+    place = f"pmod(xxhash64(doc_id), ceil(weight / {stripe_shingles}))"
+    return homes.selectExpr("doc_id", f"xxhash64(home, {place}) AS stripe")
 
 
 def tiles(
@@ -112,7 +118,8 @@ def tiles(
         crowd = keep(crowded.select(*_MEMBER).distinct().join(sets, "doc_id"))
         entries = entries.union(keep(_hopeful(keep(_prefix_entries(crowd, similarity)))))
 
-    placed = keep(entries.join(_stripes(entries, stripe_shingles), "doc_id").drop("population"))
+    stripes = _stripes(entries, stripe_shingles, keep)
+    placed = keep(entries.drop("population").join(stripes, "doc_id"))
     others = _summaries(placed, "bucket", "stripe").withColumnRenamed("stripe", "other")
     meetings = salted_join(placed, others, "bucket", by="doc_id", how="inner")
     return (
