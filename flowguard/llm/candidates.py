@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from flowguard.llm.buffers import contents_of
 from flowguard.llm.chunks import Columns, map_chunks
 from flowguard.llm.corpus import Store
+from flowguard.llm.sequences import starts_of_groups
 from flowguard.operators.lookup import salted_join
 
 # A bucket with more members than this is crowded. The links do not depend on it.
@@ -62,23 +63,31 @@ def _entries(members: DataFrame, overlap: str, similarity: Fraction) -> DataFram
     return members.selectExpr("bucket", *_MEMBER, f"{either} + {overlap} - n_shingles AS reach")
 
 
-def _list_shingles(chunk: pa.RecordBatch) -> Columns:
+def _list_holders(chunk: pa.RecordBatch) -> Columns:
+    """A row for each distinct shingle of a chunk, so that a crowd's are shuffled only once."""
     shingles, offsets = contents_of(chunk["shingles"].cast(pa.binary()), np.int64)
-    return *(np.repeat(chunk[name].to_numpy(), np.diff(offsets)) for name in _MEMBER), shingles
+    order = np.argsort(shingles, kind="stable")
+    owners = np.repeat(np.arange(chunk.num_rows), np.diff(offsets))[order]
+    starts = starts_of_groups(shingles[order])
+    bounds, members = np.append(starts, len(order)), chunk.select(_MEMBER).take(owners)
+    lists = (pa.ListArray.from_arrays(bounds, column) for column in members.columns)
+    return shingles[order[starts]], members["doc_id"].take(starts), *lists
 
 
-def _prefix_entries(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _prefix_entries(sets: DataFrame, similarity: Fraction, keep: Store) -> DataFrame:
     """Each set's first shingles as buckets.
 
     Shingles that only one component holds come before all others, and need no bucket. So the
     overlap that is left at a shingle is its rank among the set's shared ones, commonest first.
     """
-    schema = ", ".join(f"{name} bigint" for name in (*_MEMBER, "bucket"))
-    held = map_chunks(sets, _list_shingles, schema)
-    spans_components = F.min("component_id") < F.max("component_id")
-    shared = held.groupBy("bucket").agg(F.when(spans_components, F.count("*")).alias("holders"))
+    lists = ", ".join(f"{name} array<bigint>" for name in _MEMBER)
+    held = keep(map_chunks(sets, _list_holders, f"bucket bigint, first bigint, {lists}"))
+    spans_components = F.min(F.array_min("component_id")) < F.max(F.array_max("component_id"))
+    holders = F.when(spans_components, F.sum(F.size("doc_id"))).alias("holders")
+    shared = held.groupBy("bucket").agg(holders).dropna()
+    counted = salted_join(held, shared, "bucket", by="first", how="inner")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
-    ranked = salted_join(held, shared.dropna(), "bucket", by="doc_id", how="inner")
+    ranked = counted.select("bucket", "holders", F.inline(F.arrays_zip(*_MEMBER)))
     ranked = ranked.withColumn("overlap", F.row_number().over(commonest_first))
     numerator, denominator = similarity.as_integer_ratio()
     suffices = f"CAST(overlap AS decimal(18, 0)) * {denominator} DIV {numerator} >= n_shingles"
@@ -115,8 +124,8 @@ def tiles(
     hopeful = keep(_hopeful(_entries(members, "n_shingles", similarity)))
     entries, crowded = (hopeful.where(f"population {test} {CROWD}") for test in ("<=", ">"))
     if not crowded.isEmpty():
-        crowd = keep(crowded.select(*_MEMBER).distinct().join(sets, "doc_id"))
-        entries = entries.union(keep(_hopeful(keep(_prefix_entries(crowd, similarity)))))
+        crowd = keep(crowded.select(*_MEMBER).distinct().join(sets, "doc_id").hint("rebalance"))
+        entries = entries.union(keep(_hopeful(keep(_prefix_entries(crowd, similarity, keep)))))
 
     stripes = _stripes(entries, stripe_shingles, keep)
     placed = keep(entries.drop("population").join(stripes, "doc_id"))
