@@ -3,89 +3,85 @@
 The index is cut into shards of a few thousand documents, built where the documents lie. Scores use
 the statistics of the whole corpus, so the best hits of the shards merge into the exact answer.
 
-Within a shard, all queries advance together, one block of documents at a time. A document is a
-query's pivot if its bound reaches the query's threshold, the k-th best score so far. The bound
-adds the short posting lists, which are read outright, to the block maxima of the long ones. Only
-a block with a pivot has its long lists evaluated, and each hit raises the threshold. See Ding and
-Suel, "Faster top-k document retrieval using block-max indexes" (2011).
+Queries stay in Spark. A shuffle brings a batch of them to each group of shards, and a task streams
+its group past that batch, carrying each query's threshold from shard to shard; see ``wand``. A few
+shards are searched first, and their thresholds are joined to the queries for the rest.
 """
 
 import functools
 import itertools
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowguard.llm import wand
 from flowguard.llm.chunks import (
     Chunks,
     Columns,
     batches,
-    broadcast,
     columns_of,
     map_chunks,
     map_partitions,
     rows_of,
 )
 from flowguard.llm.corpus import scratch, store, texts
-from flowguard.llm.sequences import plain_words, positions_in, starts_of_groups
+from flowguard.llm.sequences import plain_words, starts_of_groups
+from flowguard.operators.lookup import salted_join
 
 SHARD_DOCUMENTS = 4_096
 SHARD_BYTES = 16 << 20
-# The query terms and results in one broadcast. More queries are searched in several passes.
-QUERY_BATCH_ENTRIES = 1_000_000
+# About how many query terms and results a task holds. More are searched batch after batch, so the
+# shuffle files at any time stay near the size of the index.
+QUERY_BATCH_ENTRIES = 2_000_000
+# The indexed words that a task searches, which repay sending it a batch.
+GROUP_WORDS = 50_000_000
 
-BLOCK_DOCUMENTS = 32
-LONG_LISTS = 768
-_QUERIES_IN_STEP = 256
 # One shard in so many is searched first, to give all others a threshold to start from.
 _PILOT_SHARE = 8
-# Terms score in multiples of this, which add up exactly in any order, so that ties stay ties.
-_SCORE_UNIT = 2.0**-32
 
 _SHARD_SCHEMA = (
-    "shard bigint, doc_ids array<bigint>, lengths array<bigint>, terms array<string>, "
-    "list_sizes array<int>, postings binary, frequencies binary"
+    "shard bigint, words bigint, doc_ids array<bigint>, lengths array<bigint>, "
+    "terms array<string>, list_sizes array<int>, postings binary, frequencies binary, "
+    "block_ends binary, block_peaks binary"
 )
 _HIT_SCHEMA = "query_id bigint, doc_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class Index:
-    """``shards`` holds the posting lists, and ``terms`` each term's number of documents."""
+    """``shards`` holds the posting lists, and ``terms`` each term's number of documents.
+
+    Beside the postings lie the last document and the highest frequency of each of their blocks.
+    """
 
     shards: DataFrame
     terms: DataFrame
     documents: int
-    mean_length: float
+    words: int
 
 
 def _invert(documents: list[tuple[int, bytes]]) -> Columns:
-    """One shard. Long documents come first, so that a block's documents score alike."""
-    documents = sorted(documents, key=lambda document: (-len(document[1]), document[0]))
+    """One shard, with its documents numbered by falling length."""
     numbers = defaultdict(itertools.count().__next__)
-    words = [np.fromiter(map(numbers.__getitem__, plain_words(t)), np.int64) for _, t in documents]
-    lengths = np.fromiter(map(len, words), np.int64)
-    entries = np.concatenate(words) << 16 | np.repeat(np.arange(len(documents)), lengths)
+    words = {n: np.fromiter(map(numbers.__getitem__, plain_words(t)), int) for n, t in documents}
+    doc_ids = sorted(words, key=lambda doc_id: (-len(words[doc_id]), doc_id))
+    lengths = np.array([len(words[doc_id]) for doc_id in doc_ids])
+    entries = np.concatenate([words[doc_id] for doc_id in doc_ids]) << 16
+    entries |= np.repeat(np.arange(len(doc_ids)), lengths)
     entries.sort()
     starts = starts_of_groups(entries)
-    postings, frequencies = entries[starts], np.diff(starts, append=len(entries))
-    doc_ids = [doc_id for doc_id, _ in documents]
-    return (
-        [min(doc_ids)],
-        [doc_ids],
-        [lengths],
-        [list(numbers)],
-        [np.bincount(postings >> 16).astype(np.int32)],
-        [postings.astype(np.uint16).tobytes()],
-        [frequencies.astype(np.uint32).tobytes()],
-    )
+    sizes, postings = np.bincount(entries[starts] >> 16), entries[starts].astype(np.uint16)
+    frequencies = np.diff(starts, append=len(entries)).astype(np.uint32)
+    _, firsts, lasts = wand.blocks_of(sizes)
+    arrays = postings, frequencies, postings[lasts], np.maximum.reduceat(frequencies, firsts)
+    row = min(doc_ids), len(entries), doc_ids, lengths, list(numbers), sizes.astype(np.int32)
+    return columns_of([(*row, *(array.tobytes() for array in arrays))])
 
 
 def _build_shards(chunks: Chunks, shard_documents: int) -> Iterator[Columns]:
@@ -107,145 +103,58 @@ def build_index(docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS) -> Inde
     shards = store(map_partitions(texts(docs), build, _SHARD_SCHEMA), "index")
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes"))).toDF("term", "size")
     terms = store(lists.groupBy("term").agg(F.sum("size").alias("documents")), "index-terms")
-    lengths = shards.select(F.explode("lengths").alias("length"))
-    documents, words = lengths.agg(F.count("*"), F.sum("length")).first()
-    return Index(shards, terms, documents, words / documents if words else 1.0)
+    documents, words = shards.agg(F.sum(F.size("doc_ids")), F.sum("words")).first()
+    return Index(shards, terms, documents or 0, words or 0)
 
 
-@dataclass(frozen=True)
-class QueryBatch:
-    """Queries as runs of ``term_numbers`` between ``bounds``, with what scoring them needs."""
-
-    query_ids: np.ndarray
-    bounds: np.ndarray
-    term_numbers: np.ndarray
-    terms: pa.Array
-    idf: np.ndarray
-    mean_length: float
-    k1: float
-    b: float
-
-
-class _Lists:
-    """A shard's posting lists for the terms of a batch, with scores in place of frequencies."""
-
-    def __init__(self, shard: pa.RecordBatch, batch: QueryBatch) -> None:
-        self.doc_ids, lengths, sizes = (
-            shard[name].flatten().to_numpy() for name in ("doc_ids", "lengths", "list_sizes")
-        )
-        places = pc.index_in(batch.terms, shard["terms"].flatten()).fill_null(-1).to_numpy()
-        self.sizes = np.append(sizes, 0)[places]
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        entries = positions_in(np.append(np.cumsum(sizes) - sizes, 0)[places], self.sizes)
-        self.documents = np.frombuffer(shard["postings"][0].as_py(), np.uint16)[entries]
-        frequencies = np.frombuffer(shard["frequencies"][0].as_py(), np.uint32)[entries]
-        damping = batch.k1 * (1 - batch.b + batch.b * lengths / batch.mean_length)
-        saturation = frequencies * (batch.k1 + 1) / (frequencies + damping[self.documents])
-        self.scores = np.ceil(np.repeat(batch.idf, self.sizes) * saturation / _SCORE_UNIT)
-        self.scores *= _SCORE_UNIT
-
-        self.maxima = np.zeros(len(self.sizes))
-        present = np.flatnonzero(self.sizes)
-        self.maxima[present] = np.maximum.reduceat(self.scores, self.starts[present])
-
-        # The long lists are laid out by block and document, so that any block can be skipped.
-        longest = np.argsort(-self.sizes, kind="stable")[:LONG_LISTS]
-        self.long_numbers = np.full(len(self.sizes), -1)
-        self.long_numbers[longest] = np.arange(len(longest))
-        blocks = -(-len(self.doc_ids) // BLOCK_DOCUMENTS)
-        by_document = np.zeros((blocks * BLOCK_DOCUMENTS, len(longest)))
-        entries = positions_in(self.starts[longest], self.sizes[longest])
-        columns = np.repeat(np.arange(len(longest)), self.sizes[longest])
-        by_document[self.documents[entries], columns] = self.scores[entries]
-        self.long_scores = by_document.reshape(blocks, BLOCK_DOCUMENTS, -1)
-        self.block_maxima = self.long_scores.max(axis=1)
-        self.doc_ids = np.resize(self.doc_ids, (blocks, BLOCK_DOCUMENTS))
-
-    def open(self, queries: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, which long lists it has, and each document's score from its short lists."""
-        has_long = np.zeros((len(queries), self.block_maxima.shape[1]))
-        partial = np.empty((len(queries), self.doc_ids.size))
-        for row, terms in enumerate(queries):
-            numbers = self.long_numbers[terms]
-            has_long[row, numbers[numbers >= 0]] = 1
-            short = terms[numbers < 0]
-            entries = positions_in(self.starts[short], self.sizes[short])
-            documents, scores = self.documents[entries], self.scores[entries]
-            partial[row] = np.bincount(documents, scores, self.doc_ids.size)
-        return has_long, partial.reshape(len(queries), *self.doc_ids.shape)
-
-
-class TopHits:
-    """The best hits of each query among the shards that one task has searched so far."""
-
-    def __init__(self, batch: QueryBatch, k: int, floors: np.ndarray) -> None:
-        self.batch, self.thresholds = batch, np.maximum(floors, _SCORE_UNIT)
-        self.scores = np.zeros((len(floors), k))
-        self.doc_ids = np.zeros((len(floors), k), np.int64)
-        self.blocks_evaluated = 0
-
-    def search(self, shard: pa.RecordBatch) -> None:
-        lists = _Lists(shard, self.batch)
-        bounds, numbers = self.batch.bounds, self.batch.term_numbers
-        # A query whose list maxima together stay below its threshold skips the whole shard.
-        shard_bounds = np.add.reduceat(lists.maxima[numbers], bounds[:-1])
-        hopeful = np.flatnonzero(shard_bounds >= self.thresholds)
-        for first in range(0, len(hopeful), _QUERIES_IN_STEP):
-            queries = hopeful[first : first + _QUERIES_IN_STEP]
-            has_long, partial = lists.open([numbers[bounds[q] : bounds[q + 1]] for q in queries])
-            best_bounds = partial.max(axis=2) + has_long @ lists.block_maxima.T
-            for block, doc_ids in enumerate(lists.doc_ids):
-                with_pivot = np.flatnonzero(best_bounds[:, block] >= self.thresholds[queries])
-                if len(with_pivot):
-                    long_part = has_long[with_pivot] @ lists.long_scores[block].T
-                    scores = partial[with_pivot, block] + long_part
-                    self._offer(queries[with_pivot], doc_ids, scores)
-                    self.blocks_evaluated += len(with_pivot)
-
-    def _offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        is_hit = scores >= self.thresholds[queries, None]
-        gains = is_hit.any(axis=1)
-        if not gains.any():
-            return
-        queries = queries[gains]
-        scores = np.hstack([self.scores[queries], (scores * is_hit)[gains]])
-        doc_ids = np.hstack([self.doc_ids[queries], np.tile(doc_ids, (len(queries), 1))])
-        best = np.lexsort((doc_ids, -scores))[:, : self.scores.shape[1]]
-        self.scores[queries] = np.take_along_axis(scores, best, axis=1)
-        self.doc_ids[queries] = np.take_along_axis(doc_ids, best, axis=1)
-        self.thresholds[queries] = np.maximum(self.thresholds[queries], self.scores[queries, -1])
-
-    def columns(self) -> Columns:
-        found = np.nonzero(self.scores)
-        return self.batch.query_ids[found[0]], self.doc_ids[found], self.scores[found]
-
-
-def _search_shards(
-    chunks: Chunks, batch: Broadcast, k: int, floors: Broadcast
-) -> Iterator[Columns]:
-    hits = TopHits(batch.value, k, floors.value)
+def _search_group(chunks: Chunks, scoring: wand.Scoring, k: int) -> Iterator[Columns]:
+    """Each row has a ``query`` or a ``shard``, and the queries come first."""
+    asked = []
     for chunk in chunks:
-        for row in range(chunk.num_rows):
-            hits.search(chunk.slice(row, 1))
-    yield hits.columns()
+        asked.append(chunk["query"].drop_null())
+        if chunk["query"].null_count:
+            break
+    else:
+        return
+    query_ids, terms, holders, floors = pa.concat_arrays(asked).flatten()
+    every = terms.flatten().dictionary_encode()
+    numbers, weights = every.indices.to_numpy(), np.empty(len(every.dictionary))
+    weights[numbers] = scoring.weights(holders.flatten().to_numpy())
+    queries = [
+        wand.TopHits(numbers[start:end], k, floor / wand.SCORE_UNIT)
+        for (start, end), floor in zip(itertools.pairwise(terms.offsets.tolist()), floors.tolist())
+    ]
+    rows = (row for part in itertools.chain([chunk], chunks) for row in part["shard"])
+    for row in filter(lambda row: row.is_valid, rows):
+        shard = wand.Shard(row, every.dictionary, weights, scoring)
+        for hits in queries:
+            hits.search(shard)
+    yield columns_of(
+        (query_id, doc_id, score * wand.SCORE_UNIT)
+        for query_id, hits in zip(query_ids.tolist(), queries)
+        for doc_id, score in zip(hits.doc_ids.tolist(), hits.scores.tolist())
+    )
 
 
-def _distinct_terms(chunk: pa.RecordBatch) -> Columns:
-    return columns_of((n, term) for n, text in rows_of(chunk) for term in set(plain_words(text)))
+def _part(column: str, parts: int) -> Column:
+    return F.pmod(F.hash(column), F.lit(parts))
 
 
-def query_batch(queries: Sequence[Row], index: Index, k1: float, b: float) -> QueryBatch:
-    """Pack rows of a query's id, its terms and each term's number of documents."""
-    query_ids, terms, documents = columns_of(queries)
-    every = pa.array(itertools.chain.from_iterable(terms), pa.string()).dictionary_encode()
-    term_numbers = every.indices.to_numpy()
-    holders = np.empty(len(every.dictionary))
-    holders[term_numbers] = np.concatenate(documents)
-    idf = np.log1p((index.documents - holders + 0.5) / (holders + 0.5))
-    bounds = np.cumsum([0, *map(len, terms)])
-    return QueryBatch(
-        np.array(query_ids), bounds, term_numbers, every.dictionary, idf, index.mean_length, k1, b
+def _hits(
+    shards: DataFrame, words: float, queries: DataFrame, scoring: wand.Scoring, k: int
+) -> DataFrame:
+    """Each query's best hits in each group of the ``shards``, which hold about so many words."""
+    cores = shards.sparkSession.sparkContext.defaultParallelism
+    groups = max(2 * cores, math.ceil(words / GROUP_WORDS))
+    dealt = shards.select(_part("shard", groups).alias("group"), F.struct("*").alias("shard"))
+    copies = queries.select(
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
+        F.struct("query_id", "term", "documents", "floor").alias("query"),
     )
+    together = copies.unionByName(dealt, allowMissingColumns=True).repartitionById(groups, "group")
+    ordered = together.sortWithinPartitions(F.isnull("query"))
+    work = functools.partial(_search_group, scoring=scoring, k=k)
+    return map_partitions(ordered, work, _HIT_SCHEMA)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -255,25 +164,20 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
-def _search_batch(index: Index, batch: QueryBatch, k: int) -> DataFrame:
-    spark = index.shards.sparkSession
-    shared = broadcast(spark, batch)
+def _search_batch(index: Index, queries: DataFrame, scoring: wand.Scoring, k: int) -> DataFrame:
+    is_pilot = F.pmod(F.xxhash64("shard"), F.lit(_PILOT_SHARE)) == 0
+    pilots, others = index.shards.where(is_pilot), index.shards.where(~is_pilot)
+    with scratch(queries.sparkSession, "pilot-search") as keep:
+        fresh = queries.withColumn("floor", F.lit(0.0))
+        early = keep(_ranked(_hits(pilots, index.words / _PILOT_SHARE, fresh, scoring, k), k))
+        floors = early.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
+        raised = queries.join(floors, "query_id", "left").fillna(0.0, "floor")
+        hits = _hits(others, index.words, raised, scoring, k).unionByName(early.drop("rank"))
+        return store(_ranked(hits, k), "search-hits")
 
-    def hits_in(shards: DataFrame, floors: np.ndarray) -> DataFrame:
-        floors = broadcast(spark, floors)
-        work = functools.partial(_search_shards, batch=shared, k=k, floors=floors)
-        return map_partitions(shards, work, _HIT_SCHEMA)
 
-    is_pilot = F.pmod(F.xxhash64("shard"), F.lit(_PILOT_SHARE)) == 0
-    with scratch(spark, "pilot-search") as keep:
-        no_floors = np.zeros(len(batch.query_ids))
-        pilot = keep(_ranked(hits_in(index.shards.where(is_pilot), no_floors), k))
-        reached = dict(pilot.where(F.col("rank") == k).select("query_id", "score").collect())
-        floors = np.array([reached.get(query_id, 0.0) for query_id in batch.query_ids.tolist()])
-        hits = hits_in(index.shards.where(~is_pilot), floors).unionByName(pilot.drop("rank"))
-        found = store(_ranked(hits, k), "search-hits")
-    shared.unpersist()
-    return found
+def _distinct_terms(chunk: pa.RecordBatch) -> Columns:
+    return columns_of((n, term) for n, text in rows_of(chunk) for term in set(plain_words(text)))
 
 
 def search(
@@ -293,18 +197,22 @@ def search(
 
     Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    spark = queries.sparkSession
+    if k < 1 or k1 < 0 or not 0 <= b <= 1:
+        raise ValueError("k must be positive, k1 at least 0, and b between 0 and 1")
+    spark, mean_length = queries.sparkSession, index.words / index.documents if index.words else 1.0
+    scoring = wand.Scoring(index.documents, mean_length, k1, b)
     asked = texts(queries.select(F.col("query_id").alias("doc_id"), "text"))
-    terms = map_chunks(asked, _distinct_terms, "query_id bigint, term string")
-    known = F.collect_list(F.struct("term", "documents")).alias("known")
-    lists = terms.join(index.terms, "term").groupBy("query_id").agg(known)
     with scratch(spark, "queries") as keep:
-        rows = keep(lists.select("query_id", "known.term", "known.documents")).toLocalIterator()
+        terms = keep(map_chunks(asked, _distinct_terms, "query_id bigint, term string"))
+        known = salted_join(terms, index.terms, "term", by="query_id", how="inner")
+        commonest_first = F.sort_array(F.collect_list(F.struct("documents", "term")), asc=False)
+        lists = known.groupBy("query_id").agg(commonest_first.alias("known"))
+        lists = keep(lists.select("query_id", "known.term", "known.documents"))
+        entries = lists.agg(F.sum(F.size("documents") + k)).first()[0] or 1
+        count = math.ceil(entries / batch_entries)
         found = [
-            _search_batch(index, query_batch(batch, index, k1, b), k)
-            for batch in batches(rows, lambda query: len(query.term) + k, batch_entries)
+            _search_batch(index, lists.where(_part("query_id", count) == number), scoring, k)
+            for number in range(count)
         ]
     schema = "query_id bigint, rank int, doc_id bigint, score double"
     paths = (path for hits in found for path in hits.inputFiles())

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowguard.llm import near_dedup, search
+from flowguard.llm import near_dedup, search, wand
 from flowguard.llm.components import connected_components
 from flowguard.llm.corpus import identified, scratch
 from flowguard.sources.workspace import local_table
@@ -83,17 +83,57 @@ def test_search_merges_shards_and_batches_exactly(spark, odd_docs):
     assert_same_hits(found, brute_force.bm25_top(odd_docs, queries, 2))
 
 
-def test_a_known_threshold_lets_a_search_skip_blocks(spark):
-    docs = {n: prose(n, 20 + n % 90) for n in range(2_000)}
-    index, text = search.build_index(as_table(spark, docs, partitions=1)), prose(7, 27)
-    holders = dict(index.terms.collect())
-    terms = sorted(set(text.split()))
-    batch = search.query_batch([(1, terms, [holders[t] for t in terms])], index, 1.2, 0.75)
-    hits = search.TopHits(batch, 1, np.zeros(1))
-    hits.thresholds[:] = brute_force.bm25_top(docs, {1: text}, 2)[1, 2][1]
-    hits.search(index.shards.toArrow().to_batches()[0])
-    assert hits.doc_ids.tolist() == [[7]]
-    assert hits.blocks_evaluated < len(docs) / search.BLOCK_DOCUMENTS
+def one_shard(spark, docs: dict, k1: float = 1.2, b: float = 0.75):
+    """All documents as one opened shard, and a function that gives a text's terms in it."""
+    index = search.build_index(as_table(spark, docs, partitions=1))
+    terms, holders = index.terms.orderBy(F.desc("documents"), "term").toArrow().columns
+    scoring = wand.Scoring(index.documents, index.words / index.documents, k1, b)
+    (row,) = index.shards.toArrow().to_struct_array()
+    shard = wand.Shard(row, terms.combine_chunks(), scoring.weights(holders.to_numpy()), scoring)
+    places = {term: place for place, term in enumerate(terms.to_pylist())}
+    return shard, lambda text: np.unique([places[term] for term in text.split()])
+
+
+def skewed_prose(seed: int, words: int) -> str:
+    return " ".join(f"w{rank}" for rank in np.random.default_rng(seed).zipf(1.3, words) % 5_000)
+
+
+NOT_REACHED = pytest.mark.xfail(strict=True, reason="leading lists are read whole")
+
+
+@pytest.mark.parametrize("share", [1 / 2, pytest.param(1 / 3, marks=NOT_REACHED)])
+def test_a_search_without_a_threshold_skips_most_blocks(spark, monkeypatch, share):
+    docs = {n: skewed_prose(n, 20 + n % 90) for n in range(4_000)}
+    queries = {n: docs[n] for n in range(0, 4_000, 400)}
+    expected, (shard, terms_of) = brute_force.bm25_top(docs, queries, 3), one_shard(spark, docs)
+    documents_at, entered = shard.documents_at, set()
+
+    def note_blocks(postings):
+        entered.update(shard.block_lasts.searchsorted(postings).tolist())
+        return documents_at(postings)
+
+    monkeypatch.setattr(shard, "documents_at", note_blocks)
+    for query_id, text in queries.items():
+        entered.clear()
+        hits = wand.TopHits(terms_of(text), 3)
+        hits.search(shard)
+        assert hits.doc_ids.tolist() == [expected[query_id, rank][0] for rank in (1, 2, 3)]
+        blocks = len(wand.blocks_of(shard.sizes[shard.lists[hits.terms]])[0])
+        assert 0 < len(entered) < blocks * share
+
+
+@pytest.mark.parametrize(("k1", "b"), [(0.0, 0.0), (1.2, 0.75), (3.0, 0.9)])
+def test_pruning_loses_no_hit_or_tie_under_any_parameters(spark, k1, b):
+    docs = {n: skewed_prose(n % 250, 1 + n % 250) for n in range(500)}
+    docs |= dict.fromkeys(range(500, 700), docs[30])
+    queries = {n: docs[n] for n in range(0, 250, 10)}
+    expected = brute_force.bm25_top(docs, queries, 10, k1, b)
+    (shard, terms_of), found = one_shard(spark, docs, k1, b), {}
+    for query_id, text in queries.items():
+        hits = wand.TopHits(terms_of(text), 10)
+        hits.search(shard)
+        found |= {(query_id, rank): n for rank, n in enumerate(hits.doc_ids.tolist(), 1)}
+    assert found == {key: doc_id for key, (doc_id, _) in expected.items()}
 
 
 def test_searching_no_documents_finds_nothing(spark, no_docs):
