@@ -13,15 +13,19 @@ A document goes to one tile for each stripe in which it may have a partner, so a
 most, and no pair is ever listed.
 """
 
+import functools
+import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.llm.buffers import contents_of
-from flowguard.llm.chunks import Columns, map_chunks
+from flowguard.llm.chunks import Chunks, Columns, lists_of, map_chunks, map_partitions
 from flowguard.llm.corpus import Store
 from flowguard.llm.sequences import starts_of_groups
 from flowguard.operators.lookup import salted_join
@@ -38,6 +42,10 @@ _MAY_HAVE_PARTNER = (
 )
 
 
+def _numbers(*names: str) -> str:
+    return ", ".join(f"{name} bigint" for name in names)
+
+
 def _summaries(entries: DataFrame, *by: str) -> DataFrame:
     """What ``_MAY_HAVE_PARTNER`` needs to know of a group of entries."""
     return entries.groupBy(*by).agg(
@@ -63,35 +71,71 @@ def _entries(members: DataFrame, overlap: str, similarity: Fraction) -> DataFram
     return members.selectExpr("bucket", *_MEMBER, f"{either} + {overlap} - n_shingles AS reach")
 
 
-def _list_holders(chunk: pa.RecordBatch) -> Columns:
-    """A row for each distinct shingle of a chunk, so that a crowd's are shuffled only once."""
-    shingles, offsets = contents_of(chunk["shingles"].cast(pa.binary()), np.int64)
-    order = np.argsort(shingles, kind="stable")
-    owners = np.repeat(np.arange(chunk.num_rows), np.diff(offsets))[order]
-    starts = starts_of_groups(shingles[order])
-    bounds, members = np.append(starts, len(order)), chunk.select(_MEMBER).take(owners)
-    lists = (pa.ListArray.from_arrays(bounds, column) for column in members.columns)
-    return shingles[order[starts]], members["doc_id"].take(starts), *lists
+def _pack(chunk: pa.RecordBatch) -> Columns:
+    """A chunk's sets as one row of bounded size, named after its first document."""
+    shingles, _ = contents_of(chunk["shingles"].cast(pa.binary()), np.int64)
+    members = ([chunk[name].to_numpy()] for name in _MEMBER)
+    return chunk["doc_id"][:1], *members, [shingles]
 
 
-def _prefix_entries(sets: DataFrame, similarity: Fraction, keep: Store) -> DataFrame:
-    """Each set's first shingles as buckets.
+def _packs_in(chunks: Chunks, *lists: str) -> Iterator[tuple]:
+    for chunk in chunks:
+        yield from zip(chunk["pack"].to_pylist(), *(lists_of(chunk[name]) for name in lists))
+
+
+def _count_holders(chunks: Chunks) -> Iterator[Columns]:
+    """Each distinct shingle of a pack, with its holders' number and range of components."""
+    for pack, components, sizes, shingles in _packs_in(chunks, *_MEMBER[1:], "shingles"):
+        order = np.argsort(shingles)
+        starts, components = starts_of_groups(shingles[order]), np.repeat(components, sizes)[order]
+        yield (
+            np.full(len(starts), pack),
+            shingles[order[starts]],
+            np.diff(starts, append=len(order)),
+            np.minimum.reduceat(components, starts),
+            np.maximum.reduceat(components, starts),
+        )
+
+
+def _list_prefixes(chunks: Chunks, similarity: Fraction) -> Iterator[Columns]:
+    """The shingles of each set at which enough ``overlap`` is left for a link.
 
     Shingles that only one component holds come before all others, and need no bucket. So the
     overlap that is left at a shingle is its rank among the set's shared ones, commonest first.
     """
-    lists = ", ".join(f"{name} array<bigint>" for name in _MEMBER)
-    held = keep(map_chunks(sets, _list_holders, f"bucket bigint, first bigint, {lists}"))
-    spans_components = F.min(F.array_min("component_id")) < F.max(F.array_max("component_id"))
-    holders = F.when(spans_components, F.sum(F.size("doc_id"))).alias("holders")
+    for _, *members, shingles, shared in _packs_in(chunks, *_MEMBER, "shingles", "commonest_first"):
+        sizes = members[-1]
+        ranks = pc.index_in(shingles, pa.array(shared)).fill_null(-1).to_numpy()
+        keys = np.repeat(np.arange(len(sizes)), sizes) * len(shared) + ranks
+        owners, ranks = np.divmod(np.sort(keys[ranks >= 0]), len(shared))
+        overlaps = np.arange(1, len(owners) + 1) - np.searchsorted(owners, owners)
+        needed = np.array([math.ceil(similarity * size) for size in sizes.tolist()])
+        suffices = overlaps >= needed[owners]
+        holders = (column[owners[suffices]] for column in members)
+        yield shared[ranks[suffices]], *holders, overlaps[suffices]
+
+
+def _prefix_entries(sets: DataFrame, similarity: Fraction, keep: Store) -> DataFrame:
+    """Each set's first shingles as buckets.
+
+    A pack of sets asks once for each shingle's place in the order, and ranks its own sets by the
+    answers. What a crowd has in common thus makes a row per pack, not per document.
+    """
+    lists = ", ".join(f"{name} array<bigint>" for name in (*_MEMBER, "shingles"))
+    packs = keep(map_chunks(sets, _pack, f"pack bigint, {lists}"))
+    counts = _numbers("pack", "bucket", "holders", "lowest", "highest")
+    held = keep(map_partitions(packs, _count_holders, counts))
+    holders = F.when(F.min("lowest") < F.max("highest"), F.sum("holders")).alias("holders")
     shared = held.groupBy("bucket").agg(holders).dropna()
-    counted = salted_join(held, shared, "bucket", by="first", how="inner")
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
-    ranked = counted.select("bucket", "holders", F.inline(F.arrays_zip(*_MEMBER)))
-    ranked = ranked.withColumn("overlap", F.row_number().over(commonest_first))
-    numerator, denominator = similarity.as_integer_ratio()
-    suffices = f"CAST(overlap AS decimal(18, 0)) * {denominator} DIV {numerator} >= n_shingles"
-    return _entries(ranked.where(suffices), "overlap", similarity)
+    answers = salted_join(held.select("pack", "bucket"), shared, "bucket", by="pack", how="inner")
+    in_order = F.sort_array(F.collect_list(F.struct("holders", "bucket")), asc=False)
+    orders = answers.groupBy("pack").agg(in_order["bucket"].alias("commonest_first"))
+    prefixes = map_partitions(
+        packs.join(orders.hint("shuffle_hash"), "pack"),
+        functools.partial(_list_prefixes, similarity=similarity),
+        _numbers("bucket", *_MEMBER, "overlap"),
+    )
+    return _entries(prefixes, "overlap", similarity)
 
 
 def _with_weight(documents: DataFrame, group: str) -> DataFrame:
@@ -124,7 +168,7 @@ def tiles(
     hopeful = keep(_hopeful(_entries(members, "n_shingles", similarity)))
     entries, crowded = (hopeful.where(f"population {test} {CROWD}") for test in ("<=", ">"))
     if not crowded.isEmpty():
-        crowd = keep(crowded.select(*_MEMBER).distinct().join(sets, "doc_id").hint("rebalance"))
+        crowd = crowded.select(*_MEMBER).distinct().join(sets, "doc_id").hint("rebalance")
         entries = entries.union(keep(_hopeful(keep(_prefix_entries(crowd, similarity, keep)))))
 
     stripes = _stripes(entries, stripe_shingles, keep)

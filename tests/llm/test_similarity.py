@@ -1,12 +1,14 @@
 """Near-duplicate groups, their connected components, and top-k search."""
 
 import random
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowguard.llm import near_dedup, search, wand
+from flowguard.llm import candidates, near_dedup, search, wand
 from flowguard.llm.components import connected_components
 from flowguard.llm.corpus import identified, scratch
 from flowguard.sources.workspace import local_table
@@ -53,6 +55,22 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypat
         assert compared[-1] <= 4 * pages
 
 
+def test_prefixes_follow_one_order_however_the_sets_are_packed(spark):
+    draw = random.Random(0)
+    sets = {n: list(range(100 * n, 100 * n + n % 6)) for n in range(1, 30)}
+    sets = {n: own + draw.sample(range(-12, 12), 15) for n, own in sets.items()}
+    rows = [(n, n, len(own), np.array(own, np.int64).tobytes()) for n, own in sets.items()]
+    schema = "doc_id bigint, component_id bigint, n_shingles bigint, shingles binary"
+    holders, expected = Counter(shingle for own in sets.values() for shingle in own), []
+    for doc_id, own in sets.items():
+        rarest_first = sorted(own, key=lambda shingle: (holders[shingle], shingle))
+        expected += [(doc_id, s) for s in rarest_first[: len(own) // 5 + 1] if holders[s] > 1]
+    with scratch(spark, "prefixes") as keep:
+        table = local_table(spark, rows, schema).repartition(5)
+        entries = candidates._prefix_entries(table, Fraction(4, 5), keep)
+        assert sorted(entries.select("doc_id", "bucket").collect()) == sorted(expected)
+
+
 def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(spark):
     rows, schema = [(1, "same", "a"), (1, "same", "b")], "doc_id bigint, text string, source string"
     for order in (rows, rows[::-1]):
