@@ -1,6 +1,6 @@
 """Exact BM25 top-k search with an inverted index and block-max WAND.
 
-The index is cut into shards of a few thousand documents, built where the documents lie. Scores use
+The index is cut into shards of thousands of documents, built where the documents lie. Scores use
 the statistics of the whole corpus, so the best hits of the shards merge into the exact answer.
 
 Queries stay in Spark. A shuffle brings a batch of them to each group of shards, and a task streams
@@ -17,7 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.llm import wand
@@ -34,8 +35,9 @@ from flowguard.llm.corpus import scratch, store, texts
 from flowguard.llm.sequences import plain_words, starts_of_groups
 from flowguard.operators.lookup import salted_join
 
-SHARD_DOCUMENTS = 4_096
-SHARD_BYTES = 16 << 20
+# Every query pays a fixed price to enter a shard, so shards are as large as a task easily holds.
+SHARD_DOCUMENTS = 16_384
+SHARD_BYTES = 32 << 20
 # About how many query terms and results a task holds. More are searched batch after batch, so the
 # shuffle files at any time stay near the size of the index.
 QUERY_BATCH_ENTRIES = 2_000_000
@@ -44,9 +46,11 @@ GROUP_WORDS = 50_000_000
 
 # One shard in so many is searched first, to give all others a threshold to start from.
 _PILOT_SHARE = 8
+# A prime, so that the shards of one task take their turns in different groups.
+_TURN_STRIDE = 1_000_003
 
 _SHARD_SCHEMA = (
-    "shard bigint, words bigint, doc_ids array<bigint>, lengths array<bigint>, "
+    "turn bigint, words bigint, doc_ids array<bigint>, lengths array<bigint>, "
     "terms array<string>, list_sizes array<int>, postings binary, frequencies binary, "
     "block_ends binary, block_peaks binary"
 )
@@ -58,6 +62,7 @@ class Index:
     """``shards`` holds the posting lists, and ``terms`` each term's number of documents.
 
     Beside the postings lie the last document and the highest frequency of each of their blocks.
+    Shards are dealt to searching tasks by their ``turn``, which counts up from task to task.
     """
 
     shards: DataFrame
@@ -66,7 +71,7 @@ class Index:
     words: int
 
 
-def _invert(documents: list[tuple[int, bytes]]) -> Columns:
+def _invert(documents: list[tuple[int, bytes]], turn: int) -> Columns:
     """One shard, with its documents numbered by falling length."""
     numbers = defaultdict(itertools.count().__next__)
     words = {n: np.fromiter(map(numbers.__getitem__, plain_words(t)), int) for n, t in documents}
@@ -80,15 +85,16 @@ def _invert(documents: list[tuple[int, bytes]]) -> Columns:
     frequencies = np.diff(starts, append=len(entries)).astype(np.uint32)
     _, firsts, lasts = wand.blocks_of(sizes)
     arrays = postings, frequencies, postings[lasts], np.maximum.reduceat(frequencies, firsts)
-    row = min(doc_ids), len(entries), doc_ids, lengths, list(numbers), sizes.astype(np.int32)
+    row = turn, len(entries), doc_ids, lengths, list(numbers), sizes.astype(np.int32)
     return columns_of([(*row, *(array.tobytes() for array in arrays))])
 
 
 def _build_shards(chunks: Chunks, shard_documents: int) -> Iterator[Columns]:
     documents = itertools.chain.from_iterable(map(rows_of, chunks))
     least_weight = SHARD_BYTES // shard_documents
+    turns = itertools.count(TaskContext.get().partitionId(), _TURN_STRIDE)
     for shard in batches(documents, lambda row: max(len(row[1]), least_weight), SHARD_BYTES):
-        yield _invert(shard)
+        yield _invert(shard, next(turns))
 
 
 def build_index(docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS) -> Index:
@@ -136,17 +142,14 @@ def _search_group(chunks: Chunks, scoring: wand.Scoring, k: int) -> Iterator[Col
     )
 
 
-def _part(column: str, parts: int) -> Column:
-    return F.pmod(F.hash(column), F.lit(parts))
-
-
 def _hits(
     shards: DataFrame, words: float, queries: DataFrame, scoring: wand.Scoring, k: int
 ) -> DataFrame:
     """Each query's best hits in each group of the ``shards``, which hold about so many words."""
     cores = shards.sparkSession.sparkContext.defaultParallelism
     groups = max(2 * cores, math.ceil(words / GROUP_WORDS))
-    dealt = shards.select(_part("shard", groups).alias("group"), F.struct("*").alias("shard"))
+    group = (F.col("turn") % groups).cast("int")
+    dealt = shards.select(group.alias("group"), F.struct("*").alias("shard"))
     copies = queries.select(
         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
         F.struct("query_id", "term", "documents", "floor").alias("query"),
@@ -164,9 +167,17 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
+def _pilots_and_others(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shards to search first and the rest, each with their turns counted without gaps."""
+    is_pilot, earlier_pilots = F.col("turn") % _PILOT_SHARE == 0, F.expr(f"turn DIV {_PILOT_SHARE}")
+    return (
+        shards.where(is_pilot).withColumn("turn", earlier_pilots),
+        shards.where(~is_pilot).withColumn("turn", F.col("turn") - earlier_pilots),
+    )
+
+
 def _search_batch(index: Index, queries: DataFrame, scoring: wand.Scoring, k: int) -> DataFrame:
-    is_pilot = F.pmod(F.xxhash64("shard"), F.lit(_PILOT_SHARE)) == 0
-    pilots, others = index.shards.where(is_pilot), index.shards.where(~is_pilot)
+    pilots, others = _pilots_and_others(index.shards)
     with scratch(queries.sparkSession, "pilot-search") as keep:
         fresh = queries.withColumn("floor", F.lit(0.0))
         early = keep(_ranked(_hits(pilots, index.words / _PILOT_SHARE, fresh, scoring, k), k))
@@ -210,10 +221,8 @@ def search(
         lists = keep(lists.select("query_id", "known.term", "known.documents"))
         entries = lists.agg(F.sum(F.size("documents") + k)).first()[0] or 1
         count = math.ceil(entries / batch_entries)
-        found = [
-            _search_batch(index, lists.where(_part("query_id", count) == number), scoring, k)
-            for number in range(count)
-        ]
+        batch = F.pmod(F.hash("query_id"), F.lit(count))
+        found = [_search_batch(index, lists.where(batch == n), scoring, k) for n in range(count)]
     schema = "query_id bigint, rank int, doc_id bigint, score double"
     paths = (path for hits in found for path in hits.inputFiles())
     return spark.read.schema(schema).parquet(*paths)

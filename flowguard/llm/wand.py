@@ -60,7 +60,8 @@ class Shard:
     """One row of the index, opened for the ``terms`` of some queries and their ``weights``.
 
     ``lists`` has each of those terms' list, or -1. Documents are numbered by falling length, so a
-    block's highest frequency in its last document bounds the block for any BM25 parameters.
+    block's highest frequency in its last document bounds the block for any BM25 parameters. What a
+    posting adds to a score, its impact, is the same for all queries and is worked out once.
     """
 
     def __init__(
@@ -74,13 +75,14 @@ class Shard:
         self.weights = np.zeros(len(self.sizes))
         self.weights[self.lists[self.lists >= 0]] = weights[self.lists >= 0]
         self._documents = np.frombuffer(row["postings"].as_py(), np.uint16)
-        self._frequencies = np.frombuffer(row["frequencies"].as_py(), np.uint32)
+        counts = np.frombuffer(row["frequencies"].as_py(), np.uint32)
+        self._impacts = self._scores(np.repeat(self.weights, self.sizes), counts, self._documents)
 
         lists, self.block_firsts, self.block_lasts = blocks_of(self.sizes)
         self.block_ends = np.frombuffer(row["block_ends"].as_py(), np.uint16)
         self.block_peaks = np.frombuffer(row["block_peaks"].as_py(), np.uint32)
-        self.block_weights, self.first_blocks = self.weights[lists], starts_of_groups(lists)
-        maxima = self._scores(self.block_weights, self.block_peaks, self.block_ends)
+        self.first_blocks = starts_of_groups(lists)
+        maxima = self._scores(self.weights[lists], self.block_peaks, self.block_ends)
         self.maxima = np.maximum.reduceat(maxima, self.first_blocks)
 
         # A skip table counts a list's blocks that end before each stretch of documents. Stretches
@@ -101,11 +103,9 @@ class Shard:
 
     def read(self, lists: np.ndarray) -> np.ndarray:
         """Every document's score from some whole lists."""
-        sizes = self.sizes[lists]
-        postings = positions_in(self.starts[lists], sizes)
-        documents, weights = self.documents_at(postings), np.repeat(self.weights[lists], sizes)
-        scores = self._scores(weights, self._frequencies.take(postings), documents)
-        return np.bincount(documents, scores, len(self.doc_ids))
+        postings = positions_in(self.starts[lists], self.sizes[lists])
+        impacts = self._impacts.take(postings)
+        return np.bincount(self.documents_at(postings), impacts, len(self.doc_ids))
 
     def move_shallow(self, lists: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each list and pivot, the block that would hold it and its maximum at that length.
@@ -126,8 +126,8 @@ class Shard:
         while step := step // 2:
             ahead = np.minimum(cursors + step, lasts)
             cursors = np.where(self.documents_at(ahead) <= wanted, ahead, cursors)
-        scores = self._scores(self.block_weights[blocks], self._frequencies[cursors], wanted)
-        return np.bincount(columns, scores * (self.documents_at(cursors) == wanted), len(pivots))
+        impacts = self._impacts.take(cursors) * (self.documents_at(cursors) == wanted)
+        return np.bincount(columns, impacts, len(pivots))
 
 
 class TopHits:

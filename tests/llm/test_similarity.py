@@ -101,6 +101,14 @@ def test_search_merges_shards_and_batches_exactly(spark, odd_docs):
     assert_same_hits(found, brute_force.bm25_top(odd_docs, queries, 2))
 
 
+def test_shards_are_dealt_evenly_to_the_searching_tasks(spark):
+    docs = spark.range(0, 96, 1, 32).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    pilots, others = search._pilots_and_others(search.build_index(docs).shards)
+    for shards, each in ((pilots, 1), (others, 7)):
+        loads = Counter(row.turn % 4 for row in shards.select("turn").collect())
+        assert loads == dict.fromkeys(range(4), each)
+
+
 def one_shard(spark, docs: dict, k1: float = 1.2, b: float = 0.75):
     """All documents as one opened shard, and a function that gives a text's terms in it."""
     index = search.build_index(as_table(spark, docs, partitions=1))
