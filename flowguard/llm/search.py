@@ -32,7 +32,7 @@ from flowguard.llm.chunks import (
     rows_of,
 )
 from flowguard.llm.corpus import scratch, store, texts
-from flowguard.llm.sequences import plain_words, starts_of_groups
+from flowguard.llm.sequences import plain_words
 from flowguard.operators.lookup import salted_join
 
 # Every query pays a fixed price to enter a shard, so shards are as large as a task easily holds.
@@ -71,22 +71,38 @@ class Index:
     words: int
 
 
+def _posting_lists(entries: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each list's size, and the lists' documents and frequencies, end to end.
+
+    ``entries`` has the term of every word, document by document, and is overwritten.
+    """
+    entries <<= 16
+    entries |= np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths)
+    entries.sort()
+    is_first = np.ones(len(entries) + 1, bool)
+    np.not_equal(entries[1:], entries[:-1], out=is_first[1:-1])
+    frequencies = np.diff(np.flatnonzero(is_first).astype(np.uint32))
+    distinct = entries[is_first[:-1]]
+    postings = distinct.astype(np.uint16)
+    distinct >>= 16
+    return np.bincount(distinct), postings, frequencies
+
+
 def _invert(documents: list[tuple[int, bytes]], turn: int) -> Columns:
     """One shard, with its documents numbered by falling length."""
     numbers = defaultdict(itertools.count().__next__)
-    words = {n: np.fromiter(map(numbers.__getitem__, plain_words(t)), int) for n, t in documents}
+    words = {n: np.fromiter(map(numbers.__getitem__, plain_words(t)), "i4") for n, t in documents}
     doc_ids = sorted(words, key=lambda doc_id: (-len(words[doc_id]), doc_id))
     lengths = np.array([len(words[doc_id]) for doc_id in doc_ids])
-    entries = np.concatenate([words[doc_id] for doc_id in doc_ids]) << 16
-    entries |= np.repeat(np.arange(len(doc_ids)), lengths)
-    entries.sort()
-    starts = starts_of_groups(entries)
-    sizes, postings = np.bincount(entries[starts] >> 16), entries[starts].astype(np.uint16)
-    frequencies = np.diff(starts, append=len(entries)).astype(np.uint32)
+    terms = pa.array([list(numbers)], pa.list_(pa.string()))
+    numbers.clear()
+    entries = np.concatenate([words.pop(doc_id) for doc_id in doc_ids], dtype=np.int64)
+    sizes, postings, frequencies = _posting_lists(entries, lengths)
+    del entries
     _, firsts, lasts = wand.blocks_of(sizes)
     arrays = postings, frequencies, postings[lasts], np.maximum.reduceat(frequencies, firsts)
-    row = turn, len(entries), doc_ids, lengths, list(numbers), sizes.astype(np.int32)
-    return columns_of([(*row, *(array.tobytes() for array in arrays))])
+    before, after = (turn, lengths.sum(), doc_ids, lengths), map(np.ndarray.tobytes, arrays)
+    return [*columns_of([before]), terms, *columns_of([(sizes.astype(np.int32), *after)])]
 
 
 def _build_shards(chunks: Chunks, shard_documents: int) -> Iterator[Columns]:
@@ -106,7 +122,8 @@ def build_index(docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS) -> Inde
     if not 1 <= shard_documents <= 1 << 15:
         raise ValueError("a shard holds 1 to 32,768 documents")
     build = functools.partial(_build_shards, shard_documents=shard_documents)
-    shards = store(map_partitions(texts(docs), build, _SHARD_SCHEMA), "index")
+    # Parquet writers and readers hold hundreds of rows, however large, unless the file ends.
+    shards = store(map_partitions(texts(docs), build, _SHARD_SCHEMA), "index", maxRecordsPerFile=1)
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes"))).toDF("term", "size")
     terms = store(lists.groupBy("term").agg(F.sum("size").alias("documents")), "index-terms")
     documents, words = shards.agg(F.sum(F.size("doc_ids")), F.sum("words")).first()
@@ -130,11 +147,14 @@ def _search_group(chunks: Chunks, scoring: wand.Scoring, k: int) -> Iterator[Col
         wand.TopHits(numbers[start:end], k, floor / wand.SCORE_UNIT)
         for (start, end), floor in zip(itertools.pairwise(terms.offsets.tolist()), floors.tolist())
     ]
-    rows = (row for part in itertools.chain([chunk], chunks) for row in part["shard"])
+    rows = (row for part in itertools.chain(iter([chunk]), chunks) for row in part["shard"])
+    del asked, chunk, terms, holders
     for row in filter(lambda row: row.is_valid, rows):
         shard = wand.Shard(row, every.dictionary, weights, scoring)
         for hits in queries:
             hits.search(shard)
+        # Or two shards would be open while the next is read.
+        del shard, row
     yield columns_of(
         (query_id, doc_id, score * wand.SCORE_UNIT)
         for query_id, hits in zip(query_ids.tolist(), queries)

@@ -29,6 +29,8 @@ _TRAILING_SHARES = np.array([0.5, 0.2])
 _PIVOTS_AT_ONCE = 128
 _SEEDING_SHARE = 0.1
 _SEEDS_PER_HIT = 3
+# Scoring takes several numbers for each posting, so a shard is scored in slices.
+_POSTINGS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -74,9 +76,12 @@ class Shard:
         self.lists = pc.index_in(terms, row["terms"].values).fill_null(-1).cast("int64").to_numpy()
         self.weights = np.zeros(len(self.sizes))
         self.weights[self.lists[self.lists >= 0]] = weights[self.lists >= 0]
-        self._documents = np.frombuffer(row["postings"].as_py(), np.uint16)
-        counts = np.frombuffer(row["frequencies"].as_py(), np.uint32)
-        self._impacts = self._scores(np.repeat(self.weights, self.sizes), counts, self._documents)
+        self._documents = np.frombuffer(row["postings"].as_buffer(), np.uint16)
+        counts = np.frombuffer(row["frequencies"].as_buffer(), np.uint32)
+        self._impacts = np.repeat(self.weights, self.sizes)
+        for start in range(0, len(counts), _POSTINGS_AT_ONCE):
+            own = slice(start, start + _POSTINGS_AT_ONCE)
+            self._impacts[own] = self._scores(self._impacts[own], counts[own], self._documents[own])
 
         lists, self.block_firsts, self.block_lasts = blocks_of(self.sizes)
         self.block_ends = np.frombuffer(row["block_ends"].as_py(), np.uint16)
@@ -90,9 +95,9 @@ class Shard:
         self.goes_on = np.append(lists[1:] == lists[:-1], False)
         is_long, inner = self.sizes > BLOCK_POSTINGS, np.flatnonzero(self.goes_on)
         self.skip_rows = np.cumsum(is_long) * is_long
-        ending = np.zeros((1 + is_long.sum(), 2 + len(lengths) // BLOCK_POSTINGS), bool)
-        ending[self.skip_rows[lists[inner]], 1 + self.block_ends[inner] // BLOCK_POSTINGS] = True
-        self.skips = ending.cumsum(axis=1, dtype=np.uint16)
+        self.skips = np.zeros((1 + is_long.sum(), 2 + len(lengths) // BLOCK_POSTINGS), np.uint16)
+        self.skips[self.skip_rows[lists[inner]], 1 + self.block_ends[inner] // BLOCK_POSTINGS] = 1
+        np.cumsum(self.skips, axis=1, dtype=np.uint16, out=self.skips)
 
     def _scores(self, weights: np.ndarray, counts: np.ndarray, documents: np.ndarray) -> np.ndarray:
         """Each step is monotonic, so rounding cannot lift a score above its bound."""

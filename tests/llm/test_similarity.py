@@ -1,10 +1,13 @@
 """Near-duplicate groups, their connected components, and top-k search."""
 
 import random
+import tracemalloc
+import weakref
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +165,44 @@ def test_pruning_loses_no_hit_or_tie_under_any_parameters(spark, k1, b):
     assert found == {key: doc_id for key, (doc_id, _) in expected.items()}
 
 
+def test_no_file_of_the_index_holds_two_shards(spark):
+    docs = spark.range(0, 12, 1, 1).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    shards = search.build_index(docs, shard_documents=2).shards
+    assert len(shards.inputFiles()) == shards.count() == 6
+
+
+def test_opening_a_shard_takes_little_more_memory_than_holding_it(spark):
+    text = "concat_ws(' ', transform(sequence(1, 250), n -> concat('w', (id + n) % 500)))"
+    index = search.build_index(spark.range(0, 4_000, 1, 1).selectExpr("id doc_id", f"{text} text"))
+    (row,) = index.shards.toArrow().to_struct_array()
+    terms, scoring = row["terms"].values, wand.Scoring(4_000, 250, 1.2, 0.75)
+    tracemalloc.start()
+    wand.Shard(row, terms, np.ones(len(terms)), scoring)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 * index.words
+
+
+def test_a_task_has_one_shard_open_at_a_time(spark, monkeypatch):
+    docs = spark.range(0, 6, 1, 1).selectExpr("id AS doc_id", "'word' AS text")
+    shards = search.build_index(docs, shard_documents=2).shards.toArrow().to_struct_array()
+    names = ["query_id", "term", "documents", "floor"]
+    query = pa.StructArray.from_arrays([[1], [["word"]], [[6]], [0.0]], names)
+    shard_column = pa.concat_arrays([pa.nulls(1, shards.type), *shards.chunks])
+    queries = pa.concat_arrays([query, pa.nulls(3, query.type)])
+    chunk = pa.record_batch({"query": queries, "shard": shard_column})
+    open_shard, opened = wand.Shard, []
+
+    def open_alone(*arguments):
+        assert all(earlier() is None for earlier in opened)
+        opened.append(weakref.ref(shard := open_shard(*arguments)))
+        return shard
+
+    monkeypatch.setattr(wand, "Shard", open_alone)
+    ((_, doc_ids, _),) = search._search_group(iter([chunk]), wand.Scoring(6, 1, 1.2, 0.75), 10)
+    assert doc_ids == tuple(range(6)) and len(opened) == 3
+
+
 def test_searching_no_documents_finds_nothing(spark, no_docs):
     asked = as_table(spark, {1: "word"}).withColumnRenamed("doc_id", "query_id")
     assert search.search(search.build_index(no_docs), asked).isEmpty()
