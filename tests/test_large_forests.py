@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from flowguard.models import forest, paging, reports
+from flowguard.models import forest, kinds, paging, reports
+from flowguard.models.examples import training_set
+from flowguard.models.fitting import fit_classifier
 from flowguard.models.store import load_model
 from flowguard.plans import publish
 from flowguard.plans.detect import detect
@@ -145,3 +147,14 @@ def test_the_deep_forest_is_deployed_with_the_traffic_of_every_node(spark, sampl
     named = [most_frequent([tree[walk(tree, record)[-1]][3] for tree in new]) for record in test]
     verdicts = [Row(actual=record["family"], predicted=name) for record, name in zip(test, named)]
     assert brute_force.weighted_f1(verdicts) >= 0.88
+
+
+def test_a_deep_forest_remembers_each_rows_node_and_grows_the_same_trees(spark):
+    kind, settings = kinds.RANDOM_FOREST, {"num_trees": 3, "max_depth": 30}
+    records = building.records_table(spark, building.traffic(400, seed=5))
+    with training_set(records, ["record_id"]) as training:
+        (fitted,) = fit_classifier(training, kind, settings).heads
+        walking = kind.estimator(settings, training.seed).setCacheNodeIds(False)
+        walked = walking.fit(training.examples)
+    assert fitted.getCacheNodeIds()
+    assert fitted.toDebugString.splitlines()[1:] == walked.toDebugString.splitlines()[1:]
