@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowguard.models import bagging, kinds, tuning
+from flowguard.models import bagging, kinds, levels, tuning
 from flowguard.models.examples import Target, training_set
 from flowguard.models.fitting import fit_classifier
 from flowguard.models.store import load_model, save_model
@@ -43,3 +43,17 @@ def test_a_single_forest_is_mllibs_and_can_be_saved(spark, records, monkeypatch,
     models = load_model(spark, str(tmp_path / "model")), expected.pipeline()
     scores = [sorted(model.transform(records)["record_id", "score"].collect()) for model in models]
     assert scores[0] == scores[1]
+
+
+def test_a_whole_grid_takes_one_pass_per_level(records, monkeypatch):
+    measure, passes = levels.Store.measure, []
+
+    def count_and_measure(store, trees, conclude):
+        passes.append(len(trees))
+        return measure(store, trees, conclude)
+
+    monkeypatch.setattr(levels.Store, "measure", count_and_measure)
+    grid = {"num_trees": (1, 10), "max_bins": (5, 70), "max_depth": (3,)}
+    with training_set(records, ["record_id"], partitions=2) as training:
+        separate, shared = separate_and_shared(training, grid, monkeypatch)
+    assert shared == separate and passes == [44] * 3
