@@ -1,11 +1,13 @@
 """Random forests that are grown in shared passes."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from flowguard.models import bagging, kinds, levels, tuning
+from flowguard.models import bagging, draws, kinds, levels, tuning
 from flowguard.models.examples import Target, training_set
 from flowguard.models.fitting import fit_classifier
 from flowguard.models.store import load_model, save_model
+from flowguard.plans.experiments import backtest_daily
 from flowguard.schema import DEFAULT_TAXONOMY
 from tests import building
 
@@ -57,3 +59,23 @@ def test_a_whole_grid_takes_one_pass_per_level(records, monkeypatch):
     with training_set(records, ["record_id"], partitions=2) as training:
         separate, shared = separate_and_shared(training, grid, monkeypatch)
     assert shared == separate and passes == [44] * 3
+
+
+def test_the_forests_of_a_backtest_share_one_bootstrap(spark, sample_data, monkeypatch, tmp_path):
+    lines = spark.read.parquet(f"{sample_data}/train_lines.parquet")
+    feed = spark.read.parquet(f"{sample_data}/feed_lines.parquet")
+    start = feed.select(F.min("received_at")).first()[0]
+    feed = feed.where(F.col("received_at") < F.lit(start) + F.expr("INTERVAL 48 HOURS"))
+    monkeypatch.setattr("flowguard.models.examples.MIN_PARTITION_ROWS", 2_010)
+    expected = sorted(backtest_daily(lines, feed, str(tmp_path / "separate")).collect())
+    bootstrap, drawn = draws.bootstrap, []
+
+    def count_and_draw(*arguments):
+        drawn.append(arguments)
+        return bootstrap(*arguments)
+
+    monkeypatch.setattr(draws, "bootstrap", count_and_draw)
+    monkeypatch.setattr(bagging, "MIN_EXAMPLES_ALONE", 0)
+    monkeypatch.setattr(kinds.RandomForestClassifier, "fit", None)
+    assert sorted(backtest_daily(lines, feed, str(tmp_path / "shared")).collect()) == expected
+    assert len(drawn) == 1 < len({row.training_rows for row in expected})
