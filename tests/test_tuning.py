@@ -140,6 +140,18 @@ def test_lockstep_trees_do_not_depend_on_how_much_a_task_grows(training, monkeyp
     assert lockstep_scores(training, candidates, subtree_rows=300) == whole
 
 
+def test_a_round_on_120_000_examples_makes_no_pass_per_level(spark, monkeypatch):
+    one = building.records_table(spark, [building.record()]).drop("record_id")
+    rows = spark.range(120_000).withColumnRenamed("id", "record_id").crossJoin(one)
+    label = F.expr("if(record_id % 50 < 20, 'smurf', 'normal')")
+    rows = rows.withColumns({"hot": F.expr("double(record_id % 50)"), "labels": label})
+    monkeypatch.setattr(lockstep.Boosting, "_deepen", lambda *_: pytest.fail("a pass for a level"))
+    with training_set(rows, ["record_id"]) as training:
+        grid = {"rounds": (1,), "max_depth": (30,), "max_bins": (70,)}
+        search = tuning.cross_validate(training, kinds.BOOSTED_TREES, grid, folds=2)
+    assert search.best.fold_scores == [1.0, 1.0]
+
+
 def test_sharing_the_finest_bins_changes_no_candidates_scores(training):
     candidates = kinds.candidates({"max_bins": (5, 7), "rounds": (1,), "max_depth": (9,)})
     together = [row for row in lockstep_scores(training, candidates) if row.candidate == 0]
